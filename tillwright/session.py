@@ -49,7 +49,10 @@ def open_local_session(cores: int, settings: Mapping[str, str] | None = None) ->
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
+        # Local files are cheap to open, so small inputs can be spread over all cores.
+        "spark.sql.files.openCostInBytes": "256k",
     }
     return open_session({**local, **(settings or {})})
 
