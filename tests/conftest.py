@@ -33,6 +33,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Ten times as many, for models that need them."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A few hundred rows in which odd values and collisions are the rule."""

@@ -15,7 +15,7 @@ PLAIN_NUMBER = r"\A-?\d+(\.\d+)?\z"
 
 
 def exact(column: str) -> Column:
-    """A double column as a decimal with four places.
+    """A column of amounts, or of exact subtotals, as a decimal with four places.
 
     Spark's cast prints each double as text first. Amounts that are a whole number of
     ten-thousandths skip that, which halves the cost of a sum.

@@ -32,13 +32,13 @@ def merge_orders(warehouse: Warehouse, updates: DataFrame) -> None:
     Only years that gain or lose lines are rewritten, and only the aggregate groups of those lines are
     recomputed. The fact is changed last, so a load that broke off can simply be applied again.
     """
-    unique = updates.dropDuplicates(["update_id"])
+    unique = scratch.checkpoint(updates.dropDuplicates(["update_id"]))
     warehouse.add_once(ORDERLESS_UPDATES, unique.filter(F.col("order_id").isNull()))
     incoming = unique.filter(F.col("order_id").isNotNull())
 
     fact = warehouse.read(FACT)
-    held = scratch.checkpoint(matching(fact, updates, "order_id").select("order_id", *VERSION.names, *GRAIN))
-    versions = scratch.checkpoint(newest_versions(held.unionByName(updates, allowMissingColumns=True)))
+    held = scratch.checkpoint(matching(fact, incoming, "order_id").select("order_id", *VERSION.names, *GRAIN))
+    versions = scratch.checkpoint(newest_versions(held.unionByName(incoming, allowMissingColumns=True)))
     unseen = not_matching(current_lines(incoming, versions), held, "update_id")
     arriving = scratch.checkpoint(orders.fact(unseen, *warehouse.dimensions(), *VERSION.names))
     leaving = mark_current(held, versions).filter(~F.col("is_current"))
@@ -49,12 +49,13 @@ def merge_orders(warehouse: Warehouse, updates: DataFrame) -> None:
         return
     merged = current_lines(fact.filter(in_years(years)), versions).unionByName(arriving)
 
-    unmatched = current_lines(warehouse.read(QUARANTINE), versions).unionByName(orders.quarantine(arriving))
-    dependents = [(QUARANTINE, unmatched)]
+    # An attempt that broke off may already have put the arriving lines into the quarantine.
+    staying = not_matching(current_lines(warehouse.read(QUARANTINE), versions), arriving, "update_id")
+    derived = [(QUARANTINE, staying.unionByName(orders.quarantine(arriving)))]
     if warehouse.exists(AGGREGATE_PROFIT):
         recomputed = aggregate_profit(matching(merged, touched, GRAIN, null_safe=True))
-        dependents.append((AGGREGATE_PROFIT, replace_keys(warehouse.read(AGGREGATE_PROFIT), touched, recomputed, GRAIN)))
-    warehouse.replace_all(*dependents)
+        derived.append((AGGREGATE_PROFIT, replace_keys(warehouse.read(AGGREGATE_PROFIT), touched, recomputed, GRAIN)))
+    warehouse.replace_all(*derived)
     _rewrite_years(warehouse, years, merged)
 
 

@@ -14,11 +14,11 @@ from tillwright.quality.suites import LINE_FAULTS, has_any
 from tillwright.session import side_by_side
 from tillwright.sources.schemas import ORDER_UPDATES, schema_of
 from tillwright.warehouse.store import Warehouse
-from tillwright.warehouse.tables import BRONZE_ORDERS, DATE, VERSION, Table
+from tillwright.warehouse.tables import BRONZE_ORDERS, DATE, PROVENANCE, VERSION, Table
 
 LINE_KEY = ("order_id", "row_id")
 
-LINES = BRONZE_ORDERS.plus(VERSION)
+LINES = BRONZE_ORDERS.plus(PROVENANCE, VERSION)
 KEYLESS_LINES = Table("bronze", "order_updates_quarantine", ORDER_UPDATES)
 
 DAILY_LOAD = schema_of(ORDER_UPDATES, {"load_date": DATE})

@@ -11,9 +11,9 @@ from tillwright.operators.joins import lookup, matching
 from tillwright.operators.upserts import replace_keys, upsert
 from tillwright.sources.schemas import PRODUCT_UPDATES
 from tillwright.warehouse.store import Warehouse
-from tillwright.warehouse.tables import BRONZE_PRODUCTS, DIM_PRODUCT, DIM_PRODUCT_QUARANTINE, VERSION, Table
+from tillwright.warehouse.tables import BRONZE_PRODUCTS, DIM_PRODUCT, DIM_PRODUCT_QUARANTINE, PROVENANCE, VERSION, Table
 
-LISTINGS = BRONZE_PRODUCTS.plus(VERSION)
+LISTINGS = BRONZE_PRODUCTS.plus(PROVENANCE, VERSION)
 UPDATE_QUARANTINE = Table("bronze", "product_updates_quarantine", PRODUCT_UPDATES)
 
 

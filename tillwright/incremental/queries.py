@@ -41,7 +41,7 @@ def order_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     warehouse = temporary_warehouse(shop, tables.BRONZE_ORDERS)
     result = order_lines.upsert_order_lines(warehouse, shop.extract("order_updates"))
-    return result.with_actions(snake_case_columns(warehouse.read(order_lines.LINES)))
+    return result.with_actions(snake_case_columns(warehouse.read(tables.BRONZE_ORDERS.plus(tables.VERSION))))
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

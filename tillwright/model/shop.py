@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.functions.money import exact_sum
 from tillwright.model import customers, orders, products
 from tillwright.sources.extracts import read_extract
 
@@ -68,3 +69,18 @@ class Shop:
     def fact(self) -> DataFrame:
         """The whole fact."""
         return orders.fact(self.raw_orders, self.dim_customer, self.dim_product)
+
+    def customer_profits(self, *keys: str) -> DataFrame:
+        """Stands in for :attr:`customer_lines` where only profit is summed: one line per customer and ``keys``."""
+        return self._summed_then_joined(self.dim_customer, "customer_id", orders.CUSTOMER_ATTRIBUTES, keys)
+
+    def product_profits(self, *keys: str) -> DataFrame:
+        """Stands in for :attr:`product_lines` where only profit is summed: one line per product and ``keys``."""
+        return self._summed_then_joined(self.dim_product, "product_id", orders.PRODUCT_ATTRIBUTES, keys)
+
+    def _summed_then_joined(
+        self, dimension: DataFrame, on: str, attributes: tuple[str, ...], keys: tuple[str, ...]
+    ) -> DataFrame:
+        """Adding up exact profits first leaves few rows, and no hot id, for the join."""
+        summed = self.lines.groupBy(on, *keys).agg(exact_sum("profit").alias("profit"))
+        return summed.join(dimension.select(on, *attributes), on, "left")

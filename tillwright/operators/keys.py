@@ -5,13 +5,13 @@ Everything is an aggregation rather than a window, so a hot key is reduced befor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.columns import quoted
-from tillwright.operators.joins import Keys, key_list, matching
+from tillwright.operators.joins import Keys, key_list, matching, not_matching
 
 
 def nulls_last(*columns: str) -> Column:
@@ -30,7 +30,13 @@ def last_per_key(rows: DataFrame, on: Keys, order_by: Sequence[Column | str], **
     return _pick_per_key(rows, key_list(on), F.max_by, order_by, measures)
 
 
-def _pick_per_key(rows, keys, pick, order_by, measures) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame,
+    keys: list[str],
+    pick: Callable[[Column, Column], Column],
+    order_by: Sequence[Column | str],
+    measures: dict[str, Column],
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = pick(F.expr(f"struct({', '.join(map(quoted, others))})"), F.struct(*order_by))
     aggregates = [value.alias(name) for name, value in measures.items()]
@@ -46,3 +52,8 @@ def repeated_keys(rows: DataFrame, on: Keys) -> DataFrame:
 def rows_with_repeated_key(rows: DataFrame, on: Keys) -> DataFrame:
     """Every row whose non-null key is on more than one row."""
     return matching(rows, repeated_keys(rows, on), on)
+
+
+def rows_with_unique_key(rows: DataFrame, on: Keys) -> DataFrame:
+    """All other rows: those that are alone with their key, and those with a null key."""
+    return not_matching(rows, repeated_keys(rows, on), on)

@@ -36,11 +36,12 @@ def newest_per_key(updates: DataFrame, on: Keys) -> DataFrame:
 def upsert(stored: DataFrame, updates: DataFrame, on: Keys) -> Upsert:
     """Let each key's newest update replace all stored rows of that key, null being a value in it.
 
-    The resulting rows carry their version, so an older change in a later load loses. The stored rows
-    are only scanned and filtered; just those of updated keys are grouped.
+    The resulting rows carry their version, so an older change in a later load loses. Stored columns that
+    the updates lack are not compared, and are null in updated rows. The stored rows are only scanned and
+    filtered; just those of updated keys are grouped.
     """
     keys = key_list(on)
-    columns = [name for name in stored.columns if name not in VERSION_ORDER]
+    columns = [name for name in stored.columns if name in updates.columns and name not in VERSION_ORDER]
     incoming = updates.select(*columns, *VERSION_ORDER)
     stored = stored.unionByName(incoming.limit(0), allowMissingColumns=True)
     content, version = F.struct(*columns), F.struct(*VERSION_ORDER)
@@ -63,4 +64,4 @@ def upsert(stored: DataFrame, updates: DataFrame, on: Keys) -> Upsert:
 
 def replace_keys(stored: DataFrame, touched: DataFrame, replacement: DataFrame, on: Keys) -> DataFrame:
     """The stored rows without the keys in ``touched``, null being a value, plus ``replacement``."""
-    return not_matching(stored, touched, on, null_safe=True).unionByName(replacement)
+    return not_matching(stored, touched, on, null_safe=True).unionByName(replacement, allowMissingColumns=True)

@@ -19,17 +19,17 @@ def profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report total profit per order year and product category."""
-    return profit.by_year_category(Shop(spark, data_dir).product_lines)
+    return profit.by_year_category(Shop(spark, data_dir).product_profits("year"))
 
 
 def profit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all customers by total profit."""
-    return profit.by_customer(Shop(spark, data_dir).customer_lines)
+    return profit.by_customer(Shop(spark, data_dir).customer_profits())
 
 
 def profit_by_customer_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every customer's single years by total profit."""
-    return profit.by_customer_year(Shop(spark, data_dir).customer_lines)
+    return profit.by_customer_year(Shop(spark, data_dir).customer_profits("year"))
 
 
 def single_year_profit_report(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
@@ -60,12 +60,12 @@ def top_customers_by_year_category(spark: SparkSession, data_dir: str) -> DataFr
 
 def customer_profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of all profit rests on the best customers."""
-    return customers.concentration(Shop(spark, data_dir).customer_lines)
+    return customers.concentration(Shop(spark, data_dir).customer_profits())
 
 
 def customer_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each year's change in profit by new, retained, returning and lapsed customers."""
-    return customers.yearly_bridge(Shop(spark, data_dir).customer_lines)
+    return customers.yearly_bridge(Shop(spark, data_dir).customer_profits("year"))
 
 
 def customer_cohort_profit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,9 @@ def open_local_session(cores: int, settings: Mapping[str, str] | None = None) ->
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
-        # Local files are cheap to open, so small inputs can be spread over all cores.
+        # Local files are cheap to open and to list.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return open_session({**local, **(settings or {})})
 

@@ -11,7 +11,7 @@ from tillwright.operators.joins import matching
 from tillwright.operators.keys import last_per_key
 from tillwright.operators.upserts import VERSION_ORDER, replace_keys
 from tillwright.sources.schemas import LONG, PRODUCTS, schema_of
-from tillwright.streaming.jobs import StreamJob
+from tillwright.streaming.jobs import StreamJob, once_each
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import Table
 
@@ -39,7 +39,7 @@ def track_lowest_prices(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     The stream's state holds each listing's newest update and its number of distinct updates, so a batch
     consists of final values that simply replace the stored ones.
     """
-    distinct = products.prepare(updates).filter(F.col("product_id").isNotNull()).dropDuplicates(["update_id"])
+    distinct = once_each(products.prepare(updates).filter(F.col("product_id").isNotNull()))
     newest = last_per_key(distinct, LISTING_KEY, VERSION_ORDER, updates=F.count("*")).select(*LISTINGS.columns)
 
     def apply(changed: DataFrame, _: int) -> None:

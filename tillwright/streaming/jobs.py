@@ -42,8 +42,8 @@ class StreamJob:
         return self._writer().trigger(processingTime=every).start()
 
     def _writer(self) -> DataStreamWriter:
-        progress = f"{self.warehouse.root}/streams/{self.name}"
-        return self.rows.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(self._handle)
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._handle)
+        return writer.option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The checkpoint evaluates the batch, and so advances the stream's state, exactly once. The
@@ -57,6 +57,16 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def once_each(updates: DataFrame) -> DataFrame:
+    """Drop redeliveries from a stream. They may come any time later, so there is no watermark.
+
+    The first step is salted with the input partition, so that a storm of copies of one update is thinned
+    out by many tasks before the rest meet in one.
+    """
+    thinned = updates.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["update_id", "_salt"])
+    return thinned.drop("_salt").dropDuplicates(["update_id"])
+
+
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     """Stamp rows with the number of their batch."""
     return rows.withColumn("batch_id", F.lit(batch_id).cast(LONG))

@@ -14,7 +14,7 @@ from tillwright.functions.money import EXACT_TYPE, exact, round_money
 from tillwright.model import orders
 from tillwright.operators.joins import lookup, matching
 from tillwright.sources.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from tillwright.streaming.jobs import BATCH, BEFORE_FIRST_BATCH, StreamJob, add_to_totals, append_batch
+from tillwright.streaming.jobs import BATCH, BEFORE_FIRST_BATCH, StreamJob, add_to_totals, append_batch, once_each
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import DIM_PRODUCT, INT, Table
 
@@ -27,9 +27,10 @@ TOTALS = Table(
 
 
 def open_totals(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Start the totals from existing fact lines. Call this before the stream's first run."""
-    append_batch(warehouse, LINE_LOG, fact.to(LOGGED), BEFORE_FIRST_BATCH)
-    _book(warehouse, warehouse.read(LINE_LOG).withColumn("sign", F.lit(1)), BEFORE_FIRST_BATCH)
+    """Store the fact lines and totals from which :func:`track_profit` starts, unless it has started already."""
+    if not warehouse.exists(TOTALS):
+        append_batch(warehouse, LINE_LOG, fact.to(LOGGED), BEFORE_FIRST_BATCH)
+        _book(warehouse, warehouse.read(LINE_LOG).withColumn("sign", F.lit(1)), BEFORE_FIRST_BATCH)
 
 
 def track_profit(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
@@ -48,8 +49,7 @@ def track_profit(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
         sign = counts_now.cast("int") - counted_before.cast("int")
         _book(warehouse, lookup(history, newest, "order_id").withColumn("sign", sign), batch_id)
 
-    distinct_lines = updates.filter(F.col("order_id").isNotNull()).dropDuplicates(["update_id"])
-    return StreamJob("live_profit", warehouse, distinct_lines, apply)
+    return StreamJob("live_profit", warehouse, once_each(updates.filter(F.col("order_id").isNotNull())), apply)
 
 
 def current_totals(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Jobs on the order feed that treat every update on its own: enrichment and quality monitoring.
-
-A redelivery may come any time later, so both remember every ``update_id`` and set no watermark.
-"""
+"""Jobs on the order feed that treat every update on its own: enrichment and quality monitoring."""
 
 from __future__ import annotations
 
@@ -13,7 +10,7 @@ from tillwright.model import orders
 from tillwright.quality.suites import DATE_FAULTS, KEY_FAULTS, has_any
 from tillwright.session import side_by_side
 from tillwright.sources.schemas import LONG, schema_of
-from tillwright.streaming.jobs import BATCH, StreamJob, add_to_totals, append_batch
+from tillwright.streaming.jobs import BATCH, StreamJob, add_to_totals, append_batch, once_each
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import DATE, FACT_SCHEMA, INT, VERSION, Table
 
@@ -30,20 +27,21 @@ def enrich_updates(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     """The job that stores each distinct update as a fact line, and copies unmatched ones to a quarantine."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = scratch.checkpoint(orders.fact(batch, *warehouse.dimensions(), *VERSION.names).hint("rebalance", "year"))
+        enriched = orders.fact(batch, *warehouse.dimensions(), *VERSION.names)
+        lines = scratch.checkpoint(enriched.hint("rebalance", "year"))
         side_by_side(
             warehouse.spark,
             lambda: append_batch(warehouse, ENRICHED_LINES, lines, batch_id),
             lambda: append_batch(warehouse, UNMATCHED_LINES, orders.quarantine(lines), batch_id),
         )
 
-    return StreamJob("enrich_updates", warehouse, updates.dropDuplicates(["update_id"]), apply)
+    return StreamJob("enrich_updates", warehouse, once_each(updates), apply)
 
 
 def monitor_feed(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     """The job that counts, per hour of change, deliveries, distinct lines and lines with each kind of fault."""
     deliveries = updates.select("changed_at", F.lit(False).alias("is_line"))
-    lines = updates.dropDuplicates(["update_id"]).withColumn("is_line", F.lit(True))
+    lines = once_each(updates).withColumn("is_line", F.lit(True))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         hour = [F.to_date("changed_at").alias("change_date"), F.hour("changed_at").alias("change_hour")]

@@ -15,7 +15,7 @@ from tillwright.streaming.jobs import BATCH, StreamJob, append_batch, in_batch
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import BRONZE_ORDERS, PROVENANCE
 
-STREAMED_ORDERS = replace(BRONZE_ORDERS.plus(PROVENANCE).plus(BATCH), partition_by=("batch_id",))
+STREAMED_ORDERS = replace(BRONZE_ORDERS.plus(PROVENANCE, BATCH), partition_by=("batch_id",))
 REJECTED = rejected_files(landing.ORDERS)
 
 

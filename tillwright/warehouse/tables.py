@@ -32,9 +32,9 @@ class Table:
         """The column names, in order."""
         return self.schema.fieldNames()
 
-    def plus(self, extra: StructType) -> Table:
+    def plus(self, *extras: StructType) -> Table:
         """The same table, read with further columns. They are null in rows stored without them."""
-        return replace(self, schema=schema_of(self.schema, extra))
+        return replace(self, schema=schema_of(self.schema, *extras))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns from ``rows``, matched in snake_case and so restoring source headers."""
