@@ -50,6 +50,14 @@ def test_control_totals_after_a_full_refresh(spark, sample_dir, ingested_dir):
     assert values(queries.full_refresh(spark, sample_dir)) == sorted(expected)
 
 
+def test_the_recorded_findings_are_those_of_the_rules(spark, sample_dir, ingested_dir):
+    findings = queries.refresh_findings(spark, sample_dir)
+    on_rows = findings.filter("rule NOT IN ('missing_column', 'wrong_type', 'not_snake_case')")
+    for task in ("silver_dim_product", "gold_fact_order", "gold_aggregate_profit"):
+        expected = run_sql(ingested_dir, f"{task.partition('_')[2]}_checks")
+        assert_equals_table(on_rows.filter(f"task = '{task}'").drop("task"), expected)
+
+
 def test_a_restarted_refresh_ends_with_the_whole_aggregate(spark, sample_dir, ingested_dir):
     assert_equals_table(queries.refresh_restart(spark, sample_dir), run_sql(ingested_dir, "aggregate_profit"))
 

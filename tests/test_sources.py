@@ -11,6 +11,7 @@ import pytest
 from tests.support import customer, in_order, line, product, read_extract_rows, settings, values
 from tests.uploads import (
     accepted_uploads,
+    as_bytes,
     customer_workbook,
     land,
     order_document,
@@ -137,7 +138,7 @@ def test_a_workbook_that_breaks_halfway_gives_no_rows(load):
 def test_restored_files_equal_the_archived_bodies(spark, sample_dir):
     folder = Path(restored_landing_folder(spark, sample_dir, *landing.SOURCES).removeprefix("file:"))
     expected = {
-        f"{upload['file_id']}.{source.extension}": body.encode() if isinstance(body := upload["body"], str) else body
+        f"{upload['file_id']}.{source.extension}": as_bytes(upload["body"])
         for source in landing.SOURCES
         for upload in read_extract_rows(sample_dir, ARCHIVES[source.name])
     }
@@ -175,3 +176,13 @@ def test_probe_and_header_mapping_agree_with_plain_python_readers(spark, sample_
     assert values(queries.landing_file_probe(spark, sample_dir)) == in_order(verdicts)
     mapping = [(*key, snake_case(key[1]), files, key in clashing) for key, files in holders.items()]
     assert clashing and values(queries.source_header_mapping(spark, sample_dir)) == in_order(mapping)
+
+
+def test_resent_files_point_to_their_first_upload(spark, sample_dir):
+    expected = []
+    for source, archive in ARCHIVES.items():
+        firsts = {}
+        for file_id, body in sorted((row["file_id"], row["body"]) for row in read_extract_rows(sample_dir, archive)):
+            if body and firsts.setdefault(body, file_id) != file_id:
+                expected.append((source, file_id, firsts[body], len(as_bytes(body))))
+    assert expected and values(queries.resent_landing_files(spark, sample_dir)) == sorted(expected)

@@ -68,11 +68,16 @@ def customer_workbook(*customers: dict) -> bytes:
     return workbook("".join(text_row(*row) for row in (schemas.CUSTOMER_HEADERS, *rows)))
 
 
+def as_bytes(body: str | bytes) -> bytes:
+    """A file's content as it is stored."""
+    return body.encode() if isinstance(body, str) else body
+
+
 def land(folder: Path, files: dict[str, str | bytes]) -> str:
     """Write files into a landing folder."""
     folder.mkdir(exist_ok=True)
     for name, body in files.items():
-        (folder / name).write_bytes(body.encode() if isinstance(body, str) else body)
+        (folder / name).write_bytes(as_bytes(body))
     return str(folder)
 
 

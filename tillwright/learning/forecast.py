@@ -1,8 +1,9 @@
 """A year of monthly profit per category, forecast from the years before.
 
 Monthly profit is noisy, because a few large lines decide it, whereas the number of lines is steady. So
-the forecast is the number of lines that the shop expects in a month, times the profit that the category
-has earned per line of the shop.
+the forecast is the number of lines that the whole shop expects in a month, times the profit that the
+category usually earns per line of the shop. Both are medians over the years, so that one absurd profit
+or one flood of copies is not forecast to come again.
 """
 
 from __future__ import annotations
@@ -15,49 +16,42 @@ from tillwright import scratch
 from tillwright.functions.money import exact_sum, round_money
 
 HISTORY_YEARS = 4
-# Each year of history counts this much of the year after it.
-DECAY = 0.7
 # Growth is assumed to slow down: last year's factor is raised to this power.
 DAMPING = 0.7
 
 
 def forecast_year(fact: DataFrame, year: int) -> DataFrame:
     """The actual and forecast profit of each month of ``year``, for each category sold before it."""
-    lines = fact.dropna(subset=["order_date", "category"]).filter(F.col("year") <= year)
-    age = F.least(year - F.col("year"), F.lit(HISTORY_YEARS + 1)).alias("age")
+    lines = fact.dropna(subset="category").filter(F.col("year") <= year)
     months = scratch.checkpoint(
-        lines.groupBy("category", age, F.month("order_date").alias("month")).agg(
+        lines.groupBy("category", (year - F.col("year")).alias("age"), F.month("order_date").alias("month")).agg(
             F.count("*").alias("lines"), exact_sum("profit").alias("profit")
         )
     )
-    is_recent = F.col("age").between(1, HISTORY_YEARS)
+    recent = months.filter(F.col("age").between(1, HISTORY_YEARS))
     volume = np.zeros((HISTORY_YEARS, 12))
-    for row in months.filter(is_recent).groupBy("age", "month").agg(F.sum("lines").alias("lines")).collect():
-        volume[row.age - 1, row.month - 1] = row.lines
-    weights = DECAY ** np.arange(HISTORY_YEARS)
-    shares = _expected_lines(volume, weights) / max(weights @ volume.sum(axis=1), 1)
-
-    weighted_profit = F.when(is_recent, F.col("profit").cast("double") * F.pow(DECAY, F.col("age") - 1))
-    categories = months.filter(F.col("age") > 0).groupBy("category").agg(F.sum(weighted_profit).alias("earned"))
-    by_month = F.map_from_arrays(F.lit(list(range(1, 13))), F.lit(shares.tolist()))
-    expected = categories.select("*", F.explode(by_month).alias("month", "share"))
+    for age, month, count in recent.groupBy("age", "month").sum("lines").collect():
+        volume[age - 1, month - 1] = count
+
+    shop_lines = F.get(F.lit(volume.sum(axis=1).tolist()), F.col("age") - 1)
+    years = months.filter(F.col("age") > 0).groupBy("category", "age").agg(F.sum("profit").alias("profit"))
+    rates = years.groupBy("category").agg(F.median(F.try_divide("profit", shop_lines)).alias("per_shop_line"))
+    by_month = F.map_from_arrays(F.lit(list(range(1, 13))), F.lit(_expected_lines(volume).tolist()))
+    expected = rates.select("*", F.explode(by_month).alias("month", "expected_lines"))
     return expected.join(months.filter(F.col("age") == 0), ["category", "month"], "left").select(
         "category",
         F.make_date(F.lit(year), "month", F.lit(1)).alias("month_start"),
         round_money(F.zeroifnull("profit")).alias("actual_profit"),
-        round_money(F.zeroifnull("earned") * F.col("share")).alias("forecast_profit"),
+        round_money(F.zeroifnull("per_shop_line") * F.col("expected_lines")).alias("forecast_profit"),
     )
 
 
-def _expected_lines(volume: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Next year's lines per month, from the lines of past years, latest first. Zero means no data."""
-    observed = volume > 0
-    if not observed.any():
+def _expected_lines(volume: np.ndarray) -> np.ndarray:
+    """Next year's lines per month, from those of past years, latest first. Zero stands for no data."""
+    if not volume.any():
         return np.zeros(12)
-    comparable = observed[0] & observed[1]
-    growth = np.clip(volume[0, comparable].sum() / volume[1, comparable].sum(), 0.5, 2) if comparable.any() else 1.0
-    at_latest_level = volume * growth ** np.arange(len(volume))[:, None]
-    evidence = weights @ observed
-    typical = np.full(12, np.nan)
-    np.divide(weights @ at_latest_level, evidence, out=typical, where=evidence > 0)
-    return np.nan_to_num(typical, nan=np.nanmean(typical)) * growth**DAMPING
+    observed = np.ma.masked_equal(volume, 0)
+    changes = (observed[0] / observed[1]).compressed()
+    growth = np.clip(np.median(changes), 0.5, 2) if len(changes) else 1.0
+    typical = np.ma.median(observed * growth ** np.arange(len(volume))[:, None], axis=0)
+    return typical.filled(np.ma.median(typical)) * growth**DAMPING

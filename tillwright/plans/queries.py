@@ -16,7 +16,7 @@ from tillwright.operators.columns import snake_case_columns
 from tillwright.plans import tasks
 from tillwright.plans.bootstrap import DIMENSIONS, STAR, temporary_warehouse
 from tillwright.plans.refresh import refresh
-from tillwright.plans.runs import Run
+from tillwright.plans.runs import Run, recorded_findings
 from tillwright.session import literal_frame
 from tillwright.sources import landing
 from tillwright.sources.archive import restored_landing_folder
@@ -33,6 +33,13 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(warehouse, result.published)
 
 
+def refresh_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the uploaded files, and list every rule that the run evaluated with what it observed."""
+    warehouse = Warehouse.temporary(spark)
+    refresh(warehouse, restored_landing_folder(spark, data_dir, *landing.SOURCES))
+    return recorded_findings(warehouse).drop("run")
+
+
 def gated_refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the refresh on the raw rows and tell which tasks passed, failed their gate or were skipped."""
     shop = Shop(spark, data_dir)

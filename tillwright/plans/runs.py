@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, MapType, TimestampType
 
@@ -55,6 +56,11 @@ class Outcome:
         return failed_rules(self.findings)
 
 
+def recorded_findings(warehouse: Warehouse) -> DataFrame:
+    """Every rule that any run has evaluated, with what it observed, for following quality over time."""
+    return warehouse.read_or_empty(TASK_RUNS).select("run", "task", F.inline("findings"))
+
+
 class Run:
     """One numbered run of tasks against a warehouse, recorded in ``ops.task_runs``."""
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillwright import scratch
 from tillwright.functions.text import snake_case_of
-from tillwright.operators.joins import not_matching
+from tillwright.operators.joins import lookup, not_matching
 from tillwright.session import literal_frame
 from tillwright.sources import schemas
 from tillwright.sources.csv_files import read_csv
@@ -89,6 +90,22 @@ def accepted_rows(pieces: DataFrame, rejected: DataFrame) -> DataFrame:
     return accepted.select(file_id(), "file_name", "records").select("file_id", "file_name", F.inline("records"))
 
 
+def resent_files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """Each file that equals an earlier upload byte for byte. Ingest loads both, so its rows count twice."""
+    contents = spark.read.format("binaryFile").load(folder, pathGlobFilter=source.glob)
+    named = contents.select(file_name(), F.col("length").alias("byte_count"), F.sha2("content", 256).alias("digest"))
+    files = scratch.checkpoint(named.withColumn("file", F.struct(file_id(), "file_name")))
+    firsts = files.groupBy("digest").agg(F.min("file").alias("first"))
+    resent = lookup(files, firsts, "digest").filter(F.col("file") != F.col("first"))
+    return resent.select(
+        F.lit(source.name).alias("source"),
+        "file.*",
+        F.col("first.file_id").alias("first_file_id"),
+        F.col("first.file_name").alias("first_file_name"),
+        "byte_count",
+    )
+
+
 def header_mapping(verdicts: DataFrame) -> DataFrame:
     """Each header found in readable files, with its column name and the number of files that have it.
 

@@ -20,6 +20,13 @@ def source_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.header_mapping(_verdicts(spark, data_dir))
 
 
+def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that were uploaded again, and whose rows therefore count more than once."""
+    folder = restored_landing_folder(spark, data_dir, *landing.SOURCES)
+    resent = [landing.resent_files(spark, folder, source) for source in landing.SOURCES]
+    return reduce(DataFrame.unionByName, resent).drop("file_name", "first_file_name")
+
+
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = restored_landing_folder(spark, data_dir, *landing.SOURCES)
     verdicts = [landing.probe(landing.scan(spark, folder, source), source) for source in landing.SOURCES]
