@@ -10,7 +10,7 @@ from pathlib import Path
 
 from tests.support import update, write_extracts
 
-DATES = [f"{day}/{month}/{year}" for year in (2019, 2021, 2022, 2023, 2024) for month, day in ((1, 31), (6, 1), (12, 9))]
+DATES = [f"{day}/{year}" for year in (2019, 2021, 2022, 2023, 2024) for day in ("31/1", "1/6", "9/12")]
 BAD_DATES = [None, "", "31/2/2022", "2022-03-05", "5/3/22", " 5/3/2022", "5/3/2022\n", "005/3/2022", "29/02/2024"]
 CUSTOMER_IDS = [*(f"C-{number}" for number in range(25)), None, "", "c-1", " C-2 ", "\tC-3", "c-30"]
 PRODUCT_IDS = [*(f"P-{number}" for number in range(20)), None, "", "p-1", " P-2 ", "p-30"]

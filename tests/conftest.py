@@ -8,8 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import settings
-from tillwright.session import open_local_session
+from tillwright.session import open_local_session, settings_changed
 from tillwright.warehouse.store import Warehouse
 
 
@@ -58,5 +57,5 @@ def warehouse(spark) -> Warehouse:
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every table count as large, so that joins take the path they take on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

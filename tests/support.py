@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -90,10 +89,15 @@ def read_extract_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's plain SQL statements over a data folder."""
+    return run_sql_text(data_dir, plain_sql.statement(name))
+
+
+def run_sql_text(data_dir: str, sql: str) -> pa.Table:
+    """Run SQL in DuckDB, with the extracts of a data folder as views."""
     with duckdb.connect() as connection:
         for table in EXTRACTS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return pa.table(connection.sql(plain_sql.statement(name)))
+        return pa.table(connection.sql(sql))
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -126,16 +130,3 @@ def assert_matches_sql(query, spark: SparkSession, data_dir: str, statement: str
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

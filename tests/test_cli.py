@@ -18,7 +18,8 @@ def test_a_late_product_reaches_the_reports(spark, tmp_path, capsys):
     data = write_extracts(
         tmp_path, raw_orders=[line(profit=7.25)], raw_customers=[customer()], product_updates=[update(1, 0, product())]
     )
-    for command in (["bootstrap", data], ["apply", "products", f"{data}/product_updates.parquet"], ["repair"], ["report"]):
+    load = f"{data}/product_updates.parquet"
+    for command in (["bootstrap", data], ["apply", "products", load], ["repair"], ["report"]):
         assert main([*command, "--warehouse", str(tmp_path / "tables"), "--prefix", "late_"]) == 0
     assert "|2022|Yard|7.25|" in capsys.readouterr().out.replace(" ", "")
 

@@ -110,7 +110,8 @@ def test_a_merge_that_broke_off_is_completed_by_applying_it_again(spark, three_y
 
 def test_replay_changes_only_quarantined_lines_and_backfill_only_its_year(spark, three_years):
     untouched = files_of_year(three_years, 2021)
-    renamed = frame(spark, CUSTOMERS, customer(customer_name="Ann Ray"), customer(customer_id="C-2", customer_name="Bo"))
+    newcomer = customer(customer_id="C-2", customer_name="Bo")
+    renamed = frame(spark, CUSTOMERS, customer(customer_name="Ann Ray"), newcomer)
     dim_product = three_years.read(tables.DIM_PRODUCT)
 
     def names() -> dict[str, str]:
@@ -144,7 +145,8 @@ def test_customer_upserts_in_any_order(shop):
     expected = run_sql(shop.data_dir, "dim_customer_upsert").drop_columns("action")
     assert_equals_table(warehouse.read(tables.DIM_CUSTOMER), expected)
     unusable = feed.filter("customer_id IS NULL OR coalesce(trim(customer_name), '') = ''").distinct()
-    assert values(warehouse.read(customers.QUARANTINE), "update_id") == [(None,)] * nameless + values(unusable, "update_id")
+    quarantined = values(warehouse.read(customers.QUARANTINE), "update_id")
+    assert quarantined == [(None,)] * nameless + values(unusable, "update_id")
 
 
 def test_product_upserts_in_any_order(shop):
@@ -170,6 +172,7 @@ def test_a_day_is_published_whole_or_not_at_all_and_only_once(spark, warehouse):
         assert values(warehouse.read(order_lines.PUBLISHED_LOADS), "update_id") == [(1,), (4,)]
         assert values(warehouse.read(order_lines.FAILED_LOADS), "update_id") == [(2,), (3,)]
 
-    order_lines.publish_daily_loads(warehouse, frame(spark, ORDER_UPDATES, update(2, 25, line()), update(3, 26, line())))
+    repaired = frame(spark, ORDER_UPDATES, update(2, 25, line()), update(3, 26, line()))
+    order_lines.publish_daily_loads(warehouse, repaired)
     assert values(warehouse.read(order_lines.PUBLISHED_LOADS), "update_id") == [(1,), (2,), (3,), (4,)]
     assert values(warehouse.read(order_lines.FAILED_LOADS)) == []

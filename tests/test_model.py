@@ -16,9 +16,9 @@ from tillwright.warehouse.tables import BRONZE_CUSTOMERS
 
 
 def fact_of(spark, *lines):
-    known_products = frame(spark, PRODUCTS, product(), product(product_id="P-2", category=None), product(product_id=None))
-    known_customers = frame(spark, CUSTOMERS, customer(), customer(customer_id=None))
-    return orders.fact(frame(spark, ORDERS, *lines), known_customers, known_products)
+    dim_product = frame(spark, PRODUCTS, product(), product(product_id="P-2", category=None), product(product_id=None))
+    dim_customer = frame(spark, CUSTOMERS, customer(), customer(customer_id=None))
+    return orders.fact(frame(spark, ORDERS, *lines), dim_customer, dim_product)
 
 
 def test_one_whole_row_is_kept_per_customer_however_the_id_is_spelt(spark):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import in_order, plan_of, settings, values
+from tests.support import in_order, plan_of, values
 from tillwright import scratch
 from tillwright.operators import graphs, keys
 from tillwright.operators.columns import snake_case_columns, split_blank, trim_text_columns
@@ -23,7 +23,7 @@ from tillwright.operators.ranking import quantile_scores, running_total
 from tillwright.operators.sampling import stratified_sample
 from tillwright.operators.similarity import SHORT_TEXT, similar_pairs
 from tillwright.operators.sizes import is_small
-from tillwright.session import literal_frame
+from tillwright.session import literal_frame, settings_changed
 
 
 def test_headers_that_map_to_one_name_are_refused(spark):
@@ -54,7 +54,7 @@ def test_joins_give_the_same_rows_broadcast_or_salted(spark, threshold, null_saf
     found = {key: name for key, name in names.items() if null_safe or key is not None}
     rows = literal_frame(spark, many, "id int, key int")
     keyed = literal_frame(spark, names.items(), "key long, name string")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         joined = lookup(rows, keyed, "key", null_safe=null_safe)
         assert ("_salt" in plan_of(joined)) == (threshold == "-1")
         assert values(joined) == [(number, key, found.get(key)) for number, key in many]
@@ -67,7 +67,7 @@ def test_joins_give_the_same_rows_broadcast_or_salted(spark, threshold, null_saf
 def test_exact_copies_of_a_hot_row_are_spread_over_the_partitions(spark, no_broadcast):
     rows = spark.range(60_000, numPartitions=64).selectExpr("if(id % 3 = 0, -1, id) AS key")
     keyed = spark.range(-1, 60_000).selectExpr("id AS key", "id AS value")
-    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+    with settings_changed(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         loads = lookup(rows, keyed, "key").groupBy(F.spark_partition_id()).agg(F.count("value")).collect()
     assert sum(load for _, load in loads) == 60_000
     assert max(load for _, load in loads) < 5000
@@ -75,7 +75,7 @@ def test_exact_copies_of_a_hot_row_are_spread_over_the_partitions(spark, no_broa
 
 def test_a_checkpoint_is_sized_by_what_it_holds(spark):
     large = spark.range(2_000_000).select(F.xxhash64("id").alias("key"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert not is_small(large.filter("key % 9999 = 0"))
         assert is_small(scratch.checkpoint(large.filter("key % 9999 = 0")))
         assert not is_small(scratch.checkpoint(large.filter("key % 20 = 0")))
@@ -84,7 +84,7 @@ def test_a_checkpoint_is_sized_by_what_it_holds(spark):
 def test_running_totals_continue_across_ranges(spark):
     amounts = [random.Random(number).randint(-50, 99) for number in range(500)]
     rows = literal_frame(spark, enumerate(amounts), "id int, amount long")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with settings_changed(spark, {"spark.sql.adaptive.enabled": "false"}):
         ranked = running_total(rows, [F.desc("amount"), "id"], F.col("amount"))
         assert "SinglePartition" not in plan_of(ranked)
         expected = enumerate(accumulate(sorted(amounts, reverse=True)), 1)

@@ -65,7 +65,9 @@ def test_a_restarted_refresh_ends_with_the_whole_aggregate(spark, sample_dir, in
 def test_all_ten_tables_are_stored_as_declared(spark, awkward_dir):
     described = queries.warehouse_schema_checks(spark, awkward_dir)
     declared = [
-        (str(table), field.name, field.dataType.simpleString()) for table in tables.CORE_TABLES for field in table.schema
+        (str(table), field.name, field.dataType.simpleString())
+        for table in tables.CORE_TABLES
+        for field in table.schema
     ]
     assert len(declared) == 102 and values(described, "table_name", "column_name", "data_type") == sorted(declared)
     assert values(described.filter("is_partition"), "table_name", "column_name") == [("gold.fact_order", "year")]
@@ -107,7 +109,8 @@ def test_a_run_that_stops_again_and_again_redoes_only_unfinished_tasks(warehouse
             raise InterruptedError
 
     def start():
-        return refresh(Warehouse(warehouse.spark, warehouse.root, warehouse.prefix), folder, on_publish=stop_once_at_each)
+        reopened = Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
+        return refresh(reopened, folder, on_publish=stop_once_at_each)
 
     for _ in stops:
         with pytest.raises(InterruptedError):

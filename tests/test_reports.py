@@ -41,7 +41,8 @@ def test_one_year_is_reported_from_its_partition_alone(spark, awkward_dir):
 
 @pytest.mark.parametrize("report", [queries.top_customers_by_year_category, queries.stratified_audit_sample])
 def test_the_best_rows_are_picked_before_the_shuffle(spark, sample_dir, report):
-    assert any("WindowGroupLimit" in step and "Partial" in step for step in plan_of(report(spark, sample_dir)).split("\n"))
+    steps = plan_of(report(spark, sample_dir)).splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
 
 
 def test_reach_is_within_five_percent_at_every_depth(spark, data_dir, fact):

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import customer, in_order, line, product, read_extract_rows, settings, values
+from tests.support import customer, in_order, line, product, read_extract_rows, values
 from tests.uploads import (
     accepted_uploads,
     as_bytes,
@@ -22,6 +22,7 @@ from tests.uploads import (
 )
 from tillwright.functions.text import snake_case
 from tillwright.plans import queries as plans
+from tillwright.session import settings_changed
 from tillwright.sources import landing, queries, schemas
 from tillwright.sources.archive import ARCHIVES, restored_landing_folder
 from tillwright.sources.workbooks import ROWS_PER_PIECE
@@ -98,7 +99,8 @@ def test_csv_fields_bind_by_position(load, line_end):
 
 def test_csv_files_need_their_headers_and_a_row(load):
     semicolons = CSV_HEADER.replace(",", ";") + "\nA;B\n"
-    verdicts, rows = load(landing.PRODUCTS, "", CSV_HEADER, CSV_HEADER.replace("Sub-", "sub-") + "\nA", semicolons, "\n")
+    renamed = CSV_HEADER.replace("Sub-", "sub-") + "\nA"
+    verdicts, rows = load(landing.PRODUCTS, "", CSV_HEADER, renamed, semicolons, "\n")
     everything = "Category,Product ID,Product Name,Sub-Category"
     assert verdicts[:3] == [UNREADABLE, (True, 0, "", False), (True, 1, "Sub-Category", False)]
     assert verdicts[3:] == [(True, 1, everything, False), (True, 0, everything, False)]
@@ -107,7 +109,7 @@ def test_csv_files_need_their_headers_and_a_row(load):
 
 def test_a_large_csv_file_is_split_across_tasks(spark, load):
     listings = [product(product_id=f"P-{number:04}") for number in range(2000)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         verdicts, rows = load(landing.PRODUCTS, product_file(*listings))
     assert verdicts == [(True, 2000, "", True)]
     assert rows == [tuple(listing.values()) for listing in listings]

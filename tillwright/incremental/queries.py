@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.incremental import customers, order_lines, products, repairs
 from tillwright.incremental.fact_merge import merge_orders
 from tillwright.incremental.loads import split_into_loads
+from tillwright.incremental.restatement import restate_profit
 from tillwright.model.aggregate import mark_changed
 from tillwright.model.orders import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from tillwright.model.products import dimension as product_dimension
@@ -82,7 +83,7 @@ def profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how reported profit moves through order corrections, and then through product changes."""
     shop = Shop(spark, data_dir)
     updates = shop.extract("order_updates")
-    return repairs.restatement(shop.raw_orders, updates, shop.dim_product, _updated_products(shop))
+    return restate_profit(shop.raw_orders, updates, shop.dim_product, _updated_products(shop))
 
 
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Bring stored fact lines in line with newer dimensions, and show what such changes do to reported profit."""
+"""Bring stored fact lines in line with newer dimensions."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwright import scratch
-from tillwright.functions.money import exact, round_money
-from tillwright.incremental.fact_merge import FACT, QUARANTINE, in_years, mark_current, newest_versions, years_of
+from tillwright.incremental.fact_merge import FACT, QUARANTINE, in_years, years_of
 from tillwright.model import orders
 from tillwright.model.aggregate import aggregate_profit
 from tillwright.warehouse.store import Warehouse
@@ -46,37 +44,3 @@ def _restate_years(warehouse: Warehouse, years: Collection[int | None], lines: D
             if warehouse.exists(table)
         )
     )
-
-
-def restatement(raw_orders: DataFrame, updates: DataFrame, old_products: DataFrame, new_products: DataFrame) -> DataFrame:
-    """Profit per year and category as reported, after the order updates, and after reclassifying products.
-
-    All three come from one pass over the lines, which are totalled per product before any category is known.
-    """
-    delivered = updates.filter(F.col("order_id").isNotNull()).dropDuplicates(["update_id"])
-    all_versions = orders.typed_lines(raw_orders.unionByName(delivered, allowMissingColumns=True))
-    was_reported, is_current = F.col("update_id").isNull(), F.col("is_current")
-    per_product = (
-        mark_current(all_versions, newest_versions(updates))
-        .filter(was_reported | is_current)
-        .withColumn("profit", exact("profit"))
-        .groupBy("year", "product_id")
-        .agg(
-            F.sum(F.when(was_reported, F.col("profit"))).alias("reported"),
-            F.sum(F.when(is_current, F.col("profit"))).alias("merged"),
-            F.bool_or(is_current).alias("has_lines"),
-        )
-        .join(old_products.selectExpr("product_id", "category AS old"), "product_id", "left")
-        .join(new_products.selectExpr("product_id", "category AS new"), "product_id", "left")
-    )
-    measures = ("profit_before", "profit_after_orders", "profit_after_products")
-    filed = per_product.selectExpr(
-        "year",
-        "stack(2, true, old, reported, merged, NULL, has_lines, new, NULL, NULL, merged)"
-        f" AS (occurs, category, {', '.join(measures)})",
-    ).filter("occurs")
-    totals = filed.groupBy("year", "category").agg(*(F.round(F.zeroifnull(F.sum(name)), 2).alias(name) for name in measures))
-    net_change = F.col("profit_after_products") - F.col("profit_before")
-    return totals.select(
-        "year", "category", *(F.col(name).cast("double") for name in measures), round_money(net_change).alias("net_change")
-    )

@@ -20,26 +20,29 @@ def suggest_sub_categories(dim_product: DataFrame, held_out: Column) -> DataFram
     their share. A brand or a kind of article, which nearly always has one label, thus outweighs many
     colours and styles. A name without a telling word gets the most common label.
     """
-    named = dim_product.select("product_id", "product_name", "sub_category").dropna(subset=["product_id", "product_name"])
+    named = dim_product.dropna(subset=["product_id", "product_name"])
+    products = scratch.checkpoint(named.select("product_id", "product_name", "sub_category"))
     teaches = F.coalesce((F.col("sub_category") != "") & ~held_out, F.lit(False))
-    products = scratch.checkpoint(named)
     training, asked = products.filter(teaches), products.filter(~teaches)
 
     ballots = lookup(asked.select("product_id", _words()), _word_votes(training), "word", "inner")
-    tally = ballots.select("product_id", F.inline("votes")).groupBy("product_id", "label").agg(F.sum("vote").alias("votes"))
+    votes = ballots.select("product_id", F.inline("votes"))
+    tally = votes.groupBy("product_id", "label").agg(F.sum("vote").alias("votes"))
     winners = first_per_key(tally, "product_id", [-F.col("votes"), "label"])
-    most_common = training.agg(F.mode("sub_category", True)).first()[0]
-    suggestion = F.coalesce("label", F.lit(most_common)).alias("suggested_sub_category")
-    return asked.join(winners, "product_id", "left").select(*named.columns, suggestion)
+    most_common = training.groupBy("sub_category").count().orderBy(F.desc("count"), "sub_category").first()
+    suggestion = F.coalesce("label", F.lit(most_common and most_common.sub_category)).alias("suggested_sub_category")
+    return asked.join(winners, "product_id", "left").select(*products.columns, suggestion)
 
 
 def _word_votes(training: DataFrame) -> DataFrame:
     """Per word its labels and their votes. Votes are whole numbers, so their sums are repeatable."""
-    counts = scratch.checkpoint(training.select(_words(), F.col("sub_category").alias("label")).groupBy("word", "label").count())
+    words = training.select(_words(), F.col("sub_category").alias("label"))
+    counts = scratch.checkpoint(words.groupBy("word", "label").count())
     totals = counts.groupBy("word").agg(F.sum("count").alias("products"))
     share = F.col("count") / (F.col("products") + 1)
+    telling = lookup(counts, totals, "word").filter(share >= MIN_SHARE)
     vote = F.struct("label", F.floor(share * share * 1e9).alias("vote"))
-    return lookup(counts, totals, "word").filter(share >= MIN_SHARE).groupBy("word").agg(F.collect_list(vote).alias("votes"))
+    return telling.groupBy("word").agg(F.collect_list(vote).alias("votes"))
 
 
 def _words() -> Column:

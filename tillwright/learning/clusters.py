@@ -33,7 +33,10 @@ def cluster_buyers(fact: DataFrame, clusters: int = 5, seed: int = 1) -> DataFra
     """
     axes = [F.log1p("order_count"), F.log1p("spend"), F.col("mean_discount"), F.col("loss_share")]
     buyers, found = scratch.checkpoint_and_measure(
-        behaviour(fact), buyers=F.count("*"), means=F.array(*map(F.avg, axes)), spreads=F.array(*map(F.stddev_pop, axes))
+        behaviour(fact),
+        buyers=F.count("*"),
+        means=F.array(*map(F.avg, axes)),
+        spreads=F.array(*map(F.stddev_pop, axes)),
     )
     if not found["buyers"]:
         return buyers.withColumn("cluster", F.lit(0))

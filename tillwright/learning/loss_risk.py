@@ -30,7 +30,8 @@ def score_lines(fact: DataFrame, from_year: int) -> DataFrame:
     is_past = F.col("year") < from_year
     situations, seen = scratch.checkpoint_and_measure(
         lines.groupBy(*SITUATION).agg(
-            F.count_if(is_past & F.col("is_loss")).alias("losses"), F.count_if(is_past & ~F.col("is_loss")).alias("gains")
+            F.count_if(is_past & F.col("is_loss")).alias("losses"),
+            F.count_if(is_past & ~F.col("is_loss")).alias("gains"),
         ),
         losses=F.zeroifnull(F.sum("losses")),
         gains=F.zeroifnull(F.sum("gains")),

@@ -36,8 +36,8 @@ def pair_affinity(lines: DataFrame, large_order: int = LARGE_ORDER) -> DataFrame
 
 def basket_rank(lines: DataFrame, iterations: int = 20) -> DataFrame:
     """How central each product is: PageRank over the repeated pairs, weighted by their shared orders."""
-    pairs = repeated_pairs(_baskets(lines, LARGE_ORDER), "order_id", LARGE_ORDER)
-    return page_rank(pairs.withColumnRenamed("count", "weight"), iterations).toDF("product_id", "partner_count", "score")
+    pairs = repeated_pairs(_baskets(lines, LARGE_ORDER), "order_id", LARGE_ORDER).withColumnRenamed("count", "weight")
+    return page_rank(pairs, iterations).toDF("product_id", "partner_count", "score")
 
 
 def frequent_sub_category_sets(fact: DataFrame, min_orders: int = 5, one_order_in: int = 500) -> DataFrame:

@@ -40,12 +40,12 @@ def running_total(rows: DataFrame, order_by: Sequence[Column | str], amount: Col
 def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
     """Add for each non-null measure the score ``1 + floor(levels * w / n)``, where w of the n rows are lower.
 
-    Equal values get equal scores. Only the ``levels - 1`` values at which a score steps up are needed,
-    so they are found once and compared with, instead of joining a rank to every row.
+    Equal values get equal scores. A score steps up at no more than ``levels`` values. Only those are
+    fetched and compared with, instead of joining a rank to every row.
     """
     values = [measure.cast("double") for measure in measures.values()]
-    histogram = rows.select(F.posexplode(F.array(*values)).alias("measure", "value")).groupBy("measure", "value").count()
-    ranked = running_total(histogram, ["measure", "value"], F.col("count"))
+    stacked = rows.select(F.posexplode(F.array(*values)).alias("measure", "value"))
+    ranked = running_total(stacked.groupBy("measure", "value").count(), ["measure", "value"], F.col("count"))
 
     size = f"(overall DIV {len(values)})"
     up_to_here = f"(running - measure * {size})"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -16,11 +17,6 @@ from pyspark.sql.types import StructType
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    # Streams remember every update id they have seen, which would outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that can only be made while the session starts.
@@ -58,6 +54,22 @@ def open_local_session(cores: int, settings: Mapping[str, str] | None = None) ->
     return open_session({**local, **(settings or {})})
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python tuples as a DataFrame whose size Spark knows and that needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

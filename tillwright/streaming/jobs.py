@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwright import scratch
-from tillwright.session import literal_frame
+from tillwright.operators.sizes import shuffle_partitions
+from tillwright.session import literal_frame, settings_changed
 from tillwright.sources.schemas import LONG, schema_of
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import Table
@@ -23,27 +24,45 @@ from tillwright.warehouse.tables import Table
 BATCH = schema_of({"batch_id": LONG})
 BEFORE_FIRST_BATCH = -1
 
+# Streams remember every update id, which would outgrow the heap, so state goes to disk unless the session
+# says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``rows`` and the function that applies each numbered batch of them to the warehouse."""
+    """A stream of ``rows`` and the function that applies each numbered batch of them to the warehouse.
+
+    ``state_partitions`` defaults to the session's shuffle partitions. The first run fixes it for good.
+    """
 
     name: str
     warehouse: Warehouse
     rows: DataFrame
     apply: Callable[[DataFrame, int], None]
+    state_partitions: int | None = None
 
     def catch_up(self) -> None:
         """Resume from the saved progress, handle everything that has arrived, and stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Resume from the saved progress and keep running in the background."""
-        return self._writer().trigger(processingTime=every).start()
-
-    def _writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._handle)
-        return writer.option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
+        return self._start(processingTime=every)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        spark = self.rows.sparkSession
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(self.state_partitions or shuffle_partitions(self.rows))
+        writer = self.rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(self._handle)
+        # A stream takes a copy of the session's settings as it starts.
+        with settings_changed(spark, settings):
+            return writer.start(checkpointLocation=f"{self.warehouse.root}/streams/{self.name}")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The checkpoint evaluates the batch, and so advances the stream's state, exactly once. The

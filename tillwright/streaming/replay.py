@@ -7,15 +7,19 @@ a scheduler runs it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tillwright import scratch
 from tillwright.incremental.loads import split_into_loads
+from tillwright.operators.sizes import input_bytes, shuffle_partitions
 from tillwright.sources import archive, landing
 from tillwright.streaming.jobs import StreamJob, read_feed
 
 LOADS = 3
+# Each state partition writes files in every batch, so a small feed gets fewer than the session would use.
+FEED_BYTES_PER_PARTITION = 1 << 20
 
 
 def replay_feeds(make_job: Callable[..., StreamJob], *feeds: DataFrame, loads: int = LOADS) -> None:
@@ -23,6 +27,8 @@ def replay_feeds(make_job: Callable[..., StreamJob], *feeds: DataFrame, loads: i
     spark = feeds[0].sparkSession
     inboxes = [scratch.new_folder(spark, "inbox") for _ in feeds]
     job = make_job(*(read_feed(spark, inbox, feed.schema) for inbox, feed in zip(inboxes, feeds, strict=True)))
+    wanted = 2 + sum(map(input_bytes, feeds)) // FEED_BYTES_PER_PARTITION
+    job = replace(job, state_partitions=min(wanted, shuffle_partitions(job.rows)))
     for deliveries in zip(*(split_into_loads(feed, loads) for feed in feeds), strict=True):
         for inbox, load in zip(inboxes, deliveries, strict=True):
             load.write.parquet(inbox, mode="append")
