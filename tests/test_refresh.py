@@ -52,7 +52,7 @@ def test_control_totals_after_a_full_refresh(spark, sample_dir, ingested_dir):
 
 def test_the_recorded_findings_are_those_of_the_rules(spark, sample_dir, ingested_dir):
     findings = queries.refresh_findings(spark, sample_dir)
-    on_rows = findings.filter("rule NOT IN ('missing_column', 'wrong_type', 'not_snake_case')")
+    on_rows = findings.filter("rule NOT IN ('missing_column', 'wrong_type', 'not_snake_case', 'missing_table')")
     for task in ("silver_dim_product", "gold_fact_order", "gold_aggregate_profit"):
         expected = run_sql(ingested_dir, f"{task.partition('_')[2]}_checks")
         assert_equals_table(on_rows.filter(f"task = '{task}'").drop("task"), expected)

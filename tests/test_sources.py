@@ -52,7 +52,7 @@ def test_json_must_be_exactly_one_object_or_array_of_objects(load):
     one = good[1:-1]
     broken = [
         *("", " ", "null", "7", '"text"', good[:-1], good[:-9], good + "]", good + " x", good + good, f"{good},{good}"),
-        *(f"{good},null", f"{one},{one}", f"{one}\n{one}", f"[{one},null]", f"[{one},1]", f"[{one},[]]", f"[{good}]"),
+        *(f"{good},null]", f"{one},{one}", f"{one}\n{one}", f"[{one},null]", f"[{one},1]", f"[{one},[]]", f"[{good}]"),
         *(f"[{one},]", good.replace('"', "'"), good.replace("10.0", "NaN"), good.replace("10.0", "010")),
     ]
     verdicts, rows = load(landing.ORDERS, good, one, *broken)

@@ -8,13 +8,13 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, customer, frame, line, update, values
+from tests.support import assert_matches_sql, customer, frame, line, product, update, values
 from tests.uploads import accepted_uploads, land, order_document
 from tillwright.sources import landing
-from tillwright.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES
-from tillwright.streaming import late_customers, order_files, queries
+from tillwright.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES, PRODUCTS
+from tillwright.streaming import late_customers, order_feed, order_files, queries
 from tillwright.streaming.jobs import StreamJob, read_feed
-from tillwright.warehouse.tables import DIM_CUSTOMER
+from tillwright.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT
 
 
 @pytest.fixture
@@ -69,6 +69,18 @@ def test_rejected_files_are_listed_and_do_not_stop_a_running_stream(warehouse, t
     assert values(warehouse.read(order_files.REJECTED), "file_id", "readable") == [(2, False), (3, False)]
 
 
+def test_a_late_redelivery_reaches_neither_the_fact_lines_nor_their_quarantine(spark, warehouse, tmp_path):
+    warehouse.replace(DIM_CUSTOMER, frame(spark, CUSTOMERS, customer()))
+    warehouse.replace(DIM_PRODUCT, frame(spark, PRODUCTS, product()))
+    job = order_feed.enrich_updates(warehouse, read_feed(spark, str(tmp_path), ORDER_UPDATES))
+    unmatched = update(1, 0, line(customer_id="C-9"))
+    for load in ([unmatched] * 50, [update(2, 9000, line(order_date=None))], [unmatched]):
+        frame(spark, ORDER_UPDATES, *load).write.parquet(str(tmp_path), mode="append")
+        job.catch_up()
+    assert values(warehouse.read(order_feed.ENRICHED_LINES), "update_id", "year") == [(1, 2022), (2, None)]
+    assert values(warehouse.read(order_feed.UNMATCHED_LINES), "update_id") == [(1,)]
+
+
 def test_a_line_waits_until_the_customer_feed_has_passed_its_deadline(spark, warehouse, tmp_path):
     warehouse.replace(DIM_CUSTOMER, frame(spark, CUSTOMERS, customer()))
     order_inbox, customer_inbox = land(tmp_path / "orders", {}), land(tmp_path / "customers", {})

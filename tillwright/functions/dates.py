@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The source's date format. Spark alone would also take surplus leading zeros and a year zero,
-# so the shape is checked first.
-DAY_FIRST_FORMAT = "d/M/yyyy"
-DAY_FIRST_SHAPE = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
+# The source's date format, day/month/year. There is no year zero.
+DAY_FIRST = r"\A\d\d?/\d\d?/(?!0000)\d\d\d\d\z"
 
 
 def parse_day_first(text: Column) -> Column:
-    """The date in ``5/3/2022`` or ``05/03/2022``; null for other text and impossible days."""
-    return F.when(text.rlike(DAY_FIRST_SHAPE), F.try_to_date(text, DAY_FIRST_FORMAT))
+    """The date in ``5/3/2022`` or ``05/03/2022``; null for other text and impossible days.
+
+    Casting the reordered parts is faster than Spark's pattern parser, and no session setting changes it.
+    """
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    return F.when(text.rlike(DAY_FIRST), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def month_start(date: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwright import scratch
 from tillwright.operators.cooccurrence import repeated_pairs
 from tillwright.operators.graphs import page_rank
-from tillwright.operators.joins import lookup, matching
+from tillwright.operators.joins import lookup
 from tillwright.operators.pairs import bundle
 from tillwright.operators.sizes import shuffle_partitions
 
@@ -42,23 +42,27 @@ def basket_rank(lines: DataFrame, iterations: int = 20) -> DataFrame:
 
 def frequent_sub_category_sets(fact: DataFrame, min_orders: int = 5, one_order_in: int = 500) -> DataFrame:
     """Every set of sub-categories found in at least ``min_orders`` orders and in one of ``one_order_in``."""
-    contents = scratch.checkpoint(fact.select("order_id", "sub_category").dropna().distinct())
-    orders = contents.select("order_id").distinct().count()
-    needed = max(min_orders, math.ceil(orders / one_order_in))
-
-    # Only frequent sub-categories enter a basket. They are few, which bounds even the largest order's.
-    frequent = scratch.checkpoint(contents.groupBy("sub_category").count().filter(F.col("count") >= needed))
-    baskets = matching(contents, frequent, "sub_category").groupBy("order_id").agg(F.collect_list("sub_category"))
-    baskets, size = scratch.checkpoint_and_measure(baskets.drop("order_id").toDF("items"), baskets=F.count("*"))
+    lines, about = scratch.checkpoint_and_measure(
+        fact.select("order_id", "sub_category").dropna(), orders=F.approx_count_distinct("order_id")
+    )
+    # A sub-category with too few lines for even half the estimated orders cannot be frequent. The others
+    # are few, which bounds the basket of even the largest order.
+    common = lines.groupBy("sub_category").count().filter(F.col("count") >= about["orders"] / 2 / one_order_in)
+    marked = lookup(lines, common.selectExpr("sub_category", "sub_category AS item"), "sub_category")
+    baskets, exactly = scratch.checkpoint_and_measure(
+        marked.groupBy("order_id").agg(F.collect_set("item").alias("items")).select("items"), orders=F.count("*")
+    )
+    needed = max(min_orders, math.ceil(exactly["orders"] / one_order_in))
+    orders = max(exactly["orders"], needed)
 
     # FP-growth takes a share and rounds its count up, so aim half an order below the count needed.
-    share = (needed - 0.5) / max(size["baskets"], needed)
-    found = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets).freqItemsets
+    search = FPGrowth(minSupport=(needed - 0.5) / orders, numPartitions=shuffle_partitions(baskets))
+    found = search.fit(baskets).freqItemsets.filter(F.col("freq") >= needed)
     return found.select(
         F.sort_array("items").alias("sub_categories"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("order_count"),
-        (F.col("freq") / max(orders, 1)).alias("support"),
+        (F.col("freq") / orders).alias("support"),
     )
 
 

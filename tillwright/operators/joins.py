@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-The side with one row per key is broadcast only if its input is measured to be small. Otherwise both
+The side with one row per key is broadcast only if it is measured to be small. Otherwise both
 sides are shuffled, and the rows of hot keys, null among them, are salted over all partitions.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import scratch
 from tillwright.operators.columns import quoted
 from tillwright.operators.sizes import is_small, shuffle_partitions
 
@@ -40,10 +41,13 @@ def lookup(
     keys as ``rows`` that is cheaper to search for hot keys, such as ``rows`` before earlier joins.
     """
     keys = key_list(on)
+    if not is_small(keyed):
+        if is_small(rows):
+            return _join(rows, keyed, keys, how, null_safe)
+        # Few keys may remain of a large input. Measuring them costs less than a needless shuffle of the rows.
+        keyed = scratch.checkpoint(keyed)
     if is_small(keyed):
         return _join(rows, keyed, keys, how, null_safe, broadcast=True)
-    if is_small(rows):
-        return _join(rows, keyed, keys, how, null_safe)
     hot = hot_keys(rows if keys_like is None else keys_like, keys)
     salted_rows, salted_keyed = _salt(rows, keyed, keys, hot)
     return _join(salted_rows, salted_keyed, [*keys, "_salt"], how, null_safe).drop("_salt")

@@ -99,16 +99,18 @@ class Run:
         Without ``enforce`` a failure is recorded but the tables are published all the same.
         ``on_publish`` is told of each table as soon as it is live.
         """
-        failed = failed_rules(build.findings)
-        if failed:
-            log.warning("Task %s broke these rules: %s", task, ", ".join(failed))
-        if not (failed and enforce):
+        findings = list(build.findings)
+        if not (enforce and failed_rules(findings)):
             for draft in build.drafts:
                 self.warehouse.publish(draft)
                 if on_publish:
                     on_publish(draft.table)
+            missing = sum(not self.warehouse.is_in_catalog(draft.table) for draft in build.drafts)
+            findings.append(Finding("missing_table", missing, missing == 0, True))
+        if failed := failed_rules(findings):
+            log.warning("Task %s broke these rules: %s", task, ", ".join(failed))
         row_counts = {str(draft.table): draft.row_count for draft in build.drafts}
-        outcome = Outcome(task, FAILED if failed else PASSED, build.findings, row_counts)
+        outcome = Outcome(task, FAILED if failed else PASSED, findings, row_counts)
         self.record(outcome)
         return outcome
 

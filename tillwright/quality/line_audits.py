@@ -11,6 +11,7 @@ from tillwright.functions.money import exact, round_money, total
 from tillwright.functions.text import canonical_key
 from tillwright.model.orders import typed_lines
 from tillwright.operators.columns import snake_case_columns
+from tillwright.operators.keys import rows_with_repeated_key
 from tillwright.quality.suites import LINE_FAULTS
 from tillwright.sources import schemas
 
@@ -41,8 +42,8 @@ def violations(raw_orders: DataFrame) -> DataFrame:
 
 def repeated_lines(raw_orders: DataFrame) -> DataFrame:
     """Each ``row_id`` delivered more than once, and the profit that its exact copies add to the reports."""
-    numbered = snake_case_columns(raw_orders).filter(F.col("row_id").isNotNull())
-    variants = numbered.groupBy(*schemas.ORDERS.fieldNames()).count()
+    repeated = rows_with_repeated_key(snake_case_columns(raw_orders), "row_id")
+    variants = repeated.groupBy(*schemas.ORDERS.fieldNames()).count()
     surplus = F.sum(exact("profit") * (F.col("count") - 1))
     per_id = variants.groupBy("row_id").agg(
         F.sum("count").alias("row_count"),

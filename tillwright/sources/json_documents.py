@@ -5,36 +5,35 @@ A document cannot be split, so the work spreads by file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
-from tillwright.sources.pieces import file_name
+from tillwright.sources.pieces import Reader, whole_files
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_json(reader: DataFrameReader | DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+def read_json(reader: Reader, folder: str, schema: StructType) -> DataFrame:
     """Decode each document into one piece, binding keys to ``schema`` by exact name.
 
     A mistyped value makes that field alone null. Anything but a valid document is unreadable.
     """
-    bodies = reader.text(folder, wholetext=True).select(
-        file_name(), "value", F.col("value").rlike(r"\A[ \t\r\n]*\{").alias("is_object")
-    )
+    texts = whole_files(reader, folder).select("file_name", F.col("content").cast("string").alias("value"))
+    bodies = texts.withColumn("is_object", F.col("value").rlike(r"\A[ \t\r\n]*\{"))
     as_array = F.when(F.col("is_object"), F.concat(F.lit("["), "value", F.lit("]"))).otherwise(F.col("value"))
 
-    # Spark stops reading after the first JSON value. Parsing "[<document>,null]" instead proves
-    # that nothing follows the document, because the closing null must be reached.
-    framed = F.from_json(
-        F.concat(F.lit("["), as_array, F.lit(",null]")), "array<array<map<string,string>>>", STRICT_JSON
-    )
+    # Spark stops reading after the first JSON value. Parsing "[<document>,<end mark>]" instead proves that
+    # nothing follows the document, because the mark must come next.
+    mark = uuid4().hex
+    with_mark = F.concat(F.lit("["), as_array, F.lit(f',[{{"{mark}":0}}]]'))
+    framed = F.from_json(with_mark, "array<array<map<string,string>>>", STRICT_JSON)
     parsed = bodies.select("file_name", "is_object", as_array.alias("document"), framed.alias("framed"))
     objects = F.get("framed", 0)
     readable = (
-        (F.array_size("framed") == 2)
-        & F.get("framed", 1).isNull()
+        F.map_contains_key(F.get(F.get("framed", 1), 0), mark)
         & F.forall(objects, lambda entry: entry.isNotNull())
         & (~F.col("is_object") | (F.array_size(objects) == 1))
     )

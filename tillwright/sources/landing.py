@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillwright import scratch
@@ -17,7 +16,7 @@ from tillwright.session import literal_frame
 from tillwright.sources import schemas
 from tillwright.sources.csv_files import read_csv
 from tillwright.sources.json_documents import read_json
-from tillwright.sources.pieces import file_name
+from tillwright.sources.pieces import Reader, file_name, whole_files
 from tillwright.sources.workbooks import read_workbooks
 
 
@@ -30,12 +29,12 @@ class Source:
     schema: StructType
     required: tuple[str, ...]
     needs_rows: bool
-    read: Callable[[DataFrameReader, str, StructType], DataFrame]
+    read: Callable[[Reader, str, StructType], DataFrame]
 
-    @property
-    def glob(self) -> str:
-        """Matches the extension in upper or lower case."""
-        return "*." + "".join(f"[{letter}{letter.upper()}]" for letter in self.extension)
+    def restrict(self, reader: Reader) -> Reader:
+        """Make a reader see only this source's files, whatever the case of their extension."""
+        extension = "".join(f"[{letter}{letter.upper()}]" for letter in self.extension)
+        return reader.option("pathGlobFilter", f"*.{extension}")
 
 
 ORDERS = Source("orders", "json", schemas.ORDER_SOURCE, schemas.ORDER_REQUIRED, True, read_json)
@@ -44,14 +43,14 @@ PRODUCTS = Source("products", "csv", schemas.PRODUCT_SOURCE, schemas.PRODUCT_REQ
 SOURCES = (ORDERS, CUSTOMERS, PRODUCTS)
 
 
-def decode(reader: DataFrameReader | DataStreamReader, folder: str, source: Source) -> DataFrame:
+def decode(reader: Reader, folder: str, source: Source) -> DataFrame:
     """The pieces of a source's files. Spark's readers pass over files of zero bytes."""
-    return source.read(reader.option("pathGlobFilter", source.glob), folder, source.schema)
+    return source.read(source.restrict(reader), folder, source.schema)
 
 
 def list_files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """The ``file_name`` of each of a source's files, empty ones too, from Spark's own listing."""
-    uris = spark.read.option("pathGlobFilter", source.glob).text(folder).inputFiles()
+    uris = source.restrict(spark.read).text(folder).inputFiles()
     return literal_frame(spark, [(uri,) for uri in uris], "uri string").select(file_name("uri"))
 
 
@@ -92,9 +91,13 @@ def accepted_rows(pieces: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def resent_files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """Each file that equals an earlier upload byte for byte. Ingest loads both, so its rows count twice."""
-    contents = spark.read.format("binaryFile").load(folder, pathGlobFilter=source.glob)
-    named = contents.select(file_name(), F.col("length").alias("byte_count"), F.sha2("content", 256).alias("digest"))
-    files = scratch.checkpoint(named.withColumn("file", F.struct(file_id(), "file_name")))
+    files = scratch.checkpoint(
+        whole_files(source.restrict(spark.read), folder).select(
+            F.struct(file_id(), "file_name").alias("file"),
+            F.length("content").cast("long").alias("byte_count"),
+            F.sha2("content", 256).alias("digest"),
+        )
+    )
     firsts = files.groupBy("digest").agg(F.min("file").alias("first"))
     resent = lookup(files, firsts, "digest").filter(F.col("file") != F.col("first"))
     return resent.select(

@@ -14,12 +14,15 @@ A file yields any number of pieces, so a large one can be spread over many rows
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from tillwright.sources.schemas import LONG, STRING, schema_of
 
+Reader = DataFrameReader | DataStreamReader
+
 
 def piece_schema(record: StructType) -> StructType:
     """The schema of pieces whose data rows have the schema ``record``."""
@@ -31,3 +34,9 @@ def piece_schema(record: StructType) -> StructType:
 def file_name(uri: str = "_metadata.file_path") -> Column:
     """The plain name of the file whose percent-encoded URI is in the column ``uri``."""
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def whole_files(reader: Reader, folder: str) -> DataFrame:
+    """The ``file_name`` and binary ``content`` of each file that is not empty."""
+    layout = "path string, modificationTime timestamp, length long, content binary"
+    return reader.load(folder, format="binaryFile", schema=layout).select(file_name(), "content")

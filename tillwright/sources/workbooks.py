@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwright.sources import xlsx
-from tillwright.sources.pieces import file_name, piece_schema
+from tillwright.sources.pieces import piece_schema, whole_files
 
 ROWS_PER_PIECE = 5000
 
@@ -52,5 +52,4 @@ def read_workbooks(reader: DataFrameReader, folder: str, schema: StructType) ->
                 for piece in pieces_of(name.as_py(), content.as_py()):
                     yield pa.RecordBatch.from_pylist([piece], arrow_schema)
 
-    files = reader.format("binaryFile").load(folder).select(file_name(), "content")
-    return files.mapInArrow(decode, output)
+    return whole_files(reader, folder).mapInArrow(decode, output)

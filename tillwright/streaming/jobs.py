@@ -6,6 +6,7 @@ in such a way that applying it twice changes nothing.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwright import scratch
-from tillwright.operators.sizes import shuffle_partitions
 from tillwright.session import literal_frame, settings_changed
 from tillwright.sources.schemas import LONG, schema_of
 from tillwright.warehouse.store import Warehouse
@@ -33,6 +33,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -58,10 +60,11 @@ class StreamJob:
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         spark = self.rows.sparkSession
         settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(self.state_partitions or shuffle_partitions(self.rows))
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writer = self.rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(self._handle)
         # A stream takes a copy of the session's settings as it starts.
-        with settings_changed(spark, settings):
+        with _starting, settings_changed(spark, settings):
             return writer.start(checkpointLocation=f"{self.warehouse.root}/streams/{self.name}")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwright import scratch
 from tillwright.plans.tasks import rejected_files
 from tillwright.sources import landing
-from tillwright.sources.pieces import file_name, piece_schema
+from tillwright.sources.pieces import piece_schema, whole_files
 from tillwright.streaming.jobs import BATCH, StreamJob, append_batch, in_batch
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import BRONZE_ORDERS, PROVENANCE
@@ -44,7 +44,7 @@ def reject_empty_files(warehouse: Warehouse, folder: str) -> None:
     """Add the files of zero bytes, which no stream gets to see, to the list of rejected files."""
     spark = warehouse.spark
     listed = landing.list_files(spark, folder, landing.ORDERS)
-    filled = spark.read.format("binaryFile").load(folder, pathGlobFilter=landing.ORDERS.glob).select(file_name())
+    filled = whole_files(landing.ORDERS.restrict(spark.read), folder).select("file_name")
     empty = listed.join(filled, "file_name", "left_anti").to(piece_schema(landing.ORDERS.schema))
     warehouse.add_once(REJECTED, scratch.checkpoint(_rejected(empty)), "file_name")
 

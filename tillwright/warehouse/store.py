@@ -65,6 +65,10 @@ class Warehouse:
         """Whether the table has been published."""
         return self._live(table)[0] > 0
 
+    def is_in_catalog(self, table: Table) -> bool:
+        """Whether SQL in this session can find the table."""
+        return self.spark.catalog.tableExists(self.sql_name(table))
+
     def location(self, table: Table) -> str:
         """The folder that holds the table's live content."""
         edition, folder = self._live(table)
@@ -181,12 +185,9 @@ class Warehouse:
 
     def _announce_change(self, table: Table) -> None:
         """Let SQL users see files that were changed in place."""
-        catalog, name = self.spark.catalog, self.sql_name(table)
-        if catalog.tableExists(name):
-            if table.partition_by:
-                catalog.recoverPartitions(name)
-            else:
-                catalog.refreshTable(name)
+        if self.is_in_catalog(table):
+            reload = self.spark.catalog.recoverPartitions if table.partition_by else self.spark.catalog.refreshTable
+            reload(self.sql_name(table))
 
 
 def _sql_text(text: str) -> str:
