@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import awkward_shop
+from tests.support import write_extracts
 from tillwright.session import open_local_session, settings_changed
 from tillwright.warehouse.store import Warehouse
 
@@ -15,8 +17,10 @@ from tillwright.warehouse.store import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = open_local_session(
-        4,
+        8,
         {
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -44,11 +48,31 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_shop.write(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Every extract without rows."""
+    return write_extracts(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives ``query(spark, data_dir)`` for a module whose tests have those two parameters.
+
+    Small queries mostly wait for Spark, so those of all selected tests are run ahead, several at a time.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(case["query"], request.getfixturevalue(case["data_dir"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    started = {(query, folder): pool.submit(query, spark, folder) for query, folder in runs}
+    yield lambda query, folder: started[query, folder].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.temporary(spark)

@@ -122,11 +122,6 @@ def assert_equals_table(actual: DataFrame, expected: pa.Table) -> None:
             assert one == other or is_close, f"{name} differs in {left} and {right}"
 
 
-def assert_matches_sql(query, spark: SparkSession, data_dir: str, statement: str | None = None) -> None:
-    """Compare a query with the SQL statement of the same name, or with the one given."""
-    assert_equals_table(query(spark, data_dir), run_sql(data_dir, statement or query.__name__))
-
-
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -24,6 +24,13 @@ def test_a_late_product_reaches_the_reports(spark, tmp_path, capsys):
     assert "|2022|Yard|7.25|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_each_run_of_a_stream_takes_only_the_new_files(spark, tmp_path):
+    for number in (1, 2):
+        inbox = land(tmp_path / "inbox", {f"{number}.json": order_document(line(row_id=number))})
+        assert main(["stream", "order-files", inbox, "--warehouse", str(tmp_path / "tables"), "--prefix", "live_"]) == 0
+    assert values(spark.table("live_bronze.orders"), "Row ID", "batch_id") == [(1, 0), (2, 1)]
+
+
 def test_a_named_query_is_listed_and_can_be_saved(spark, tmp_path, capsys):
     assert main(["list"]) == 0 and "profit_by_year " in capsys.readouterr().out
     data = write_extracts(tmp_path, raw_orders=[line(), line()])

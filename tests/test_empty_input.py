@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import write_extracts
 from tillwright.cli import named_queries
 
 # The queries that report on tables, rules or columns, and so have rows whatever the input.
@@ -24,11 +23,7 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_extracts(tmp_path_factory.mktemp("empty"))
-
-
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
 @pytest.mark.parametrize("query", named_queries().values())
-def test_no_input(spark, empty_dir, query):
-    assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(query.__name__, 0)
+def test_no_input(result_of, data_dir, query):
+    assert len(result_of(query, data_dir).collect()) == FIXED_ROWS.get(query.__name__, 0)

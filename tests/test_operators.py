@@ -64,6 +64,16 @@ def test_joins_give_the_same_rows_broadcast_or_salted(spark, threshold, null_saf
         assert values(rest) == [row for row in many if row[1] not in found]
 
 
+def test_a_few_rows_pick_their_keys_from_a_large_table(spark):
+    keyed = spark.range(100_000).selectExpr("id AS key", "-id AS value")
+    rows = literal_frame(spark, [(None,), (-1,), (5,), (5,)], "key long")
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = lookup(rows, keyed, "key")
+        assert any("BroadcastHashJoin" in step and "LeftSemi" in step for step in plan_of(joined).splitlines())
+        assert values(joined) == [(None, None), (-1, None), (5, -5), (5, -5)]
+        assert values(not_matching(rows, keyed, "key")) == [(None,), (-1,)]
+
+
 def test_exact_copies_of_a_hot_row_are_spread_over_the_partitions(spark, no_broadcast):
     rows = spark.range(60_000, numPartitions=64).selectExpr("if(id % 3 = 0, -1, id) AS key")
     keyed = spark.range(-1, 60_000).selectExpr("id AS key", "id AS value")

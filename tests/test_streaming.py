@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, customer, frame, line, product, update, values
+from tests.support import assert_equals_table, customer, frame, line, product, run_sql, update, values
 from tests.uploads import accepted_uploads, land, order_document
 from tillwright.sources import landing
 from tillwright.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES, PRODUCTS
@@ -48,7 +48,7 @@ def crashes(monkeypatch) -> list[int]:
     ],
 )
 def test_every_batch_may_be_applied_twice(spark, awkward_dir, crashes, query):
-    assert_matches_sql(query, spark, awkward_dir)
+    assert_equals_table(query(spark, awkward_dir), run_sql(awkward_dir, query.__name__))
     assert crashes == [0, 1, 2]
 
 

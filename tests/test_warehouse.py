@@ -60,6 +60,14 @@ def test_tables_are_found_again_without_a_catalog(spark, tmp_path, things):
     assert values(later.read(BY_YEAR)) == [(None, 1), (2021, 2)]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, things):
+    spark.sql(f"CREATE SCHEMA {warehouse.prefix}gold")
+    things((2020, 0)).write.saveAsTable(warehouse.sql_name(PLAIN))
+    with pytest.raises(ValueError, match="would lose its data"):
+        warehouse.replace(PLAIN, things((2021, 1)))
+    assert values(spark.table(warehouse.sql_name(PLAIN))) == [(2020, 0)]
+
+
 def test_no_column_of_an_earlier_table_survives(warehouse, things):
     warehouse.replace(PLAIN, things((2021, 1)).withColumn("Old Note", F.lit("x")))
     assert ("gold.things", "Old Note", "string", False, False) in values(stored_columns(warehouse, [PLAIN]))

@@ -21,6 +21,10 @@ from tillwright.plans.refresh import RefreshFailed, refresh
 from tillwright.plans.tasks import standard_reports
 from tillwright.session import open_local_session, open_session
 from tillwright.sources import schemas
+from tillwright.streaming.dimensions import track_customers
+from tillwright.streaming.jobs import read_feed
+from tillwright.streaming.order_feed import enrich_updates, monitor_feed
+from tillwright.streaming.order_files import ingest_order_files
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import CORE_TABLES
 
@@ -33,6 +37,12 @@ FEEDS = {
     "customers": (schemas.CUSTOMER_UPDATES, upsert_customers),
     "products": (schemas.PRODUCT_UPDATES, upsert_products),
 }
+STREAMS = {
+    "order-files": (None, ingest_order_files),
+    "enrich-orders": (schemas.ORDER_UPDATES, enrich_updates),
+    "monitor-orders": (schemas.ORDER_UPDATES, monitor_feed),
+    "customers": (schemas.CUSTOMER_UPDATES, track_customers),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -80,6 +90,17 @@ def _apply(options: argparse.Namespace) -> None:
     apply(warehouse, warehouse.spark.read.schema(schema).parquet(options.load))
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Handle the files that have arrived in a folder since the last run, or keep watching it."""
+    warehouse = _warehouse(options)
+    schema, make_job = STREAMS[options.job]
+    job = make_job(warehouse, read_feed(warehouse.spark, options.inbox, schema) if schema else options.inbox)
+    if options.every:
+        job.start(options.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
 def _repair(options: argparse.Namespace) -> None:
     """Retry the quarantined fact lines, or rebuild one year, against the current dimensions."""
     warehouse = _warehouse(options)
@@ -143,6 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     applying.add_argument("feed", choices=FEEDS)
     applying.add_argument("load", help="Parquet file or folder")
 
+    streaming = command("stream", _stream)
+    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("inbox", help="folder in which order documents or Parquet files of a feed arrive")
+    streaming.add_argument("--every", help="keep running, with a batch after each such interval, like '1 minute'")
+
     command("repair", _repair).add_argument("--year", type=int, help="rebuild all lines of this year")
     command("report", _report).add_argument("--rows", type=int, default=20, help="rows to print of each")
 

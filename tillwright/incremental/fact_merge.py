@@ -83,7 +83,7 @@ def years_of(lines: DataFrame) -> set[int | None]:
 def in_years(years: Collection[int | None]) -> Column:
     """A filter that prunes the fact to the given partitions; never null."""
     known = F.col("year").isin([year for year in years if year is not None])
-    return F.col("year").isNull() | known if None in years else F.col("year").isNotNull() & known
+    return (F.col("year").isNull() | known) if None in years else (F.col("year").isNotNull() & known)
 
 
 def _rewrite_years(warehouse: Warehouse, years: set[int | None], lines: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-The side with one row per key is broadcast only if it is measured to be small. Otherwise both
-sides are shuffled, and the rows of hot keys, null among them, are salted over all partitions.
+The side with one row per key is broadcast only if it is measured to be small. If instead the other
+side is small, its keys pick the needed rows out of the large one, which is then not shuffled. If both
+are large, both are shuffled, and the rows of hot keys, null among them, are salted over all partitions.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tillwright import scratch
 from tillwright.operators.columns import quoted
-from tillwright.operators.sizes import is_small, shuffle_partitions
+from tillwright.operators.sizes import input_bytes, is_small, shuffle_partitions
 
 Keys = str | Sequence[str]
 
 # At most this many keys are salted. Every other key holds less than one row in as many.
 MAX_HOT_KEYS = 2000
+# Hot keys are looked for in a sample worth about this much input, but of at least this share of the rows.
+SAMPLE_BYTES = 64 << 20
+MIN_SAMPLE_SHARE = 1e-5
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -43,7 +47,8 @@ def lookup(
     keys = key_list(on)
     if not is_small(keyed):
         if is_small(rows):
-            return _join(rows, keyed, keys, how, null_safe)
+            needed = _join(keyed, _key_set(rows, keys), keys, "left_semi", null_safe, broadcast=True)
+            return _join(rows, needed, keys, how, null_safe)
         # Few keys may remain of a large input. Measuring them costs less than a needless shuffle of the rows.
         keyed = scratch.checkpoint(keyed)
     if is_small(keyed):
@@ -66,10 +71,11 @@ def not_matching(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool
 def hot_keys(rows: DataFrame, on: Keys) -> list[int]:
     """Hashes of all keys that would fill over a quarter of a shuffle partition, and of a few others.
 
-    This is one pass over the key columns with a fixed-size summary, and no shuffle of rows.
+    This is one pass over the key columns that feeds a sample to a fixed-size summary. No rows are shuffled.
     """
     share = 1 / min(4 * shuffle_partitions(rows), MAX_HOT_KEYS)
-    hashes = rows.selectExpr(f"{_key_hash(key_list(on))} AS key_hash")
+    sampled = min(max(SAMPLE_BYTES / (input_bytes(rows) + 1), MIN_SAMPLE_SHARE), 1.0)
+    hashes = rows.selectExpr(f"{_key_hash(key_list(on))} AS key_hash").sample(sampled, seed=0)
     return hashes.stat.freqItems(["key_hash"], share).first()[0]
 
 

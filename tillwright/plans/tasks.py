@@ -19,6 +19,7 @@ from tillwright.quality import suites
 from tillwright.quality.line_audits import quarantine_sizes
 from tillwright.quality.rules import Finding, collect_findings, failed_rules, layout_findings
 from tillwright.reports import profit
+from tillwright.session import side_by_side
 from tillwright.sources import landing
 from tillwright.sources.schemas import LONG, STRING, schema_of
 from tillwright.warehouse import tables
@@ -83,8 +84,12 @@ def product_dimension(warehouse: Warehouse, raw: DataFrame, price_order: product
 def order_fact(warehouse: Warehouse, raw: DataFrame) -> Build:
     """Build the fact against the stored dimensions. The joins run once; quarantine and rules read the draft."""
     fact = warehouse.write_draft(tables.FACT_ORDER, orders.fact(raw, *warehouse.dimensions()))
-    quarantine = warehouse.write_draft(tables.FACT_ORDER_QUARANTINE, orders.quarantine(fact.rows))
-    return _audited([quarantine, fact], lambda: suites.check_fact(fact.rows))
+    quarantine, audited = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.write_draft(tables.FACT_ORDER_QUARANTINE, orders.quarantine(fact.rows)),
+        lambda: _audited([fact], lambda: suites.check_fact(fact.rows)),
+    )
+    return Build([quarantine, fact], audited.findings)
 
 
 def profit_aggregate(warehouse: Warehouse) -> Build:
@@ -117,7 +122,7 @@ def standard_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def _audited(drafts: list[Draft], check: Callable[[], DataFrame]) -> Build:
-    """Judge the last draft: first its layout and, if the rules can rely on that, its rows."""
+    """Check the last draft: first its layout and, if the rules can rely on that, its rows."""
     findings = layout_findings(drafts[-1].rows, drafts[-1].table)
     if not failed_rules(findings):
         findings += collect_findings(check())

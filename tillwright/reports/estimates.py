@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import scratch
 from tillwright.operators.sampling import stratified_sample
 
-# 2^15 buckets give distinct counts a standard error of about 0.6%.
-DISTINCT_SKETCH_BITS = 15
+# 2^14 buckets give distinct counts a standard error of about 0.8%.
+DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+# The sketches of all input partitions are merged in this many groups, so that no task merges them all.
+MERGE_GROUPS = 512
 
 
 def customer_reach(fact: DataFrame) -> DataFrame:
@@ -53,16 +56,20 @@ def profit_quantiles(fact: DataFrame) -> DataFrame:
 def dominant_keys(lines: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """In one pass, every value on at least ``share`` of the lines, and none on less than half of that.
 
-    The sketch tracks so many values that its counts are off by less than a tenth of ``share``.
+    Each group of partitions reports its most frequent values. What it leaves out, and what its sketch
+    miscounts, are each less than a tenth of ``share``.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {reported}, {tracked})" for name in columns)
-    summary = lines.selectExpr("count(*) AS lines", f"map({sketches}) AS frequent")
-    values = summary.select("lines", F.explode("frequent").alias("key_column", "values")).select(
-        "lines", "key_column", F.inline("values")
+    reported = math.ceil(10 / share)
+    sketches = ", ".join(f"'{name}', approx_top_k({name}, {reported}, {4 * reported})" for name in columns)
+    groups = lines.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge_group")
+    summaries, seen = scratch.checkpoint_and_measure(
+        groups.agg(F.count("*").alias("lines"), F.expr(f"map({sketches})").alias("frequent")),
+        lines=F.zeroifnull(F.sum("lines")),
     )
-    dominant = F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("lines"))
-    return values.filter(dominant).selectExpr("key_column", "item AS key_value", "count AS approx_lines")
+    per_column = summaries.select(F.explode("frequent").alias("key_column", "values"))
+    values = per_column.select("key_column", F.inline("values").alias("key_value", "lines")).dropna()
+    estimates = values.groupBy("key_column", "key_value").agg(F.sum("lines").alias("approx_lines"))
+    return estimates.filter(F.col("approx_lines") >= 0.75 * share * seen["lines"])
 
 
 def audit_sample(fact: DataFrame, lines_per_stratum: int = 50, seed: int = 0) -> DataFrame:

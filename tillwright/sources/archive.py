@@ -24,7 +24,8 @@ ARCHIVES = {"orders": "order_files", "customers": "customer_workbooks", "product
 def restore(uploads: DataFrame, folder: str, source: Source) -> None:
     """Have the executors write each upload's ``body``, byte for byte, to ``<folder>/<file_id>.<extension>``.
 
-    A file gets its name only once it is complete, so a lost or repeated task does no harm.
+    A file gets its name only once it is complete, so a lost or repeated task does no harm. Spark has no
+    writer of whole files, so ``folder`` must be on a file system that pyarrow can reach, such as HDFS or S3.
     """
     location = filesystem.qualified(uploads.sparkSession, folder)
     uri = quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@")

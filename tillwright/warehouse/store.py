@@ -104,6 +104,9 @@ class Warehouse:
 
     def publish(self, draft: Draft) -> None:
         """Make a draft the live table, replacing both its rows and its schema."""
+        name = self.sql_name(draft.table)
+        if self.is_in_catalog(draft.table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is managed by the catalog and would lose its data. Choose another prefix.")
         filesystem.touch(self.spark, f"{draft.folder}/{MARKERS}/{draft.edition}")
         self._register(draft)
         log.info("Published %s with %d rows", draft.table, draft.row_count)
@@ -139,7 +142,7 @@ class Warehouse:
         (column,) = table.partition_by
         folder = self.location(table)
         wanted = {f"{column}={NULL_PARTITION if value is None else value}" for value in values}
-        for partition in wanted.intersection(filesystem.names_in(self.spark, folder) if wanted else ()):
+        for partition in wanted.intersection(filesystem.names_in(self.spark, folder)):
             self._no_rows(table).drop(column).write.parquet(f"{folder}/{partition}", mode="overwrite")
             self._announce_change(table)
 
