@@ -188,6 +188,12 @@ def test_linkage_finds_second_accounts_but_not_housemates_or_namesakes(spark):
     assert best == {(3, people[300]["customer_name"], people[300]["phone"])}
 
 
+def test_a_crowd_of_guest_accounts_is_not_one_person(spark):
+    guest = frame(spark, CUSTOMERS, customer(customer_name="Guest", email="none@example.com", postal_code="11111"))
+    crowd = guest.withColumn("customer_id", F.explode(F.expr("CAST(sequence(1, 30000) AS array<string>)")))
+    assert values(link_accounts(crowd).groupBy("account_count", "email").count()) == [(1, None, 30000)]
+
+
 def test_linkage_keeps_every_up_to_date_account(spark, data_dir):
     linked = queries.customer_record_linkage(spark, data_dir).collect()
     accounts = set(run_sql(data_dir, "dim_customer_upsert")["customer_id"].to_pylist()) - {None}

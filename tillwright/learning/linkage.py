@@ -15,7 +15,7 @@ from tillwright.learning.match_model import CLOSE, DIFFERENT, EQUAL, LOOSE, UNKN
 from tillwright.mining.accounts import MAX_HOLDERS, MIN_PHONE_DIGITS
 from tillwright.model.customers import ATTRIBUTES
 from tillwright.operators.graphs import with_components
-from tillwright.operators.joins import lookup
+from tillwright.operators.joins import lookup, not_matching
 from tillwright.operators.pairs import pairs_inside
 from tillwright.operators.similarity import similar_pairs
 
@@ -73,10 +73,15 @@ def _with_profiles(accounts: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(accounts: DataFrame) -> DataFrame:
-    """The profiles that share an email, phone or address, or have nearly the same name in one postal area."""
+    """The profiles that share an email, phone or address, or have nearly the same name in one postal area.
+
+    A name with as many holders in one area as a placeholder has, such as "Guest", says nothing on its own.
+    """
     contacts = F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), F.col("profile")[name]) for name in CONTACTS)))
     located = accounts.select("profile", "profile.area", "profile.name").dropna()
-    namesakes = similar_pairs(located, "area", F.col("profile"), F.col("name"), TYPO_EDITS)
+    placeholders = located.groupBy("area", "name").count().filter(F.col("count") > MAX_HOLDERS)
+    telling = not_matching(located, placeholders, ["area", "name"])
+    namesakes = similar_pairs(telling, "area", F.col("profile"), F.col("name"), TYPO_EDITS)
     return _pairs_sharing(accounts, F.explode(contacts)).union(namesakes.drop("distance"))
 
 
