@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,10 +40,14 @@ def bytes_in(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def touch(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create a small file, failing if it is already there."""
     system, path = _resolve(spark, location)
-    system.create(path, False).close()
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def make_transient_folder(spark: SparkSession, parent: str, purpose: str) -> str:
@@ -51,3 +57,15 @@ def make_transient_folder(spark: SparkSession, parent: str, purpose: str) -> str
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def transient_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Create a uniquely named folder inside ``parent`` that lasts until the block ends."""
+    folder = make_transient_folder(spark, parent, purpose)
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
