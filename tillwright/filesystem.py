@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -50,6 +50,29 @@ def touch(spark: SparkSession, location: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file, failing if it is already there."""
+    touch(spark, location, text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def file_uris(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in Spark's listing for ``rows``, empty ones too. The list stays in the JVM."""
+    spark = rows.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def make_transient_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     """Create a uniquely named folder inside ``parent`` that lasts until the application ends."""
     folder = f"{parent}/{purpose}-{uuid4().hex}"

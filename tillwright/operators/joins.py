@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tillwright import scratch
 from tillwright.operators.columns import quoted
-from tillwright.operators.sizes import input_bytes, is_small, shuffle_partitions
+from tillwright.operators.sizes import input_bytes, is_small, is_stored, shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -23,6 +24,8 @@ MAX_HOT_KEYS = 2000
 # Hot keys are looked for in a sample worth about this much input, but of at least this share of the rows.
 SAMPLE_BYTES = 64 << 20
 MIN_SAMPLE_SHARE = 1e-5
+# Up to this many wanted keys are handed to the file reader one by one. Of more, it is told the range.
+MAX_LISTED_KEYS = 1000
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -39,7 +42,7 @@ def lookup(
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the other columns of ``keyed``, which has at most one row per key, to ``rows``.
+    """Add the other columns of ``keyed``, which has one row per key or only a few, to ``rows``.
 
     Null keys match nothing unless ``null_safe`` is set. ``keys_like`` is a frame with the same
     keys as ``rows`` that is cheaper to search for hot keys, such as ``rows`` before earlier joins.
@@ -47,10 +50,12 @@ def lookup(
     keys = key_list(on)
     if not is_small(keyed):
         if is_small(rows):
-            needed = _join(keyed, _key_set(rows, keys), keys, "left_semi", null_safe, broadcast=True)
+            nearby = _near(keyed, rows, keys[0]) if is_stored(keyed) and not null_safe else keyed
+            needed = _join(nearby, _key_set(rows, keys), keys, "left_semi", null_safe, broadcast=True)
             return _join(rows, needed, keys, how, null_safe)
-        # Few keys may remain of a large input. Measuring them costs less than a needless shuffle of the rows.
-        keyed = scratch.checkpoint(keyed)
+        if not is_stored(keyed):
+            # Few keys may remain of a large input. Measuring them costs less than a needless shuffle of the rows.
+            keyed = scratch.checkpoint(keyed)
     if is_small(keyed):
         return _join(rows, keyed, keys, how, null_safe, broadcast=True)
     hot = hot_keys(rows if keys_like is None else keys_like, keys)
@@ -68,6 +73,11 @@ def not_matching(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool
     return lookup(rows, _key_set(other, on), on, "left_anti", null_safe=null_safe)
 
 
+def seek(stored: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """Like :func:`matching`, for files sorted by the first key: their parts without a wanted key are not read."""
+    return matching(stored if is_small(stored) else _near(stored, wanted, key_list(on)[0]), wanted, on)
+
+
 def hot_keys(rows: DataFrame, on: Keys) -> list[int]:
     """Hashes of all keys that would fill over a quarter of a shuffle partition, and of a few others.
 
@@ -79,6 +89,17 @@ def hot_keys(rows: DataFrame, on: Keys) -> list[int]:
     return hashes.stat.freqItems(["key_hash"], share).first()[0]
 
 
+def _near(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A filter that reaches the file reader and keeps at least the rows with a wanted value of ``key``."""
+    if not isinstance(wanted.schema[key].dataType, StringType | IntegralType):
+        return stored
+    column = F.col(quoted(key))
+    values = [value for (value,) in wanted.select(column).dropna().distinct().take(MAX_LISTED_KEYS + 1)]
+    if len(values) <= MAX_LISTED_KEYS:
+        return stored.filter(column.isin(values))
+    return stored.filter(column.between(*wanted.agg(F.min(column), F.max(column)).first()))
+
+
 def _salt(rows: DataFrame, keyed: DataFrame, keys: list[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
     """Give hot rows one of many salts, and copy their ``keyed`` row once per salt.
 
@@ -105,8 +126,7 @@ def _join(
 
 
 def _key_set(rows: DataFrame, on: Keys) -> DataFrame:
-    keys = rows.select(*map(quoted, key_list(on)))
-    return keys if is_small(keys) else keys.distinct()
+    return rows.select(*map(quoted, key_list(on))).distinct()
 
 
 def _key_hash(keys: list[str]) -> str:

@@ -29,6 +29,14 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` are all rows of one table or checkpoint, so that a copy would be no shorter."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle before any are merged."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
