@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import in_order, plan_of, values
 from tillwright import scratch
-from tillwright.operators import graphs, keys
+from tillwright.operators import graphs, keys, sampling
 from tillwright.operators.columns import snake_case_columns, split_blank, trim_text_columns
 from tillwright.operators.cooccurrence import repeated_pairs
 from tillwright.operators.joins import lookup, matching, not_matching
 from tillwright.operators.outliers import clipped_rows
 from tillwright.operators.pairs import bundle, pairs_across, pairs_inside
 from tillwright.operators.ranking import quantile_scores, running_total
-from tillwright.operators.sampling import stratified_sample
+from tillwright.operators.sampling import contenders, stratified_sample
 from tillwright.operators.similarity import SHORT_TEXT, similar_pairs
 from tillwright.operators.sizes import is_small
 from tillwright.session import literal_frame, settings_changed
@@ -74,6 +74,12 @@ def test_a_few_rows_pick_their_keys_from_a_large_table(spark):
         assert values(not_matching(rows, keyed, "key")) == [(None,), (-1,)]
 
 
+def test_a_large_stored_table_is_joined_without_being_copied(spark, tmp_path, no_broadcast):
+    spark.range(10).selectExpr("id", "-id AS value", "0 AS other").write.parquet(str(tmp_path / "table"))
+    joined = lookup(spark.range(3), spark.read.parquet(str(tmp_path / "table")).select("id", "value"), "id")
+    assert "FileScan parquet" in plan_of(joined) and values(joined) == [(0, 0), (1, -1), (2, -2)]
+
+
 def test_exact_copies_of_a_hot_row_are_spread_over_the_partitions(spark, no_broadcast):
     rows = spark.range(60_000, numPartitions=64).selectExpr("if(id % 3 = 0, -1, id) AS key")
     keyed = spark.range(-1, 60_000).selectExpr("id AS key", "id AS value")
@@ -122,6 +128,15 @@ def test_samples_treat_copies_as_rows_and_ignore_order(spark):
     assert sample == values(stratified_sample(rows.orderBy(F.rand(1)).repartition(7), ["stratum"], 30))
 
 
+def test_few_rows_contend_for_a_sample_and_none_is_shuffled_to_find_them(spark, monkeypatch):
+    rows = spark.range(90_000).selectExpr("id % 2 AS stratum", "if(id % 3 = 0, id % 300, id) AS value")
+    narrowed = contenders(rows.filter("value >= 300"), ["stratum"], 10, 0)
+    assert "hashpartitioning" not in plan_of(narrowed) and 20 <= narrowed.count() < 1500
+    sample = values(stratified_sample(rows, ["stratum"], 10))
+    monkeypatch.setattr(sampling, "CELLS_PER_DRAW", 1)
+    assert sample == values(stratified_sample(rows, ["stratum"], 10))
+
+
 def test_bundles_stay_small_and_their_pairs_are_complete(spark):
     members = [("large", item) for item in range(60)] * 2 + [(None, 1), (None, 2), ("alone", 3)]
     bundles = bundle(literal_frame(spark, members, "team string, item int"), "team", "item", 10)

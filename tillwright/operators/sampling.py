@@ -7,26 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright import scratch
+from tillwright.operators.joins import lookup
+
+# Each stratum is counted in this many cells for every row to be drawn, and about one row in as many is shuffled.
+CELLS_PER_DRAW = 100
+
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each stratum, or all if fewer, with equal chances. Adds ``stratum_rows``.
 
     Each row gets a pseudo-random arrival time from its hash, and the earliest are drawn. Exact copies
     share a hash, so they are counted first and given the first arrivals among that many independent
-    ones. Spark keeps the earliest rows of each partition before it shuffles by stratum.
+    ones. Only the :func:`contenders` are shuffled for that.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted = counted.withColumns({"_stratum": F.struct(*strata), "_hash": F.xxhash64(F.lit(seed), *rows.columns)})
+    narrowed = contenders(rows, strata, size, seed)
+    counted = narrowed.groupBy(*narrowed.columns).agg(F.count("*").alias("_copies"))
     copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-    arrival = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda time, copy: time + _wait_for(copy))
-
+    arrival = F.aggregate(
+        F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda time, copy: time + _wait(copy) / (F.col("_copies") - copy + 1)
+    )
     by_arrival = Window.partitionBy("_stratum").orderBy("_arrival", *rows.columns)
     drawn = copies.withColumn("_arrival", arrival).withColumn("_turn", F.row_number().over(by_arrival))
-    sizes = counted.groupBy("_stratum").agg(F.sum("_copies").alias("stratum_rows"))
-    return drawn.filter(F.col("_turn") <= size).join(sizes, "_stratum").select(*rows.columns, "stratum_rows")
+    return drawn.filter(F.col("_turn") <= size).select(*rows.columns, "stratum_rows")
 
 
-def _wait_for(copy: Column) -> Column:
-    """The exponentially distributed time from one copy's arrival to that of the next."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("_hash", copy), 11) + 0.5) / 2.0**53
-    return -F.log(uniform) / (F.col("_copies") - copy + 1)
+def contenders(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Every row that can be among the earliest of its stratum, found from counts that are made before a shuffle.
+
+    Rows are dealt into cells by hash. The earliest single arrivals of ``size`` cells give a time by which the
+    sample is full, and a row cannot have more copies to hasten it than its cell has rows.
+    """
+    hashed = rows.withColumns({"_stratum": F.struct(*strata), "_hash": F.xxhash64(F.lit(seed), *rows.columns)})
+    dealt = hashed.withColumn("_cell", F.pmod("_hash", F.lit(CELLS_PER_DRAW * size)))
+    alone = _wait(F.lit(1))
+    cells = dealt.groupBy("_stratum", "_cell").agg(F.count("*").alias("_rows"), F.min(alone).alias("_earliest"))
+
+    stratum = Window.partitionBy("_stratum").orderBy("_earliest")
+    stratum = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    full_at = F.coalesce(F.nth_value("_earliest", size).over(stratum), F.lit(float("inf")))
+    timed = cells.withColumns({"_full_at": full_at, "stratum_rows": F.sum("_rows").over(stratum)})
+    hopeful = scratch.checkpoint(timed.filter("_earliest / _rows <= _full_at").drop("_earliest"))
+    joined = lookup(dealt, hopeful, ["_stratum", "_cell"], "inner")
+    return joined.filter(alone / F.col("_rows") <= F.col("_full_at")).select(*hashed.columns, "stratum_rows")
+
+
+def _wait(copy: Column) -> Column:
+    """The exponentially distributed time until a row's next copy arrives, were it the only one left."""
+    return -F.log((F.shiftrightunsigned(F.xxhash64("_hash", copy.cast("long")), 11) + 0.5) / 2.0**53)
