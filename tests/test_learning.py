@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import customer, frame, product, run_sql, values
-from tillwright.learning import queries
+from tillwright.learning import queries, recommendations
 from tillwright.learning.categories import suggest_sub_categories
 from tillwright.learning.forecast import forecast_year
 from tillwright.learning.linkage import link_accounts
@@ -66,6 +67,13 @@ def test_suggestions_come_from_training_names_alone(spark):
     assert [row[-1] for row in values(suggest_sub_categories(dimension, F.lit(True)))] == [None] * 6
 
 
+def test_a_word_votes_for_all_its_labels_however_many(spark):
+    listed = [("widget", f"Kind {number}") for number in (*range(200), 7)] + [("gadget", "Common")] * 9
+    rows = [product(product_id=f"T-{n}", product_name=name, sub_category=label) for n, (name, label) in enumerate(listed)]
+    dimension = frame(spark, PRODUCTS, *rows, product(product_name="widget", sub_category=None))
+    assert values(suggest_sub_categories(dimension, F.lit(False)), "suggested_sub_category") == [("Kind 7",)]
+
+
 def test_five_clusters_explain_half_of_the_variance(spark, sample_dir):
     table = np.array(values(queries.customer_behaviour_clusters(spark, sample_dir).drop("customer_id")))
     points, cluster = np.hstack([np.log1p(table[:, :2]), table[:, 2:4]]), table[:, 4].astype(int)
@@ -121,6 +129,32 @@ def test_a_buyer_of_nearly_everything_is_offered_all_that_is_left(spark):
     assert values(offers, "product_id") == [(2500,), (2501,)]
 
 
+def test_following_short_lists_further_ends_with_the_choice_that_whole_lists_give(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "FIRST_DEPTH", 3)
+    chance = random.Random(2)
+    baskets = {f"C-{n}": {n % 6 * 100 + item for item in chance.sample(range(70), 40 - n % 30)} for n in range(150)}
+    pairs = [(buyer, item) for buyer, owned in baskets.items() for item in owned]
+    bought = literal_frame(spark, pairs, "customer_id string, product_id int")
+    offers = defaultdict(list)
+    for buyer, _, item in values(recommend(bought)):
+        offers[buyer].append(item)
+
+    owns = np.array([[item in owned for item in range(600)] for owned in baskets.values()], float)
+    buyers = np.maximum(owns.sum(axis=0), 1)
+    by_chance = np.outer(buyers, buyers) / len(baskets)
+    excess = np.maximum(owns.T @ owns - recommendations.DISCOUNT - by_chance - np.sqrt(by_chance), 0)
+    scores = owns @ (excess / (buyers[:, None] + recommendations.SHRINKAGE) / buyers**0.25) * (1 - owns)
+    for buyer, own in zip(baskets, scores, strict=True):
+        assert np.sort(own[offers[buyer]]) == pytest.approx(np.sort(own)[-10:], abs=1e-6)
+
+
+def test_the_forecast_uses_old_years_and_is_not_misled_by_stray_dates(spark):
+    steady = [(year, month) for year in range(2015, 2020) for month in range(1, 13)] * 4
+    rows = [("Yard", year, date(year, month, 1), 25.0) for year, month in [*steady, *((1900 + n, 1) for n in range(9))]]
+    lines = literal_frame(spark, rows, "category string, year int, order_date date, profit double")
+    assert values(forecast_year(lines, 2024), "forecast_profit") == [(100.0,)] * 12
+
+
 def test_the_forecast_beats_a_twelfth_of_last_year(spark, large_sample_dir):
     totals = run_sql(large_sample_dir, "profit_by_year_category").to_pylist()
     last_year = {row["category"]: row["total_profit"] for row in totals if row["year"] == 2023}
@@ -194,6 +228,20 @@ def test_a_crowd_of_guest_accounts_is_not_one_person(spark):
     assert values(link_accounts(crowd).groupBy("account_count", "email").count()) == [(1, None, 30000)]
 
 
+def test_equal_accounts_are_one_person_however_many_but_a_number_shared_by_strangers_is_no_ones(spark):
+    # The people and their contact details are made up for the test.
+    ann = customer(customer_name="Ann Lee", email="ann@example.com", phone="5550100001", address="1 Elm Lane")
+    bo = customer(customer_name="Bo Ray", email="bo@example.com", phone="5550100002")
+    strangers = [customer(customer_name=letter * 5, phone="5550000000") for letter in "abcdefgh"]
+    accounts = [row | {"customer_id": str(n)} for n, row in enumerate([*[ann] * 21, *[bo] * 5000, *strangers])]
+    persons = link_accounts(frame(spark, CUSTOMERS, *accounts)).groupBy("account_count", "email", "phone").count()
+    assert values(persons) == [
+        (1, None, None, 8),
+        (21, ann["email"], ann["phone"], 21),
+        (5000, bo["email"], bo["phone"], 5000),
+    ]
+
+
 def test_linkage_keeps_every_up_to_date_account(spark, data_dir):
     linked = queries.customer_record_linkage(spark, data_dir).collect()
     accounts = set(run_sql(data_dir, "dim_customer_upsert")["customer_id"].to_pylist()) - {None}

@@ -9,9 +9,6 @@ from tillwright import scratch
 from tillwright.operators.joins import lookup
 from tillwright.operators.keys import first_per_key
 
-# A word speaks for a label if at least this share of its products have it, so for at most 50 labels.
-MIN_SHARE = 0.02
-
 
 def suggest_sub_categories(dim_product: DataFrame, held_out: Column) -> DataFrame:
     """A suggestion for each named product that has no sub-category or, to measure accuracy, is ``held_out``.
@@ -26,8 +23,7 @@ def suggest_sub_categories(dim_product: DataFrame, held_out: Column) -> DataFram
     training, asked = products.filter(teaches), products.filter(~teaches)
 
     ballots = lookup(asked.select("product_id", _words()), _word_votes(training), "word", "inner")
-    votes = ballots.select("product_id", F.inline("votes"))
-    tally = votes.groupBy("product_id", "label").agg(F.sum("vote").alias("votes"))
+    tally = ballots.groupBy("product_id", "label").agg(F.sum("vote").alias("votes"))
     winners = first_per_key(tally, "product_id", [-F.col("votes"), "label"])
     most_common = training.groupBy("sub_category").count().orderBy(F.desc("count"), "sub_category").first()
     suggestion = F.coalesce("label", F.lit(most_common and most_common.sub_category)).alias("suggested_sub_category")
@@ -35,14 +31,12 @@ def suggest_sub_categories(dim_product: DataFrame, held_out: Column) -> DataFram
 
 
 def _word_votes(training: DataFrame) -> DataFrame:
-    """Per word its labels and their votes. Votes are whole numbers, so their sums are repeatable."""
+    """Each word's vote for each label it occurs with. Votes are whole numbers, so their sums are repeatable."""
     words = training.select(_words(), F.col("sub_category").alias("label"))
     counts = scratch.checkpoint(words.groupBy("word", "label").count())
     totals = counts.groupBy("word").agg(F.sum("count").alias("products"))
     share = F.col("count") / (F.col("products") + 1)
-    telling = lookup(counts, totals, "word").filter(share >= MIN_SHARE)
-    vote = F.struct("label", F.floor(share * share * 1e9).alias("vote"))
-    return telling.groupBy("word").agg(F.collect_list(vote).alias("votes"))
+    return lookup(counts, totals, "word").select("word", "label", F.ceil(share * share * 1e9).alias("vote"))
 
 
 def _words() -> Column:

@@ -2,22 +2,27 @@
 
 Monthly profit is noisy, because a few large lines decide it, whereas the number of lines is steady. So
 the forecast is the number of lines that the whole shop expects in a month, times the profit that the
-category usually earns per line of the shop. Both are medians over the years, so that one absurd profit
-or one flood of copies is not forecast to come again.
+category usually earns per line of the shop. Both are medians over all earlier years, so that one absurd
+profit or one flood of copies is not forecast to come again. A year weighs as much as the months in which the
+shop had lines, so a few mistyped dates weigh little.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright import scratch
 from tillwright.functions.money import exact_sum, round_money
+from tillwright.session import literal_frame
 
-HISTORY_YEARS = 4
 # Growth is assumed to slow down: last year's factor is raised to this power.
 DAMPING = 0.7
+# However old a year is, it is scaled up or down by at most this factor to bring it to the present size.
+MAX_SCALING = 16
 
 
 def forecast_year(fact: DataFrame, year: int) -> DataFrame:
@@ -28,15 +33,19 @@ def forecast_year(fact: DataFrame, year: int) -> DataFrame:
             F.count("*").alias("lines"), exact_sum("profit").alias("profit")
         )
     )
-    recent = months.filter(F.col("age").between(1, HISTORY_YEARS))
-    volume = np.zeros((HISTORY_YEARS, 12))
-    for age, month, count in recent.groupBy("age", "month").sum("lines").collect():
-        volume[age - 1, month - 1] = count
-
-    shop_lines = F.get(F.lit(volume.sum(axis=1).tolist()), F.col("age") - 1)
-    years = months.filter(F.col("age") > 0).groupBy("category", "age").agg(F.sum("profit").alias("profit"))
-    rates = years.groupBy("category").agg(F.median(F.try_divide("profit", shop_lines)).alias("per_shop_line"))
-    by_month = F.map_from_arrays(F.lit(list(range(1, 13))), F.lit(_expected_lines(volume).tolist()))
+    history = months.filter(F.col("age") > 0)
+    # Years have four digits, which bounds what is collected and broadcast here.
+    volume = defaultdict(lambda: np.zeros(12))
+    for age, month, count in sorted(history.groupBy("age", "month").sum("lines").collect()):
+        volume[age][month - 1] = count
+    shop_years = [(age, own.sum(), np.count_nonzero(own)) for age, own in volume.items()]
+    shop = F.broadcast(literal_frame(fact.sparkSession, shop_years, "age int, shop_lines double, weight long"))
+
+    years = history.groupBy("category", "age").agg(F.sum("profit").alias("profit")).join(shop, "age")
+    usual = F.percentile(F.col("profit") / F.col("shop_lines"), 0.5, F.col("weight"))
+    rates = years.groupBy("category").agg(usual.alias("per_shop_line"))
+    expected_lines = _expected_lines(np.array(list(volume.values())))
+    by_month = F.map_from_arrays(F.lit(list(range(1, 13))), F.lit(expected_lines.tolist()))
     expected = rates.select("*", F.explode(by_month).alias("month", "expected_lines"))
     return expected.join(months.filter(F.col("age") == 0), ["category", "month"], "left").select(
         "category",
@@ -51,7 +60,9 @@ def _expected_lines(volume: np.ndarray) -> np.ndarray:
     if not volume.any():
         return np.zeros(12)
     observed = np.ma.masked_equal(volume, 0)
-    changes = (observed[0] / observed[1]).compressed()
+    changes = (observed[:1] / observed[1:2]).compressed()
     growth = np.clip(np.median(changes), 0.5, 2) if len(changes) else 1.0
-    typical = np.ma.median(observed * growth ** np.arange(len(volume))[:, None], axis=0)
+    scaling = np.clip(np.log(growth) * np.arange(len(volume)), -np.log(MAX_SCALING), np.log(MAX_SCALING))
+    weighted = np.ma.repeat(observed * np.exp(scaling)[:, None], observed.count(axis=1), axis=0)
+    typical = np.ma.median(weighted, axis=0)
     return typical.filled(np.ma.median(typical)) * growth**DAMPING

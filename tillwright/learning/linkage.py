@@ -1,7 +1,8 @@
 """Find the accounts that are one person, weighing name, email, phone and place together.
 
 No single field decides: a household shares an address, namesakes share a name, and one person may use
-several emails. Likely pairs are chained into persons, and each person gets one best record.
+several emails. Accounts with equal profiles are one person from the start, however many they are. Of the
+distinct profiles, likely pairs are chained into persons, and each person gets one best record.
 """
 
 from __future__ import annotations
@@ -12,15 +13,19 @@ from pyspark.sql import functions as F
 from tillwright import scratch
 from tillwright.functions.text import digits_of
 from tillwright.learning.match_model import CLOSE, DIFFERENT, EQUAL, LOOSE, UNKNOWN, match_probabilities
-from tillwright.mining.accounts import MAX_HOLDERS, MIN_PHONE_DIGITS
+from tillwright.mining.accounts import MIN_PHONE_DIGITS
 from tillwright.model.customers import ATTRIBUTES
 from tillwright.operators.graphs import with_components
-from tillwright.operators.joins import lookup, not_matching
+from tillwright.operators.joins import lookup
 from tillwright.operators.pairs import pairs_inside
 from tillwright.operators.similarity import similar_pairs
 
 TYPO_EDITS = 2
 RANDOM_GROUP = 6
+# A contact is a placeholder if no word is common to the names of even this share of its distinct holders.
+MIN_AGREEMENT = 0.25
+# Names and mailboxes that say themselves that they are no one's.
+NOBODY = ("guest", "anonymous", "unknown", "none", "nobody", "noemail", "no-email", "noreply", "no-reply", "n/a")
 
 CONTACTS = ("email", "phone", "address")
 # The parts of a best record. Each comes whole from one account, so an address is never pieced together.
@@ -36,53 +41,84 @@ RECORD_PARTS = (
 def link_accounts(dim_customer: DataFrame, min_probability: float = 0.9) -> DataFrame:
     """Each account with its ``person_id``, that person's ``account_count``, and their best record."""
     identified = dim_customer.select("customer_id", *ATTRIBUTES).dropna(subset="customer_id")
-    accounts, size = scratch.checkpoint_and_measure(_with_profiles(scratch.checkpoint(identified)), rows=F.count("*"))
-    candidates = scratch.checkpoint(_compared(_candidate_pairs(accounts)).distinct())
-    lot = F.pmod(F.xxhash64("customer_id"), F.lit(size["rows"] // RANDOM_GROUP + 1))
-    strangers = _compared(_pairs_sharing(accounts, lot))
+    accounts = scratch.checkpoint(_with_profiles(scratch.checkpoint(identified)))
+    # Without any contact, equal profiles prove nothing, and such an account stays on its own.
+    is_reachable = F.coalesce(*(F.col("profile")[name] for name in CONTACTS)).isNotNull()
+    accounts = accounts.withColumn("likeness", F.struct("profile", F.when(~is_reachable, F.col("customer_id"))))
+    alike, size = scratch.checkpoint_and_measure(
+        accounts.groupBy("likeness").agg(F.min("customer_id").alias("customer_id")), rows=F.count("*")
+    )
+    profiles = alike.select(F.struct("customer_id", "likeness.profile.*").alias("profile"))
+    candidates = scratch.checkpoint(_compared(_candidate_pairs(profiles)).distinct())
+    lot = F.pmod(F.xxhash64("profile.customer_id"), F.lit(size["rows"] // RANDOM_GROUP + 1))
+    strangers = _compared(_pairs_sharing(profiles, lot))
 
     counts = (dict(pairs.groupBy("pattern").count().collect()) for pairs in (candidates, strangers))
     probabilities = match_probabilities(*counts, size["rows"])
     likely = [pattern for pattern, probability in probabilities.items() if probability >= min_probability]
-    links = candidates.filter(F.col("pattern").isin(likely))
-    members = scratch.checkpoint(with_components(accounts.drop("profile"), "customer_id", links, "person_id"))
+    persons = with_components(alike, "customer_id", candidates.filter(F.col("pattern").isin(likely)), "person_id")
+    members = lookup(accounts, persons.drop("customer_id"), "likeness").drop("profile", "likeness")
+    members = scratch.checkpoint(members)
     return lookup(members.select("customer_id", "person_id"), _best_records(members), "person_id")
 
 
 def _with_profiles(accounts: DataFrame) -> DataFrame:
     """Add the ``profile`` of normalised values to compare, and blank the emails and phones that are no one's."""
-    digits = digits_of(F.col("phone"))
-    normalised = {
-        "email": F.when(F.col("email").contains("@"), F.lower("email")),
-        "phone": F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits),
-        "address": _filled(F.regexp_replace(F.lower("address"), r"[^\p{L}\p{N}]", "")),
-    }
-    keyed = screened = accounts.withColumns({f"{name}_key": value for name, value in normalised.items()})
-    for key in (f"{name}_key" for name in CONTACTS):
-        placeholders = keyed.groupBy(key).count().filter(F.col("count") > MAX_HOLDERS)
-        marked = lookup(screened, placeholders, key, keys_like=keyed)
-        screened = marked.withColumn(key, F.when(F.col("count").isNull(), F.col(key))).drop("count")
+    name, email, digits = F.lower("customer_name"), F.lower("email"), digits_of(F.col("phone"))
     profile = F.struct(
-        "customer_id",
-        _filled(F.lower("customer_name")).alias("name"),
-        *(F.col(f"{name}_key").alias(name) for name in CONTACTS),
+        F.when(~name.isin("", *NOBODY), name).alias("name"),
+        F.when(email.contains("@") & ~F.substring_index(email, "@", 1).isin(*NOBODY), email).alias("email"),
+        F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits).alias("phone"),
+        _filled(F.regexp_replace(F.lower("address"), r"[^\p{L}\p{N}]", "")).alias("address"),
         _filled(F.ltrim("postal_code", F.lit("0"))).alias("area"),
     )
-    genuine = {name: F.when(F.col(f"{name}_key").isNotNull(), F.col(name)) for name in ("email", "phone")}
-    return screened.withColumns({"profile": profile, **genuine}).select(*accounts.columns, "profile")
+    screened = accounts.withColumn("profile", profile)
+    placeholders = scratch.checkpoint(_placeholders(screened.select("profile").distinct()))
+    for field in CONTACTS:
+        marked = lookup(screened.withColumn("contact", _trait(field)), placeholders, "contact")
+        value = F.when(F.col("holders").isNull(), F.col("profile")[field])
+        screened = marked.select(*accounts.columns, F.col("profile").withField(field, value).alias("profile"))
+    genuine = {field: F.when(F.col("profile")[field].isNotNull(), F.col(field)) for field in ("email", "phone")}
+    return screened.withColumns(genuine)
+
+
+def _placeholders(profiles: DataFrame) -> DataFrame:
+    """Each ``contact`` whose ``holders`` disagree on who they are. Being many does not count against them."""
+    words = _holders(profiles).select("contact", F.explode(F.array_append(_name_words(), "")).alias("word"))
+    shares = words.groupBy("contact", "word").count().groupBy("contact")
+    agreeing = F.max(F.when(F.col("word") != "", F.col("count")).otherwise(1))
+    judged = shares.agg(F.max("count").alias("holders"), agreeing.alias("agreeing"))
+    return judged.filter(F.col("agreeing") < MIN_AGREEMENT * F.col("holders")).drop("agreeing")
+
+
+def _candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Profiles that share a contact, or have nearly the same name in one postal area, without all their pairs.
+
+    A block is a contact alone, a contact with any one further trait, or a name in an area. Each member is
+    compared with the block's first, which connects as much as all pairs would if the block is one person.
+    """
+    traits = F.concat(F.array_compact(F.array(*map(_trait, ("name", *CONTACTS, "area")))), _name_words())
+    compound = _holders(profiles).select("profile", "contact", F.explode(traits))
+    located = profiles.select("profile", "profile.area", "profile.name").dropna()
+    members = compound.union(located).toDF("second", "block", "trait")
+    blocks = members.groupBy("block", "trait").agg(F.min("second").alias("first"), F.count("*").alias("members"))
+    stars = lookup(members, blocks.filter("members > 1"), ["block", "trait"], "inner").filter("first != second")
 
+    spellings = scratch.checkpoint(located.groupBy("area", "name").agg(F.min("profile").alias("profile")))
+    misspelt = similar_pairs(spellings, "area", F.col("profile"), F.col("name"), TYPO_EDITS)
+    return stars.select("first", "second").union(misspelt.drop("distance"))
 
-def _candidate_pairs(accounts: DataFrame) -> DataFrame:
-    """The profiles that share an email, phone or address, or have nearly the same name in one postal area.
 
-    A name with as many holders in one area as a placeholder has, such as "Guest", says nothing on its own.
-    """
-    contacts = F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), F.col("profile")[name]) for name in CONTACTS)))
-    located = accounts.select("profile", "profile.area", "profile.name").dropna()
-    placeholders = located.groupBy("area", "name").count().filter(F.col("count") > MAX_HOLDERS)
-    telling = not_matching(located, placeholders, ["area", "name"])
-    namesakes = similar_pairs(telling, "area", F.col("profile"), F.col("name"), TYPO_EDITS)
-    return _pairs_sharing(accounts, F.explode(contacts)).union(namesakes.drop("distance"))
+def _holders(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("contact", F.explode(F.array_compact(F.array(*map(_trait, CONTACTS)))))
+
+
+def _trait(field: str) -> Column:
+    return F.concat(F.lit(f"{field}:"), F.col("profile")[field])
+
+
+def _name_words() -> Column:
+    return F.array_except(F.split(F.coalesce("profile.name", F.lit("")), " "), F.array(F.lit("")))
 
 
 def _pairs_sharing(accounts: DataFrame, value: Column) -> DataFrame:
