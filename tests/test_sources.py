@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import customer, in_order, line, product, read_extract_rows, values
+from tests.support import customer, in_order, line, plan_of, product, read_extract_rows, values
 from tests.uploads import (
     accepted_uploads,
     as_bytes,
@@ -16,10 +16,12 @@ from tests.uploads import (
     land,
     order_document,
     product_file,
+    read_document,
     read_uploads,
     text_row,
     workbook,
 )
+from tillwright import scratch
 from tillwright.functions.text import snake_case
 from tillwright.plans import queries as plans
 from tillwright.session import settings_changed
@@ -80,6 +82,21 @@ def test_a_mistyped_json_value_makes_only_its_field_null(load):
     ]
 
 
+def test_large_documents_and_byte_order_marks_are_read(load, sample_dir):
+    uploads = [row["body"] for row in read_extract_rows(sample_dir, "manual_uploads") if row["source"] == "orders"]
+    largest = max(uploads, key=len).decode("utf-8-sig")
+    verdicts, rows = load(landing.ORDERS, largest, largest.encode("utf-8-sig"))
+    _, expected = read_document(largest)
+    assert verdicts == [(True, len(expected), "", True)] * 2 and rows == in_order(expected * 2)
+
+
+def test_json_rows_come_from_the_plain_reader_and_verdicts_do_without_it(spark, tmp_path):
+    pieces = landing.scan(spark, land(tmp_path, {"1.json": order_document(line())}), landing.ORDERS)
+    rows = plan_of(landing.accepted_rows(pieces, spark.sql("SELECT '2.json' AS file_name")))
+    assert "FileScan json" in rows and "binaryFile" not in rows
+    assert "FileScan json" not in plan_of(landing.probe(pieces, landing.ORDERS))
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_fields_bind_by_position(load, line_end):
     records = {
@@ -188,3 +205,9 @@ def test_resent_files_point_to_their_first_upload(spark, sample_dir):
             if body and firsts.setdefault(body, file_id) != file_id:
                 expected.append((source, file_id, firsts[body], len(as_bytes(body))))
     assert expected and values(queries.resent_landing_files(spark, sample_dir)) == sorted(expected)
+
+
+def test_resent_files_are_found_in_the_archive_without_python(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(scratch, "checkpoint", lambda rows: rows)
+    plan = plan_of(queries.resent_landing_files(spark, sample_dir))
+    assert "FileScan parquet" in plan and not any(word in plan for word in ("binaryFile", "Arrow", "Python"))

@@ -46,7 +46,9 @@ def rejected_files(source: landing.Source) -> Table:
 
 def bronze_from_files(warehouse: Warehouse, source: landing.Source, folder: str) -> Build:
     """Load a source's landed files. Rejected files are listed whatever the gate says, and halt nothing."""
-    pieces = scratch.checkpoint(landing.scan(warehouse.spark, folder, source))
+    pieces = landing.scan(warehouse.spark, folder, source)
+    if not source.probed_apart:
+        pieces = scratch.checkpoint(pieces)
     listing = rejected_files(source)
     verdicts = landing.probe(pieces, source)
     rejected = warehouse.replace(listing, verdicts.filter(~F.col("passed")).select(*listing.columns))

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # An object or array in a text column reads the same however its document was indented.
+    "spark.sql.json.enableExactStringParsing": "false",
 }
 
 # Settings that can only be made while the session starts.

@@ -1,46 +1,70 @@
 """Multi-line JSON documents: an array of objects, or one object, per file.
 
-A document cannot be split, so the work spreads by file.
+Rows come from Spark's own reader. That reader accepts a document with something after it and cannot tell
+a missing key from a null, so a second pass, which keeps no values, decides whether a file is valid. A
+document cannot be split, so the work spreads by file.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
+import json
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from tillwright.sources.pieces import Reader, whole_files
+from tillwright.operators.columns import quoted
+from tillwright.sources.pieces import Reader, file_name, piece_schema, whole_files
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_json(reader: Reader, folder: str, schema: StructType) -> DataFrame:
-    """Decode each document into one piece, binding keys to ``schema`` by exact name.
-
-    A mistyped value makes that field alone null. Anything but a valid document is unreadable.
-    """
-    texts = whole_files(reader, folder).select("file_name", F.col("content").cast("string").alias("value"))
-    bodies = texts.withColumn("is_object", F.col("value").rlike(r"\A[ \t\r\n]*\{"))
-    as_array = F.when(F.col("is_object"), F.concat(F.lit("["), "value", F.lit("]"))).otherwise(F.col("value"))
-
-    # Spark stops reading after the first JSON value. Parsing "[<document>,<end mark>]" instead proves that
-    # nothing follows the document, because the mark must come next.
-    mark = uuid4().hex
-    with_mark = F.concat(F.lit("["), as_array, F.lit(f',[{{"{mark}":0}}]]'))
-    framed = F.from_json(with_mark, "array<array<map<string,string>>>", STRICT_JSON)
-    parsed = bodies.select("file_name", "is_object", as_array.alias("document"), framed.alias("framed"))
-    objects = F.get("framed", 0)
-    readable = (
-        F.map_contains_key(F.get(F.get("framed", 1), 0), mark)
-        & F.forall(objects, lambda entry: entry.isNotNull())
-        & (~F.col("is_object") | (F.array_size(objects) == 1))
-    )
-    keys = F.array_distinct(F.flatten(F.transform(objects, lambda entry: F.map_keys(entry))))
-    return parsed.select(
-        "file_name",
-        F.when(readable, keys).alias("headers"),
-        F.when(readable, F.array_size(objects)).cast("long").alias("row_count"),
-        F.when(readable, F.from_json("document", ArrayType(schema), STRICT_JSON)).alias("records"),
-    )
+def read_json(reader: DataFrameReader, folder: str, schema: StructType) -> DataFrame:
+    """Decode documents into pieces. Anything but a valid document is unreadable."""
+    return outlines(reader, folder, schema).unionByName(records(reader, folder, schema), allowMissingColumns=True)
+
+
+def records(reader: DataFrameReader, paths: str | list[str], schema: StructType) -> DataFrame:
+    """One piece per object, binding keys to ``schema`` by exact name. A mistyped value makes its field null."""
+    rows = reader.options(multiLine=True, **STRICT_JSON).json(paths, schema)
+    return rows.select(file_name(), F.array(F.struct(*map(quoted, schema.names))).alias("records"))
+
+
+def outlines(reader: Reader, folder: str, schema: StructType) -> DataFrame:
+    """One piece per document, without records: its top-level keys and its number of objects, if it is valid."""
+    output = piece_schema(schema)[:-1]
+    arrow_schema = to_arrow_schema(output)
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not a JSON number.")
+
+    def outline(content: pa.Buffer) -> dict:
+        layouts = {}
+
+        def layout_of(members: list[tuple]) -> tuple:
+            """Stands in for an object. All objects with the same keys share one."""
+            keys = next(zip(*members), ())
+            return layouts.setdefault(keys, keys)
+
+        hooks = {"object_pairs_hook": layout_of, "parse_int": bool, "parse_float": bool, "parse_constant": refuse}
+        try:
+            document = json.loads(str(content, "utf-8-sig"), **hooks)
+        except (ValueError, RecursionError):
+            return {}
+        objects = document if isinstance(document, list) else [document]
+        if not all(isinstance(entry, tuple) for entry in objects):
+            return {}
+        headers = sorted({key.encode(errors="replace") for keys in set(objects) for key in keys})
+        return {"headers": headers, "row_count": len(objects)}
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = zip(batch["file_name"].to_pylist(), batch["content"], strict=True)
+            found = [{"file_name": name, **outline(content.as_buffer())} for name, content in files]
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    found = whole_files(reader, folder).mapInArrow(inspect, output)
+    return found.withColumn("records", F.lit(None).cast(ArrayType(schema)))

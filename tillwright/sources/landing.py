@@ -9,20 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright import scratch
+from tillwright import filesystem, scratch
 from tillwright.functions.text import snake_case_of
 from tillwright.operators.joins import lookup, not_matching
-from tillwright.session import literal_frame
 from tillwright.sources import schemas
 from tillwright.sources.csv_files import read_csv
 from tillwright.sources.json_documents import read_json
-from tillwright.sources.pieces import Reader, file_name, whole_files
+from tillwright.sources.pieces import Reader, file_name
 from tillwright.sources.workbooks import read_workbooks
 
 
 @dataclass(frozen=True)
 class Source:
-    """One kind of landed file, told apart from the others by its extension."""
+    """One kind of landed file, told apart from the others by its extension.
+
+    If ``probed_apart``, verdicts and rows come from separate passes, and Spark runs only the one that is asked for.
+    """
 
     name: str
     extension: str
@@ -30,6 +32,7 @@ class Source:
     required: tuple[str, ...]
     needs_rows: bool
     read: Callable[[Reader, str, StructType], DataFrame]
+    probed_apart: bool = False
 
     def restrict(self, reader: Reader) -> Reader:
         """Make a reader see only this source's files, whatever the case of their extension."""
@@ -37,27 +40,31 @@ class Source:
         return reader.option("pathGlobFilter", f"*.{extension}")
 
 
-ORDERS = Source("orders", "json", schemas.ORDER_SOURCE, schemas.ORDER_REQUIRED, True, read_json)
+ORDERS = Source("orders", "json", schemas.ORDER_SOURCE, schemas.ORDER_REQUIRED, True, read_json, probed_apart=True)
 CUSTOMERS = Source("customers", "xlsx", schemas.CUSTOMER_SOURCE, schemas.CUSTOMER_REQUIRED, False, read_workbooks)
 PRODUCTS = Source("products", "csv", schemas.PRODUCT_SOURCE, schemas.PRODUCT_REQUIRED, True, read_csv)
 SOURCES = (ORDERS, CUSTOMERS, PRODUCTS)
 
 
-def decode(reader: Reader, folder: str, source: Source) -> DataFrame:
-    """The pieces of a source's files. Spark's readers pass over files of zero bytes."""
-    return source.read(source.restrict(reader), folder, source.schema)
-
-
 def list_files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """The ``file_name`` of each of a source's files, empty ones too, from Spark's own listing."""
-    uris = source.restrict(spark.read).text(folder).inputFiles()
-    return literal_frame(spark, [(uri,) for uri in uris], "uri string").select(file_name("uri"))
+    return filesystem.file_uris(source.restrict(spark.read).text(folder)).select(file_name("uri"))
 
 
 def scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """The pieces of a source's files, with at least one piece for every file in the folder."""
-    listed = list_files(spark, folder, source)
-    return decode(spark.read, folder, source).unionByName(listed, allowMissingColumns=True)
+    """The pieces of a source's files, with at least one piece for every file in the folder.
+
+    Spark's readers pass over files of zero bytes, so the listing is added.
+    """
+    decoded = source.read(source.restrict(spark.read), folder, source.schema)
+    return decoded.unionByName(list_files(spark, folder, source), allowMissingColumns=True)
+
+
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A text that changes when a file with content is added to the folder, removed from it or modified."""
+    files = spark.read.format("binaryFile").load(folder)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{filesystem.qualified(spark, folder)} with {count} files, listing {digest}"
 
 
 def file_id() -> Column:
@@ -67,7 +74,8 @@ def file_id() -> Column:
 
 def probe(pieces: DataFrame, source: Source) -> DataFrame:
     """One verdict per file: is it readable, does it have the required columns, and does it have rows."""
-    files = pieces.groupBy("file_name").agg(F.max("headers").alias("headers"), F.sum("row_count").alias("rows"))
+    telling = pieces.filter("row_count IS NOT NULL OR records IS NULL")
+    files = telling.groupBy("file_name").agg(F.max("headers").alias("headers"), F.sum("row_count").alias("rows"))
     readable = F.col("headers").isNotNull()
     missing = F.array_join(F.array_except(F.lit(sorted(source.required)), "headers"), ",")
     rows = F.zeroifnull("rows")
@@ -84,29 +92,23 @@ def probe(pieces: DataFrame, source: Source) -> DataFrame:
 
 
 def accepted_rows(pieces: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The data rows of all but the ``rejected`` files: file id and name, then the source's columns."""
-    accepted = not_matching(pieces, rejected, "file_name")
-    return accepted.select(file_id(), "file_name", "records").select("file_id", "file_name", F.inline("records"))
-
-
-def resent_files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """Each file that equals an earlier upload byte for byte. Ingest loads both, so its rows count twice."""
-    files = scratch.checkpoint(
-        whole_files(source.restrict(spark.read), folder).select(
-            F.struct(file_id(), "file_name").alias("file"),
-            F.length("content").cast("long").alias("byte_count"),
-            F.sha2("content", 256).alias("digest"),
-        )
-    )
-    firsts = files.groupBy("digest").agg(F.min("file").alias("first"))
-    resent = lookup(files, firsts, "digest").filter(F.col("file") != F.col("first"))
-    return resent.select(
-        F.lit(source.name).alias("source"),
-        "file.*",
-        F.col("first.file_id").alias("first_file_id"),
-        F.col("first.file_name").alias("first_file_name"),
-        "byte_count",
-    )
+    """The :func:`data_rows` of all but the ``rejected`` files."""
+    return data_rows(not_matching(pieces.filter("records IS NOT NULL"), rejected, "file_name"))
+
+
+def data_rows(pieces: DataFrame) -> DataFrame:
+    """The rows in the pieces: file id and name, then the source's columns."""
+    return pieces.select(file_id(), "file_name", "records").select("file_id", "file_name", F.inline("records"))
+
+
+def resent_files(uploads: DataFrame) -> DataFrame:
+    """Each upload whose ``body`` equals an earlier one of its ``source``. Ingest loads both, so rows count twice."""
+    body = F.col("body").cast("binary")
+    measures = F.length(body).cast("long").alias("byte_count"), F.sha2(body, 256).alias("digest")
+    files = scratch.checkpoint(uploads.select("source", "file_id", *measures).filter("byte_count > 0"))
+    firsts = files.groupBy("source", "digest").agg(F.min("file_id").alias("first_file_id"))
+    resent = lookup(files, firsts, ["source", "digest"]).filter("file_id != first_file_id")
+    return resent.select("source", "file_id", "first_file_id", "byte_count")
 
 
 def header_mapping(verdicts: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ A file yields any number of pieces, so a large one can be spread over many rows
 ``headers``
     The column names found in the file. A readable file has a piece in which they are not null.
 ``row_count``
-    The number of data rows in this piece, known without applying the declared schema.
+    A number of data rows, known without applying the declared schema. Those of a file add up to its rows.
 ``records``
-    Those rows, with the declared schema.
+    Some of the file's rows, with the declared schema.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.sources import landing
-from tillwright.sources.archive import restored_landing_folder
+from tillwright.sources.archive import ARCHIVES, restored_landing_folder
+from tillwright.sources.extracts import read_extract
 
 
 def landing_file_probe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,11 @@ def source_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that were uploaded again, and whose rows therefore count more than once."""
-    folder = restored_landing_folder(spark, data_dir, *landing.SOURCES)
-    resent = [landing.resent_files(spark, folder, source) for source in landing.SOURCES]
-    return reduce(DataFrame.unionByName, resent).drop("file_name", "first_file_name")
+    archives = [
+        read_extract(spark, data_dir, table).selectExpr(f"'{source}' AS source", "file_id", "binary(body) AS body")
+        for source, table in ARCHIVES.items()
+    ]
+    return landing.resent_files(reduce(DataFrame.union, archives))
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

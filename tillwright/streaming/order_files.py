@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwright import scratch
 from tillwright.plans.tasks import rejected_files
-from tillwright.sources import landing
+from tillwright.sources import json_documents, landing
 from tillwright.sources.pieces import piece_schema, whole_files
 from tillwright.streaming.jobs import BATCH, StreamJob, append_batch, in_batch
 from tillwright.warehouse.store import Warehouse
@@ -26,10 +27,12 @@ def ingest_order_files(warehouse: Warehouse, folder: str, files_per_batch: int =
     owns the table, and refuses to go on if a refresh has replaced it.
     """
 
-    def apply(pieces: DataFrame, batch_id: int) -> None:
-        rejected = scratch.checkpoint(_rejected(pieces))
-        warehouse.add_once(REJECTED, rejected, "file_name")
-        rows = landing.accepted_rows(pieces, rejected)
+    def apply(outlines: DataFrame, batch_id: int) -> None:
+        warehouse.add_once(REJECTED, _rejected(outlines), "file_name")
+        # At most ``files_per_batch`` names reach the driver.
+        accepted = landing.probe(outlines, landing.ORDERS).filter("passed").select("file_name").collect()
+        paths = [f"{folder}/{_without_wildcards(name)}" for (name,) in accepted]
+        rows = landing.data_rows(json_documents.records(warehouse.spark.read, paths, landing.ORDERS.schema))
         if batch_id == 0:
             warehouse.replace(STREAMED_ORDERS, in_batch(rows, batch_id))
         else:
@@ -37,7 +40,8 @@ def ingest_order_files(warehouse: Warehouse, folder: str, files_per_batch: int =
 
     # Uploads keep their own modification times, so a file must not be passed over for looking old.
     reader = warehouse.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return StreamJob("order_files", warehouse, landing.decode(reader, folder, landing.ORDERS), apply)
+    arriving = json_documents.outlines(landing.ORDERS.restrict(reader), folder, landing.ORDERS.schema)
+    return StreamJob("order_files", warehouse, arriving, apply)
 
 
 def reject_empty_files(warehouse: Warehouse, folder: str) -> None:
@@ -51,3 +55,7 @@ def reject_empty_files(warehouse: Warehouse, folder: str) -> None:
 
 def _rejected(pieces: DataFrame) -> DataFrame:
     return landing.probe(pieces, landing.ORDERS).filter(~F.col("passed")).select(*REJECTED.columns)
+
+
+def _without_wildcards(name: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
