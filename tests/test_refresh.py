@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow.compute as pc
 import pytest
 
 from tests.support import assert_equals_table, customer, line, product, run_sql, values, write_extracts
@@ -56,6 +57,11 @@ def test_the_recorded_findings_are_those_of_the_rules(spark, sample_dir, ingeste
     for task in ("silver_dim_product", "gold_fact_order", "gold_aggregate_profit"):
         expected = run_sql(ingested_dir, f"{task.partition('_')[2]}_checks")
         assert_equals_table(on_rows.filter(f"task = '{task}'").drop("task"), expected)
+    for name in tables.BRONZE:
+        expected = run_sql(ingested_dir, "bronze_checks").filter(pc.field("table_name") == name)
+        assert_equals_table(on_rows.filter(f"task = 'bronze_{name}'").drop("task"), expected.drop_columns("table_name"))
+    expected = run_sql(ingested_dir, "dim_customer_checks").filter(pc.field("stage") == "dimension")
+    assert_equals_table(on_rows.filter("task = 'silver_dim_customer'").drop("task"), expected.drop_columns("stage"))
 
 
 def test_a_restarted_refresh_ends_with_the_whole_aggregate(spark, sample_dir, ingested_dir):
@@ -119,3 +125,17 @@ def test_a_run_that_stops_again_and_again_redoes_only_unfinished_tasks(warehouse
     assert result.run == 1 and result.succeeded and result.published == list(tables.CORE_TABLES)
     assert {name for name in published if published.count(name) > 1} == set(stops)
     assert values(warehouse.read(tables.AGGREGATE_PROFIT), "customer_id", "total_profit") == [("C-1", 2.5), ("C-9", -1)]
+
+
+def test_a_run_that_broke_off_is_not_resumed_on_other_input(warehouse, tmp_path):
+    def stop_at_the_product_dimension(table) -> None:
+        if table == tables.DIM_PRODUCT:
+            raise InterruptedError
+
+    folder = land(tmp_path, SOUND_FILES)
+    for price_order in ("text", "value"):
+        with pytest.raises(InterruptedError):
+            refresh(warehouse, folder, price_order=price_order, on_publish=stop_at_the_product_dimension)
+    land(tmp_path, {"Orders.JSON": order_document(line(profit=999.0))})
+    assert refresh(warehouse, folder).run == 3
+    assert values(warehouse.read(tables.AGGREGATE_PROFIT), "total_profit") == [(999.0,)]

@@ -82,13 +82,17 @@ def refresh(
     ``sources`` is a landing folder with JSON orders, XLSX customers and CSV products, or a mapping
     from ``orders``, ``customers`` and ``products`` to rows that are already loaded.
 
-    If the previous run broke off, its passed tasks are kept and only the others are done; pass
-    ``resume=False`` when the input has changed since. ``on_publish`` is told of each new table.
+    If the previous run broke off, and had the same folder, files and ``price_order``, its passed tasks are
+    kept and only the others are done. Rows that are already loaded cannot be recognised again, so a run on
+    them always starts afresh, as does one with ``resume=False``. ``on_publish`` is told of each new table.
     """
+    source = None
+    if isinstance(sources, str):
+        source = f"{landing.fingerprint(warehouse.spark, sources)}, prices by {price_order}"
     run = Run.latest(warehouse)
     broke_off = run.outcomes and run.outcomes.keys() < NEEDS.keys()
-    if not (resume and broke_off):
-        run = run.following()
+    if not (resume and broke_off and source is not None and run.source == source):
+        run = run.following(source)
     work = _work(warehouse, sources, price_order)
 
     def perform(*names: str) -> None:

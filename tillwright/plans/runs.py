@@ -35,6 +35,7 @@ TASK_RUNS = Table(
             "findings": ArrayType(FINDING),
             "row_counts": MapType(STRING, LONG),
             "finished_at": TimestampType(),
+            "input": STRING,
         }
     ),
     partition_by=("run", "task"),
@@ -62,12 +63,18 @@ def recorded_findings(warehouse: Warehouse) -> DataFrame:
 
 
 class Run:
-    """One numbered run of tasks against a warehouse, recorded in ``ops.task_runs``."""
+    """One numbered run of tasks against a warehouse, recorded in ``ops.task_runs``.
 
-    def __init__(self, warehouse: Warehouse, number: int, outcomes: dict[str, Outcome] | None = None) -> None:
+    ``source`` identifies the run's input, if that is known.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, number: int, outcomes: dict[str, Outcome] | None = None, source: str | None = None
+    ) -> None:
         self.warehouse = warehouse
         self.number = number
         self.outcomes = outcomes or {}
+        self.source = source
         self._recording = threading.Lock()
 
     @classmethod
@@ -77,15 +84,16 @@ class Run:
             return cls(warehouse, 0)
         records = warehouse.read(TASK_RUNS)
         number = records.agg(F.max("run")).first()[0] or 0
+        rows = records.filter(F.col("run") == number).collect()
         outcomes = {
             row.task: Outcome(row.task, row.status, [Finding(*found) for found in row.findings], row.row_counts)
-            for row in records.filter(F.col("run") == number).collect()
+            for row in rows
         }
-        return cls(warehouse, number, outcomes)
+        return cls(warehouse, number, outcomes, rows[0].input if rows else None)
 
-    def following(self) -> Run:
+    def following(self, source: str | None = None) -> Run:
         """A fresh run with the next number."""
-        return Run(self.warehouse, self.number + 1)
+        return Run(self.warehouse, self.number + 1, source=source)
 
     def has_passed(self, task: str) -> bool:
         """Whether the task has finished in this run with all its blocking rules met."""
@@ -117,7 +125,9 @@ class Run:
     def record(self, *outcomes: Outcome) -> None:
         """Store outcomes, replacing those of earlier attempts at the same tasks in this run."""
         now = datetime.now(UTC)
-        rows = [(self.number, each.task, each.status, each.findings, each.row_counts, now) for each in outcomes]
+        rows = [
+            (self.number, each.task, each.status, each.findings, each.row_counts, now, self.source) for each in outcomes
+        ]
         with self._recording:
             self.warehouse.replace_partitions(TASK_RUNS, literal_frame(self.warehouse.spark, rows, TASK_RUNS.schema))
         self.outcomes.update((each.task, each) for each in outcomes)
