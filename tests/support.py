@@ -125,3 +125,24 @@ def assert_equals_table(actual: DataFrame, expected: pa.Table) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_files(folder: str) -> dict[Path, int]:
+    """Every Parquet file with rows below a local folder, and how many it has."""
+    counts = {path: pq.read_metadata(path).num_rows for path in Path(folder.removeprefix("file:")).rglob("*.parquet")}
+    return {path: rows for path, rows in counts.items() if rows}
+
+
+def rows_added(before: dict[Path, int], folder: str) -> int:
+    """The rows in files that are new since :func:`stored_files` gave ``before``, all of which must still be there."""
+    after = stored_files(folder)
+    assert before.keys() <= after.keys()
+    return sum(after.values()) - sum(before.values())
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute ``rows``, with adaptive execution off, and tell how many rows came out of files for that."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size()) if "parquet" in leaves.apply(n).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -19,9 +19,11 @@ def test_a_late_product_reaches_the_reports(spark, tmp_path, capsys):
         tmp_path, raw_orders=[line(profit=7.25)], raw_customers=[customer()], product_updates=[update(1, 0, product())]
     )
     load = f"{data}/product_updates.parquet"
-    for command in (["bootstrap", data], ["apply", "products", load], ["repair"], ["report"]):
+    asked = ["sql", "SELECT sub_category, profit FROM late_gold.fact_order"]
+    for command in (["bootstrap", data], ["apply", "products", load], ["repair"], ["report"], ["compact"], asked):
         assert main([*command, "--warehouse", str(tmp_path / "tables"), "--prefix", "late_"]) == 0
-    assert "|2022|Yard|7.25|" in capsys.readouterr().out.replace(" ", "")
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|2022|Yard|7.25|" in printed and "|Shade|7.25|" in printed
 
 
 def test_each_run_of_a_stream_takes_only_the_new_files(spark, tmp_path):

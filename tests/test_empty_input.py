@@ -12,6 +12,7 @@ FIXED_ROWS = {
     "gated_refresh_status": 8,
     "refresh_findings": 11,
     "warehouse_schema_checks": 102,
+    "reopened_warehouse": 10,
     "bronze_checks": 5,
     "dim_customer_checks": 22,
     "dim_product_checks": 4,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -12,12 +13,15 @@ from tests.support import (
     frame,
     line,
     product,
+    rows_added,
     run_sql,
+    stored_files,
     update,
     values,
     write_extracts,
 )
-from tillwright.incremental import customers, fact_merge, order_lines, products, repairs
+from tillwright import filesystem
+from tillwright.incremental import combined, customers, fact_merge, order_lines, products, repairs
 from tillwright.incremental.fact_merge import merge_orders
 from tillwright.incremental.loads import split_into_loads
 from tillwright.model import orders
@@ -25,7 +29,7 @@ from tillwright.model.aggregate import aggregate_profit
 from tillwright.model.products import quarantine as repeated_listings
 from tillwright.model.shop import Shop
 from tillwright.plans.bootstrap import STAR, temporary_warehouse
-from tillwright.sources.schemas import CUSTOMERS, ORDER_UPDATES
+from tillwright.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES, PRODUCT_UPDATES
 from tillwright.warehouse import tables
 from tillwright.warehouse.store import Warehouse
 
@@ -89,20 +93,44 @@ def test_an_order_that_moves_empties_its_year_and_spares_the_others(spark, three
     assert files_of_year(three_years, 2021) == untouched
     assert_gold_agrees_with_the_fact(three_years)
 
-    merged = files_of_year(three_years, 2024)
+    merged = stored_files(three_years.root)
     merge_orders(three_years, load)
-    assert files_of_year(three_years, 2024) == merged
+    assert rows_added(merged, three_years.root) == 0
 
 
-@pytest.mark.parametrize("step", ["replace_partitions", "empty_partitions"])
-def test_a_merge_that_broke_off_is_completed_by_applying_it_again(spark, three_years, monkeypatch, step):
-    def fail(*_):
-        raise InterruptedError
+def test_a_day_of_updates_writes_a_small_fraction_of_the_stored_rows(spark, sample_dir):
+    shop = Shop(spark, sample_dir)
+    warehouse = temporary_warehouse(shop, *GOLD, tables.BRONZE_ORDERS)
+    day = shop.extract("order_updates").filter("to_date(received_at) = '2025-01-10'")
+    before = stored_files(warehouse.root)
+    merge_orders(warehouse, day)
+    order_lines.upsert_order_lines(warehouse, day)
+    assert day.count() < rows_added(before, warehouse.root) < 0.01 * sum(before.values())
 
+
+@contextmanager
+def crash_after(commits: int):
+    """Expects the block to break off when it goes to make one more table's change final."""
+    touch, allowed = filesystem.touch, iter(range(commits))
+
+    def touch_or_crash(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        touch(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "touch", touch_or_crash)
+        yield
+
+
+@pytest.mark.parametrize("commits", [0, 2])
+def test_a_merge_that_broke_off_loses_nothing_and_is_completed_by_applying_it_again(spark, three_years, commits):
     load = frame(spark, ORDER_UPDATES, update(1, 0, line(order_id="old", customer_id="C-7", profit=5.0)))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(three_years, step, fail)
+    fact_merge.set_aside_orderless(three_years, load)
+    before = values(three_years.read(tables.FACT_ORDER))
+    with crash_after(commits):
         merge_orders(three_years, load)
+    assert values(three_years.read(tables.FACT_ORDER)) == before
     merge_orders(three_years, load)
     assert values(three_years.read(tables.FACT_ORDER).filter("order_id = 'old'"), "year", "profit") == [(2022, 5.0)]
     assert_gold_agrees_with_the_fact(three_years)
@@ -119,6 +147,8 @@ def test_replay_changes_only_quarantined_lines_and_backfill_only_its_year(spark,
         assert_gold_agrees_with_the_fact(three_years)
         return dict(values(three_years.read(tables.FACT_ORDER), "order_id", "customer_name"))
 
+    with crash_after(1):
+        repairs.replay_quarantine(three_years, renamed, dim_product)
     assert values(repairs.replay_quarantine(three_years, renamed, dim_product), "resolved") == [(True,)]
     assert values(repairs.replay_quarantine(three_years, renamed, dim_product)) == []
     assert names() == {"old": "Ann Lee", "undated": "Ann Lee", "known": "Ann Lee", "unknown": "Bo"}
@@ -127,6 +157,24 @@ def test_replay_changes_only_quarantined_lines_and_backfill_only_its_year(spark,
         assert names() == {"old": "Ann Lee", "undated": "Ann Lee", "known": "Ann Ray", "unknown": "Bo"}
 
 
+def test_unchanged_orders_follow_their_dimensions_and_a_repeated_load_changes_nothing(spark, tmp_path):
+    lines = [line(order_id="known"), line(order_id="unknown", customer_id="C-2", product_id="P-2")]
+    listed = [product(), product(product_id="P-2")]
+    data_dir = write_extracts(tmp_path, raw_orders=lines, raw_customers=[customer()], raw_products=listed)
+    warehouse = temporary_warehouse(Shop(spark, data_dir), *tables.CORE_TABLES)
+    load = (
+        frame(spark, ORDER_UPDATES, update(1, 0, line(order_id="new", product_id="P-2"))),
+        frame(spark, CUSTOMER_UPDATES, update(1, 0, customer(customer_id=" c-2"))),
+        frame(spark, PRODUCT_UPDATES, update(1, 0, product(category=None))),
+    )
+    for _ in range(2):
+        combined.apply_load(warehouse, *load)
+        assert values(warehouse.read(tables.FACT_ORDER), "order_id") == [("known",), ("new",), ("unknown",)]
+        assert values(warehouse.read(tables.FACT_ORDER_QUARANTINE), "order_id") == [("known",)]
+    assert_gold_agrees_with_the_fact(warehouse)
+    assert combined.record_reconciliation(warehouse)
+
+
 def test_line_upserts_in_any_order(shop):
     warehouse, feed = temporary_warehouse(shop, tables.BRONZE_ORDERS), shop.extract("order_updates")
     for load in out_of_order(feed):
@@ -176,3 +224,16 @@ def test_a_day_is_published_whole_or_not_at_all_and_only_once(spark, warehouse):
     order_lines.publish_daily_loads(warehouse, repaired)
     assert values(warehouse.read(order_lines.PUBLISHED_LOADS), "update_id") == [(1,), (2,), (3,), (4,)]
     assert values(warehouse.read(order_lines.FAILED_LOADS)) == []
+
+
+def test_one_call_per_day_reports_as_one_call_for_all_and_a_spoilt_day_is_withdrawn(spark, warehouse):
+    def publish(*rows: dict) -> list[tuple]:
+        report = order_lines.publish_daily_loads(warehouse, frame(spark, ORDER_UPDATES, *rows))
+        return values(report, "published", "published_lines")
+
+    assert publish(update(1, 1, line())) == [(True, 1)]
+    assert publish(update(2, 25, line())) == [(True, 2)]
+    assert publish(update(1, 1, line()), update(3, 2, line(order_id=None))) == [(False, 0)]
+    assert publish(update(4, 49, line())) == [(True, 2)]
+    assert values(warehouse.read(order_lines.PUBLISHED_LOADS), "update_id") == [(2,), (4,)]
+    assert values(warehouse.read(order_lines.FAILED_LOADS), "update_id") == [(1,), (3,)]

@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_equals_table, customer, frame, line, product, run_sql, update, values
+from tests.support import (
+    assert_equals_table,
+    customer,
+    frame,
+    line,
+    product,
+    rows_added,
+    run_sql,
+    stored_files,
+    update,
+    values,
+)
 from tests.uploads import accepted_uploads, land, order_document
+from tillwright.incremental.loads import split_into_loads
+from tillwright.model.shop import Shop
+from tillwright.plans.bootstrap import temporary_warehouse
 from tillwright.sources import landing
-from tillwright.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES, PRODUCTS
-from tillwright.streaming import late_customers, order_feed, order_files, queries
+from tillwright.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, ORDER_UPDATES, PRODUCT_UPDATES, PRODUCTS
+from tillwright.streaming import dimensions, jobs, late_customers, order_feed, order_files, queries
 from tillwright.streaming.jobs import StreamJob, read_feed
 from tillwright.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT
 
@@ -59,7 +72,7 @@ def test_every_file_is_loaded_once_despite_crashes(spark, sample_dir, crashes):
 
 def test_rejected_files_are_listed_and_do_not_stop_a_running_stream(warehouse, tmp_path):
     document = order_document(line())
-    folder = land(tmp_path, {"1.json": document, "2.json": "[{", "3.json": "", "4.json": document})
+    folder = land(tmp_path, {"1.json": document, "2.json": "[{", "3.json": "", "4 [copy]*.json": document})
     running = order_files.ingest_order_files(warehouse, folder, files_per_batch=1).start(every="0 seconds")
     running.processAllAvailable()
     running.stop()
@@ -81,30 +94,71 @@ def test_a_late_redelivery_reaches_neither_the_fact_lines_nor_their_quarantine(s
     assert values(warehouse.read(order_feed.UNMATCHED_LINES), "update_id") == [(1,)]
 
 
-def test_a_line_waits_until_the_customer_feed_has_passed_its_deadline(spark, warehouse, tmp_path):
+def test_a_match_is_revised_however_late_an_earlier_record_comes(spark, warehouse, tmp_path):
     warehouse.replace(DIM_CUSTOMER, frame(spark, CUSTOMERS, customer()))
     order_inbox, customer_inbox = land(tmp_path / "orders", {}), land(tmp_path / "customers", {})
     streams = read_feed(spark, order_inbox, ORDER_UPDATES), read_feed(spark, customer_inbox, CUSTOMER_UPDATES)
-    job = late_customers.match_late_customers(warehouse, *streams, disorder=timedelta(hours=2))
+    job = late_customers.match_late_customers(warehouse, *streams)
 
     def deliver(inbox, schema, *rows) -> list[tuple]:
         frame(spark, schema, *rows).write.parquet(inbox, mode="append")
         job.catch_up()
         return emitted()
 
+    def deliver_records(*records) -> list[tuple]:
+        updates = [update(number, hour, customer(customer_id=buyer)) for number, hour, buyer in records]
+        return deliver(customer_inbox, CUSTOMER_UPDATES, *updates)
+
     def emitted() -> list[tuple]:
         return values(warehouse.read(late_customers.MATCHES), "customer_id", "customer_update_id", "wait_seconds")
 
     buyers = {"C-1": 0, "SOON": 0, "LAST": 0, "LATE": 0, "OPEN": 900}
     lines = [update(number, hour, line(customer_id=buyer)) for number, (buyer, hour) in enumerate(buyers.items())]
     assert deliver(order_inbox, ORDER_UPDATES, *lines) == []
-    assert deliver(customer_inbox, CUSTOMER_UPDATES, update(11, 2, customer(customer_id="soon"))) == []
-
-    records = [(10, 1, "SOON"), (12, 168, "LAST"), (13, 168.001, "LATE"), (14, 171, "C-1")]
-    decided = [("LAST", 12, 168 * 3600), ("LATE", None, None), ("SOON", 10, 3600)]
-    updates = [update(number, hour, customer(customer_id=buyer)) for number, hour, buyer in records]
-    assert deliver(customer_inbox, CUSTOMER_UPDATES, *updates) == decided
-    assert values(warehouse.read(late_customers.WAITING), "customer_id") == [("OPEN",)]
+    assert deliver_records((11, 2, "soon"), (15, 9000, "LAST")) == [("SOON", 11, 7200)]
 
+    matched = [("LAST", 12, 168 * 3600), ("SOON", 10, 3600)]
+    assert deliver_records((10, 1, "SOON"), (12, 168, "LAST"), (13, 168.001, "LATE"), (14, 171, "C-1")) == matched
     late_customers.close_feeds(warehouse)
-    assert emitted() == sorted([*decided, ("OPEN", None, None)])
+    assert emitted() == sorted([*matched, ("LATE", None, None), ("OPEN", None, None)])
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_matches_do_not_depend_on_batches_or_on_the_order_of_the_files(spark, awkward_dir, tmp_path, direction):
+    shop, streams = Shop(spark, awkward_dir), []
+    for name, step in (("order_updates", 1), ("customer_updates", direction)):
+        for load in split_into_loads(shop.extract(name), 3)[::step]:
+            load.coalesce(1).write.parquet(str(tmp_path / name), mode="append")
+        streams.append(read_feed(spark, str(tmp_path / name), shop.extract(name).schema, files_per_batch=1))
+    warehouse = temporary_warehouse(shop, DIM_CUSTOMER)
+    late_customers.match_late_customers(warehouse, *streams).catch_up()
+    late_customers.close_feeds(warehouse)
+    assert_equals_table(warehouse.read(late_customers.MATCHES), run_sql(awkward_dir, "stream_late_customer_match"))
+
+
+def test_a_batch_of_one_row_writes_one_row_per_table(spark, sample_dir, tmp_path):
+    shop = Shop(spark, sample_dir)
+    warehouse = temporary_warehouse(shop, DIM_CUSTOMER)
+    dimensions.open_listings(warehouse, shop.raw_products)
+    before = stored_files(warehouse.root)
+    feeds = {
+        dimensions.track_customers: frame(spark, CUSTOMER_UPDATES, update(1, 0, customer())),
+        dimensions.track_lowest_prices: frame(spark, PRODUCT_UPDATES, update(1, 0, product())),
+    }
+    for track, feed in feeds.items():
+        feed.write.parquet(inbox := str(tmp_path / track.__name__))
+        track(warehouse, read_feed(spark, inbox, feed.schema)).catch_up()
+    assert rows_added(before, warehouse.root) == 3
+
+
+def test_one_state_row_per_update_lasts(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "THINNING_SPAN", "1 millisecond")
+    for update_id in (1, 1, 2, 3, 1):
+        frame(spark, ORDER_UPDATES, update(update_id, 0, line())).coalesce(1).write.parquet(str(tmp_path), "append")
+    passed, feed = [], read_feed(spark, str(tmp_path), ORDER_UPDATES, files_per_batch=1)
+    job = StreamJob("once", warehouse, jobs.once_each(feed), lambda batch, _: passed.extend(batch.collect()), 1)
+    running = job.start(every="0 seconds")
+    running.processAllAvailable()
+    running.stop()
+    held = {state.operatorName: state.numRowsTotal for state in running.lastProgress.stateOperators}
+    assert [row.update_id for row in passed] == [1, 2, 3] and held["dedupe"] == 3 and held["dedupeWithinWatermark"] < 3

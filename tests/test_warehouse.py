@@ -8,16 +8,19 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import values
+from tests.support import rows_scanned, values
 from tillwright import scratch
-from tillwright.session import literal_frame
+from tillwright.session import literal_frame, settings_changed
 from tillwright.sources.schemas import LONG, schema_of
+from tillwright.warehouse import store
+from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.inventory import stored_columns
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import INT, Table
 
 PLAIN = Table("gold", "things", schema_of({"year": INT, "update_id": LONG}))
 BY_YEAR = replace(PLAIN, partition_by=("year",))
+KEYED = replace(BY_YEAR, key=("update_id",))
 
 
 @pytest.fixture
@@ -60,6 +63,43 @@ def test_tables_are_found_again_without_a_catalog(spark, tmp_path, things):
     assert values(later.read(BY_YEAR)) == [(None, 1), (2021, 2)]
 
 
+def test_a_later_session_finds_all_published_tables_by_name(spark, tmp_path, things):
+    earlier, empty = Warehouse(spark, str(tmp_path), "closed_"), replace(BY_YEAR, layer="silver")
+    earlier.replace_all((KEYED, things((2021, 1), (2021, 2))), (empty, things()))
+    earlier.amend(Amendment(KEYED, things((None, 2))))
+    earlier.write_drafts((KEYED, things((1999, 9))), (replace(PLAIN, name="unfinished"), things()))
+    later = Warehouse(spark.newSession(), str(tmp_path), "opened_")
+    for _ in range(2):
+        assert later.register_tables() == [KEYED, empty]
+        assert values(later.spark.sql("SELECT year, update_id FROM opened_gold.things")) == [(None, 2), (2021, 1)]
+        assert later.spark.table("opened_silver.things").columns == ["update_id", "year"]
+
+
+def test_the_last_amendment_of_a_key_decides_it_before_and_after_compaction(warehouse, things, monkeypatch):
+    warehouse.replace(KEYED, things((2020, None), (2021, 1), (2022, 1), (2022, 2), (2022, 2), (2023, 3)))
+    warehouse.amend(Amendment(KEYED, things((2024, 1), (2024, 4)), withdrawn=things((0, 1), (0, 3), (0, None))))
+    assert content(warehouse, KEYED) == [(2022, 2), (2022, 2), (2024, 1), (2024, 4)]
+
+    noted = KEYED.plus(schema_of({"note": LONG}))
+    warehouse.amend(Amendment(noted, things((2025, 3), (2025, 3)).selectExpr("*", "7L AS note"), things((0, 4))))
+    assert content(warehouse, KEYED) == [(2022, 2), (2022, 2), (2024, 1), (2025, 3), (2025, 3)]
+
+    monkeypatch.setattr(store, "MIN_COMPACTION_BYTES", 0)
+    warehouse.amend(Amendment(KEYED, things((None, 2))))
+    assert not any("amendment=" in name for name in warehouse.read(KEYED).inputFiles())
+    assert content(warehouse, noted) == [(None, 2, None), (2024, 1, None), (2025, 3, 7), (2025, 3, 7)]
+
+
+def test_a_few_keys_are_found_without_scanning_the_table(spark, warehouse, things):
+    warehouse.replace(KEYED, spark.range(0, 400_000, 1, 2).selectExpr("2021 AS year", "id * 7 % 400000 AS update_id"))
+    warehouse.amend(Amendment(KEYED, things((2022, 5))))
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.adaptive.enabled": "false"}):
+        found = warehouse.rows_for(KEYED, things((0, 5), (0, 399_000), (0, None)), "update_id")
+        assert 0 < rows_scanned(found) < 20_000 and values(found) == [(2021, 399_000), (2022, 5)]
+        many = spark.range(1000, 4000).toDF("update_id")
+        assert warehouse.rows_for(KEYED, many, "update_id").count() == 3000
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, things):
     spark.sql(f"CREATE SCHEMA {warehouse.prefix}gold")
     things((2020, 0)).write.saveAsTable(warehouse.sql_name(PLAIN))

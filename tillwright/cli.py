@@ -110,6 +110,20 @@ def _repair(options: argparse.Namespace) -> None:
         repairs.backfill_year(warehouse, options.year, *warehouse.dimensions())
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite every table that has amendments, so that it reads as fast as after a refresh."""
+    warehouse = _warehouse(options)
+    for table in warehouse.register_tables():
+        warehouse.compact(table)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a query over the stored tables, named like gold.fact_order."""
+    warehouse = _warehouse(options)
+    warehouse.register_tables()
+    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+
+
 def _report(options: argparse.Namespace) -> None:
     """Print the first rows of the standard reports over the stored tables."""
     for name, rows in standard_reports(_warehouse(options)).items():
@@ -171,6 +185,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("repair", _repair).add_argument("--year", type=int, help="rebuild all lines of this year")
     command("report", _report).add_argument("--rows", type=int, default=20, help="rows to print of each")
+    command("compact", _compact)
+
+    asking = command("sql", _sql)
+    asking.add_argument("statement", help="Spark SQL")
+    asking.add_argument("--rows", type=int, default=20, help="rows to print")
 
     querying = command("query", _query, stored=False)
     querying.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

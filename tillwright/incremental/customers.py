@@ -10,6 +10,7 @@ from tillwright.model import customers
 from tillwright.operators.columns import changed_cells
 from tillwright.operators.upserts import Upsert, newest_per_key, upsert
 from tillwright.session import side_by_side
+from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import DIM_CUSTOMER, DIM_CUSTOMER_QUARANTINE, VERSION
 
@@ -34,11 +35,14 @@ def apply_updates(dimension: DataFrame, updates: DataFrame) -> Upsert:
 
 
 def upsert_customers(warehouse: Warehouse, updates: DataFrame) -> Upsert:
-    """Apply a load to the stored dimension and its quarantine. Loads may repeat or come out of order."""
-    result = apply_updates(warehouse.read(DIMENSION), updates)
+    """Apply a load to the stored dimension and its quarantine. Loads may repeat or come out of order.
+
+    Only the customers that the load names are read and written, and the result covers only them.
+    """
+    result = apply_updates(warehouse.rows_for(DIMENSION, usable(updates), "customer_id"), updates)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace(DIMENSION, result.rows),
+        lambda: warehouse.amend(Amendment(DIMENSION, result.changes)),
         lambda: warehouse.add_once(QUARANTINE, set_aside(updates)),
     )
     return result

@@ -7,56 +7,49 @@ loads may repeat, come out of order or split a version.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright import scratch
+from tillwright.incremental.revisions import FACT, Revision, revise_fact
 from tillwright.model import orders
-from tillwright.model.aggregate import GRAIN, aggregate_profit
 from tillwright.operators.joins import lookup, matching, not_matching
-from tillwright.operators.upserts import replace_keys
+from tillwright.session import side_by_side
 from tillwright.sources.schemas import ORDER_UPDATES
 from tillwright.warehouse.store import Warehouse
-from tillwright.warehouse.tables import AGGREGATE_PROFIT, FACT_ORDER, FACT_ORDER_QUARANTINE, VERSION, Table
+from tillwright.warehouse.tables import Table
 
-FACT = FACT_ORDER.plus(VERSION)
-QUARANTINE = FACT_ORDER_QUARANTINE.plus(VERSION)
 ORDERLESS_UPDATES = Table("gold", "order_updates_quarantine", ORDER_UPDATES)
 
 
 def merge_orders(warehouse: Warehouse, updates: DataFrame) -> None:
     """Apply a load of order updates to the fact, its quarantine and, if stored, the profit aggregate.
 
-    Only years that gain or lose lines are rewritten, and only the aggregate groups of those lines are
-    recomputed. The fact is changed last, so a load that broke off can simply be applied again.
+    Only the orders that change and their aggregate groups are written. No stored file is touched, so a
+    crash loses nothing, and a load that broke off can simply be applied again.
     """
-    unique = scratch.checkpoint(updates.dropDuplicates(["update_id"]))
-    warehouse.add_once(ORDERLESS_UPDATES, unique.filter(F.col("order_id").isNull()))
-    incoming = unique.filter(F.col("order_id").isNotNull())
-
-    fact = warehouse.read(FACT)
-    held = scratch.checkpoint(matching(fact, incoming, "order_id").select("order_id", *VERSION.names, *GRAIN))
-    versions = scratch.checkpoint(newest_versions(held.unionByName(incoming, allowMissingColumns=True)))
-    unseen = not_matching(current_lines(incoming, versions), held, "update_id")
-    arriving = scratch.checkpoint(orders.fact(unseen, *warehouse.dimensions(), *VERSION.names))
-    leaving = mark_current(held, versions).filter(~F.col("is_current"))
-
-    touched = leaving.select(*GRAIN).unionByName(arriving.select(*GRAIN))
-    years = years_of(touched)
-    if not years:
-        return
-    merged = current_lines(fact.filter(in_years(years)), versions).unionByName(arriving)
-
-    # An attempt that broke off may already have put the arriving lines into the quarantine.
-    staying = not_matching(current_lines(warehouse.read(QUARANTINE), versions), arriving, "update_id")
-    derived = [(QUARANTINE, staying.unionByName(orders.quarantine(arriving)))]
-    if warehouse.exists(AGGREGATE_PROFIT):
-        recomputed = aggregate_profit(matching(merged, touched, GRAIN, null_safe=True))
-        derived.append((AGGREGATE_PROFIT, replace_keys(warehouse.read(AGGREGATE_PROFIT), touched, recomputed, GRAIN)))
-    warehouse.replace_all(*derived)
-    _rewrite_years(warehouse, years, merged)
+    side_by_side(
+        warehouse.spark,
+        lambda: set_aside_orderless(warehouse, updates),
+        lambda: revise_fact(warehouse, order_changes(warehouse, updates)),
+    )
+
+
+def set_aside_orderless(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Keep the updates without an order id in their quarantine, once each."""
+    warehouse.add_once(ORDERLESS_UPDATES, updates.filter(F.col("order_id").isNull()).distinct())
+
+
+def order_changes(warehouse: Warehouse, updates: DataFrame) -> Revision:
+    """The stored and the merged lines of every order to which the load adds a current line."""
+    incoming = orders.typed_lines(updates.filter(F.col("order_id").isNotNull())).to(FACT.schema)
+    held = scratch.checkpoint(warehouse.rows_for(FACT, incoming, "order_id"))
+    unseen = not_matching(incoming.distinct(), held, "update_id").withColumn("is_new", F.lit(True))
+    known = held.unionByName(unseen, allowMissingColumns=True)
+    current = scratch.checkpoint(current_lines(known, newest_versions(held.union(incoming))))
+    arriving = current.filter("is_new")
+    merged = orders.enrich(matching(current, arriving, "order_id"), *warehouse.dimensions())
+    return Revision(matching(held, arriving, "order_id"), scratch.checkpoint(merged.select(*FACT.columns)))
 
 
 def newest_versions(lines: DataFrame) -> DataFrame:
@@ -73,21 +66,3 @@ def mark_current(lines: DataFrame, versions: DataFrame) -> DataFrame:
 def current_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """The lines that no version in ``versions`` supersedes."""
     return mark_current(lines, versions).filter("is_current").drop("is_current")
-
-
-def years_of(lines: DataFrame) -> set[int | None]:
-    """The partitions of the fact in which the lines lie. Years have four digits, so they are few."""
-    return {row.year for row in lines.select("year").distinct().collect()}
-
-
-def in_years(years: Collection[int | None]) -> Column:
-    """A filter that prunes the fact to the given partitions; never null."""
-    known = F.col("year").isin([year for year in years if year is not None])
-    return (F.col("year").isNull() | known) if None in years else (F.col("year").isNotNull() & known)
-
-
-def _rewrite_years(warehouse: Warehouse, years: set[int | None], lines: DataFrame) -> None:
-    """Make ``lines`` the whole content of ``years``, also of a year that is left without any."""
-    written = Observation()
-    warehouse.replace_partitions(FACT, lines.observe(written, F.collect_set(F.struct("year")).alias("years")))
-    warehouse.empty_partitions(FACT, years - {year for (year,) in written.get["years"]})

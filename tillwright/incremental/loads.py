@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def split_into_loads(feed: DataFrame, count: int, arrival: str = "received_at") -> list[DataFrame]:
     """``count`` frames that cover equal, consecutive spans of arrival time and together hold every row."""
-    first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
-    loads, rest = [], feed
+    return [load for (load,) in split_together([feed], count, arrival)]
+
+
+def split_together(feeds: Sequence[DataFrame], count: int, arrival: str = "received_at") -> list[list[DataFrame]]:
+    """For each of ``count`` equal, consecutive spans of arrival time, what each feed delivered in it."""
+    times = reduce(DataFrame.union, (feed.select(arrival) for feed in feeds))
+    first, last = times.agg(F.min(arrival), F.max(arrival)).first()
+    loads, rest = [], list(feeds)
     for number in range(1, count):
         end = None if first is None else str(first + (last - first) * number / count)
-        in_load = F.col(arrival) <= F.lit(end).cast(feed.schema[arrival].dataType)
-        loads.append(rest.filter(in_load))
-        rest = rest.filter(~in_load)
+        in_load = F.col(arrival) <= F.lit(end).cast(times.schema[arrival].dataType)
+        loads.append([feed.filter(in_load) for feed in rest])
+        rest = [feed.filter(~in_load) for feed in rest]
     return [*loads, rest]

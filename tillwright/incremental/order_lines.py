@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tillwright import scratch
 from tillwright.model.orders import typed_lines
@@ -12,7 +13,8 @@ from tillwright.operators.ranking import running_total
 from tillwright.operators.upserts import Upsert, upsert
 from tillwright.quality.suites import LINE_FAULTS, has_any
 from tillwright.session import side_by_side
-from tillwright.sources.schemas import ORDER_UPDATES, schema_of
+from tillwright.sources.schemas import LONG, ORDER_UPDATES, in_snake_case, schema_of
+from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import BRONZE_ORDERS, DATE, PROVENANCE, VERSION, Table
 
@@ -24,18 +26,26 @@ KEYLESS_LINES = Table("bronze", "order_updates_quarantine", ORDER_UPDATES)
 DAILY_LOAD = schema_of(ORDER_UPDATES, {"load_date": DATE})
 PUBLISHED_LOADS = Table("silver", "order_loads", DAILY_LOAD, partition_by=("load_date",))
 FAILED_LOADS = Table("silver", "order_loads_quarantine", DAILY_LOAD, partition_by=("load_date",))
+LOAD_VERDICTS = Table(
+    "ops",
+    "order_load_verdicts",
+    schema_of({"load_date": DATE, "line_count": LONG, "bad_lines": LONG, "published": BooleanType()}),
+)
 
 
 def upsert_order_lines(warehouse: Warehouse, updates: DataFrame) -> Upsert:
     """Upsert a load into ``bronze.orders`` by order and row id, for feeds that never delete a line.
 
-    Updates without a full key go to a quarantine. Loads may repeat or come out of order.
+    Updates without a full key go to a quarantine. Loads may repeat or come out of order. Only the lines of
+    the orders that the load names are read, only changed ones are written, and the result covers only them.
     """
     keyless = F.col("order_id").isNull() | F.col("row_id").isNull()
-    result = upsert(snake_case_columns(warehouse.read(LINES)), updates.filter(~keyless), LINE_KEY)
+    held = warehouse.rows_for(LINES, updates.select(F.col("order_id").alias("Order ID")), "Order ID")
+    result = upsert(snake_case_columns(held), updates.filter(~keyless), LINE_KEY)
+    changed = LINES.conform(result.changes.to(in_snake_case(LINES.schema)))
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace(LINES, LINES.conform(result.rows)),
+        lambda: warehouse.amend(Amendment(LINES, changed)),
         lambda: warehouse.add_once(KEYLESS_LINES, updates.filter(keyless).dropDuplicates(["update_id"])),
     )
     return result
@@ -44,8 +54,9 @@ def upsert_order_lines(warehouse: Warehouse, updates: DataFrame) -> Upsert:
 def publish_daily_loads(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Publish each day's updates if all of them are sound, else quarantine the day whole; report per day.
 
-    ``updates`` holds whole days by ``received_at``. Each day is one partition of either table, so running
-    a day again replaces it, and a repaired day leaves the quarantine.
+    ``updates`` holds whole days by ``received_at``. Each day is one partition of one of the two tables, so
+    running a day again replaces it, and moves it if its verdict has changed. The verdicts are stored, and
+    ``published_lines`` also counts the days of earlier calls.
     """
     lines = scratch.checkpoint(updates.dropDuplicates(["update_id"]).withColumn("load_date", F.to_date("received_at")))
     counted = typed_lines(lines).groupBy("load_date").agg(
@@ -54,14 +65,18 @@ def publish_daily_loads(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     verdicts, days = scratch.checkpoint_and_measure(
         counted.withColumn("published", F.col("bad_lines") == 0),
         sound=F.collect_set(F.when(F.col("published"), F.col("load_date"))),
+        failed=F.collect_set(F.when(~F.col("published"), F.col("load_date"))),
     )
-    sound = F.col("load_date").isin(days["sound"])
+    # A day leaves one table before it enters the other, so that it is never in both.
+    warehouse.empty_partitions(PUBLISHED_LOADS, days["failed"])
+    warehouse.empty_partitions(FAILED_LOADS, days["sound"])
+    sound, judged = F.col("load_date").isin(days["sound"]), F.col("load_date").isin(days["sound"] + days["failed"])
     side_by_side(
         warehouse.spark,
         lambda: warehouse.replace_partitions(PUBLISHED_LOADS, lines.filter(sound).hint("rebalance", "load_date")),
         lambda: warehouse.replace_partitions(FAILED_LOADS, lines.filter(~sound).hint("rebalance", "load_date")),
     )
-    warehouse.empty_partitions(FAILED_LOADS, days["sound"])
+    history = warehouse.replace(LOAD_VERDICTS, warehouse.read_or_empty(LOAD_VERDICTS).filter(~judged).union(verdicts))
     published_lines = F.when(F.col("published"), F.col("line_count")).otherwise(0)
-    report = running_total(verdicts, ["load_date"], published_lines)
+    report = running_total(history, ["load_date"], published_lines).filter(judged)
     return report.select(*verdicts.columns, F.col("running").alias("published_lines"))

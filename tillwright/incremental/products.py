@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import scratch
 from tillwright.model import products
 from tillwright.operators.columns import snake_case_columns
 from tillwright.operators.joins import lookup, matching
-from tillwright.operators.upserts import replace_keys, upsert
+from tillwright.operators.upserts import upsert
+from tillwright.session import side_by_side
 from tillwright.sources.schemas import PRODUCT_UPDATES
+from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import BRONZE_PRODUCTS, DIM_PRODUCT, DIM_PRODUCT_QUARANTINE, PROVENANCE, VERSION, Table
 
@@ -30,16 +33,19 @@ def upsert_products(warehouse: Warehouse, updates: DataFrame, price_order: produ
     All listings are needed because a price rise can hand a product to another state's listing.
     Updates without a product id go to a quarantine. Loads may repeat or come out of order.
     """
-    warehouse.add_once(UPDATE_QUARANTINE, updates.filter(F.col("product_id").isNull()).distinct())
-    listings = warehouse.replace(LISTINGS, LISTINGS.conform(updated_listings(warehouse.read(LISTINGS), updates)))
-    touched = products.prepare(_identified(updates))
-    affected = matching(products.listings(listings), touched, "product_id")
-    redone = {
-        DIM_PRODUCT_QUARANTINE: products.quarantine(affected),
-        DIM_PRODUCT: products.dimension(affected, price_order),
-    }
-    warehouse.replace_all(
-        *((table, replace_keys(warehouse.read(table), touched, rows, "product_id")) for table, rows in redone.items())
+    stored = warehouse.read(LISTINGS)
+    named = products.prepare(_identified(updates))
+    held = matching(stored.withColumn("product_id", F.trim("Product ID")), named, "product_id").drop("product_id")
+    held = scratch.checkpoint(held)
+    listings = scratch.checkpoint(LISTINGS.conform(updated_listings(held, updates)))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.add_once(UPDATE_QUARANTINE, updates.filter(F.col("product_id").isNull()).distinct()),
+        lambda: warehouse.amend(
+            Amendment(LISTINGS, listings, withdrawn=held),
+            Amendment(DIM_PRODUCT_QUARANTINE, products.quarantine(listings), withdrawn=named),
+            Amendment(DIM_PRODUCT, products.dimension(listings, price_order)),
+        ),
     )
 
 

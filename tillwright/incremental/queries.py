@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwright.incremental import customers, order_lines, products, repairs
+from tillwright.incremental import combined, customers, order_lines, products, repairs
 from tillwright.incremental.fact_merge import merge_orders
-from tillwright.incremental.loads import split_into_loads
+from tillwright.incremental.loads import split_into_loads, split_together
 from tillwright.incremental.restatement import restate_profit
-from tillwright.model.aggregate import mark_changed
+from tillwright.model.aggregate import GRAIN, mark_changed
 from tillwright.model.orders import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from tillwright.model.products import dimension as product_dimension
 from tillwright.model.shop import Shop
@@ -37,6 +40,29 @@ def aggregate_profit_incremental(spark: SparkSession, data_dir: str) -> DataFram
     return mark_changed(warehouse.read(tables.AGGREGATE_PROFIT), before)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+    """Keep the whole warehouse current from all three feeds, and describe each aggregate group afterwards."""
+    shop = Shop(spark, data_dir)
+    warehouse = temporary_warehouse(shop, *set(tables.CORE_TABLES) - {tables.BRONZE_ORDERS, tables.BRONZE_CUSTOMERS})
+    feeds = [shop.extract(f"{name}_updates") for name in ("order", "customer", "product")]
+    for load in split_together(feeds, loads):
+        combined.apply_load(warehouse, *load)
+    combined.record_reconciliation(warehouse)
+
+    parts = (
+        warehouse.read(tables.FACT_ORDER).select(*GRAIN, "customer_name", "country", F.lit(1).alias("line")),
+        warehouse.read(tables.FACT_ORDER_QUARANTINE).select(*GRAIN, "customer_name", F.lit(1).alias("quarantined")),
+        warehouse.read(tables.AGGREGATE_PROFIT),
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy(*GRAIN, "customer_name").agg(
+        F.max("country").alias("country"),
+        F.count("line").alias("line_count"),
+        F.count("quarantined").alias("quarantined_lines"),
+        F.max("total_profit").alias("total_profit"),
+    )
+
+
 def order_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order feed into ``bronze.orders`` line by line, and tell what happened to each line."""
     shop = Shop(spark, data_dir)

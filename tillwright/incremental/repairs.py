@@ -1,46 +1,44 @@
-"""Bring stored fact lines in line with newer dimensions."""
+"""Bring stored fact lines in line with newer dimensions. Only lines whose attributes change are written."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwright import scratch
-from tillwright.incremental.fact_merge import FACT, QUARANTINE, in_years, years_of
+from tillwright.incremental.revisions import FACT, QUARANTINE, Revision, revise_fact
 from tillwright.model import orders
-from tillwright.model.aggregate import aggregate_profit
 from tillwright.warehouse.store import Warehouse
-from tillwright.warehouse.tables import AGGREGATE_PROFIT
+
+ATTRIBUTES = (*orders.CUSTOMER_ATTRIBUTES, *orders.PRODUCT_ATTRIBUTES)
 
 
 def replay_quarantine(warehouse: Warehouse, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Look the quarantined lines up again, store what was found, and return them marked ``resolved`` or not.
 
-    Matched lines keep their attributes, and years without a quarantined line are not rewritten.
+    Matched lines keep their attributes.
     """
-    years = years_of(warehouse.read(QUARANTINE))
-    lines = warehouse.read(FACT).filter(in_years(years))
-    retried = scratch.checkpoint(orders.enrich(orders.quarantine(lines), dim_customer, dim_product))
-    _restate_years(warehouse, years, lines.filter(~orders.is_unmatched()).unionByName(retried))
-    return retried.withColumn("resolved", ~orders.is_unmatched())
+    retried = scratch.checkpoint(_looked_up_again(warehouse.read(QUARANTINE), dim_customer, dim_product))
+    revise_fact(warehouse, _differences(retried), source=QUARANTINE)
+    return retried.drop("stored").withColumn("resolved", ~orders.is_unmatched())
 
 
 def backfill_year(warehouse: Warehouse, year: int, dim_customer: DataFrame, dim_product: DataFrame) -> None:
     """Give all lines of one year the attributes of the given dimensions. Other years' files are not touched."""
-    lines = warehouse.read(FACT).filter(in_years([year]))
-    _restate_years(warehouse, [year], orders.enrich(lines, dim_customer, dim_product))
-
-
-def _restate_years(warehouse: Warehouse, years: Collection[int | None], lines: DataFrame) -> None:
-    """Replace ``years`` of the fact, then those years of whichever tables are derived from it."""
-    warehouse.replace_partitions(FACT, lines)
-    stored = warehouse.read(FACT).filter(in_years(years))
-    derived = {QUARANTINE: orders.quarantine(stored), AGGREGATE_PROFIT: aggregate_profit(stored)}
-    warehouse.replace_all(
-        *(
-            (table, warehouse.read(table).filter(~in_years(years)).unionByName(rows))
-            for table, rows in derived.items()
-            if warehouse.exists(table)
-        )
-    )
+    lines = warehouse.read(FACT).filter(F.col("year") == year)
+    revise_fact(warehouse, outdated(lines, dim_customer, dim_product), compact=False)
+
+
+def outdated(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> Revision:
+    """The stored lines whose attributes differ from those of the dimensions, and what they should be."""
+    return _differences(_looked_up_again(lines, dim_customer, dim_product))
+
+
+def _looked_up_again(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    return orders.enrich(lines.withColumn("stored", F.struct(*ATTRIBUTES)), dim_customer, dim_product)
+
+
+def _differences(retried: DataFrame) -> Revision:
+    changed = scratch.checkpoint(retried.filter(F.col("stored") != F.struct(*ATTRIBUTES)))
+    as_stored = changed.withColumns({name: F.col("stored")[name] for name in ATTRIBUTES})
+    return Revision(as_stored.select(*FACT.columns), changed.select(*FACT.columns))

@@ -131,6 +131,19 @@ def warehouse_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_columns(temporary_warehouse(Shop(spark, data_dir), *tables.CORE_TABLES))
 
 
+def reopened_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all ten tables, open them again from their folder alone, and describe what each name gives in SQL."""
+    built = temporary_warehouse(Shop(spark, data_dir), *tables.CORE_TABLES)
+    # Sessions of one application share a catalog, so a prefix that it has never seen stands for a later one.
+    reopened = Warehouse(spark, built.root, f"reopened_{built.prefix}")
+    found = reopened.register_tables()
+    for report in tasks.insights(reopened).drafts:
+        reopened.publish(report)
+    widths = [(str(table), len(spark.table(reopened.sql_name(table)).columns)) for table in found]
+    described = literal_frame(spark, widths, "table_name string, column_count int")
+    return described.join(control_totals(reopened, found), "table_name")
+
+
 def _ingest(spark: SparkSession, data_dir: str, source: landing.Source) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     build = tasks.bronze_from_files(warehouse, source, restored_landing_folder(spark, data_dir, source))

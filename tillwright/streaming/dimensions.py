@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from tillwright.incremental.customers import upsert_customers
 from tillwright.model import products
-from tillwright.operators.joins import matching
 from tillwright.operators.keys import last_per_key
 from tillwright.operators.upserts import VERSION_ORDER, replace_keys
 from tillwright.sources.schemas import LONG, PRODUCTS, schema_of
 from tillwright.streaming.jobs import StreamJob, once_each
+from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import Table
 
 LISTING_KEY = ("product_id", "state")
-LISTINGS = Table("silver", "product_listing", schema_of(PRODUCTS, {"updates": LONG}))
+LISTINGS = Table("silver", "product_listing", schema_of(PRODUCTS, {"updates": LONG}), key=LISTING_KEY)
 LOWEST_PRICES = Table(
-    "silver", "product_lowest_price", schema_of(PRODUCTS, {"listing_count": LONG, "update_count": LONG})
+    "silver",
+    "product_lowest_price",
+    schema_of(PRODUCTS, {"listing_count": LONG, "update_count": LONG}),
+    key=("product_id",),
 )
 
 
@@ -37,17 +40,14 @@ def track_lowest_prices(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
     """The job that keeps the cheapest listing of every product that the feed has named.
 
     The stream's state holds each listing's newest update and its number of distinct updates, so a batch
-    consists of final values that simply replace the stored ones.
+    consists of final values that simply replace the stored ones. Only its own products are read and written.
     """
     distinct = once_each(products.prepare(updates).filter(F.col("product_id").isNotNull()))
     newest = last_per_key(distinct, LISTING_KEY, VERSION_ORDER, updates=F.count("*")).select(*LISTINGS.columns)
 
     def apply(changed: DataFrame, _: int) -> None:
-        listings = warehouse.replace(LISTINGS, replace_keys(warehouse.read(LISTINGS), changed, changed, LISTING_KEY))
-        cheapest = products.lowest_priced(
-            matching(listings, changed, "product_id"), listing_count=F.count("*"), update_count=F.sum("updates")
-        ).drop("updates")
-        stored = warehouse.read_or_empty(LOWEST_PRICES)
-        warehouse.replace(LOWEST_PRICES, replace_keys(stored, changed, cheapest, "product_id"))
+        listings = replace_keys(warehouse.rows_for(LISTINGS, changed, "product_id"), changed, changed, LISTING_KEY)
+        cheapest = products.lowest_priced(listings, listing_count=F.count("*"), update_count=F.sum("updates"))
+        warehouse.amend(Amendment(LISTINGS, changed), Amendment(LOWEST_PRICES, cheapest))
 
     return StreamJob("lowest_prices", warehouse, newest, apply)

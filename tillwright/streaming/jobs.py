@@ -23,6 +23,7 @@ from tillwright.warehouse.tables import Table
 
 BATCH = schema_of({"batch_id": LONG})
 BEFORE_FIRST_BATCH = -1
+THINNING_SPAN = "6 hours"
 
 # Streams remember every update id, which would outgrow the heap, so state goes to disk unless the session
 # says otherwise.
@@ -31,6 +32,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job emits anything when state expires, so that can wait for the next batch with data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 _starting = threading.Lock()
@@ -80,13 +83,14 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
 
 
 def once_each(updates: DataFrame) -> DataFrame:
-    """Drop redeliveries from a stream. They may come any time later, so there is no watermark.
+    """Drop redeliveries from a stream. They may come any time later, so one id per update is kept for good.
 
-    The first step is salted with the input partition, so that a storm of copies of one update is thinned
-    out by many tasks before the rest meet in one.
+    A first step, salted with the input partition, lets many tasks thin out a storm of copies before the rest
+    meet in one. Its state expires by the time of processing, by which no row is ever late.
     """
-    thinned = updates.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["update_id", "_salt"])
-    return thinned.drop("_salt").dropDuplicates(["update_id"])
+    salted = updates.withColumns({"_salt": F.spark_partition_id(), "_processed_at": F.current_timestamp()})
+    thinned = salted.withWatermark("_processed_at", THINNING_SPAN).dropDuplicatesWithinWatermark(["update_id", "_salt"])
+    return thinned.select(*updates.columns).dropDuplicates(["update_id"])
 
 
 def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:

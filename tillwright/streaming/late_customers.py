@@ -1,16 +1,16 @@
 """Match order lines of unknown buyers with customer records that arrive on a second stream.
 
 A line's match is the first usable record of its buyer, if that came before the line or at most a week
-after it. A record may precede a line by any time, which Spark's stream-to-stream join cannot express, so
-each buyer's first record is kept in a table. A line waits until the customer feed has moved past the
-moment that decides it, and is then emitted for good.
+after it. The feeds may run any distance apart and out of order, which Spark's stream-to-stream join cannot
+express. So the lines and each buyer's first record are kept, and a match is revised whenever a first or an
+earlier record turns up. A batch reads and writes only the rows of the buyers it names.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright import scratch
@@ -19,65 +19,46 @@ from tillwright.operators.joins import lookup, not_matching
 from tillwright.operators.keys import first_per_key
 from tillwright.sources.schemas import LONG, STRING, TIMESTAMP, schema_of
 from tillwright.streaming.jobs import StreamJob
+from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import DIM_CUSTOMER, Table
 
 PATIENCE = timedelta(hours=168)
 
-LINE = {"update_id": LONG, "order_id": STRING, "customer_id": STRING}
+BUYER = "customer_id"
+LINE = {"update_id": LONG, "order_id": STRING, BUYER: STRING}
 RECORD = {"customer_update_id": LONG, "customer_name": STRING}
-WAITING = Table("silver", "lines_awaiting_customer", schema_of(LINE, {"received_at": TIMESTAMP}))
+LINES = Table("silver", "unknown_buyer_lines", schema_of(LINE, {"received_at": TIMESTAMP}), key=(BUYER, "update_id"))
 FIRST_RECORDS = Table(
-    "silver", "first_customer_record", schema_of({"customer_id": STRING}, RECORD, {"recorded_at": TIMESTAMP})
+    "silver", "first_customer_record", schema_of({BUYER: STRING}, RECORD, {"recorded_at": TIMESTAMP}), key=(BUYER,)
 )
-MATCHES = Table("silver", "late_customer_match", schema_of(LINE, RECORD, {"wait_seconds": LONG}))
+MATCHES = Table("silver", "late_customer_match", schema_of(LINE, RECORD, {"wait_seconds": LONG}), key=("update_id",))
 
 
-def match_late_customers(
-    warehouse: Warehouse,
-    order_updates: DataFrame,
-    customer_updates: DataFrame,
-    disorder: timedelta = timedelta(days=1),
-) -> StreamJob:
-    """The job that emits each line once it is decided. The two feeds may run any distance apart.
-
-    ``disorder`` is how far the files of the customer feed may be out of ``received_at`` order.
-    """
-    lines = order_updates.filter(F.col("customer_id").isNotNull()).select(*WAITING.columns)
+def match_late_customers(warehouse: Warehouse, order_updates: DataFrame, customer_updates: DataFrame) -> StreamJob:
+    """The job that keeps every line's match current. Lines without one appear in :func:`close_feeds`."""
+    lines = order_updates.filter(F.col(BUYER).isNotNull()).select(*LINES.columns)
     records = usable(customer_updates).selectExpr(
-        "customer_id", "update_id AS customer_update_id", "customer_name", "received_at AS recorded_at"
+        BUYER, "update_id AS customer_update_id", "customer_name", "received_at AS recorded_at"
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        feed_time = batch.agg(F.max("recorded_at").cast("string")).first()[0]
-        unknown = not_matching(batch, warehouse.read(DIM_CUSTOMER), "customer_id")
-        is_record = F.col("recorded_at").isNotNull()
-        seen = warehouse.read_or_empty(FIRST_RECORDS).union(unknown.filter(is_record).select(*FIRST_RECORDS.columns))
-        firsts = warehouse.replace(FIRST_RECORDS, first_per_key(seen, "customer_id", ["recorded_at", *RECORD]))
-
-        pending = warehouse.read_or_empty(WAITING).union(unknown.filter(~is_record).select(*WAITING.columns))
-        paired = scratch.checkpoint(lookup(pending.distinct(), firsts, "customer_id"))
-        settled_until = F.lit(feed_time).cast(TIMESTAMP) - F.lit(disorder)
-        decided = F.coalesce(F.least("recorded_at", _deadline()) < settled_until, F.lit(False))
-        warehouse.add_once(MATCHES, _as_matches(paired.filter(decided)))
-        warehouse.replace(WAITING, paired.filter(~decided).select(*WAITING.columns))
+        unknown = scratch.checkpoint(not_matching(batch, warehouse.rows_for(DIM_CUSTOMER, batch, BUYER), BUYER))
+        new_records = unknown.filter("recorded_at IS NOT NULL").select(*FIRST_RECORDS.columns)
+        new_lines = unknown.filter("recorded_at IS NULL").select(*LINES.columns).distinct()
+
+        seen = warehouse.rows_for(FIRST_RECORDS, unknown, BUYER).union(new_records)
+        firsts = scratch.checkpoint(first_per_key(seen, BUYER, ["recorded_at", *RECORD]))
+        affected = warehouse.rows_for(LINES, new_records, BUYER).union(new_lines).distinct()
+        in_time = F.col("recorded_at") <= F.col("received_at") + F.lit(PATIENCE)
+        wait = F.greatest((F.col("recorded_at") - F.col("received_at")).cast("long"), F.lit(0))
+        matches = lookup(affected, firsts, BUYER, "inner").filter(in_time).withColumn("wait_seconds", wait)
+        warehouse.amend(Amendment(LINES, new_lines), Amendment(FIRST_RECORDS, firsts), Amendment(MATCHES, matches))
 
     return StreamJob("late_customers", warehouse, lines.unionByName(records, allowMissingColumns=True), apply)
 
 
 def close_feeds(warehouse: Warehouse) -> None:
-    """Emit every line that is still waiting, with the match it has so far or as unmatched."""
-    waiting = warehouse.read_or_empty(WAITING)
-    warehouse.add_once(MATCHES, _as_matches(lookup(waiting, warehouse.read_or_empty(FIRST_RECORDS), "customer_id")))
-    warehouse.replace(WAITING, waiting.limit(0))
-
-
-def _deadline() -> Column:
-    return F.col("received_at") + F.lit(PATIENCE)
-
-
-def _as_matches(paired: DataFrame) -> DataFrame:
-    in_time = F.col("recorded_at") <= _deadline()
-    wait = F.greatest((F.col("recorded_at") - F.col("received_at")).cast("long"), F.lit(0))
-    found = {**{name: F.col(name) for name in RECORD}, "wait_seconds": wait}
-    return paired.select(*LINE, *(F.when(in_time, value).alias(name) for name, value in found.items()))
+    """Emit every line that is still waiting as unmatched. Should the feeds go on, it can be matched yet."""
+    waiting = not_matching(warehouse.read_or_empty(LINES), warehouse.read_or_empty(MATCHES), "update_id")
+    warehouse.amend(Amendment(MATCHES, waiting.to(MATCHES.schema)))

@@ -1,7 +1,8 @@
 """Profit per year and category, kept current while orders arrive and earlier ones are corrected.
 
-The few columns that matter are logged for the lines of every version. A batch looks up only the orders
-it names, withdraws their lines that are now superseded and adds those that have become current.
+The few columns that matter are logged for the lines of every version, sorted by order. A batch reads only
+the pages of the log that hold the orders it names, withdraws their lines that are now superseded and adds
+those that have become current.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwright import scratch
 from tillwright.functions.money import EXACT_TYPE, exact, round_money
 from tillwright.model import orders
-from tillwright.operators.joins import lookup, matching
+from tillwright.operators.joins import lookup
 from tillwright.sources.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from tillwright.streaming.jobs import BATCH, BEFORE_FIRST_BATCH, StreamJob, add_to_totals, append_batch, once_each
 from tillwright.warehouse.store import Warehouse
@@ -20,7 +21,7 @@ from tillwright.warehouse.tables import DIM_PRODUCT, INT, Table
 
 GROUP = {"year": INT, "category": STRING}
 LOGGED = schema_of({"order_id": STRING, "changed_at": TIMESTAMP}, GROUP, {"profit": DOUBLE})
-LINE_LOG = Table("gold", "live_profit_lines", schema_of(LOGGED, BATCH), partition_by=("batch_id",))
+LINE_LOG = Table("gold", "live_profit_lines", schema_of(LOGGED, BATCH), partition_by=("batch_id",), key=("order_id",))
 TOTALS = Table(
     "gold", "live_profit", schema_of(GROUP, {"line_count": LONG, "profit_count": LONG, "profit": EXACT_TYPE}, BATCH)
 )
@@ -40,7 +41,7 @@ def track_profit(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
         arrived = orders.with_products(orders.typed_lines(batch), warehouse.read(DIM_PRODUCT))
         append_batch(warehouse, LINE_LOG, arrived.to(LOGGED).hint("rebalance"), batch_id)
 
-        history = scratch.checkpoint(matching(warehouse.read(LINE_LOG), batch, "order_id"))
+        history = scratch.checkpoint(warehouse.rows_for(LINE_LOG, batch, "order_id"))
         version, was_known = F.col("changed_at"), F.col("batch_id") < batch_id
         newest = history.groupBy("order_id").agg(
             F.max(version).alias("now"), F.max(F.when(was_known, version)).alias("before")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright import scratch
 from tillwright.model import orders
 from tillwright.quality.suites import DATE_FAULTS, KEY_FAULTS, has_any
 from tillwright.session import side_by_side
@@ -28,11 +27,11 @@ def enrich_updates(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         enriched = orders.fact(batch, *warehouse.dimensions(), *VERSION.names)
-        lines = scratch.checkpoint(enriched.hint("rebalance", "year"))
+        lines = enriched.hint("rebalance", "year")
         side_by_side(
             warehouse.spark,
             lambda: append_batch(warehouse, ENRICHED_LINES, lines, batch_id),
-            lambda: append_batch(warehouse, UNMATCHED_LINES, orders.quarantine(lines), batch_id),
+            lambda: append_batch(warehouse, UNMATCHED_LINES, orders.quarantine(enriched).hint("rebalance"), batch_id),
         )
 
     return StreamJob("enrich_updates", warehouse, once_each(updates), apply)

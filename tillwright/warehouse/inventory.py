@@ -31,13 +31,13 @@ def stored_columns(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES)
 
 
 def control_totals(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES) -> DataFrame:
-    """Stored rows and total profit of each core table; both null for those not among ``tables``."""
-    counted = list(tables)
-    starts = [(str(table), 0 if table in counted else None, None) for table in CORE_TABLES]
+    """Rows and total profit that SQL finds under each core table's name; both null for those not among ``tables``."""
+    counted = {str(table): warehouse.spark.table(warehouse.sql_name(table)) for table in tables}
+    starts = [(name, 0 if name in counted else None, None) for name in map(str, CORE_TABLES)]
     parts = [literal_frame(warehouse.spark, starts, "table_name string, rows long, profit double")]
-    for table in counted:
-        profit = [name for name in table.columns if snake_case(name) in ("profit", "total_profit")]
-        parts.append(warehouse.read(table).select(F.lit(str(table)), F.lit(1), *(profit or [F.lit(None)])))
+    for table_name, rows in counted.items():
+        profit = [name for name in rows.columns if snake_case(name) in ("profit", "total_profit")]
+        parts.append(rows.select(F.lit(table_name), F.lit(1), *(profit or [F.lit(None)])))
     return (
         reduce(DataFrame.union, parts)
         .groupBy("table_name")

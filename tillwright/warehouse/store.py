@@ -1,9 +1,9 @@
-"""Parquet tables below one root folder, replaced by write, audit, publish.
+"""Parquet tables below one root folder, replaced by write, audit, publish, or amended key by key.
 
 Each table has a blue and a green folder. New content is written to the one not in use, can be checked
-there, and goes live when the catalog entry is pointed at it. So a failed check or a crash leaves the
-table as it was, and a job may read the table it is replacing. A marker in the live folder lets a later
-application find it even if the catalog does not outlive the session.
+there, and goes live with a marker file that also describes it. So a failed check or a crash leaves the
+table as it was, a job may read the table it is replacing, and a later application finds every table even
+if the catalog does not outlive the session. An amendment likewise counts only once its marker is there.
 
 One application at a time may write to a warehouse.
 """
@@ -12,26 +12,37 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import filesystem, scratch
 from tillwright.operators.columns import quoted
-from tillwright.operators.joins import matching, not_matching
+from tillwright.operators.joins import Keys, not_matching, seek
 from tillwright.session import literal_frame, side_by_side
+from tillwright.warehouse import amendments, catalog
+from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, Table
 
 log = logging.getLogger(__name__)
 
 COLOURS = ("blue", "green")
 MARKERS = ".published"
+AMENDMENTS = ".amendments"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A table is due for compaction once its amendments cost a quarter as much to read as it does, and no less
+# than the minimum. Opening an amendment counts like reading a few megabytes.
+COMPACTION_SHARE = 0.25
+MIN_COMPACTION_BYTES = 128 << 20
+AMENDMENT_OPEN_BYTES = 4 << 20
+# Tables with a key are sorted by it and cut into small pages, so that a search for few keys skips the rest.
+ROWS_PER_PAGE = 4000
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -57,9 +68,18 @@ class Warehouse:
         """An empty warehouse in the shared scratch space, kept until the application ends."""
         return cls(spark, scratch.new_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
 
-    def sql_name(self, table: Table) -> str:
+    def register_tables(self) -> list[Table]:
+        """Find every published table and make it known to SQL, without reading or writing any rows."""
+        found = []
+        for layer in filesystem.names_in(self.spark, self.root):
+            for name in filesystem.names_in(self.spark, f"{self.root}/{layer}"):
+                if self._live_in(f"{self.root}/{layer}/{name}")[0]:
+                    found.append(self._register(layer, name))
+        return sorted(found, key=str)
+
+    def sql_name(self, table: Table, suffix: str = "") -> str:
         """The name under which SQL finds the table."""
-        return f"{self._database(table)}.{quoted(table.name)}"
+        return f"{quoted(self.prefix + table.layer)}.{quoted(table.name + suffix)}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been published."""
@@ -78,12 +98,23 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. The frame stays valid until the second replacement from now."""
-        return self.spark.read.schema(table.schema).parquet(self.location(table)).to(table.schema)
+        folder = self.location(table)
+        base = self.spark.read.schema(table.schema).parquet(folder).to(table.schema)
+        numbers = self._numbers_in(f"{folder}/{AMENDMENTS}")
+        if not numbers:
+            return base
+        reader = self.spark.read.schema(amendments.stored_schema(table)).option("basePath", _amended_rows(folder))
+        changes = reader.parquet(*(_amended_rows(folder, number) for number in numbers))
+        return self.spark.sql(amendments.current_rows_sql(table, "{base}", "{changes}"), base=base, changes=changes)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
         return self.read(table) if self.exists(table) else self._no_rows(table)
 
+    def rows_for(self, table: Table, wanted: DataFrame, on: Keys) -> DataFrame:
+        """The table's rows whose key occurs in ``wanted``, without reading the parts that cannot hold any."""
+        return seek(self.read_or_empty(table), wanted, on)
+
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         """The stored customer and product dimensions."""
         return self.read(DIM_CUSTOMER), self.read(DIM_PRODUCT)
@@ -91,24 +122,23 @@ class Warehouse:
     def write_draft(self, table: Table, rows: DataFrame) -> Draft:
         """Store ``rows`` beside the live table, counting them on the way."""
         edition, live = self._live(table)
-        spare = next(folder for folder in self._folders(table) if folder != live)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
-        writer.parquet(spare, mode="overwrite", partitionBy=list(table.partition_by))
+        home = f"{self.root}/{table.layer}/{table.name}"
+        spare = next(f"{home}/{colour}" for colour in COLOURS if f"{home}/{colour}" != live)
+        row_count = _overwrite(spare, table, rows)
         stored = self.spark.read.schema(rows.schema).parquet(spare).selectExpr(*map(quoted, rows.columns))
-        return Draft(table, spare, edition + 1, stored, written.get["rows"])
+        return Draft(table, spare, edition + 1, stored, row_count)
 
     def write_drafts(self, *contents: tuple[Table, DataFrame]) -> list[Draft]:
         """Write drafts of several tables side by side."""
         return side_by_side(self.spark, *(partial(self.write_draft, *content) for content in contents))
 
     def publish(self, draft: Draft) -> None:
-        """Make a draft the live table, replacing both its rows and its schema."""
-        name = self.sql_name(draft.table)
-        if self.is_in_catalog(draft.table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is managed by the catalog and would lose its data. Choose another prefix.")
+        """Make a draft the live table, replacing its rows, its amendments and its schema."""
+        catalog.refuse_managed(self.spark, self.sql_name(draft.table))
+        described = replace(draft.table, schema=draft.rows.schema)
+        filesystem.write_text(self.spark, f"{draft.folder}/{MARKERS}/table.json", described.to_json())
         filesystem.touch(self.spark, f"{draft.folder}/{MARKERS}/{draft.edition}")
-        self._register(draft)
+        self._declare(described, draft.folder)
         log.info("Published %s with %d rows", draft.table, draft.row_count)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -122,10 +152,43 @@ class Warehouse:
         for draft in self.write_drafts(*contents):
             self.publish(draft)
 
+    def amend(self, *changes: Amendment, compact: bool = True) -> None:
+        """Write amendments of several tables side by side, then let them take effect in the order given.
+
+        No stored file is changed, unless ``compact`` is set and a table has become due for compaction.
+        """
+
+        def write(change: Amendment) -> tuple[str, int, int]:
+            if not self.exists(change.table):
+                self.replace(change.table, self._no_rows(change.table))
+            folder = self.location(change.table)
+            number = len(self._numbers_in(f"{folder}/{AMENDMENTS}")) + 1
+            flat = replace(change.table, partition_by=())
+            return folder, number, _overwrite(_amended_rows(folder, number), flat, change.content().hint("rebalance"))
+
+        written = side_by_side(self.spark, *(partial(write, change) for change in changes))
+        filled = [(change.table, *place) for change, (*place, rows) in zip(changes, written, strict=True) if rows]
+        for _, folder, number in filled:
+            filesystem.touch(self.spark, f"{folder}/{AMENDMENTS}/{number}")
+        for table, folder, number in filled:
+            if compact and self._is_due(folder, number):
+                self.compact(table)
+            else:
+                self._register(table.layer, table.name)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table with its amendments worked in, keeping every column that either has."""
+        folder = self.location(table)
+        if numbers := self._numbers_in(f"{folder}/{AMENDMENTS}"):
+            described = self._described(folder)
+            changes = self.spark.read.parquet(*(_amended_rows(folder, number) for number in numbers), mergeSchema=True)
+            whole = described.plus(changes.drop(amendments.REMOVED, *described.columns).schema)
+            self.replace(whole, self.read(whole))
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others alone.
 
-        Spark swaps the partitions in only after all rows are written, so ``rows`` may read them.
+        The swap is not atomic, so this is for partitions that can be made again from their input.
         """
         if not self.exists(table):
             self.replace(table, rows)
@@ -133,16 +196,15 @@ class Warehouse:
         folder = self.location(table)
         if filesystem.any_match(self.spark, f"{folder}/*.parquet"):
             raise ValueError(f"Table {table} is not stored by {', '.join(table.partition_by)}.")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder, mode="overwrite", partitionBy=list(table.partition_by))
+        _writer(table, _sorted(table, rows), "dynamic").parquet(folder)
         self._announce_change(table)
 
     def empty_partitions(self, table: Table, values: Iterable[int | date | None]) -> None:
         """Leave no rows under the given values of the table's one partition column."""
         (column,) = table.partition_by
-        folder = self.location(table)
+        _, folder = self._live(table)
         wanted = {f"{column}={NULL_PARTITION if value is None else value}" for value in values}
-        for partition in wanted.intersection(filesystem.names_in(self.spark, folder)):
+        for partition in wanted.intersection(filesystem.names_in(self.spark, folder) if folder else ()):
             self._no_rows(table).drop(column).write.parquet(f"{folder}/{partition}", mode="overwrite")
             self._announce_change(table)
 
@@ -151,47 +213,77 @@ class Warehouse:
         if not self.exists(table):
             self.replace(table, rows)
             return
-        known = matching(self.read(table).select(key), rows, key)
-        not_matching(rows, known, key).write.parquet(self.location(table), mode="append")
+        not_matching(rows, self.rows_for(table, rows, key), key).write.parquet(self.location(table), mode="append")
         self._announce_change(table)
 
-    def _folders(self, table: Table) -> list[str]:
-        return [f"{self.root}/{table.layer}/{table.name}/{colour}" for colour in COLOURS]
+    def _numbers_in(self, folder: str) -> list[int]:
+        return [int(name) for name in filesystem.names_in(self.spark, folder) if name.isdigit()]
 
     def _live(self, table: Table) -> tuple[int, str | None]:
+        return self._live_in(f"{self.root}/{table.layer}/{table.name}")
+
+    def _live_in(self, home: str) -> tuple[int, str | None]:
         """The number of the latest published edition, 0 if there is none, and its folder."""
-        editions = [
-            (int(name), folder)
-            for folder in self._folders(table)
-            for name in filesystem.names_in(self.spark, f"{folder}/{MARKERS}")
-            if name.isdigit()
-        ]
+        folders = [f"{home}/{colour}" for colour in COLOURS]
+        editions = [(edition, folder) for folder in folders for edition in self._numbers_in(f"{folder}/{MARKERS}")]
         return max(editions, default=(0, None))
 
     def _no_rows(self, table: Table) -> DataFrame:
         return literal_frame(self.spark, [], table.schema)
 
-    def _database(self, table: Table) -> str:
-        return quoted(self.prefix + table.layer)
-
-    def _register(self, draft: Draft) -> None:
-        """Declare the draft's folder as an external table. Dropping such an entry deletes no data."""
-        table, name = draft.table, self.sql_name(draft.table)
-        columns = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in draft.rows.dtypes)
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        layer = _sql_text(f"{self.root}/{table.layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._database(table)} LOCATION {layer}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_sql_text(draft.folder)}")
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+    def _is_due(self, folder: str, count: int) -> bool:
+        amended = filesystem.bytes_in(self.spark, f"{folder}/{AMENDMENTS}")
+        cost = amended + count * AMENDMENT_OPEN_BYTES
+        if cost < MIN_COMPACTION_BYTES:
+            return False
+        return cost >= COMPACTION_SHARE * (filesystem.bytes_in(self.spark, folder) - amended)
+
+    def _described(self, folder: str) -> Table:
+        return Table.from_json(filesystem.read_text(self.spark, f"{folder}/{MARKERS}/table.json"))
+
+    def _register(self, layer: str, name: str) -> Table:
+        _, folder = self._live_in(f"{self.root}/{layer}/{name}")
+        table = self._described(folder)
+        self._declare(table, folder)
+        return table
+
+    def _declare(self, table: Table, folder: str) -> None:
+        """Point the table's name at its folder or, while it has amendments, at a view that applies them."""
+        catalog.declare_schema(self.spark, quoted(self.prefix + table.layer), f"{self.root}/{table.layer}")
+        numbers = self._numbers_in(f"{folder}/{AMENDMENTS}")
+        base, changes = self.sql_name(table, "__base" if numbers else ""), self.sql_name(table, "__amendments")
+        catalog.declare_table(self.spark, base, folder, table.schema, table.partition_by)
+        if numbers:
+            schema = amendments.stored_schema(table)
+            catalog.declare_table(self.spark, changes, _amended_rows(folder), schema, [amendments.NUMBER])
+            finished = f"(SELECT * FROM {changes} WHERE {amendments.NUMBER} <= {max(numbers)})"
+            catalog.declare_view(self.spark, self.sql_name(table), amendments.current_rows_sql(table, base, finished))
 
     def _announce_change(self, table: Table) -> None:
         """Let SQL users see files that were changed in place."""
-        if self.is_in_catalog(table):
+        kind = catalog.kind_of(self.spark, self.sql_name(table))
+        if kind:
             reload = self.spark.catalog.recoverPartitions if table.partition_by else self.spark.catalog.refreshTable
-            reload(self.sql_name(table))
+            reload(self.sql_name(table, "__base" if kind == "VIEW" else ""))
+
+
+def _amended_rows(folder: str, number: int | None = None) -> str:
+    return f"{folder}/{AMENDMENTS}/rows" + ("" if number is None else f"/{amendments.NUMBER}={number}")
+
+
+def _sorted(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(*map(quoted, (*table.partition_by, table.key[0]))) if table.key else rows
+
+
+def _writer(table: Table, rows: DataFrame, overwrite: str) -> DataFrameWriter:
+    options = {"partitionOverwriteMode": overwrite}
+    if table.key:
+        options["parquet.page.row.count.limit"] = str(ROWS_PER_PAGE)
+    return rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by)
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _overwrite(folder: str, table: Table, rows: DataFrame) -> int:
+    """Make ``rows`` the whole content of a folder, and return their number."""
+    written = Observation()
+    _writer(table, _sorted(table, rows).observe(written, F.count("*").alias("rows")), "static").parquet(folder)
+    return written.get["rows"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,17 @@ INT, DATE = IntegerType(), DateType()
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place in the warehouse, the columns it is read with, and its folder layout."""
+    """A table's place in the warehouse, the columns it is read with, and its folder layout.
+
+    ``key`` names the columns by which rows are amended; several rows may share a key. Files are sorted by
+    the first of them.
+    """
 
     layer: str
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -32,6 +38,17 @@ class Table:
         """The column names, in order."""
         return self.schema.fieldNames()
 
+    def to_json(self) -> str:
+        """The declaration as text."""
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> Table:
+        """The table that :meth:`to_json` described."""
+        entry = json.loads(text)
+        schema = StructType.fromJson(entry["schema"])
+        return cls(entry["layer"], entry["name"], schema, tuple(entry["partition_by"]), tuple(entry["key"]))
+
     def plus(self, *extras: StructType) -> Table:
         """The same table, read with further columns. They are null in rows stored without them."""
         return replace(self, schema=schema_of(self.schema, *extras))
@@ -57,16 +74,21 @@ AGGREGATE_SCHEMA = schema_of(
     {"total_profit": DOUBLE},
 )
 
-BRONZE_ORDERS = Table("bronze", "orders", schemas.ORDER_SOURCE)
+# Fact lines that agree in these columns belong to one version of an order and have the same attributes.
+FACT_KEY = ("order_id", "year", "customer_id", "product_id")
+
+BRONZE_ORDERS = Table("bronze", "orders", schemas.ORDER_SOURCE, key=("Order ID", "Row ID"))
 BRONZE_CUSTOMERS = Table("bronze", "customers", schemas.CUSTOMER_SOURCE)
-BRONZE_PRODUCTS = Table("bronze", "products", schemas.PRODUCT_SOURCE)
-DIM_CUSTOMER = Table("silver", "dim_customer", schemas.CUSTOMERS)
+BRONZE_PRODUCTS = Table("bronze", "products", schemas.PRODUCT_SOURCE, key=("Product ID",))
+DIM_CUSTOMER = Table("silver", "dim_customer", schemas.CUSTOMERS, key=("customer_id",))
 DIM_CUSTOMER_QUARANTINE = Table("silver", "dim_customer_quarantine", schemas.CUSTOMERS)
-DIM_PRODUCT = Table("silver", "dim_product", schemas.PRODUCTS)
-DIM_PRODUCT_QUARANTINE = Table("silver", "dim_product_quarantine", schemas.PRODUCTS)
-FACT_ORDER = Table("gold", "fact_order", FACT_SCHEMA, partition_by=("year",))
-FACT_ORDER_QUARANTINE = Table("gold", "fact_order_quarantine", FACT_SCHEMA)
-AGGREGATE_PROFIT = Table("gold", "aggregate_profit", AGGREGATE_SCHEMA)
+DIM_PRODUCT = Table("silver", "dim_product", schemas.PRODUCTS, key=("product_id",))
+DIM_PRODUCT_QUARANTINE = Table("silver", "dim_product_quarantine", schemas.PRODUCTS, key=("product_id",))
+FACT_ORDER = Table("gold", "fact_order", FACT_SCHEMA, partition_by=("year",), key=FACT_KEY)
+FACT_ORDER_QUARANTINE = Table("gold", "fact_order_quarantine", FACT_SCHEMA, key=FACT_KEY)
+AGGREGATE_PROFIT = Table(
+    "gold", "aggregate_profit", AGGREGATE_SCHEMA, key=("customer_id", "year", "category", "sub_category")
+)
 
 BRONZE = {table.name: table for table in (BRONZE_ORDERS, BRONZE_CUSTOMERS, BRONZE_PRODUCTS)}
 CORE_TABLES = (
