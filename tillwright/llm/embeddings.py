@@ -190,9 +190,8 @@ def _write_tiles(distinct: DataFrame, basis: Broadcast, radius: float, tile_rows
                 yield *batch[rows].columns, np.floor(2 * first / radius), np.floor(2 * second / radius), third.copy()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        for batch in batches:
-            even_parts = np.arange(len(batch)) * math.ceil(len(batch) / tile_rows) // len(batch)
-            for rows in runs(batch["length"].to_numpy(), even_parts):
+        for batch in tasks.rebatched(batches, tile_rows):
+            for rows in runs(batch["length"].to_numpy()):
                 exact = _matrix(batch[rows])
                 rotated = basis.value.rotate(exact)
                 content, location = io.BytesIO(), f"{folder}/tiles/{uuid4().hex}.npz"

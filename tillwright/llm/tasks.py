@@ -28,6 +28,8 @@ from tillwright.operators.columns import quoted
 
 # Texts are worked on in slices of about this size, which bounds a task's memory and suits the CPU cache.
 SLICE_BYTES = 1 << 19
+# Spark keeps several copies of an Arrow batch outside the heap, and by default one holds up to 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 TextSlices = Iterator[tuple[pa.RecordBatch, list[bytes]]]
@@ -51,6 +53,13 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has a size for Arrow batches, give it a small one."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a model or index. The caller answers for a bound on its size."""
     ship_library(spark)
@@ -61,7 +70,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     struct = _struct(schema)
     output = to_arrow_schema(struct)
     return rows.mapInArrow(lambda batches: (_batch(columns, output) for columns in work(batches)), struct)
@@ -69,7 +78,7 @@ def map_batches(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow`` for a function that returns plain columns. The groups must be of bounded size."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     output = to_arrow_schema(_struct(schema))
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(_batch(work(group), output)), schema)
 
@@ -111,6 +120,19 @@ def map_texts(
     return scan_texts(rows, extended, output, keep, slice_bytes)
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly so many, but for the last."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= rows:
+            joined = pa.concat_batches(held) if len(held) > 1 else held[0]
+            yield joined[:rows]
+            held = [joined[rows:]]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
 def numbers(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """Numeric columns without nulls, as NumPy arrays."""
     return [rows[name].to_numpy() for name in names]

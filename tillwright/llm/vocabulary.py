@@ -12,7 +12,7 @@ import string
 from array import array
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +38,7 @@ class Vocabulary:
     def __init__(self, definition: str):
         self.definition = definition
         self._remembered: dict[bytes, bytes] = {}
+        self._misses = 0
 
     def __reduce__(self):
         return type(self), (self.definition,)
@@ -100,18 +101,18 @@ class Vocabulary:
         return [text.decode(errors="replace") for text in texts]
 
     def _encode_pieces(self, pieces: Sequence[bytes]) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_PIECES:
-            # Common pieces are met early, so the older ones are the ones worth keeping.
-            for piece in list(islice(reversed(self._remembered), REMEMBERED_PIECES // 4)):
-                del self._remembered[piece]
+        # A full memory is not added to, since common pieces are met early. It starts anew after many misses.
+        if self._misses > 8 * REMEMBERED_PIECES:
+            self._remembered, self._misses = {}, 0
         encoded = list(map(self._remembered.get, pieces))
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
+        self._misses += len(unknown)
         for start in range(0, len(unknown), 256):
             places = unknown[start : start + 256]
             texts = [pieces[place].decode() for place in places]
             for place, encoding in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 encoded[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= REMEMBERED_BYTES:
+                if len(pieces[place]) <= REMEMBERED_BYTES and len(self._remembered) < REMEMBERED_PIECES:
                     self._remembered[pieces[place]] = encoded[place]
         return encoded
 
