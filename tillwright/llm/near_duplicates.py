@@ -13,6 +13,7 @@ A check first applies the collision-corrected estimate and then counts the exact
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -34,6 +35,7 @@ LEADERS_TRIED = 2
 # A tile holds about this many shingles. Short documents count as longer, which also bounds their number.
 TILE_SHINGLES = 500_000
 LEAST_WEIGHT = 1_000
+PAIRS_PER_STEP = 4096
 
 
 def near_duplicates(documents: DataFrame, *, percent: int = 75, shingle_words: int = 5) -> DataFrame:
@@ -148,29 +150,38 @@ def _candidates_across(groups: DataFrame, suspects: DataFrame, rule: Similarity)
             "int(sign(lane - rival)) AS side",
         )
     )
-    return tasks.map_groups(tiles, ["tile"], partial(_screen, rule), "tile long, doc_id long, partners array<long>")
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "side", "doc_id")
 
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        return (_screen(rule, whole) for whole in tasks.whole_groups(batches, "tile"))
 
-def _screen(rule: Similarity, tile: pa.Table) -> tasks.Columns:
-    """Compare the sketches in one tile. A pair is left to the first band in which it agrees."""
-    tile = tile.sort_by([("side", "ascending"), ("doc_id", "ascending")])
-    ids, groups, sizes, sides = tasks.numbers(tile, "doc_id", "group", "n_shingles", "side")
-    registers = _registers(tile)
+    return tasks.map_batches(ordered, screen, "tile long, doc_id long, partners array<long>")
+
+
+def _screen(rule: Similarity, rows: pa.RecordBatch) -> tasks.Columns:
+    """Compare the sketches in some whole tiles. A pair is left to the first band in which it agrees."""
+    ids, groups, sizes, tiles, sides, own_bands = tasks.numbers(
+        rows, "doc_id", "group", "n_shingles", "tile", "side", "band"
+    )
+    registers = _registers(rows)
     bands = registers.view("<u8")
-    lower, upper = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-
-    pairs = np.zeros((len(ids), len(ids)), bool)
-    for rows in np.array_split(lower, len(lower) // 64 + 1):
-        equal = bands[rows, None] == bands[upper]
-        due = (equal.argmax(axis=2) == tile["band"][0].as_py()) & (equal.sum(axis=2) >= rule.min_bands)
-        pairs[np.ix_(rows, upper)] = due & (rows[:, None] < upper) & (groups[rows, None] != groups[upper])
-    first, second = np.nonzero(pairs)
-    plausible = rule.plausible(registers, sizes, first, second)
-    first, second = first[plausible], second[plausible]
+    # A row of the lower lane meets the upper lane, which ends its tile. In a tile of one lane it meets all after it.
+    places, ends = np.arange(len(ids)), np.searchsorted(tiles, tiles, "right")
+    uppers = np.cumsum(sides >= 0)
+    meetings = np.where(sides <= 0, uppers[ends - 1] - uppers, 0)
+
+    found = []
+    for part in runs(np.cumsum(meetings) // PAIRS_PER_STEP):
+        first, second = np.repeat(places[part], meetings[part]), ranges((ends - meetings)[part], meetings[part])
+        equal = np.packbits(bands[first] == bands[second], bitorder="little").view("<u8")
+        due = (np.bitwise_count((equal - 1) & ~equal) == own_bands[first]) & (np.bitwise_count(equal) >= rule.min_bands)
+        pairs = np.stack([first, second])[:, due & (groups[first] != groups[second])]
+        found.append(pairs[:, rule.plausible(registers, sizes, *pairs)])
+    first, second = np.hstack(found)
 
     involved = np.union1d(first, second)
     partners = tasks.lists(ids[second], bounds_of(np.bincount(first, minlength=len(ids))[involved]))
-    return tile["tile"].to_numpy()[involved], ids[involved], partners
+    return tiles[involved], ids[involved], partners
 
 
 def _confirmed(candidates: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFrame:
@@ -199,8 +210,8 @@ def _confirm(rule: Similarity, tile: pa.Table) -> tasks.Columns:
     return stars(ids[first[linked]], ids[second[linked]])
 
 
-def _registers(tile: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(tile["registers"].to_pylist()), "<u2").reshape(-1, BUCKETS)
+def _registers(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["registers"].to_pylist()), "<u2").reshape(-1, BUCKETS)
 
 
 def _tiles(weight: Column) -> Column:

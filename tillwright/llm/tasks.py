@@ -133,6 +133,18 @@ def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``key`` in batches that split no group. For groups of bounded size, mostly tiny."""
+    held = []
+    for batch in batches:
+        joined = pa.concat_batches([*held, batch])
+        last_group = runs(joined[key].to_numpy())[-1]
+        if last_group.start:
+            yield joined[: last_group.start]
+        held = [joined[last_group]]
+    yield from held
+
+
 def numbers(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """Numeric columns without nulls, as NumPy arrays."""
     return [rows[name].to_numpy() for name in names]
