@@ -33,7 +33,7 @@ def test_held_out_documents_are_classified_without_their_labels(spark, large_sam
     held_out = [row for row in rows if row.held_out and row.doc_id in truth]
     assert taught == truth.keys() - {row.doc_id for row in held_out}
     outcomes = Counter((truth[row.doc_id], row.predicted) for row in held_out)
-    assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
+    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
 def test_every_mention_is_swapped_for_every_other_term(spark):

@@ -4,8 +4,8 @@ Labelled text tends to name some groups mostly in abuse, and a plain classifier
 Here each labelled sentence that names a group is paired with copies that name other groups instead, and
 any difference between their logits is penalised during training. Neutral mentions then score alike.
 
-The model is a logistic regression over the presence of words and word beginnings. Its weights are sparse
-and never negative, so no amount of harmless text can dilute or offset an insult.
+The model is a logistic regression over words and word beginnings: whether each is present, repeated, or
+frequent in a text. Its weights are sparse and never negative, so no harmless word can offset an insult.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm import tasks
-from tillwright.llm.arrays import HashSet, bounds_of
+from tillwright.llm.arrays import HashSet, bounds_of, ranges
 from tillwright.llm.keyed import labelled_sample
 from tillwright.llm.words import ALPHANUMERIC, Words
 
@@ -33,11 +33,15 @@ IDENTITY_TERMS = (
     ("woman", "man", "girl", "boy", "immigrant", "refugee", "citizen"),
     ("blind", "deaf", "disabled", "autistic", "elderly", "young", "female", "male"),
 )
-PREFIX_BYTES = (4, 5, 6)
+PREFIX_BYTES = (4, 5, 6, 7, 8, 10, 12)
+# A repeated term is frequent if it makes up one in so many words.
+FREQUENT_WORDS = 100
 # A feature must lean towards toxic text with this G statistic, which chance reaches once in a thousand.
 MIN_EVIDENCE = 10.8
 MAX_SWEEPS = 200
 
+# A feature is the hash of a term, with its level in the two lowest bits.
+_TERM_BITS = ~np.uint64(3)
 # A sparse matrix as its columns: for each feature, the rows that have it and its values there.
 _Columns = list[tuple[np.ndarray, np.ndarray]]
 
@@ -55,11 +59,11 @@ class ToxicityModel:
 
         A null or empty text scores as one without any known feature. Repeated rows stay repeated.
         """
-        model = tasks.share(documents.sparkSession, (HashSet(self.features), self.weights, self.bias))
+        model = tasks.share(documents.sparkSession, (_Finder(self.features), self.weights, self.bias))
 
         def score_texts(texts: list[bytes]) -> tasks.Columns:
-            features, weights, bias = model.value
-            owners, present = _present(texts, features)
+            finder, weights, bias = model.value
+            owners, present = finder.find(texts)
             return [_sigmoid(bias + np.bincount(owners, weights[present], len(texts)))]
 
         return tasks.map_texts(documents, score_texts, "score double")
@@ -86,12 +90,12 @@ def fit(
     labelled = F.broadcast(labelled_sample(labels, "toxic", max_labelled))
     with tasks.workspace(documents.sparkSession, "toxicity") as work:
         examples = work.store(documents.select("doc_id", "text").join(labelled, "doc_id").drop("doc_id"))
-        features = HashSet(_telling_features(examples, max_features))
-        shared = tasks.share(documents.sparkSession, features)
+        features = np.sort(_telling_features(examples, max_features))
+        finder = tasks.share(documents.sparkSession, _Finder(features))
 
         def featured(rows: DataFrame, name: str, *keep: str) -> DataFrame:
             def list_features(texts: list[bytes]) -> tasks.Columns:
-                owners, present = _present(texts, shared.value)
+                owners, present = finder.value.find(texts)
                 return [tasks.lists(present, bounds_of(np.bincount(owners, minlength=len(texts))))]
 
             return tasks.map_texts(rows, list_features, f"{name} array<int>", keep)
@@ -102,8 +106,8 @@ def fit(
         changes = both.groupBy(F.array_except("before", "after"), F.array_except("after", "before")).sum("share")
         changes = changes.toDF("lost", "gained", "share").toArrow()
 
-    weights, bias = _descend(patterns, changes, len(features.members), sparsity, pairing)
-    return ToxicityModel(features.members[weights > 0], weights[weights > 0], bias)
+    weights, bias = _descend(patterns, changes, len(features), sparsity, pairing)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
 def counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -121,27 +125,46 @@ def counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]]
     return swaps.select("text", swapped.alias("swapped"), (1 / F.size(stand_ins)).alias("share"))
 
 
-def _feature_hashes(words: Words) -> list[np.ndarray]:
-    """For each kind of feature, that of each word. A word shorter than a prefix stands for itself."""
-    return [words.hashes, *(np.where(words.lengths < n, words.hashes, words.prefixes(n)) for n in PREFIX_BYTES)]
+class _Finder:
+    """Finds the chosen features in texts."""
 
+    def __init__(self, features: np.ndarray):
+        self._features, self._terms = HashSet(features), HashSet(features & _TERM_BITS)
 
-def _present(texts: list[bytes], features: HashSet) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text's number and a feature's number, in that order."""
-    words = Words(texts, ALPHANUMERIC)
-    found = map(features.find, _feature_hashes(words))
-    pairs = np.unique(np.concatenate([words.text_of(positions) << 32 | members for positions, members in found]))
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    def find(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct pair of a text's number and a feature's number, in that order."""
+        words, pairs = Words(texts, ALPHANUMERIC), []
+        for positions, terms in _terms(words):
+            found, members = self._terms.find(terms)
+            pairs.append(words.text_of(positions[found]) << 32 | members)
+        owners, features = _features(words, np.concatenate(pairs), self._terms.members)
+        found, members = self._features.find(features)
+        return owners[found], members
+
+
+def _terms(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and each length of prefix, the words that have such a term and its hash."""
+    kinds = [(np.arange(len(words.starts)), words.hashes), *map(words.prefixes, PREFIX_BYTES)]
+    return [(positions, hashes & _TERM_BITS) for positions, hashes in kinds]
+
+
+def _features(words: Words, pairs: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's features, from occurrences given as a text's number above 32 bits of a place in ``terms``."""
+    pairs, times = np.unique(pairs, return_counts=True)
+    owners = pairs >> 32
+    levels = np.where(times > 1, 2 + (times * FREQUENT_WORDS >= words.counts[owners]), 1)
+    return np.repeat(owners, levels), np.repeat(terms[pairs & 0xFFFFFFFF], levels) | ranges(0, levels).view(np.uint64)
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     def count(slices: tasks.TextSlices) -> Iterator[tasks.Columns]:
         for rows, texts in slices:
             words = Words(texts, ALPHANUMERIC)
-            hashes = np.column_stack(_feature_hashes(words))
-            sets = [np.unique(own, return_counts=True)[0] for own in np.split(hashes, words.bounds[1:-1])]
-            features, places, totals = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-            yield features, totals, np.bincount(places, np.repeat(rows["label"].to_numpy(), list(map(len, sets))))
+            positions, hashes = map(np.concatenate, zip(*_terms(words), strict=True))
+            terms, places = np.unique(hashes, return_inverse=True)
+            owners, found = _features(words, words.text_of(positions) << 32 | places, terms)
+            features, places, totals = np.unique(found, return_inverse=True, return_counts=True)
+            yield features, totals, np.bincount(places, rows["label"].to_numpy()[owners])
 
     def fit_of(hits: Column, total: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0) for part in (hits, total - hits))

@@ -75,9 +75,13 @@ class Words:
         np.add.at(hashes, words, mix(blocks + skipped.view(np.uint64) * GOLDEN))
         return mix(hashes)
 
-    def prefixes(self, size: int) -> np.ndarray:
-        """A hash of the first ``size`` bytes of each word, for a size of up to eight."""
-        return mix(~(self.heads & _LOW_BYTES[size]))
+    def prefixes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least ``size`` bytes, up to 16, and a hash of so many of their first bytes."""
+        long = np.flatnonzero(self.lengths >= size)
+        hashes = ~(self.heads[long] & _LOW_BYTES[min(size, 8)])
+        if size > 8:
+            hashes += mix(self._blocks(self.starts[long] + 8, size - 8))
+        return long, mix(hashes)
 
     def grams(self, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each position on. Use :meth:`within_texts` to tell the real ones."""
@@ -101,7 +105,7 @@ class Words:
     def _continuations(self) -> np.ndarray:
         return np.flatnonzero(np.frombuffer(self.original, np.uint8) >> 6 == 2)
 
-    def _blocks(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _blocks(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         return sliding(self.lowered, "<u8")[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
 
