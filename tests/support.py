@@ -93,10 +93,10 @@ def run_sql(data_dir: str, name: str) -> pa.Table:
 
 
 def run_sql_text(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB, with the extracts of a data folder as views."""
+    """Run SQL in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for table in EXTRACTS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 

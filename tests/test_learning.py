@@ -69,7 +69,7 @@ def test_suggestions_come_from_training_names_alone(spark):
 
 def test_a_word_votes_for_all_its_labels_however_many(spark):
     listed = [("widget", f"Kind {number}") for number in (*range(200), 7)] + [("gadget", "Common")] * 9
-    rows = [product(product_id=f"T-{n}", product_name=name, sub_category=label) for n, (name, label) in enumerate(listed)]
+    rows = [product(product_id=f"T-{i}", product_name=n, sub_category=s) for i, (n, s) in enumerate(listed)]
     dimension = frame(spark, PRODUCTS, *rows, product(product_name="widget", sub_category=None))
     assert values(suggest_sub_categories(dimension, F.lit(False)), "suggested_sub_category") == [("Kind 7",)]
 

@@ -93,7 +93,8 @@ def test_the_last_amendment_of_a_key_decides_it_before_and_after_compaction(ware
 def test_a_few_keys_are_found_without_scanning_the_table(spark, warehouse, things):
     warehouse.replace(KEYED, spark.range(0, 400_000, 1, 2).selectExpr("2021 AS year", "id * 7 % 400000 AS update_id"))
     warehouse.amend(Amendment(KEYED, things((2022, 5))))
-    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.adaptive.enabled": "false"}):
+    large = {"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.adaptive.enabled": "false"}
+    with settings_changed(spark, large):
         found = warehouse.rows_for(KEYED, things((0, 5), (0, 399_000), (0, None)), "update_id")
         assert 0 < rows_scanned(found) < 20_000 and values(found) == [(2021, 399_000), (2022, 5)]
         many = spark.range(1000, 4000).toDF("update_id")
