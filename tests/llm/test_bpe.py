@@ -17,7 +17,8 @@ from tillwright.llm.vocabulary import Vocabulary
 
 VOCABULARY = Vocabulary.load()
 # Whatever the pre-tokenizer treats specially: contractions, kinds of white space, digits and the special token.
-FRAGMENTS = [*"ast'1.|<é漢😀 \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000", "'ll", "  ", "<|endoftext|>", " the"]
+FRAGMENTS = [*"ast'1.|<é漢😀 \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000"]
+FRAGMENTS += ["'ll", "  ", "<|endoftext|>", " the"]
 
 
 def expected_ids(texts) -> list[bytes]:

@@ -43,7 +43,8 @@ def test_without_bad_examples_only_wordless_texts_go(spark, labelled, keep):
     texts = numbered([*ODD_TEXTS, prose(1, 50_000), *[prose(2, 40)] * 3])
     last = list(texts)[-1]
     known = labels(spark, [(last, 1), (last, 0), (None, 0), (123_456, 0), (list(texts)[4], None)] * labelled)
-    kept = dict(values(quality.resample(documents(spark, with_unusable_ids(texts)), known, keep=keep), "doc_id", "kept"))
+    sample = quality.resample(documents(spark, with_unusable_ids(texts)), known, keep=keep)
+    kept = dict(values(sample, "doc_id", "kept"))
     assert kept.keys() == texts.keys() and not any(kept[doc_id] for doc_id in list(texts)[:3])
     assert sum(kept.values()) == (keep or len(texts) - 3)
 

@@ -30,7 +30,7 @@ def test_the_sample_is_read_back_as_the_library_encodes_it(spark, sample_dir):
 @pytest.mark.parametrize(("end_id", "id_type"), [(0, "<u2"), (70_000, "<u4")])
 def test_a_store_is_read_in_order_by_key_and_in_bulk(spark, tmp_path, end_id, id_type):
     texts = {-(2**63): "first", 2**63 - 1: "last"} | numbered([*ODD_TEXTS, *(prose(n, n) for n in range(60))])
-    expected = {doc_id: [*ids, end_id] for doc_id, ids in zip(texts, brute_force.token_ids(texts.values()), strict=True)}
+    expected = {key: [*ids, end_id] for key, ids in zip(texts, brute_force.token_ids(texts.values()), strict=True)}
     folder = tmp_path / "my tokens"
     TokenStore.write(documents(spark, with_unusable_ids(texts)), str(folder), VOCABULARY, end_id=end_id)
     # What a lost task might leave behind.

@@ -25,7 +25,8 @@ def pages(spark, rows):
 def test_the_sample_is_judged_by_built_in_functions_alone(spark, sample_dir):
     listed = read_extract_rows(sample_dir, "pages")
     judged = queries.url_verdicts(spark, sample_dir)
-    assert values(judged) == [(row["page_id"], *brute_force.url_verdict(row["url"], queries.URL_RULES)) for row in listed]
+    expected = [(row["page_id"], *brute_force.url_verdict(row["url"], queries.URL_RULES)) for row in listed]
+    assert values(judged) == expected
     plan = plan_of(judged)
     assert "struct<page_id:bigint,url:string>" in plan and "Python" not in plan and "NestedLoop" not in plan
 

@@ -114,8 +114,8 @@ def redact_pii(documents: DataFrame, model: PiiModel | None = None) -> DataFrame
     # The other columns travel in one struct, where no name can clash. The text's place holds whether it is null.
     fields = [F.isnull("text").alias("text") if name == "text" else quoted(name) for name in documents.columns]
     redacted = tasks.map_texts(documents.select(F.struct(*fields).alias("row"), "text"), redact, "text string", ["row"])
-    text = F.when(~F.col("row.text"), F.col("text"))
-    return redacted.select(*((text if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns))
+    restored = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("text")))
+    return redacted.select(restored.alias("row")).select("row.*")
 
 
 def masked(text: str, spans: Sequence[Span]) -> str:

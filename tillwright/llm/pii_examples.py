@@ -57,8 +57,9 @@ _LOOK_ALIKES = (
     *("<d1-6>", "<d1-2>.<d1-2>", "version <d1>.", "<Word> <d1>.<d1>.", "<u2> <u2>-<u2> <d1>.<d1>.", "v<d1>.<d1>.<d2>"),
     *("$<d1-3>.<d2>", "<d1-2>%", "<d2>:<d2>", "<d1-3>,<d3>", "<d4>-<d4>", "(<d4>)", "<d7-19>", "<d4> <d4> <d4> <d4>"),
     *("<d3>.<d3>.<d1-3>.<d1-3>", "<d1-3> <d1-3> <d1-4>", "<d1-4> <Word> <Word>", "<word><d1-2>", "<u1-3><d1-4>"),
-    *("commit <x7-40>", "<x32-64>", "<Word> <Word>", "<u3-19>", "<word> at <word>", "<word> dot <word>", "the <street>"),
-    *("<secret> <word>", "<secret> is <word>", "<Secret> <Word>", "<secret>. <Word>", "<secret> <d1-4>", "born in <d4>"),
+    *("commit <x7-40>", "<x32-64>", "<Word> <Word>", "<u3-19>", "<word> at <word>", "<word> dot <word>"),
+    *("<secret> <word>", "<secret> is <word>", "<Secret> <Word>", "<secret>. <Word>", "<secret> <d1-4>"),
+    *("the <street>", "born in <d4>"),
     *("<name> <word>", "name is <word>", "<name>. <Word>", "<greeting> <word>", "<phone> <word>", "<title> <word>"),
 )
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _ENTITIES))

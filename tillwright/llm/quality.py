@@ -108,8 +108,8 @@ def _count(slices: tasks.TextSlices) -> Iterator[tasks.Columns]:
 
 def _log_ratios(documents: DataFrame) -> np.ndarray:
     """Per bucket, the log of its probability under the target model over that under the raw model."""
-    partial_counts = tasks.scan_texts(documents.fillna(0, "label"), _count, "bucket int, raw long, good long", ["label"])
-    counts = partial_counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
+    per_task = tasks.scan_texts(documents.fillna(0, "label"), _count, "bucket int, raw long, good long", ["label"])
+    counts = per_task.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
     buckets, raw, good = tasks.numbers(counts.toArrow(), "bucket", "raw", "good")
     expected = raw * (good.sum() / max(raw.sum(), 1))
     ratios = np.zeros(1 << BUCKET_BITS, np.int64)
