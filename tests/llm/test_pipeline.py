@@ -31,6 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, monkeyp
     item = prose(300, 30)
     leaked, private = {300: f"{prose(301, 100)} {item}"}, {400: f"{prose(400, 150)} ann@example.org"}
     rows = [*(clean | junk | copies | leaked | private).items(), (3, clean[3]), (None, prose(500, 150))]
+    rows = [(doc_id, text, len(text or "")) for doc_id, text in rows]
     labels = [*((number, 1) for number in range(30)), *((100 + number, 0) for number in range(6))]
 
     received = {}

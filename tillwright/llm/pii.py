@@ -100,32 +100,44 @@ def find_pii(documents: DataFrame, model: PiiModel | None = None) -> DataFrame:
     return tasks.map_texts(documents, lambda texts: [shared.value.spans(texts)], f"spans {SPANS}")
 
 
-def redact_pii(documents: DataFrame, model: PiiModel | None = None) -> DataFrame:
-    """All rows and columns, with each span of :func:`find_pii` replaced by its kind, as in ``[EMAIL]``.
+def redact_pii(documents: DataFrame, model: PiiModel | None = None, *, length_column: str | None = None) -> DataFrame:
+    """All rows and columns, with each text :func:`masked` at its spans of :func:`find_pii`.
 
-    Overlapping spans give way to one marker, that of the first. Other texts, and nulls, stay as they are.
+    Where a text changes, ``length_column`` gets its new length. All other rows, null texts too, stay as they are.
     """
     shared = tasks.share(documents.sparkSession, model or PiiModel.for_corpus(documents))
 
     def redact(texts: list[bytes]) -> tasks.Columns:
         found = shared.value.spans(texts)
-        return [[masked(text.decode(), spans) if spans else text for text, spans in zip(texts, found, strict=True)]]
+        results = [masked(text.decode(), spans) if spans else text for text, spans in zip(texts, found, strict=True)]
+        return results, list(map(bool, found))
 
     # The other columns travel in one struct, where no name can clash. The text's place holds whether it is null.
     fields = [F.isnull("text").alias("text") if name == "text" else quoted(name) for name in documents.columns]
-    redacted = tasks.map_texts(documents.select(F.struct(*fields).alias("row"), "text"), redact, "text string", ["row"])
-    restored = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("text")))
-    return redacted.select(restored.alias("row")).select("row.*")
+    packed = documents.select(F.struct(*fields).alias("row"), "text")
+    row = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("text")))
+    if length_column in documents.columns:
+        length = F.length("text").cast(documents.schema[length_column].dataType)
+        row = row.withField(length_column, F.when(F.col("changed"), length).otherwise(F.col("row")[length_column]))
+    redacted = tasks.map_texts(packed, redact, "text string, changed boolean", ["row"])
+    return redacted.select(row.alias("row")).select("row.*")
 
 
 def masked(text: str, spans: Sequence[Span]) -> str:
-    """The text with a marker in place of each span. The spans must be ordered by start."""
-    parts, done = [], 0
-    for kind, start, end in spans:
-        if start >= done:
-            parts += [text[done:start], f"[{kind.upper()}]"]
-        done = max(done, end)
-    return "".join([*parts, text[done:]])
+    """The text with its kind, as in ``[EMAIL]``, in place of each span. Overlapping spans give way to the first.
+
+    Two numbers that ran together may only be recognised once one of them is gone, so the patterns are
+    applied again until they find nothing.
+    """
+    while spans:
+        parts, done = [], 0
+        for kind, start, end in sorted(spans, key=lambda span: span.start):
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join([*parts, text[done:]])
+        spans = pii_patterns.pattern_spans(text)
+    return text
 
 
 def lesson(sentences: Sequence[dict], kinds: Sequence[str]) -> Lesson:
