@@ -9,7 +9,6 @@ rows that share an id, one stays. No documents give no rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwright import scratch
 from tillwright.llm import bpe, decontamination, near_duplicates, pii, quality
@@ -36,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers, and bring ``n_chars`` up to date."""
-    return pii.redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return pii.redact_pii(docs, length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
