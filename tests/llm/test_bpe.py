@@ -12,7 +12,6 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_texts, with_unusable_ids
 from tests.support import in_order, values
 from tillwright.llm import bpe, queries, tasks
-from tillwright.llm import vocabulary as vocabularies
 from tillwright.llm.vocabulary import Vocabulary
 
 VOCABULARY = Vocabulary.load()
@@ -28,11 +27,11 @@ def expected_ids(texts) -> list[bytes]:
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=0, max_size=80).map("".join), max_size=4))
 def test_ids_are_exact_wherever_the_cuts_fall(texts):
-    texts = [*texts, "".join(texts) * 3]
+    texts, nothing = [*texts, "".join(texts) * 3], bpe.SharedChunks()
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(bpe, "MEAN_CHUNK_BYTES", 3)
         patch.setattr(bpe, "MIN_CHUNK_BYTES", 1)
-        assert bpe.encode_by_chunks([text.encode() for text in texts], VOCABULARY, {}) == expected_ids(texts)
+        assert bpe.encode_by_chunks([text.encode() for text in texts], VOCABULARY, nothing) == expected_ids(texts)
 
 
 @settings(database=None, deadline=None)
@@ -42,10 +41,11 @@ def test_any_ids_decode_as_in_the_library(runs):
     assert VOCABULARY.decode(list(map(brute_force.packed, runs))) == expected
 
 
-def test_forgetting_pieces_changes_nothing(monkeypatch):
-    monkeypatch.setattr(vocabularies, "REMEMBERED_PIECES", 40)
-    for text in (prose(seed % 3, 100) for seed in range(9)):
-        assert VOCABULARY.encode([text.encode()]) == expected_ids([text])
+def test_forgetting_pieces_changes_nothing():
+    forgetful = Vocabulary(VOCABULARY.definition, cache_bits=4)
+    alike = [" ".join(["a", "a\x00", *("x" * size + end for size in range(20, 26) for end in "ab")])] * 2
+    for text in (*alike, *(prose(seed % 3, 100) for seed in range(9))):
+        assert forgetful.encode([text.encode()]) == expected_ids([text])
 
 
 def test_a_tokenizer_that_cannot_be_cut_into_pieces_is_refused():

@@ -32,7 +32,23 @@ from tillwright.llm.words import sliding
 MEAN_CHUNK_BYTES = 256
 MIN_CHUNK_BYTES = 32
 SHARED_BYTES = 8 << 20
-SLICE_BYTES = 1 << 20
+
+
+class SharedChunks:
+    """The packed ids of some chunks, by the chunks' digests. Their text is not kept, since the ids spell it."""
+
+    def __init__(self, digests: Sequence[int] = (), ids: Sequence[bytes] = ()):
+        digests, places = np.unique(np.array(digests, np.int64).view(np.uint64), return_index=True)
+        self._digests, self._ids = digests, b"".join([ids[place] for place in places])
+        self._bounds = bounds_of([len(ids[place]) for place in places])
+
+    def among(self, chunks: Sequence[bytes], vocabulary: Vocabulary) -> dict[bytes, bytes]:
+        """The ids of those of the chunks that are shared."""
+        digests = _digests(chunks)
+        firsts, lasts = (np.searchsorted(self._digests, digests, side) for side in ("left", "right"))
+        found = np.flatnonzero(firsts < lasts)
+        ids = cut(self._ids, self._bounds[firsts[found]], self._bounds[lasts[found]])
+        return dict(zip(vocabulary.spell(ids), ids, strict=True))
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, *, shared_bytes: int = SHARED_BYTES) -> DataFrame:
@@ -42,7 +58,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, shared_bytes: int =
     a special token in a text becomes that token. Repeated rows and null ids are passed on as they are.
     """
     encoder, _ = _encoder(documents, vocabulary, shared_bytes)
-    return tasks.map_texts(documents, lambda texts: [encoder(texts)], "token_ids binary", slice_bytes=SLICE_BYTES)
+    return tasks.map_texts(documents, lambda texts: [encoder(texts)], "token_ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -67,7 +83,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, *, shared_bytes: in
         ids = encoder(texts)
         return ids, shared.value.decode(ids)
 
-    return tasks.map_texts(documents, both_ways, "token_ids binary, decoded string", slice_bytes=SLICE_BYTES)
+    return tasks.map_texts(documents, both_ways, "token_ids binary, decoded string")
 
 
 def chunk_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
@@ -87,8 +103,8 @@ def chunks_of(texts: Sequence[bytes]) -> list[bytes]:
     return cut(data, bounds[:-1], bounds[1:])
 
 
-def shared_chunks(documents: DataFrame, vocabulary: Broadcast, limit: int) -> dict[bytes, bytes]:
-    """The packed ids of the corpus's most frequent recurring chunks, up to ``limit`` bytes of their text."""
+def shared_chunks(documents: DataFrame, vocabulary: Broadcast, limit: int) -> SharedChunks:
+    """The corpus's most frequent recurring chunks, up to ``limit`` bytes of their text."""
 
     def count(slices: tasks.TextSlices) -> Iterator[tasks.Columns]:
         for _, texts in slices:
@@ -110,21 +126,23 @@ def shared_chunks(documents: DataFrame, vocabulary: Broadcast, limit: int) -> di
         yield [list(found)]
 
     def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        return ((batch["chunk"], vocabulary.value.encode(batch["chunk"].to_pylist())) for batch in batches)
+        for chunks in (batch["chunk"].to_pylist() for batch in tasks.rebatched(batches, 1024)):
+            yield _digests(chunks), vocabulary.value.encode(chunks)
 
     distinct = tasks.scan_texts(documents, fetch, "chunk binary").distinct()
-    table = tasks.map_batches(distinct, encode_once, "chunk binary, ids binary").toArrow()
-    return dict(zip(table["chunk"].to_pylist(), table["ids"].to_pylist(), strict=True))
+    table = tasks.map_batches(distinct, encode_once, "digest long, ids binary").toArrow()
+    return SharedChunks(table["digest"].to_numpy(), table["ids"].to_pylist())
 
 
-def encode_by_chunks(texts: Sequence[bytes], vocabulary: Vocabulary, shared: Mapping[bytes, bytes]) -> list[bytes]:
+def encode_by_chunks(texts: Sequence[bytes], vocabulary: Vocabulary, shared: SharedChunks) -> list[bytes]:
     """The packed ids of each text, put together from those of its chunks."""
     data, text_bounds = b"".join(texts), bounds_of(list(map(len, texts)))
     bounds = chunk_bounds(data, text_bounds)
     chunks = cut(data, bounds[:-1], bounds[1:])
-    unshared = [chunk for chunk in dict.fromkeys(chunks) if chunk not in shared]
-    local = dict(zip(unshared, vocabulary.encode(unshared), strict=True))
-    ids = b"".join([local.get(chunk) or shared[chunk] for chunk in chunks])
+    encoded = shared.among(chunks, vocabulary)
+    unshared = [chunk for chunk in dict.fromkeys(chunks) if chunk not in encoded]
+    encoded.update(zip(unshared, vocabulary.encode(unshared), strict=True))
+    ids = b"".join([encoded[chunk] for chunk in chunks])
 
     splits = vocabulary.splits(data, text_bounds)
     joins, reach = np.setdiff1d(bounds, text_bounds), 1

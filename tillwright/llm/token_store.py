@@ -42,6 +42,8 @@ INPUT_BYTES_PER_SHARD = 256 << 20
 KEYS_PER_INDEX_FILE = 250_000
 # Documents that start within one span of so many ids are fetched by a single read.
 READ_SPAN = 1 << 20
+# A writer holds little else, so it can spend 100 MB on remembering encoded pieces.
+CACHE_BITS = 21
 _SPARK_HASH_SEED = 42
 
 
@@ -71,7 +73,8 @@ class TokenStore:
         documents = one_per_id(documents)
         count = documents.count()
         ordered = documents.repartitionByRange(max(min(ranges, count), 1), "doc_id").sortWithinPartitions("doc_id")
-        writer = partial(_write_shard, folder, tasks.share(spark, vocabulary), end_id, id_type)
+        encoder = tasks.share(spark, Vocabulary(vocabulary.definition, max(vocabulary.cache_bits, CACHE_BITS)))
+        writer = partial(_write_shard, folder, encoder, end_id, id_type)
         with tasks.workspace(spark, "token-store") as work:
             schema = "doc_id long, file string, offset long, n_tokens long"
             entries = work.store(tasks.scan_texts(ordered, writer, schema, ["doc_id"], slice_bytes=2 << 20))

@@ -10,8 +10,8 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,29 +19,59 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillwright.llm.arrays import bounds_of, cut
-from tillwright.llm.words import sliding
+from tillwright.llm.arrays import bounds_of, cut, mix
+from tillwright.llm.words import blocks_at, sliding
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A worker remembers the ids of so many pieces of up to so many bytes, about 150 MB.
-REMEMBERED_PIECES = 1_000_000
-REMEMBERED_BYTES = 32
+PIECES_PER_CALL = 32
+
+
+class PieceCache:
+    """The ids of short pieces, in a table of fixed size. A piece has one slot, and evicts whatever is in it.
+
+    A slot is 24 bytes of key, the piece itself and its length, and 24 bytes of ids and their number.
+    """
+
+    def __init__(self, bits: int, id_type: np.dtype):
+        self._bits, self._id_type = bits, id_type
+        self._table = np.zeros((1 << self._bits, 6), np.uint64)
+        self._places = np.arange(24 // id_type.itemsize - 1)
+
+    def encode(self, pieces: pa.Array, encode_unknown: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> pa.Array:
+        """The packed ids of distinct, non-empty pieces."""
+        data, bounds = _contents(pieces)
+        padded, lengths = data + bytes(24), np.diff(bounds)
+        keys = np.column_stack([blocks_at(padded, bounds[:-1] + skip, lengths - skip) for skip in (0, 8, 16)])
+        keys[:, 2] |= lengths.view(np.uint64) << 56
+        slots = mix(keys[:, 0] + mix(keys[:, 1] + mix(keys[:, 2]))) >> (64 - self._bits)
+        held = self._table[slots]
+        is_known = (held[:, :3] == keys).all(axis=1) & (lengths < 24)
+        known, unknown = held[is_known, 3:].view(self._id_type), np.flatnonzero(~is_known)
+
+        ids, counts = encode_unknown(pieces.take(unknown))
+        fitting = np.flatnonzero((lengths[unknown] < 24) & (counts <= len(self._places)))
+        fitting = fitting[np.unique(slots[unknown[fitting]], return_index=True)[1]]
+        new, firsts = unknown[fitting], bounds_of(counts)[fitting, None]
+        rows = np.column_stack([ids.take(firsts + self._places, mode="clip"), counts[fitting]])
+        self._table[slots[new]] = np.hstack([keys[new], rows.astype(self._id_type).view(np.uint64)])
+
+        all_ids = np.concatenate([known[:, :-1][self._places < known[:, -1:]], ids], dtype="<u4")
+        packed = _binary(all_ids, 4 * bounds_of(np.concatenate([known[:, -1], counts])))
+        return packed.take(np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1)
 
 
 class Vocabulary:
     """Encodes and decodes exactly as the library does, without special tokens added, truncation or padding.
 
     A text is cut into *pieces* where the pre-tokenizer splits whatever lies on either side, so the library
-    only has to encode each distinct piece once. Only the tokenizer's definition is pickled.
+    only has to encode the pieces that are not in a cache of ``2 ** cache_bits`` slots of 48 bytes.
     """
 
-    def __init__(self, definition: str):
-        self.definition = definition
-        self._remembered: dict[bytes, bytes] = {}
-        self._misses = 0
+    def __init__(self, definition: str, cache_bits: int = 18):
+        self.definition, self.cache_bits = definition, cache_bits
 
     def __reduce__(self):
-        return type(self), (self.definition,)
+        return _of_this_process, (self.definition, self.cache_bits)
 
     @classmethod
     def load(cls, path: str | None = None) -> Vocabulary:
@@ -89,32 +119,33 @@ class Vocabulary:
         """The packed ids of each UTF-8 text."""
         data, bounds = b"".join(texts), bounds_of(list(map(len, texts)))
         splits = self.splits(data, bounds)
-        buffers = [None, pa.py_buffer(splits), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(splits) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        pieces = _binary(data, splits).dictionary_encode()
+        encoded = self._cache.encode(pieces.dictionary, self._encode_unknown)
         return _regrouped(encoded.take(pieces.indices), np.searchsorted(splits, bounds))
 
     def decode(self, packed: Sequence[bytes]) -> list[str]:
         """The text of each run of ids. Unknown ids are skipped, and broken characters become U+FFFD."""
+        return [text.decode(errors="replace") for text in self.spell(packed)]
+
+    def spell(self, packed: Sequence[bytes]) -> list[bytes]:
+        """The bytes that each run of ids stands for."""
         ids = np.minimum(np.frombuffer(b"".join(packed), "<u4"), len(self.spellings) - 1)
-        texts = _regrouped(self.spellings.take(ids), bounds_of([len(value) // 4 for value in packed]))
-        return [text.decode(errors="replace") for text in texts]
-
-    def _encode_pieces(self, pieces: Sequence[bytes]) -> list[bytes]:
-        # A full memory is not added to, since common pieces are met early. It starts anew after many misses.
-        if self._misses > 8 * REMEMBERED_PIECES:
-            self._remembered, self._misses = {}, 0
-        encoded = list(map(self._remembered.get, pieces))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        self._misses += len(unknown)
-        for start in range(0, len(unknown), 256):
-            places = unknown[start : start + 256]
-            texts = [pieces[place].decode() for place in places]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= REMEMBERED_BYTES and len(self._remembered) < REMEMBERED_PIECES:
-                    self._remembered[pieces[place]] = encoded[place]
-        return encoded
+        return _regrouped(self.spellings.take(ids), bounds_of([len(value) // 4 for value in packed]))
+
+    def _encode_unknown(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for all pieces, and how many each has. Pieces that it splits anyway share a call."""
+        data, bounds = _contents(pieces)
+        is_cut = np.arange(len(bounds)) % PIECES_PER_CALL == 0
+        is_cut[1:-1] |= ~self._splitting_pairs[sliding(data, "<u2")[bounds[1:-1] - 1]]
+        is_cut[-1] = True
+        encode, ids = self.tokenizer.encode_batch_fast, array("I")
+        for text in cut(data, bounds[is_cut][:-1], bounds[is_cut][1:]):
+            ids.extend(encode([text.decode()], add_special_tokens=False)[0].ids)
+        return np.asarray(ids), np.diff(np.searchsorted(bounds_of(self.token_bytes[np.asarray(ids)]), bounds))
+
+    @cached_property
+    def _cache(self) -> PieceCache:
+        return PieceCache(self.cache_bits, np.dtype("<u2" if len(self.spellings) <= 1 << 16 else "<u4"))
 
     @cached_property
     def _splitting_pairs(self) -> np.ndarray:
@@ -134,6 +165,12 @@ class Vocabulary:
         return table.reshape(-1)
 
 
+@lru_cache(1)
+def _of_this_process(definition: str, cache_bits: int) -> Vocabulary:
+    """A worker keeps a single tokenizer, however many jobs send it one."""
+    return Vocabulary(definition, cache_bits)
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether every byte of a text ends up in exactly one token, after the standard byte-level split."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
@@ -148,6 +185,10 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _binary(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def _contents(values: pa.Array) -> tuple[bytes, np.ndarray]:
     _, offsets, data = values.buffers()
     return data.to_pybytes(), np.frombuffer(offsets, np.int64, len(values) + 1)

@@ -37,6 +37,11 @@ def sliding(data: bytes, dtype: str) -> np.ndarray:
     return np.ndarray(count, dtype, data, strides=(1,))
 
 
+def blocks_at(data: bytes, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """Up to eight bytes from each start, as little-endian integers. ``data`` must be padded at its end."""
+    return sliding(data, "<u8")[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 class Words:
     """The words of several texts, with A-Z in lower case.
 
@@ -62,7 +67,7 @@ class Words:
     @cached_property
     def heads(self) -> np.ndarray:
         """Up to eight leading bytes of each word, as a little-endian integer."""
-        return self._blocks(self.starts, self.lengths)
+        return blocks_at(self.lowered, self.starts, self.lengths)
 
     @cached_property
     def hashes(self) -> np.ndarray:
@@ -71,7 +76,7 @@ class Words:
         long = np.flatnonzero(self.lengths > 8)
         further = (self.lengths[long] - 1) >> 3
         words, skipped = np.repeat(long, further), ranges(1, further) << 3
-        blocks = self._blocks(self.starts[words] + skipped, self.lengths[words] - skipped)
+        blocks = blocks_at(self.lowered, self.starts[words] + skipped, self.lengths[words] - skipped)
         np.add.at(hashes, words, mix(blocks + skipped.view(np.uint64) * GOLDEN))
         return mix(hashes)
 
@@ -80,7 +85,7 @@ class Words:
         long = np.flatnonzero(self.lengths >= size)
         hashes = ~(self.heads[long] & _LOW_BYTES[min(size, 8)])
         if size > 8:
-            hashes += mix(self._blocks(self.starts[long] + 8, size - 8))
+            hashes += mix(blocks_at(self.lowered, self.starts[long] + 8, size - 8))
         return long, mix(hashes)
 
     def grams(self, size: int) -> np.ndarray:
@@ -105,9 +110,6 @@ class Words:
     def _continuations(self) -> np.ndarray:
         return np.flatnonzero(np.frombuffer(self.original, np.uint8) >> 6 == 2)
 
-    def _blocks(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        return sliding(self.lowered, "<u8")[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-
 
 def chained(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each ``size`` consecutive hashes."""
