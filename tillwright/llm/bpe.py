@@ -5,9 +5,9 @@ are counted over the whole corpus; those that recur are encoded once and handed
 ids are those of its chunks, strung together. As a cut may fall inside a word, the text around each join is
 then encoded again, in ever wider windows, until that changes nothing.
 
-The texts themselves are never shuffled, which would cost more than encoding them. So the table of shared
-chunks has a size limit, and a chunk that is not in it is encoded by the task that meets it. The ids are
-the same either way. They are packed as described in :mod:`tillwright.llm.vocabulary`.
+The texts of a large corpus are not shuffled, which would cost more than encoding them. So the table of
+shared chunks has a size limit, and a chunk that is not in it is encoded by the task that meets it. The ids
+are the same either way. They are packed as described in :mod:`tillwright.llm.vocabulary`.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tillwright import scratch
 from tillwright.llm import tasks
 from tillwright.llm.arrays import GOLDEN, HashSet, bounds_of, cut
 from tillwright.llm.vocabulary import Vocabulary
 from tillwright.llm.words import sliding
+from tillwright.operators.sizes import is_small
 
 # A cut falls about every 256 bytes, and never within 32 bytes of the last possible one.
 MEAN_CHUNK_BYTES = 256
@@ -58,7 +60,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, shared_bytes: int =
     a special token in a text becomes that token. Repeated rows and null ids are passed on as they are.
     """
     encoder, _ = _encoder(documents, vocabulary, shared_bytes)
-    return tasks.map_texts(documents, lambda texts: [encoder(texts)], "token_ids binary")
+    return tasks.map_texts(_spread(documents), lambda texts: [encoder(texts)], "token_ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -83,7 +85,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, *, shared_bytes: in
         ids = encoder(texts)
         return ids, shared.value.decode(ids)
 
-    return tasks.map_texts(documents, both_ways, "token_ids binary, decoded string")
+    return tasks.map_texts(_spread(documents), both_ways, "token_ids binary, decoded string")
 
 
 def chunk_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
@@ -113,10 +115,8 @@ def shared_chunks(documents: DataFrame, vocabulary: Broadcast, limit: int) -> Sh
 
     counts = tasks.scan_texts(documents, count, "digest long, size int, times long")
     totals = counts.groupBy("digest", "size").agg(F.sum("times").alias("times"))
-    recurring = totals.filter((F.col("times") > 1) & (F.col("size") <= limit))
-    commonest = recurring.orderBy(F.desc("times"), "digest").limit(limit // MIN_CHUNK_BYTES).toArrow()
-    digests, sizes = tasks.numbers(commonest, "digest", "size")
-    chosen = tasks.share(documents.sparkSession, HashSet(digests[np.cumsum(sizes) <= limit].view(np.uint64)))
+    recurring = scratch.checkpoint(totals.filter((F.col("times") > 1) & (F.col("size") <= limit)))
+    chosen = tasks.share(documents.sparkSession, HashSet(_commonest(recurring, limit)))
 
     def fetch(slices: tasks.TextSlices) -> Iterator[tasks.Columns]:
         found = set()
@@ -160,6 +160,22 @@ def encode_by_chunks(texts: Sequence[bytes], vocabulary: Vocabulary, shared: Sha
         joins, reach = joins[changed[np.searchsorted(starts, joins, "right") - 1]], 2 * reach
 
 
+def _commonest(recurring: DataFrame, limit: int) -> np.ndarray:
+    """The digests of the most frequent chunks, up to ``limit`` bytes of them.
+
+    The bytes per power of two of frequency tell where the limit is reached, so hardly more than those are sorted.
+    """
+    level, room, wanted = F.floor(F.log2("times")), limit, F.lit(True)
+    for number, size in sorted(recurring.groupBy(level).sum("size").collect(), reverse=True):
+        if size > room:
+            wanted = (level > number) | ((level == number) & (F.col("digest") < (2 * room / size - 1) * 2.0**63))
+            break
+        room -= size
+    ordered = recurring.filter(wanted).orderBy(F.desc("times"), "digest").limit(limit // MIN_CHUNK_BYTES)
+    digests, sizes = tasks.numbers(ordered.toArrow(), "digest", "size")
+    return digests[np.cumsum(sizes) <= limit].view(np.uint64)
+
+
 def _windows(joins: np.ndarray, reach: int, splits: np.ndarray, text_bounds: np.ndarray) -> list[np.ndarray]:
     """Disjoint stretches that reach so many splits to both sides of each join, within its text.
 
@@ -181,5 +197,11 @@ def _encoder(
     return lambda texts: encode_by_chunks(texts, tokenizer.value, chunks.value), tokenizer
 
 
+def _spread(documents: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to be split, and would leave all cores but one idle."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.select("doc_id", "text").repartition(cores) if is_small(documents) else documents
+
+
 def _digests(chunks: Sequence[bytes] | Mapping[bytes, int]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64, len(chunks))

@@ -53,8 +53,16 @@ def labelled_sample(labels: DataFrame, label: str, limit: int) -> DataFrame:
     Null labels are ignored, and of several labels for one document the highest counts.
     """
     known = labels.select("doc_id", (F.col(label).cast("int") > 0).cast("int").alias("label")).dropna()
-    distinct = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return scratch.checkpoint(distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    return lowest_hashes(known.groupBy("doc_id").agg(F.max("label").alias("label")), F.xxhash64("doc_id"), limit)
+
+
+def lowest_hashes(rows: DataFrame, hashed: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows with the lowest of their distinct 64-bit hashes, checkpointed.
+
+    A count tells below which value those lie, so the task that picks them gets only about twice as many.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return scratch.checkpoint(rows.filter(hashed < (2 * share - 1) * 2.0**63).orderBy(hashed).limit(limit))
 
 
 def _may_be_among(ids: DataFrame) -> Column:

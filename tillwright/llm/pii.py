@@ -42,7 +42,7 @@ class PiiModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, *, max_examples: int = 3000, epochs: int = 2) -> PiiModel:
-        """Learn from at most ``max_examples`` annotated sentences, which pass through the driver.
+        """Learn from at most ``max_examples`` annotated sentences, which are collected for that.
 
         ``examples`` has ``text`` and ``spans`` as :func:`find_pii` returns them. Null texts, and spans that
         are empty, overlap an earlier one or exceed ``MAX_TOKENS``, are ignored. A model that has seen no

@@ -15,8 +15,8 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright import scratch
 from tillwright.llm import tasks
+from tillwright.llm.keyed import lowest_hashes
 from tillwright.llm.pii_features import CUES, HINTS
 from tillwright.llm.pii_patterns import Span
 
@@ -71,7 +71,7 @@ _UNSAFE = re.compile(rf"\b(?:{'|'.join(' '.join(CUES.values()).split())})\b.*",
 def planted_examples(documents: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """About ``count`` rows of ``text`` and true ``spans``, made from at most as many documents chosen by hash."""
     choice = F.xxhash64("doc_id", F.lit(seed))
-    chosen = scratch.checkpoint(documents.select(choice.alias("choice")).orderBy("choice").limit(count).distinct())
+    chosen = lowest_hashes(documents.select(choice.alias("choice")).distinct(), F.col("choice"), count)
     each = -(-count // max(chosen.count(), 1))
     carriers = documents.select(choice.alias("choice"), "text").join(F.broadcast(chosen), "choice")
 

@@ -156,7 +156,7 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def open_input(location: str) -> pa.NativeFile:
-    """Open a file in shared storage for random access, on the driver or in a task."""
+    """Open a file in shared storage for random access, inside or outside a task."""
     system, path = fs.FileSystem.from_uri(_uri(location))
     return system.open_input_file(path)
 

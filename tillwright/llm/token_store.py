@@ -78,7 +78,7 @@ class TokenStore:
         with tasks.workspace(spark, "token-store") as work:
             schema = "doc_id long, file string, offset long, n_tokens long"
             entries = work.store(tasks.scan_texts(ordered, writer, schema, ["doc_id"], slice_bytes=2 << 20))
-            # One row per file reaches the driver. Shard names sort in the order of their ranges.
+            # One row per file is collected. Shard names sort in the order of their ranges.
             shards = sorted(map(tuple, entries.groupBy("file").sum("n_tokens").collect()))
             index = _write_index(entries, folder, [file for file, _ in shards], count)
 

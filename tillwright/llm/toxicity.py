@@ -82,7 +82,7 @@ def fit(
     """Learn from at most ``max_labelled`` rows of ``labels``, which has ``doc_id`` and a 0/1 ``toxic``.
 
     Spark picks the ``max_features`` most telling features and counts the distinct combinations of them;
-    only those counts reach the driver. The loss is the summed log loss, plus ``sparsity`` times the sum of
+    only those counts are collected. The loss is the summed log loss, plus ``sparsity`` times the sum of
     the weights, plus ``pairing`` times the mean squared change of the logit for each mention of a group.
 
     Null labels and labels without a document are ignored. Without toxic examples every text scores below 0.5.
