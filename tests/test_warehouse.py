@@ -87,6 +87,7 @@ def test_the_last_amendment_of_a_key_decides_it_before_and_after_compaction(ware
     monkeypatch.setattr(store, "MIN_COMPACTION_BYTES", 0)
     warehouse.amend(Amendment(KEYED, things((None, 2))))
     assert not any("amendment=" in name for name in warehouse.read(KEYED).inputFiles())
+    assert [entry.name for entry in warehouse.spark.catalog.listTables(f"{warehouse.prefix}gold")] == ["things"]
     assert content(warehouse, noted) == [(None, 2, None), (2024, 1, None), (2025, 3, 7), (2025, 3, 7)]
 
 

@@ -29,7 +29,7 @@ def ingest_order_files(warehouse: Warehouse, folder: str, files_per_batch: int =
 
     def apply(outlines: DataFrame, batch_id: int) -> None:
         warehouse.add_once(REJECTED, _rejected(outlines), "file_name")
-        # At most ``files_per_batch`` names reach the driver.
+        # At most ``files_per_batch`` names are collected.
         accepted = landing.probe(outlines, landing.ORDERS).filter("passed").select("file_name").collect()
         paths = [f"{folder}/{_without_wildcards(name)}" for (name,) in accepted]
         rows = landing.data_rows(json_documents.records(warehouse.spark.read, paths, landing.ORDERS.schema))

@@ -24,7 +24,7 @@ def declare_table(spark: SparkSession, name: str, folder: str, schema: StructTyp
     """Let ``name`` stand for the Parquet files in a folder."""
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    _drop(spark, name)
+    drop(spark, name)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_text(folder)}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
@@ -32,7 +32,7 @@ def declare_table(spark: SparkSession, name: str, folder: str, schema: StructTyp
 
 def declare_view(spark: SparkSession, name: str, query: str) -> None:
     """Let ``name`` stand for a query."""
-    _drop(spark, name)
+    drop(spark, name)
     spark.sql(f"CREATE VIEW {name} AS {query}")
 
 
@@ -44,7 +44,8 @@ def refuse_managed(spark: SparkSession, name: str) -> str | None:
     return kind
 
 
-def _drop(spark: SparkSession, name: str) -> None:
+def drop(spark: SparkSession, name: str) -> None:
+    """Forget an entry, if there is one."""
     if kind := refuse_managed(spark, name):
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 

@@ -251,13 +251,16 @@ class Warehouse:
         """Point the table's name at its folder or, while it has amendments, at a view that applies them."""
         catalog.declare_schema(self.spark, quoted(self.prefix + table.layer), f"{self.root}/{table.layer}")
         numbers = self._numbers_in(f"{folder}/{AMENDMENTS}")
-        base, changes = self.sql_name(table, "__base" if numbers else ""), self.sql_name(table, "__amendments")
-        catalog.declare_table(self.spark, base, folder, table.schema, table.partition_by)
+        name, base, changes = (self.sql_name(table, suffix) for suffix in ("", "__base", "__amendments"))
+        if not numbers and catalog.kind_of(self.spark, name) == "VIEW":
+            catalog.drop(self.spark, base)
+            catalog.drop(self.spark, changes)
+        catalog.declare_table(self.spark, base if numbers else name, folder, table.schema, table.partition_by)
         if numbers:
             schema = amendments.stored_schema(table)
             catalog.declare_table(self.spark, changes, _amended_rows(folder), schema, [amendments.NUMBER])
             finished = f"(SELECT * FROM {changes} WHERE {amendments.NUMBER} <= {max(numbers)})"
-            catalog.declare_view(self.spark, self.sql_name(table), amendments.current_rows_sql(table, base, finished))
+            catalog.declare_view(self.spark, name, amendments.current_rows_sql(table, base, finished))
 
     def _announce_change(self, table: Table) -> None:
         """Let SQL users see files that were changed in place."""
