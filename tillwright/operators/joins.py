@@ -79,14 +79,15 @@ def seek(stored: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, on: Keys) -> list[int]:
-    """Hashes of all keys that would fill over a quarter of a shuffle partition, and of a few others.
+    """Hashes of all keys that would fill about a quarter of a shuffle partition or more.
 
     This is one pass over the key columns that feeds a sample to a fixed-size summary. No rows are shuffled.
     """
-    share = 1 / min(4 * shuffle_partitions(rows), MAX_HOT_KEYS)
+    most = min(4 * shuffle_partitions(rows), MAX_HOT_KEYS)
     sampled = min(max(SAMPLE_BYTES / (input_bytes(rows) + 1), MIN_SAMPLE_SHARE), 1.0)
     hashes = rows.selectExpr(f"{_key_hash(key_list(on))} AS key_hash").sample(sampled, seed=0)
-    return hashes.stat.freqItems(["key_hash"], share).first()[0]
+    frequent, total = hashes.selectExpr(f"approx_top_k(key_hash, {most}, {8 * most})", "count(*)").first()
+    return [key_hash for key_hash, count in frequent if count * most >= total]
 
 
 def _near(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
