@@ -60,8 +60,8 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, shingle_words: i
         )
         suspects = work.store(with_ids(documents, work.store(_suspects(sets, rule, work))))
 
-        groups = components(_confirmed(_leader_candidates(suspects), suspects, rule), work)
-        further = _confirmed(_candidates_across(groups, suspects, rule), suspects, rule)
+        groups = components(_confirmed(_leader_candidates(suspects, work), suspects, rule), work)
+        further = _confirmed(_candidates_across(groups, suspects, rule, work), suspects, rule)
         groups = components(further.union(groups), work).toDF("doc_id", "component")
 
         named = sets.join(groups, "doc_id", "left").filter("copies > 1 OR component IS NOT NULL")
@@ -98,14 +98,15 @@ def _suspects(sets: DataFrame, rule: Similarity, work: tasks.Workspace) -> DataF
     )
 
 
-def _leader_candidates(suspects: DataFrame) -> DataFrame:
+def _leader_candidates(suspects: DataFrame, work: tasks.Workspace) -> DataFrame:
     """Pair each suspect with those that lead most of its buckets.
 
     A bucket is led by its member with the most crowded buckets, which in a group of variants is the original.
     """
     members = suspects.select("doc_id", "pull", F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.max_by("doc_id", F.struct("pull", "doc_id")).alias("leader"))
-    votes = members.join(leaders, "bucket").filter("doc_id != leader").groupBy("doc_id", "leader").count()
+    led = lookup(members, work.store(leaders), "bucket")
+    votes = led.filter("doc_id != leader").groupBy("doc_id", "leader").count()
     best = F.slice(F.sort_array(F.collect_list(F.struct("count", "leader")), asc=False), 1, LEADERS_TRIED)
     chosen = votes.groupBy("doc_id").agg(best["leader"].alias("leaders"))
 
@@ -119,7 +120,7 @@ def _leader_candidates(suspects: DataFrame) -> DataFrame:
     return needed.groupBy("tile", "doc_id").agg(partners.alias("partners"))
 
 
-def _candidates_across(groups: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFrame:
+def _candidates_across(groups: DataFrame, suspects: DataFrame, rule: Similarity, work: tasks.Workspace) -> DataFrame:
     """Every plausible pair that shares enough bands and is not yet in one group.
 
     A bucket's members are dealt into lanes, those of its largest group apart from the rest. A tile is
@@ -135,8 +136,13 @@ def _candidates_across(groups: DataFrame, suspects: DataFrame, rule: Similarity)
     )
     lane = "if(group = largest, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer))"
     seat = F.expr(f"struct(bucket, {lane} AS lane, outer + if(group = largest, 0, inner) AS rivals)")
-    seated = members.join(mixed.filter("outer > 0"), "bucket").groupBy("doc_id", "group")
-    seated = seated.agg(F.collect_list(seat).alias("seats")).filter(F.size("seats") >= rule.min_bands)
+    buckets = suspects.select(F.explode("buckets").alias("bucket"))
+    seated = (
+        lookup(members, work.store(mixed.filter("outer > 0")), "bucket", "inner", keys_like=buckets)
+        .groupBy("doc_id", "group")
+        .agg(F.collect_list(seat).alias("seats"))
+        .filter(F.size("seats") >= rule.min_bands)
+    )
 
     carried = ["doc_id", "group", "n_shingles", "registers"]
     tiles = (
