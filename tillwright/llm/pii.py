@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from tillwright.llm import pii_examples, pii_patterns, tasks
 from tillwright.llm.arrays import HashSet, cut, runs
 from tillwright.llm.pii_examples import SPANS
-from tillwright.llm.pii_features import CUE_REACH, CUES, MAX_TOKENS, Tokens
+from tillwright.llm.pii_features import CODE_LENGTH, CUE_REACH, CUES, MAX_TOKENS, Tokens
 from tillwright.llm.pii_patterns import Span
 from tillwright.llm.semi_markov import Lesson, SemiMarkovCrf
 from tillwright.llm.words import ALPHANUMERIC, Words
 from tillwright.operators.columns import quoted
 
 SENTENCES_PER_LESSON = 64
-# A word of so many bytes that ends in a capital may be a key, even without a digit.
-CODE_BYTES = 20
 
 _CUE_HASHES = HashSet(Words([" ".join(CUES.values()).encode()], ALPHANUMERIC).hashes)
 _PASSAGE_WORDS = MAX_TOKENS + CUE_REACH
@@ -156,7 +154,8 @@ def lesson(sentences: Sequence[dict], kinds: Sequence[str]) -> Lesson:
 
 def _passages(words: Words, data: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text number and byte range of each stretch of words around digits, long codes and cues."""
-    long = np.flatnonzero(words.lengths >= CODE_BYTES)
+    # A long word that ends in a capital may be a key, even without a digit.
+    long = np.flatnonzero(words.lengths >= CODE_LENGTH)
     codes = long[data[words.ends[long] - 1] - np.uint8(ord("A")) < 26]
     numbers = np.searchsorted(words.starts, digits, "right") - 1
     triggers = np.unique(np.concatenate([numbers, codes, _CUE_HASHES.find(words.hashes)[0]]))

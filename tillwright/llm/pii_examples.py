@@ -48,16 +48,16 @@ _ENTITIES = (
     ("local_phone", ("<phone> |", "<Phone>: |"), ("<d3> <d4> <d4>", "<d3-5> <d6-8>", "<d3>-<d4>", "<d10>")),
     ("spelled_email", ("|",), ("<word> at <word> dot <l2-3>", "<word> [at] <word> [dot] <l2-3>")),
     ("spelled_email", ("|",), ("<word>(at)<word>(dot)<l2-3>", "<word> dot <word> at <word> dot <l2-3>")),
-    ("secret", _ASSIGNMENTS, ("<x8-24>", "<x16-64>", "<m8-40>", "<word><d2-4>", "<Word><d2-4>")),
+    ("secret", _ASSIGNMENTS, ("<x8-24>", "<x16-64>", "<x32-40>", "<m8-40>", "<word><d2-4>", "<Word><d2-4>")),
     ("secret", (*_ASSIGNMENTS, "api_key=|", '"<secret>": "|"', "password is |", "Bearer |"), ("<x8-48>", "<m12-48>")),
-    ("secret", ("|",), ("AKIA<c16>", "AKIA<c16>", "AKIA<u16>", "ghp_<m36>", "sk-<m32-48>")),
+    ("secret", ("|",), ("AKIA<c16>", "AKIA<u16>", "ghp_<m36>", "sk-<m32-48>")),
 )
 _LOOK_ALIKES = (
     *_DATES,
     *("<d1-6>", "<d1-2>.<d1-2>", "version <d1>.", "<Word> <d1>.<d1>.", "<u2> <u2>-<u2> <d1>.<d1>.", "v<d1>.<d1>.<d2>"),
     *("$<d1-3>.<d2>", "<d1-2>%", "<d2>:<d2>", "<d1-3>,<d3>", "<d4>-<d4>", "(<d4>)", "<d7-19>", "<d4> <d4> <d4> <d4>"),
     *("<d3>.<d3>.<d1-3>.<d1-3>", "<d1-3> <d1-3> <d1-4>", "<d1-4> <Word> <Word>", "<word><d1-2>", "<u1-3><d1-4>"),
-    *("commit <x7-40>", "<x32-64>", "<Word> <Word>", "<u3-19>", "<word> at <word>", "<word> dot <word>"),
+    *("commit <x7-40>", "<x32-64>", "<Word> <Word>", "<u3-30>", "<word> at <word>", "<word> dot <word>"),
     *("<secret> <word>", "<secret> is <word>", "<Secret> <Word>", "<secret>. <Word>", "<secret> <d1-4>"),
     *("the <street>", "born in <d4>"),
     *("<name> <word>", "name is <word>", "<name>. <Word>", "<greeting> <word>", "<phone> <word>", "<title> <word>"),

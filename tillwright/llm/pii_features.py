@@ -40,6 +40,9 @@ HINTS = {
     "month": "january february march april may june july august september october november december",
     "key prefix": "ghp sk xoxb",
 }
+# Access keys are at least this long, and those of one common kind begin like this.
+CODE_LENGTH = 20
+KEY_BEGINNINGS = ("AKIA",)
 
 _ROLES = {word: role for role, words in (CUES | HINTS).items() for word in words.split()}
 _TOKEN = re.compile(r"[^\W_]+|\S")
@@ -52,12 +55,14 @@ def _describe(token: str) -> tuple[int, int, int, int]:
     case = "lower" if token.islower() else "upper" if token.isupper() else "title" if token.istitle() else "mixed"
     if not token.isalnum():
         shape = token
+    elif len(token) >= CODE_LENGTH and token.startswith(KEY_BEGINNINGS):
+        shape = f"key {len(token)} {token.isascii()}"
     elif digits == len(token):
         shape = f"digits {min(digits, 12)}"
     elif digits:
         shape = f"code {case} {min(len(token).bit_length(), 6)}"
     else:
-        shape = f"word {case} {len(token) == 1 and case == 'upper'} {len(token) >= 20 and case in ('upper', 'mixed')}"
+        shape = f"word {case} {len(token) == 1 and case == 'upper'} {len(token) >= CODE_LENGTH and case == 'mixed'}"
     role = _ROLES.get(token.lower())
     return hashed(shape.encode()), hashed((role or shape).encode()), role in CUES, digits
 
