@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import BinaryType, DateType, DecimalType, IntegralType, StringType
 
 from tillwright import scratch
 from tillwright.operators.columns import quoted
@@ -26,6 +26,8 @@ SAMPLE_BYTES = 64 << 20
 MIN_SAMPLE_SHARE = 1e-5
 # Up to this many wanted keys are handed to the file reader one by one. Of more, it is told the range.
 MAX_LISTED_KEYS = 1000
+# Values that a repeated task computes alike. Float sums and collected lists depend on the order of their rows.
+_REPEATABLE = IntegralType | DecimalType | StringType | BinaryType | DateType
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -104,13 +106,16 @@ def _near(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def _salt(rows: DataFrame, keyed: DataFrame, keys: list[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
     """Give hot rows one of many salts, and copy their ``keyed`` row once per salt.
 
-    The salt is the number of the input partition. Unlike a random number it is the same when a
-    lost task is run again, and unlike a hash of the row it also separates exact copies.
+    The salt hashes the row's values, which splits a key that an earlier shuffle left in one partition, and the
+    number of that partition, which separates exact copies. Unlike a random number it is the same when a lost
+    task is run again.
     """
     salts = shuffle_partitions(rows)
+    values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _REPEATABLE)]
+    salt = f"pmod(xxhash64({', '.join(['0', *values])}) % {salts} + spark_partition_id(), {salts})"
     is_hot = f"{_key_hash(keys)} IN ({', '.join(map(str, hot))})" if hot else "false"
     return (
-        rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt"),
+        rows.selectExpr("*", f"if({is_hot}, int({salt}), 0) AS _salt"),
         keyed.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"),
     )
 
