@@ -89,6 +89,16 @@ def test_exact_copies_of_a_hot_row_are_spread_over_the_partitions(spark, no_broa
     assert max(load for _, load in loads) < 5000
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread_too(spark, no_broadcast):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", "map(id, id) AS unhashable")
+    keyed = spark.range(-1, 60_000).selectExpr("id AS key", "id AS value")
+    with settings_changed(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows.repartition("key"), keyed, "key")
+        loads = joined.groupBy(F.spark_partition_id()).agg(F.count("value")).collect()
+    assert sum(load for _, load in loads) == 60_000
+    assert max(load for _, load in loads) < 5000
+
+
 def test_a_checkpoint_is_sized_by_what_it_holds(spark):
     large = spark.range(2_000_000).select(F.xxhash64("id").alias("key"))
     with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
@@ -145,6 +155,13 @@ def test_bundles_stay_small_and_their_pairs_are_complete(spark):
     assert values(pairs) == sorted([*combinations(range(60), 2), (1, 2)])
 
 
+def test_the_pairs_of_a_large_group_are_spread_evenly_even_if_its_key_is_null(spark):
+    bundles = bundle(spark.range(400).selectExpr("string(null) AS team", "id AS item"), "team", "item", 10)
+    loads = [load for _, load in pairs_across(bundles, "team").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) + pairs_inside(bundles).count() == 400 * 399 // 2
+    assert max(loads) < 0.35 * sum(loads)
+
+
 @pytest.mark.parametrize("size", [3, 12, 100])
 def test_repeated_pairs_are_exact_whichever_groups_count_as_large(spark, size):
     chance = random.Random(size)
