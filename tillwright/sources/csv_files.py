@@ -29,11 +29,13 @@ def read_csv(reader: DataFrameReader, folder: str, schema: StructType) -> DataFr
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """The first line of each file that is not blank; empty text if there is none."""
-    numbered = lines.select(file_name(), "value", F.col("_metadata.file_block_start").alias("split")).withColumn(
-        "position", F.monotonically_increasing_id()
-    )
-    place = F.when(F.col("value").rlike(r"[^\x00- ]"), F.struct("split", "position"))
+    """The first line of each file that is not blank; empty text if there is none.
+
+    Like Spark's CSV reader, this looks for it in the file's first split.
+    """
+    opening = lines.filter("_metadata.file_block_start = 0")
+    numbered = opening.select(file_name(), "value", F.monotonically_increasing_id().alias("position"))
+    place = F.when(F.col("value").rlike(r"[^\x00- ]"), F.col("position"))
     first = F.coalesce(F.min_by("value", place), F.lit(""))
     return numbered.groupBy("file_name").agg(_without_line_end(first).alias("line"))
 
