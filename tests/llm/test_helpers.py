@@ -47,13 +47,14 @@ def test_even_an_overfull_bloom_filter_loses_no_member(spark, monkeypatch, max_b
     assert passing[:1000].tolist() == list(range(1000)) and len(passing) <= most_passing
 
 
-@pytest.mark.parametrize("links_per_task", [10, 1000])
-def test_components_are_the_same_in_one_task_and_across_the_cluster(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+@pytest.mark.parametrize(("partitions", "links_per_batch"), [(1, 1000), (1, 10), (5, 1000)])
+def test_components_are_the_same_however_the_links_are_dealt_out(spark, partitions, links_per_batch):
     chance = Random(1)
     links = [(chance.randrange(-40, 40), chance.randrange(-40, 40)) for _ in range(30)] + [(99, 99)]
+    links += [(node, node + 1) for node in range(100, 130)] + [(250, leaf) for leaf in range(200, 240)]
+    dealt = literal_frame(spark, links, "first long, second long").repartition(partitions)
     with tasks.workspace(spark, "test") as work:
-        found = dict(values(components.components(literal_frame(spark, links, "first long, second long"), work)))
+        found = dict(values(components.components(dealt, work, links_per_batch)))
     assert found == brute_force.components({node for link in links for node in link}, links)
     assert not Path(work.folder.removeprefix("file:")).exists()
 

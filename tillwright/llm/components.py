@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwright.llm import tasks
 from tillwright.llm.arrays import smallest_reachable
 from tillwright.operators.graphs import connected_components
+from tillwright.operators.joins import lookup
 
-# So many links, 16 MB of ids, are merged by one task.
-LINKS_PER_TASK = 1_000_000
+# A task merges so many links, 16 MB of ids, at a time.
+LINKS_PER_BATCH = 1_000_000
 
 
-def components(links: DataFrame, work: tasks.Workspace) -> DataFrame:
+def components(links: DataFrame, work: tasks.Workspace, links_per_batch: int = LINKS_PER_BATCH) -> DataFrame:
     """Each ``node`` of the links ``first`` to ``second`` with its ``component``, the smallest node it reaches.
 
-    The links are counted first. More than one task may hold are contracted across the cluster.
+    Each task merges the links that it holds into trees. Only the bridges between trees that share a node are
+    then contracted across the cluster, so the links never have to meet in one place.
     """
-    links = work.store(links.select("first", "second"))
-    if links.count() > LINKS_PER_TASK:
-        return work.store(connected_components(links))
-    return work.store(tasks.map_batches(links.coalesce(1), _merge, "node long, component long"))
+    merge = partial(_merge, links_per_batch)
+    trees = work.store(tasks.map_batches(links.select("first", "second"), merge, "node long, root long"))
+    homes = work.store(trees.groupBy("node").agg(F.min("root").alias("home")))
+    strays = lookup(trees, homes, "node").filter("root != home")
+    bridges = work.store(strays.selectExpr("root AS first", "home AS second").distinct())
+    if bridges.isEmpty():
+        return homes.toDF("node", "component")
+    named = lookup(homes, work.store(connected_components(bridges)).toDF("home", "component"), "home")
+    return work.store(named.select("node", F.coalesce("component", "home").alias("component")))
 
 
 def stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,6 +42,5 @@ def stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes, nodes[smallest_reachable(np.arange(len(nodes)), places[: len(first)], places[len(first) :])]
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    if gathered := list(batches):
-        yield stars(*tasks.numbers(pa.Table.from_batches(gathered), "first", "second"))
+def _merge(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    return (stars(*tasks.numbers(batch, "first", "second")) for batch in tasks.rebatched(batches, size))
