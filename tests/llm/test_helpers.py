@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, documents
-from tests.support import values
+from tests.support import plan_of, values
 from tillwright.llm import bloom, components, keyed, tasks
 from tillwright.llm.arrays import HashSet, mix
 from tillwright.llm.words import WORDS_AND_MARKS, Words
@@ -59,6 +59,21 @@ def test_components_are_the_same_however_the_links_are_dealt_out(spark, partitio
     assert not Path(work.folder.removeprefix("file:")).exists()
 
 
+def test_merging_links_from_a_python_step_takes_one_worker_per_task(spark, monkeypatch):
+    plans, store = [], tasks.Workspace.store
+
+    def noting_plans(work, rows):
+        plans.append(plan_of(rows))
+        return store(work, rows)
+
+    monkeypatch.setattr(tasks.Workspace, "store", noting_plans)
+    given = literal_frame(spark, [(1, 2)], "first long, second long")
+    with tasks.workspace(spark, "test") as work:
+        links = given.mapInArrow(lambda batches: batches, given.schema)
+        assert values(components.components(links, work)) == [(1, 1), (2, 1)]
+    assert max(plan.count("MapInArrow") for plan in plans) == plan_of(links).count("MapInArrow")
+
+
 def test_dropping_by_id_keeps_all_columns_repeats_and_rows_without_an_id(spark, no_broadcast):
     rows = documents(spark, [(1, "a"), (2, "b"), (2, "b"), (3, None), (None, "c")])
     kept = keyed.without_ids(rows, literal_frame(spark, [(1,), (9,)], "doc_id long"))

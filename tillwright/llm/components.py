@@ -25,8 +25,9 @@ def components(links: DataFrame, work: tasks.Workspace, links_per_batch: int = L
     Each task merges the links that it holds into trees. Only the bridges between trees that share a node are
     then contracted across the cluster, so the links never have to meet in one place.
     """
-    merge = partial(_merge, links_per_batch)
-    trees = work.store(tasks.map_batches(links.select("first", "second"), merge, "node long, root long"))
+    # The links come from a Python step. A second one in the same task would double the executors' Python workers.
+    links = work.store(links.select("first", "second"))
+    trees = work.store(tasks.map_batches(links, partial(_merge, links_per_batch), "node long, root long"))
     homes = work.store(trees.groupBy("node").agg(F.min("root").alias("home")))
     strays = lookup(trees, homes, "node").filter("root != home")
     bridges = work.store(strays.selectExpr("root AS first", "home AS second").distinct())
