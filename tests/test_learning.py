@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import customer, frame, product, run_sql, values
-from tillwright.learning import queries, recommendations
+from tillwright.learning import linkage, queries, recommendations
 from tillwright.learning.categories import suggest_sub_categories
 from tillwright.learning.forecast import forecast_year
 from tillwright.learning.linkage import link_accounts
 from tillwright.learning.loss_risk import score_lines
+from tillwright.learning.match_model import match_probabilities
 from tillwright.learning.recommendations import recommend
 from tillwright.model.shop import Shop
 from tillwright.session import literal_frame
@@ -222,6 +223,51 @@ def test_linkage_finds_second_accounts_but_not_housemates_or_namesakes(spark):
     assert best == {(3, people[300]["customer_name"], people[300]["phone"])}
 
 
+def test_accounts_are_linked_although_another_person_leads_all_their_blocks(spark):
+    # The people and their contact details are made up for the test.
+    chance = random.Random(7)
+
+    def word() -> str:
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+
+    def account(number: str, name: str, phone: int) -> dict:
+        place = {"address": f"{word()} Lane", "postal_code": str(chance.randrange(10_000, 99_999))}
+        return customer(customer_id=number, customer_name=name, email=f"{word()}@a.example", phone=str(phone), **place)
+
+    names = [f"{word()} {word()}" for _ in range(900)]
+    accounts = [account(f"a{n}", name, 5550200000 + n) for n, name in enumerate(names)]
+    accounts += [account(f"b{n}", name[1:], 5550200000 + n) for n, name in enumerate(names[:200])]
+    accounts += [account(f"c{n}", f"{word()} Smith", 5550300000 + n) for n in range(300)]
+    accounts += [account(f"s{n}", f"{name} Smith", 5550100000) for n, name in enumerate(["Mary", "John", "Jon"])]
+    family = link_accounts(frame(spark, CUSTOMERS, *accounts)).filter("customer_id LIKE 's%'")
+    assert values(family, "customer_id", "person_id") == [("s0", "s0"), ("s1", "s1"), ("s2", "s1")]
+
+
+def test_all_candidates_of_different_groups_meet_in_some_tile(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(linkage, "TILE_SIDE", 3)
+    # The profiles are made up for the test. Their emails only tell them apart.
+    pick, close = random.Random(3).choice, ["jon lee", "john lee", "joan lee"]
+    rows = [
+        (pick("aaaabcdef"), pick([*close, "mary roe", None]), f"{n:03}", pick([*"12", None]), None, pick([*"78", None]))
+        for n in range(120)
+    ]
+    schema = ", ".join(f"{name} string" for name in ("customer_id", "name", *linkage.CONTACTS, "area"))
+    profiles = literal_frame(spark, rows, schema).select(F.struct("*").alias("profile"))
+    pairs = linkage._pairs_across_groups(profiles, linkage._close_spellings(profiles))
+
+    def are_candidates(one: tuple, other: tuple) -> bool:
+        _, name, _, phone, _, area = (a is not None and a == b for a, b in zip(one, other, strict=True))
+        return phone or (area and (name or {one[1], other[1]} <= set(close)))
+
+    expected = {(a[2], b[2]) for a, b in combinations(rows, 2) if a[0] != b[0] and are_candidates(a, b)}
+    assert {tuple(sorted(pair)) for pair in pairs.select("first.email", "second.email").collect()} == expected
+
+
+def test_patterns_that_the_match_model_did_not_learn_from_are_scored_too():
+    probabilities = match_probabilities({"4414": 50, "3141": 50, "1114": 20}, {"1111": 3000}, 1200)
+    assert probabilities["4444"] > 0.99 and probabilities["1111"] < 0.01
+
+
 def test_a_crowd_of_guest_accounts_is_not_one_person(spark):
     guest = frame(spark, CUSTOMERS, customer(customer_name="Guest", email="none@example.com", postal_code="11111"))
     crowd = guest.withColumn("customer_id", F.explode(F.expr("CAST(sequence(1, 30000) AS array<string>)")))

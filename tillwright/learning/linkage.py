@@ -3,6 +3,10 @@
 No single field decides: a household shares an address, namesakes share a name, and one person may use
 several emails. Accounts with equal profiles are one person from the start, however many they are. Of the
 distinct profiles, likely pairs are chained into persons, and each person gets one best record.
+
+Two profiles are candidates if they share a contact, or have nearly the same name in one postal area. Each is
+first compared with the leaders of its blocks, which joins one person's many profiles with work in proportion to
+their number. Then all candidates that are still in different groups are compared, so no likely pair stays apart.
 """
 
 from __future__ import annotations
@@ -15,13 +19,15 @@ from tillwright.functions.text import digits_of
 from tillwright.learning.match_model import CLOSE, DIFFERENT, EQUAL, LOOSE, UNKNOWN, match_probabilities
 from tillwright.mining.accounts import MIN_PHONE_DIGITS
 from tillwright.model.customers import ATTRIBUTES
-from tillwright.operators.graphs import with_components
+from tillwright.operators.graphs import connected_components, with_components
 from tillwright.operators.joins import lookup
-from tillwright.operators.pairs import pairs_inside
+from tillwright.operators.pairs import bundle, pairs_across, pairs_between, pairs_inside
 from tillwright.operators.similarity import similar_pairs
 
 TYPO_EDITS = 2
 RANDOM_GROUP = 6
+# A tile compares about this many profiles with as many others.
+TILE_SIDE = 64
 # A contact is a placeholder if no word is common to the names of even this share of its distinct holders.
 MIN_AGREEMENT = 0.25
 # Names and mailboxes that say themselves that they are no one's.
@@ -49,16 +55,23 @@ def link_accounts(dim_customer: DataFrame, min_probability: float = 0.9) -> Data
         accounts.groupBy("likeness").agg(F.min("customer_id").alias("customer_id")), rows=F.count("*")
     )
     profiles = alike.select(F.struct("customer_id", "likeness.profile.*").alias("profile"))
-    candidates = scratch.checkpoint(_compared(_candidate_pairs(profiles)).distinct())
+    misspelt = scratch.checkpoint(_close_spellings(profiles))
+    candidates = scratch.checkpoint(_compared(_leader_pairs(profiles).union(misspelt)).distinct())
     lot = F.pmod(F.xxhash64("profile.customer_id"), F.lit(size["rows"] // RANDOM_GROUP + 1))
     strangers = _compared(_pairs_sharing(profiles, lot))
 
     counts = (dict(pairs.groupBy("pattern").count().collect()) for pairs in (candidates, strangers))
     probabilities = match_probabilities(*counts, size["rows"])
     likely = [pattern for pattern, probability in probabilities.items() if probability >= min_probability]
-    persons = with_components(alike, "customer_id", candidates.filter(F.col("pattern").isin(likely)), "person_id")
-    members = lookup(accounts, persons.drop("customer_id"), "likeness").drop("profile", "likeness")
-    members = scratch.checkpoint(members)
+    is_likely = F.col("pattern").isin(likely)
+    groups = scratch.checkpoint(with_components(alike, "customer_id", candidates.filter(is_likely), "group"))
+
+    # From here on a profile goes by the id of its group, so a link joins two groups.
+    grouped = groups.select(F.struct(F.col("group").alias("customer_id"), "likeness.profile.*").alias("profile"))
+    further = _compared(_pairs_across_groups(grouped, misspelt)).filter(is_likely).drop("pattern").distinct()
+    merged = lookup(groups, connected_components(further).toDF("group", "person_id"), "group")
+    persons = merged.select("likeness", F.coalesce("person_id", "group").alias("person_id"))
+    members = scratch.checkpoint(lookup(accounts, persons, "likeness").drop("profile", "likeness"))
     return lookup(members.select("customer_id", "person_id"), _best_records(members), "person_id")
 
 
@@ -91,22 +104,61 @@ def _placeholders(profiles: DataFrame) -> DataFrame:
     return judged.filter(F.col("agreeing") < MIN_AGREEMENT * F.col("holders")).drop("agreeing")
 
 
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Profiles that share a contact, or have nearly the same name in one postal area, without all their pairs.
+def _leader_pairs(profiles: DataFrame) -> DataFrame:
+    """Profiles that share a contact, or have the same name in one postal area, without all their pairs.
 
     A block is a contact alone, a contact with any one further trait, or a name in an area. Each member is
     compared with the block's first, which connects as much as all pairs would if the block is one person.
     """
     traits = F.concat(F.array_compact(F.array(*map(_trait, ("name", *CONTACTS, "area")))), _name_words())
     compound = _holders(profiles).select("profile", "contact", F.explode(traits))
-    located = profiles.select("profile", "profile.area", "profile.name").dropna()
-    members = compound.union(located).toDF("second", "block", "trait")
+    members = compound.union(_located(profiles)).toDF("second", "block", "trait")
     blocks = members.groupBy("block", "trait").agg(F.min("second").alias("first"), F.count("*").alias("members"))
     stars = lookup(members, blocks.filter("members > 1"), ["block", "trait"], "inner").filter("first != second")
+    return stars.select("first", "second")
+
+
+def _close_spellings(profiles: DataFrame) -> DataFrame:
+    """Each two nearly equal names in one postal area, given by the first profile of either."""
+    spellings = scratch.checkpoint(_located(profiles).groupBy("area", "name").agg(F.min("profile").alias("profile")))
+    return similar_pairs(spellings, "area", F.col("profile"), F.col("name"), TYPO_EDITS).drop("distance")
+
+
+def _pairs_across_groups(profiles: DataFrame, misspelt: DataFrame) -> DataFrame:
+    """Every two candidates in different groups, in tiles of bounded size. ``customer_id`` names a profile's group.
+
+    A block is a contact, or a name in an area. It has up to two camps: its largest group, whose own pairs
+    are never listed, and the rest. A camp meets the other one of its block and those of all close spellings.
+    """
+
+    def spelling(profile: str) -> Column:
+        return F.array(f"{profile}.area", f"{profile}.name")
+
+    by_contact = _holders(profiles).select("profile", F.array("contact").alias("block"))
+    members = by_contact.union(_located(profiles).select("profile", spelling("profile")))
+    group = F.col("profile.customer_id")
+    sizes = members.groupBy("block", group.alias("group")).count()
+    largest = sizes.groupBy("block").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    camp = F.struct("block", F.when(group == F.col("largest"), group).alias("group"))
+    bundles = bundle(lookup(members, largest, "block").withColumn("camp", camp), "camp", "profile", TILE_SIDE)
+    rest = bundles.filter("camp.group IS NULL")
+
+    camps = bundles.selectExpr("camp.block", "camp AS rival", "parts AS rival_parts").distinct()
+    mixed = camps.filter("rival.group IS NULL").selectExpr("block AS home", "block")
+    rivals = mixed.union(misspelt.select(spelling("first"), spelling("second"))).join(camps, "block").drop("block")
+    tiles = (
+        lookup(bundles.withColumn("home", F.col("camp.block")), rivals, "home", "inner")
+        .filter("home != rival.block OR rival.group IS NOT NULL")
+        .filter("(camp.group = rival.group) IS NOT TRUE")
+        .selectExpr("items", "rival", "explode(sequence(0, rival_parts - 1)) AS part")
+        .join(bundles.selectExpr("camp AS rival", "part", "items AS others"), ["rival", "part"])
+    )
+    pairs = pairs_inside(rest).union(pairs_across(rest, "camp")).union(pairs_between(tiles))
+    return pairs.filter("first.customer_id != second.customer_id")
+
 
-    spellings = scratch.checkpoint(located.groupBy("area", "name").agg(F.min("profile").alias("profile")))
-    misspelt = similar_pairs(spellings, "area", F.col("profile"), F.col("name"), TYPO_EDITS)
-    return stars.select("first", "second").union(misspelt.drop("distance"))
+def _located(profiles: DataFrame) -> DataFrame:
+    return profiles.select("profile", "profile.area", "profile.name").dropna()
 
 
 def _holders(profiles: DataFrame) -> DataFrame:

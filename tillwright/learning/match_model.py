@@ -7,6 +7,7 @@ level of agreement. There are only ``5 ** fields`` patterns, so the model itself
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import product
 
 import numpy as np
 
@@ -15,7 +16,7 @@ ITERATIONS = 200
 
 
 def match_probabilities(candidates: Mapping[str, int], strangers: Mapping[str, int], records: int) -> dict[str, float]:
-    """The probability of a match for each pattern among the candidate pairs of so many ``records``.
+    """The probability of a match for every possible pattern, learnt from candidate pairs of so many ``records``.
 
     How often unrelated records reach each level is read from ``strangers``, the patterns of random pairs.
     How often matches do, and how many there are, is found by expectation maximisation. An unknown
@@ -23,8 +24,10 @@ def match_probabilities(candidates: Mapping[str, int], strangers: Mapping[str, i
     """
     if not candidates:
         return {}
-    levels, counts = _as_arrays(candidates, len(next(iter(candidates))))
-    by_chance = _likelihoods(levels, _level_shares(*_as_arrays(strangers, levels.shape[1])))
+    fields = len(next(iter(candidates)))
+    patterns = list(map("".join, product(map(str, LEVELS), repeat=fields)))
+    levels, counts = _as_arrays({pattern: candidates.get(pattern, 0) for pattern in patterns}, fields)
+    by_chance = _likelihoods(levels, _level_shares(*_as_arrays(strangers, fields)))
     all_pairs = records * (records - 1) / 2
 
     probabilities = np.where((levels >= CLOSE).sum(axis=1) >= 2, 0.9, 0.1)
@@ -33,7 +36,7 @@ def match_probabilities(candidates: Mapping[str, int], strangers: Mapping[str, i
         prior = matches.sum() / all_pairs
         as_match = prior * _likelihoods(levels, _level_shares(levels, matches))
         probabilities = as_match / (as_match + (1 - prior) * by_chance)
-    return dict(zip(candidates, probabilities.tolist(), strict=True))
+    return dict(zip(patterns, probabilities.tolist(), strict=True))
 
 
 def _as_arrays(patterns: Mapping[str, int], fields: int) -> tuple[np.ndarray, np.ndarray]:
