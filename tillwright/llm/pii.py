@@ -5,31 +5,30 @@ only shape and context reveal: names, street addresses, birth dates, identity an
 numbers, spelled-out emails and secrets. It scores whole candidate segments and chooses boundaries and kinds
 together.
 
-Each of those entities holds a digit or a very long code, or stands beside a cue word. Every text is searched
-for these from end to end, and the model decodes all passages around them. The corpus is not shuffled.
+Every text is decoded from end to end. A position is passed over only where the fitted weights prove that no
+entity starts there. The corpus is not shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm import pii_examples, pii_patterns, tasks
-from tillwright.llm.arrays import HashSet, cut, runs
 from tillwright.llm.pii_examples import SPANS
-from tillwright.llm.pii_features import CODE_LENGTH, CUE_REACH, CUES, MAX_TOKENS, Tokens
+from tillwright.llm.pii_features import MAX_TOKENS, Screen, Tokens
 from tillwright.llm.pii_patterns import Span
 from tillwright.llm.semi_markov import Lesson, SemiMarkovCrf
-from tillwright.llm.words import ALPHANUMERIC, Words
 from tillwright.operators.columns import quoted
 
 SENTENCES_PER_LESSON = 64
 
-_CUE_HASHES = HashSet(Words([" ".join(CUES.values()).encode()], ALPHANUMERIC).hashes)
-_PASSAGE_WORDS = MAX_TOKENS + CUE_REACH
+# Every match of a pattern holds one of these.
+_PATTERN_BYTES = b"0123456789@"
 
 
 class PiiModel:
@@ -61,30 +60,24 @@ class PiiModel:
 
     def spans(self, texts: Sequence[bytes]) -> list[list[Span]]:
         """The spans of each UTF-8 text, by start and then by kind."""
-        words = Words(texts, ALPHANUMERIC)
-        data = np.frombuffer(words.original, np.uint8)
-        digits = np.flatnonzero(data - np.uint8(ord("0")) < 10)
-        marks = np.concatenate([digits, np.flatnonzero(data == ord("@"))])
-        found = [[] for _ in texts]
-        for text in np.unique(np.searchsorted(words.text_starts, marks, "right") - 1).tolist():
-            found[text] = pii_patterns.pattern_spans(texts[text].decode())
-
-        owners, starts, ends = _passages(words, data, digits)
-        tokens = Tokens([passage.decode() for passage in cut(words.original, starts, ends)])
-        starts, ends = words.code_points(owners, starts), words.code_points(owners, ends)
-        shifts = tokens.origins[:-1] - starts
-        for own in runs(owners):
-            for _, start, end in found[owners[own.start]]:
-                touched = range(np.searchsorted(ends[own], start, "right"), np.searchsorted(starts[own], end))
-                for passage in (own.start + number for number in touched):
-                    tokens.bar(max(start, starts[passage]) + shifts[passage], min(end, ends[passage]) + shifts[passage])
-
-        for first, after, kind in self.crf.decode(tokens.segments()):
-            passage = np.searchsorted(tokens.firsts, first, "right") - 1
-            start, end = tokens.starts[first] - shifts[passage], tokens.ends[after - 1] - shifts[passage]
-            found[owners[passage]].append(Span(self.kinds[kind], int(start), int(end)))
+        decoded = [text.decode() for text in texts]
+        tokens, found = Tokens(decoded), [[] for _ in texts]
+        for number, text in enumerate(texts):
+            if any(byte in text for byte in _PATTERN_BYTES):
+                found[number] = pii_patterns.pattern_spans(decoded[number])
+                for _, start, end in found[number]:
+                    tokens.bar(tokens.origins[number] + start, tokens.origins[number] + end)
+
+        for first, after, kind in self.crf.decode(tokens.segments(self._screen.open_positions(tokens))):
+            number = np.searchsorted(tokens.firsts, first, "right") - 1
+            start, end = tokens.starts[first] - tokens.origins[number], tokens.ends[after - 1] - tokens.origins[number]
+            found[number].append(Span(self.kinds[kind], int(start), int(end)))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
+    @cached_property
+    def _screen(self) -> Screen:
+        return Screen(self.crf)
+
 
 def find_pii(documents: DataFrame, model: PiiModel | None = None) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans``, each with ``kind``, ``start`` and ``end`` in code points.
@@ -150,21 +143,3 @@ def lesson(sentences: Sequence[dict], kinds: Sequence[str]) -> Lesson:
                 done = own.stop
     segments = next(tokens.segments(step=len(tokens.starts)))
     return Lesson(segments, tokens.firsts, tokens.lengths, np.array(entities, np.int64).reshape(-1, 3))
-
-
-def _passages(words: Words, data: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number and byte range of each stretch of words around digits, long codes and cues."""
-    # A long word that ends in a capital may be a key, even without a digit.
-    long = np.flatnonzero(words.lengths >= CODE_LENGTH)
-    codes = long[data[words.ends[long] - 1] - np.uint8(ord("A")) < 26]
-    numbers = np.searchsorted(words.starts, digits, "right") - 1
-    triggers = np.unique(np.concatenate([numbers, codes, _CUE_HASHES.find(words.hashes)[0]]))
-    owners = words.text_of(triggers)
-
-    # A passage that reaches its text's first or last word takes the marks beyond that word along.
-    firsts, lasts = triggers - _PASSAGE_WORDS, triggers + _PASSAGE_WORDS
-    starts = np.where(firsts > words.bounds[owners], words.starts.take(firsts, mode="clip"), words.text_starts[owners])
-    text_ends = words.text_starts[owners + 1] - 1
-    ends = np.where(lasts + 1 < words.bounds[owners + 1], words.ends.take(lasts, mode="clip"), text_ends)
-    overlaps = np.flatnonzero(starts[1:] <= ends[:-1])
-    return np.delete(owners, overlaps), np.delete(starts, overlaps + 1), np.delete(ends, overlaps)

@@ -29,6 +29,7 @@ _ALPHABETS = {
     "x": string.digits + "abcdef",
     "l": string.ascii_lowercase,
     "u": string.ascii_uppercase,
+    "a": string.ascii_letters,
     "c": string.ascii_uppercase + string.digits,
     "m": string.ascii_letters + string.digits,
 }
@@ -50,7 +51,8 @@ _ENTITIES = (
     ("spelled_email", ("|",), ("<word>(at)<word>(dot)<l2-3>", "<word> dot <word> at <word> dot <l2-3>")),
     ("secret", _ASSIGNMENTS, ("<x8-24>", "<x16-64>", "<x32-40>", "<m8-40>", "<word><d2-4>", "<Word><d2-4>")),
     ("secret", (*_ASSIGNMENTS, "api_key=|", '"<secret>": "|"', "password is |", "Bearer |"), ("<x8-48>", "<m12-48>")),
-    ("secret", ("|",), ("AKIA<c16>", "AKIA<u16>", "ghp_<m36>", "sk-<m32-48>")),
+    ("secret", _ASSIGNMENTS, ("<c8-31>", "<c32-64>")),
+    ("secret", ("|",), ("AKIA<c16>", "AKIA<u16>", "ghp_<m36>", "ghp_<a36>", "sk-<m32-48>", "sk-<a32-48>")),
 )
 _LOOK_ALIKES = (
     *_DATES,

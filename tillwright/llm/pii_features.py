@@ -5,20 +5,21 @@ Apart from a few cue words, no word is known by its spelling, so the model carri
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 from xxhash import xxh3_64_intdigest as hashed
 
 from tillwright.llm.arrays import GOLDEN, bounds_of, mix, ranges
-from tillwright.llm.semi_markov import FEATURE_BITS, Segments
+from tillwright.llm.semi_markov import FEATURE_BITS, Segments, SemiMarkovCrf
 
 MAX_TOKENS = 12
 # A cue word is a feature of the segments that start within so many tokens after it.
 CUE_REACH = 4
 POSITIONS_PER_STEP = 4096
+# A screen remembers up to two to this power contexts, in eight bytes each.
+CONTEXT_BITS = 20
 
 # Words that announce personal data or are part of it, by the role they play.
 CUES = {
@@ -45,7 +46,12 @@ CODE_LENGTH = 20
 KEY_BEGINNINGS = ("AKIA",)
 
 _ROLES = {word: role for role, words in (CUES | HINTS).items() for word in words.split()}
-_TOKEN = re.compile(r"[^\W_]+|\S")
+# Classes of characters. A token is one mark, or a run of the last three classes.
+_UNSEEN, _SPACE, _MARK, _SMALL, _CAPITAL, _OTHER_ALPHANUMERIC = range(6)
+_CLASSES = np.zeros(0x110000, np.uint8)
+# The numbers of the two features that know a segment's size, and the sizes that a text below 4 GB allows.
+_BY_SYMBOL_AND_SIZE, _BY_DIGITS_AND_SIZE = 8, 10
+_SIZES = np.arange(32)
 
 
 @lru_cache(1 << 15)
@@ -67,6 +73,63 @@ def _describe(token: str) -> tuple[int, int, int, int]:
     return hashed(shape.encode()), hashed((role or shape).encode()), role in CUES, digits
 
 
+def _classify(character: str) -> int:
+    if not character.isalnum():
+        return _SPACE if character.isspace() else _MARK
+    # The Kelvin sign has a lower case in ASCII, so it can spell a cue.
+    if not character.isalpha() or character.isascii() != character.lower().isascii():
+        return _OTHER_ALPHANUMERIC
+    return _SMALL if character.islower() else _CAPITAL if character.isupper() else _OTHER_ALPHANUMERIC
+
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of a text with white space at both ends, their classes, and its tokens' starts and ends."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    classes = _CLASSES.take(points)
+    if not classes.all():
+        unseen = np.unique(points[classes == _UNSEEN])
+        _CLASSES[unseen] = [_classify(chr(point)) for point in unseen.tolist()]
+        classes = _CLASSES.take(points)
+    is_filled, is_cut = classes > _SPACE, np.minimum(classes[1:], classes[:-1]) <= _MARK
+    return points, classes, np.flatnonzero(is_cut & is_filled[1:]) + 1, np.flatnonzero(is_cut & is_filled[:-1]) + 1
+
+
+def _outlines(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Twenty bits from a token's length and three of its letters, which are the same for A-Z as for a-z."""
+    first, second, last = (points[places] & 31 for places in (starts, starts + 1, ends - 1))
+    return ((ends - starts) & 31) << 15 | first << 10 | second << 5 | last
+
+
+@cache
+def _role_outlines() -> np.ndarray:
+    points, _, starts, ends = _split(f" {' '.join(_ROLES)} ")
+    known = np.zeros(1 << 20, bool)
+    known[_outlines(points, starts, ends)] = True
+    return known
+
+
+def _tokenize(text: str, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, ends and descriptions of a text's tokens, with an empty token at each of the separators."""
+    points, classes, starts, ends = _split(text)
+    # Words without a role, in small letters after the first, are described like "word" or "Word".
+    initials = classes[starts]
+    is_plain = (initials == _SMALL) | ((initials == _CAPITAL) & (ends - starts > 1))
+    uneven = np.flatnonzero((classes[1:] > _SMALL) & (classes[:-1] > _MARK))
+    is_plain[np.searchsorted(starts, uneven, "right") - 1] = False
+    is_plain &= ~_role_outlines()[_outlines(points, starts, ends)]
+    marks, others = np.flatnonzero(initials == _MARK), np.flatnonzero(~is_plain & (initials != _MARK))
+    distinct_marks, mark_numbers = np.unique(points[starts[marks]], return_inverse=True)
+
+    samples, numbers = ["", "word", "Word"], 1 + (initials == _CAPITAL)
+    numbers[marks] = len(samples) + mark_numbers
+    samples += map(chr, distinct_marks.tolist())
+    numbers[others] = len(samples) + np.arange(len(others))
+    samples += [text[start:end] for start, end in zip(starts[others].tolist(), ends[others].tolist(), strict=True)]
+    places = np.searchsorted(starts, separators)
+    descriptions = np.array(list(map(_describe, samples)), np.uint64).T.take(np.insert(numbers, places, 0), axis=1)
+    return np.insert(starts, places, separators), np.insert(ends, places, separators), descriptions
+
+
 class Tokens:
     """The tokens of several passages, with an empty separator before, between and after them.
 
@@ -75,34 +138,31 @@ class Tokens:
 
     def __init__(self, passages: Sequence[str]):
         self.origins = bounds_of([len(passage) + 1 for passage in passages]) + 1
-        tokens, starts, lengths = [""], [0], []
-        for passage, origin in zip(passages, self.origins.tolist(), strict=False):
-            matches = list(_TOKEN.finditer(passage))
-            tokens += [*(match[0] for match in matches), ""]
-            starts += [*(origin + match.start() for match in matches), origin + len(passage)]
-            lengths.append(len(matches))
-        self.lengths = np.array(lengths, np.int64)
-        self.firsts = bounds_of(self.lengths + 1)[:-1] + 1
-        self.starts = np.array(starts)
-        self.ends = self.starts + np.array(list(map(len, tokens)))
+        text = "\n".join(["", *passages, ""])
+        self.starts, self.ends, (self._shapes, self._symbols, cues, digits) = _tokenize(text, self.origins - 1)
         self._barred = self.starts == self.ends
-        self._shapes, self._symbols, cues, digits = np.array(list(map(_describe, tokens)), np.uint64).T
+        separators = np.flatnonzero(self._barred)
+        self.firsts, self.lengths = separators[:-1] + 1, np.diff(separators) - 1
         self._digits = bounds_of(digits.astype(np.int64))
 
         # What precedes a token: 0 for nothing, 1 for blanks, 2 for a line break or the edge of its passage.
-        breaks = [match.start() for match in re.finditer("\n", "\n".join(["", *passages, ""]))]
-        lines = np.searchsorted(breaks, self.starts, "right")
-        self._gaps = np.append(2, np.where(np.diff(lines) | self._barred[:-1], 2, self.starts[1:] > self.ends[:-1]))
+        self._gaps = np.append(2, np.where(self._barred[:-1], 2, self.starts[1:] > self.ends[:-1]))
+        breaks = np.cumsum([len(line) + 1 for line in text.split("\n")[:-1]]) - 1
+        self._gaps[np.searchsorted(self.starts, breaks)] = 2
 
         # The tokens from the last cue up to each position, or 0 where there is none within reach.
-        self._leads, between = np.zeros((2, len(tokens)), np.uint64)
-        is_open = np.ones(len(tokens), bool)
+        near = np.add.outer(np.flatnonzero(cues), np.arange(1, CUE_REACH + 1))
+        near = np.unique(near[near < len(cues)])
+        self._leads, between = np.zeros(len(cues), np.uint64), np.zeros(len(near), np.uint64)
+        is_open = np.ones(len(near), bool)
         for distance in range(1, CUE_REACH + 1):
-            between = between * GOLDEN + np.roll(self._symbols, distance)
-            is_open &= ~np.roll(self._barred, distance)
-            found = is_open & np.roll(cues, distance).astype(bool)
-            self._leads[found] = between[found]
+            earlier = np.maximum(near - distance, 0)
+            between = between * GOLDEN + self._symbols[earlier]
+            is_open &= ~self._barred[earlier]
+            found = is_open & (cues[earlier] > 0)
+            self._leads[near[found]] = between[found]
             is_open &= ~found
+        self._blanks = bounds_of(self._gaps**4)
 
     def covering(self, start: int, end: int) -> slice:
         """The tokens that overlap these code points."""
@@ -112,16 +172,50 @@ class Tokens:
         """Keep every candidate segment clear of these code points."""
         self._barred[self.covering(start, end)] = True
 
-    def segments(self, step: int = POSITIONS_PER_STEP) -> Iterator[Segments]:
-        """All segments of up to ``MAX_TOKENS`` tokens that hold no barred one, ``step`` starts at a time."""
-        free, barred = np.flatnonzero(~self._barred), np.flatnonzero(self._barred)
-        blanks = bounds_of(self._gaps**4)
-        for done in range(0, len(free), step):
-            positions = free[done : done + step]
-            room = np.minimum(barred[np.searchsorted(barred, positions)] - positions, MAX_TOKENS)
-            yield self._featured(np.repeat(positions, room), ranges(0, room), blanks)
+    def free(self) -> np.ndarray:
+        """The positions at which a segment can start."""
+        return np.flatnonzero(~self._barred)
+
+    def segments(self, positions: np.ndarray | None = None, step: int = POSITIONS_PER_STEP) -> Iterator[Segments]:
+        """All segments of up to ``MAX_TOKENS`` tokens that hold no barred one, ``step`` starts at a time.
 
-    def _featured(self, firsts: np.ndarray, extras: np.ndarray, blanks: np.ndarray) -> Segments:
+        They start at the given free ``positions``, by default at all of them.
+        """
+        positions, barred = self.free() if positions is None else positions, np.flatnonzero(self._barred)
+        for done in range(0, len(positions), step):
+            firsts = positions[done : done + step]
+            room = np.minimum(barred[np.searchsorted(barred, firsts)] - firsts, MAX_TOKENS)
+            yield self._featured(np.repeat(firsts, room), ranges(0, room))
+
+    def contexts(self) -> np.ndarray:
+        """Per position, a hash of all that the features of its segments depend on, apart from their sizes."""
+        digits = np.diff(self._digits)
+        tokens = _together(mix(self._shapes), self._symbols, digits << 3 | self._gaps << 1 | self._barred)
+        # A context runs from the token before the position to the one after its longest segment.
+        padded, total = np.pad(tokens, (1, MAX_TOKENS)), self._leads.copy()
+        for offset in range(MAX_TOKENS + 2):
+            total *= GOLDEN
+            total += padded[offset : offset + len(tokens)]
+        return mix(total)
+
+    def ceilings(self, segments: Segments, crf: SemiMarkovCrf) -> np.ndarray:
+        """Per segment, a score that it exceeds as no kind, however long its words and gaps might be."""
+        firsts, extras, features = segments
+        sized = {
+            _BY_SYMBOL_AND_SIZE: self._symbols[firsts],
+            _BY_DIGITS_AND_SIZE: self._digit_counts(firsts, firsts + extras),
+        }
+        scores = crf.scores(Segments(firsts, extras, np.delete(features, [number - 1 for number in sized], axis=1)))
+        for number, values in sized.items():
+            distinct, places = np.unique(values, return_inverse=True)
+            every = _feature(number, np.repeat(distinct, len(_SIZES)), np.tile(_SIZES, len(distinct)))
+            scores += crf.weights[every.reshape(len(distinct), -1)].max(axis=1).take(places, axis=0)
+        return scores.max(axis=1)
+
+    def _digit_counts(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        return np.minimum(self._digits[lasts + 1] - self._digits[firsts], 24)
+
+    def _featured(self, firsts: np.ndarray, extras: np.ndarray) -> Segments:
         lasts, symbols, gaps = firsts + extras, self._symbols, self._gaps
 
         def pattern(values: np.ndarray) -> np.ndarray:
@@ -131,8 +225,8 @@ class Tokens:
 
         shapes, wording, lead = pattern(self._shapes), pattern(symbols), self._leads[firsts]
         size = np.log2(self.ends[lasts] - self.starts[firsts]).astype(np.int64)
-        digits = np.minimum(self._digits[lasts + 1] - self._digits[firsts], 24)
-        spacing = np.minimum(blanks[lasts + 1] - blanks[firsts + 1], 16)
+        digits = self._digit_counts(firsts, lasts)
+        spacing = np.minimum(self._blanks[lasts + 1] - self._blanks[firsts + 1], 16)
         features = [
             (extras, spacing),
             (shapes,),
@@ -149,8 +243,36 @@ class Tokens:
             (symbols[lasts + 1], gaps[lasts + 1]),
             (self._shapes[lasts], self._shapes[lasts + 1], gaps[lasts + 1]),
         ]
-        hashes = [_together(np.full(len(firsts), number), *parts) for number, parts in enumerate(features, 1)]
-        return Segments(firsts, extras, (np.array(hashes) >> (64 - FEATURE_BITS)).astype(np.int32).T)
+        return Segments(firsts, extras, np.array([_feature(n, *parts) for n, parts in enumerate(features, 1)]).T)
+
+
+class Screen:
+    """Rules out the positions at which a fitted CRF's weights prove that no entity starts.
+
+    Prose repeats few contexts, so those that were ruled out are remembered. One that is forgotten is judged again.
+    """
+
+    def __init__(self, crf: SemiMarkovCrf):
+        self._crf = crf
+        self._harmless = np.zeros(1 << CONTEXT_BITS, np.uint64)
+
+    def open_positions(self, tokens: Tokens) -> np.ndarray:
+        """The free positions that cannot be ruled out. Decoding these gives the same as decoding all."""
+        contexts, positions = tokens.contexts(), tokens.free()
+        slots = (contexts >> np.uint64(64 - CONTEXT_BITS)).view(np.int64)
+        positions = positions[(self._harmless[slots] != contexts)[positions]]
+        _, firsts, places = np.unique(contexts[positions], return_index=True, return_inverse=True)
+        examples, is_open = positions[firsts], np.zeros(len(contexts), bool)
+        for segments in tokens.segments(examples):
+            # The margin covers rounding, as a ceiling adds its weights in another order than a score does.
+            is_open[segments.starts[tokens.ceilings(segments, self._crf) > self._crf.least_score - 0.01]] = True
+        harmless = examples[~is_open[examples]]
+        self._harmless[slots[harmless]] = contexts[harmless]
+        return positions[is_open[examples][places]]
+
+
+def _feature(number: int, *parts: np.ndarray) -> np.ndarray:
+    return (_together(np.full(len(parts[0]), number), *parts) >> (64 - FEATURE_BITS)).astype(np.int32)
 
 
 def _together(*parts: np.ndarray) -> np.ndarray:

@@ -47,6 +47,11 @@ class SemiMarkovCrf:
         # Most segments are no entity. Starting from that spares the first lessons from having to show it.
         self.bias = -6.0
 
+    @property
+    def least_score(self) -> float:
+        """The score that an entity must exceed for two transitions to lift it above zero."""
+        return -2 * max(self.transitions.max(), 0)
+
     def learn(self, lessons: Sequence[Lesson], epochs: int) -> None:
         """Raise the conditional likelihood of the annotations by AdaGrad."""
         squares, transition_squares = np.ones_like(self.weights), np.ones_like(self.transitions)
@@ -111,7 +116,7 @@ class SemiMarkovCrf:
         opening = defaultdict(list)
         for segments in candidates:
             scores = self.scores(segments)
-            for row, kind in zip(*np.nonzero(scores + 2 * max(self.transitions.max(), 0) > 0), strict=True):
+            for row, kind in zip(*np.nonzero(scores > self.least_score), strict=True):
                 start = int(segments.starts[row])
                 opening[start].append((start + int(segments.extras[row]) + 1, int(kind), float(scores[row, kind])))
 
