@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from importlib import resources
 from random import Random
 
 import numpy as np
@@ -26,6 +28,10 @@ def found_in(text: str) -> list[tuple]:
     return [(name, coverage, text[start:end]) for name, coverage, start, end in INDEX.scan([text.encode()])[0]]
 
 
+def filed(name: str) -> str:
+    return (resources.files("tillwright.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
 def test_every_window_holds_a_fingerprint():
     hashes = np.random.default_rng(0).integers(50, size=1000)
     chosen = licenses.winnow(hashes)
@@ -58,6 +64,28 @@ def test_a_reflowed_and_edited_text_is_reported_with_its_coverage():
     assert found_in(" ".join(words[:40])) == []
 
 
+def test_the_span_of_a_whole_license_includes_its_disclaimer():
+    text = f"""{standard_templates()[0].text}
+    The software is provided "as is", without warranty of any kind, express or implied, including but not limited to
+    the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the
+    authors or copyright holders be liable for any claim, damages or other liability, whether in an action of
+    contract, tort or otherwise, arising from, out of or in connection with the software or the use or other
+    dealings in the software"""
+    assert found_in(f"{prose(1, 30)} {text}. {prose(2, 30)}") == [("MIT", 1.0, text)]
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"])
+def test_the_terms_of_a_license_are_found_without_the_header_in_its_appendix(name):
+    terms = "".join(filed(name).partition("END OF TERMS AND CONDITIONS")[:2]).strip()
+    assert found_in(terms) == [(name, 1.0, terms)]
+
+
+def test_half_a_long_license_is_no_match_and_is_not_aligned_anew_from_every_hit():
+    text, started = filed("GPL-3.0"), time.process_time()
+    assert found_in(f"{text[: len(text) // 2]} {' '.join(reversed(text[len(text) // 2 :].split()))}") == []
+    assert time.process_time() - started < 10
+
+
 def test_other_versions_are_not_mistaken_and_repeats_are_all_found():
     assert found_in("Licensed under the GNU General Public License, version 1. Released under the ABC License.") == []
     assert len(found_in("All rights reserved.\n" * 50)) == 50

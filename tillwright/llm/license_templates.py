@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -41,6 +43,38 @@ _GNU_HEADER = """is free software: you can redistribute it and/or modify it unde
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
 
+# What follows the granting clauses in the whole texts.
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE."""
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# The longer licenses in the folder license_texts, and where the appendix begins that copies often leave out.
+_FILED = (
+    ("Unlicense", "For more information"),
+    ("Apache-2.0", "APPENDIX: How to apply"),
+    ("MPL-2.0", "Exhibit A - Source Code Form"),
+    ("GPL-2.0", "How to Apply These Terms"),
+    ("GPL-3.0", "How to Apply These Terms"),
+    ("LGPL-2.1", "How to Apply These Terms"),
+    ("LGPL-3.0", None),
+    ("CC0-1.0", None),
+    ("CC-BY-3.0", "Creative Commons Notice"),
+)
+
 # Licenses by identifier, name in a short notice, and the words that identify them.
 _NAMED = (
     ("MIT", "MIT License", "MIT"),
@@ -69,7 +103,7 @@ _VERBS = ("Licensed", "Released", "Distributed", "Available")
 
 
 def standard_templates() -> list[Template]:
-    """Texts, headers and one-line notices of common licenses, and the reservation of all rights."""
+    """Whole texts, granting clauses, headers and notices of common licenses, and the reservation of all rights."""
     templates = [
         Template("MIT", _MIT),
         Template("ISC", _ISC),
@@ -80,6 +114,11 @@ def standard_templates() -> list[Template]:
         Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla 2"),
         Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
         Template("All-Rights-Reserved", "All rights reserved"),
+        Template("MIT", f"{_MIT} {_MIT_DISCLAIMER}"),
+        Template("ISC", f"{_ISC} {_ISC_DISCLAIMER}"),
+        Template("BSD-2-Clause", f"{_BSD} {_BSD_DISCLAIMER}"),
+        Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", "endorse"),
+        *_filed_templates(),
     ]
     notices = [(identifier, f"the {name}", essential) for identifier, name, essential in _NAMED]
     for identifier, name, version in _GNU:
@@ -93,3 +132,13 @@ def standard_templates() -> list[Template]:
         templates += [Template(identifier, f"{verb} under {name}", essential) for verb in _VERBS]
     identifiers = dict.fromkeys(template.license for template in templates)
     return templates + [Template(name, f"SPDX-License-Identifier: {name}", name) for name in identifiers]
+
+
+def _filed_templates() -> list[Template]:
+    """Each filed license from its first word to its last, with and without its appendix."""
+    templates = []
+    for identifier, appendix in _FILED:
+        text = (resources.files(__package__) / "license_texts" / f"{identifier}.txt").read_text(encoding="utf-8")
+        wordings = [text, text[: text.index(appendix)]] if appendix else [text]
+        templates += [Template(identifier, re.search(r"(?s)\w.*\w", wording)[0]) for wording in wordings]
+    return templates

@@ -41,6 +41,7 @@ class _Match(NamedTuple):
     score: int
     coverage: float
     license: str
+    is_accepted: bool
 
 
 def scan_licenses(
@@ -51,7 +52,8 @@ def scan_licenses(
     Case of A-Z, punctuation and line breaks do not matter. ``coverage`` is the share of the template's
     words that were aligned with equal ones. A span runs from the first such word to the last, in code points
     with an exclusive end. Of overlapping matches the best aligned stays, then the best covered, then the
-    license that sorts first.
+    license that sorts first. So a whole license is reported as one, while a granting clause, header or notice
+    that stands alone is measured against its own template.
 
     A null or empty text has no matches. Repeated rows and null ids are passed on as they are.
     """
@@ -115,6 +117,9 @@ class TemplateIndex:
             raise ValueError(f"Scan for at most {MAX_TEMPLATE_WORDS} words of templates at a time.")
         self._fingerprints = HashSet(np.array(list(postings), np.uint64))
         self._postings = [postings[fingerprint] for fingerprint in self._fingerprints.members.tolist()]
+        bags = [np.unique(np.array(words, np.uint64), return_counts=True) for _, words, _ in self._templates]
+        self._vocabulary = HashSet(np.concatenate([np.empty(0, np.uint64), *(words for words, _ in bags)]))
+        self._bags = [(self._vocabulary.find(words)[1], counts) for words, counts in bags]
 
     def scan(self, texts: Sequence[bytes]) -> list[list[tuple[str, float, int, int]]]:
         """For each text, its matches as (license, coverage, start, end)."""
@@ -122,14 +127,20 @@ class TemplateIndex:
         positions, fingerprints = self._fingerprints.find(words.grams(GRAM_WORDS))
         real = words.within_texts(positions, GRAM_WORDS)
         hits = np.column_stack([words.text_of(positions), positions, fingerprints])[real]
+        known = self._vocabulary.find(words.hashes)
 
-        found, covered_until = defaultdict(list), {}
+        # The hits along one diagonal of a rejected alignment would only repeat it, and a long text has thousands.
+        found, covered_until, rejected_until = defaultdict(list), {}, {}
         for text, position, fingerprint in hits.tolist():
             for template, offset in self._postings[fingerprint]:
-                if position > covered_until.get(template, -1):
-                    if match := self._align(words, text, position, template, offset):
+                diagonal = template, position - offset
+                if position > max(covered_until.get(template, -1), rejected_until.get(diagonal, -1)):
+                    match = self._align(words, known, text, position, template, offset)
+                    if match and match.is_accepted:
                         found[text].append(match)
                         covered_until[template] = match.last
+                    else:
+                        rejected_until[diagonal] = match.last if match else words.bounds[text + 1] - 1
 
         results = [[] for _ in texts]
         for text, matches in found.items():
@@ -138,19 +149,28 @@ class TemplateIndex:
                 results[text].append((match.license, match.coverage, *span.tolist()))
         return results
 
-    def _align(self, words: Words, text: int, position: int, template: int, offset: int) -> _Match | None:
+    def _align(
+        self, words: Words, known: tuple[np.ndarray, np.ndarray], text: int, position: int, template: int, offset: int
+    ) -> _Match | None:
+        """The alignment through a hit; None if the words along its diagonal could not make a match in any order.
+
+        ``known`` has the positions of the words that some template uses, and their numbers in the vocabulary.
+        """
         name, pattern, essential = self._templates[template]
         start = max(position - offset - BAND, words.bounds[text])
         end = min(position - offset + len(pattern) + BAND, words.bounds[text + 1])
+        (places, numbers), (needed, counts) = known, self._bags[template]
+        present = np.bincount(numbers[slice(*places.searchsorted([start, end]))], minlength=needed[-1] + 1)
+        if np.minimum(present[needed], counts).sum() / len(pattern) < self._min_coverage:
+            return None
         nearby, seed = tuple(words.hashes[start:end].tolist()), position - start
         if not essential.issubset(nearby):
             return None
         left_score, back, before = extend(pattern[:offset][::-1], nearby[:seed][::-1])
         right_score, ahead, after = extend(pattern[offset:], nearby[seed:])
         coverage = len(before + after) / len(pattern)
-        if coverage < self._min_coverage or not essential.issubset(before + after):
-            return None
-        return _Match(position - back, position + ahead - 1, left_score + right_score, coverage, name)
+        is_accepted = coverage >= self._min_coverage and essential.issubset(before + after)
+        return _Match(position - back, position + ahead - 1, left_score + right_score, coverage, name, is_accepted)
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
