@@ -146,3 +146,15 @@ def rows_scanned(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(n) for n in range(leaves.size()) if "parquet" in leaves.apply(n).nodeName()]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute ``rows``, with adaptive execution off, and tell how many rows were shuffled for that."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    steps, shuffled = [plan], 0
+    for step in steps:
+        steps.extend(step.children().apply(n) for n in range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            shuffled += step.metrics().apply("shuffleRecordsWritten").value()
+    return shuffled

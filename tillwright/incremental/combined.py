@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import scratch
 from tillwright.incremental import customers, fact_merge, products
 from tillwright.incremental.repairs import outdated
-from tillwright.incremental.revisions import FACT, revise_fact
+from tillwright.incremental.revisions import FACT, Revision, revise_fact
 from tillwright.model.aggregate import reconcile
+from tillwright.model.orders import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from tillwright.model.products import prepare as trimmed_listings
+from tillwright.operators import sieve
 from tillwright.operators.joins import lookup
 from tillwright.session import side_by_side
 from tillwright.warehouse.store import Warehouse
@@ -30,15 +33,12 @@ def apply_load(
         lambda: products.upsert_products(warehouse, product_updates),
         lambda: fact_merge.set_aside_orderless(warehouse, order_updates),
     )
-    buyers = customers.usable(customer_updates).select("customer_id", F.lit(True).alias("named_buyer")).distinct()
-    goods = trimmed_listings(product_updates).select("product_id", F.lit(True).alias("named_product")).distinct()
-    fact = warehouse.read(FACT)
-    marked = lookup(lookup(fact, buyers, "customer_id"), goods, "product_id", keys_like=fact)
-    named = marked.filter("named_buyer OR named_product").select(*FACT.columns)
+    buyers = customers.usable(customer_updates).select("customer_id")
+    goods = trimmed_listings(product_updates).select("product_id")
     merged, restated = side_by_side(
         warehouse.spark,
         lambda: fact_merge.order_changes(warehouse, order_updates),
-        lambda: outdated(named, *warehouse.dimensions()),
+        lambda: _restated_lines(warehouse, buyers, goods),
     )
     revise_fact(warehouse, merged.before(restated))
 
@@ -47,3 +47,26 @@ def record_reconciliation(warehouse: Warehouse) -> bool:
     """Store in ``ops.reconciliation`` how the aggregate compares with the fact, and tell whether they agree."""
     compared = reconcile(warehouse.read(FACT), warehouse.read(AGGREGATE_PROFIT))
     return warehouse.replace(Table("ops", "reconciliation", compared.schema), compared).first().reconciled
+
+
+def _restated_lines(warehouse: Warehouse, buyers: DataFrame, goods: DataFrame) -> Revision:
+    """Most updates change nothing that a line carries, so only the lines of the others are looked up again."""
+    stored, (dim_customer, dim_product) = warehouse.read_all_versions(FACT), warehouse.dimensions()
+    buyers, goods = side_by_side(
+        warehouse.spark,
+        lambda: _stale_ids(stored, buyers, dim_customer, CUSTOMER_ATTRIBUTES),
+        lambda: _stale_ids(stored, goods, dim_product, PRODUCT_ATTRIBUTES),
+    )
+    lines = scratch.checkpoint(sieve.sift(warehouse.read(FACT), buyers, goods))
+    marked = lookup(lines, buyers.withColumn("named_buyer", F.lit(True)), "customer_id")
+    marked = lookup(marked, goods.withColumn("named_product", F.lit(True)), "product_id", keys_like=lines)
+    named = scratch.checkpoint(marked.filter("named_buyer OR named_product").select(*FACT.columns))
+    return outdated(named, dim_customer, dim_product)
+
+
+def _stale_ids(lines: DataFrame, ids: DataFrame, dimension: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
+    """Those ``ids`` for which some line carries other attributes than the dimension has."""
+    (key,) = ids.columns
+    carried = sieve.sift(lines, ids).select(key, *attributes)
+    differing = carried.distinct().subtract(sieve.sift(dimension, ids).select(key, *attributes))
+    return scratch.checkpoint(differing.select(key).distinct().join(ids.distinct(), key))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tillwright import scratch
 from tillwright.model import orders
 from tillwright.model.aggregate import GRAIN, aggregate_profit
-from tillwright.operators.joins import matching, not_matching
+from tillwright.operators import sieve
+from tillwright.operators.joins import lookup
 from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.store import Warehouse
 from tillwright.warehouse.tables import AGGREGATE_PROFIT, FACT_ORDER, FACT_ORDER_QUARANTINE, VERSION, Table
@@ -26,10 +28,22 @@ class Revision:
     old: DataFrame
     new: DataFrame
 
+    @property
+    def touched(self) -> DataFrame:
+        """The old and the new lines."""
+        return self.old.unionByName(self.new)
+
+    @cached_property
+    def _keys(self) -> DataFrame:
+        return scratch.checkpoint(self.touched.select(*FACT.key).distinct())
+
+    def spared(self, lines: DataFrame) -> DataFrame:
+        """Those of some stored lines whose keys this revision leaves alone."""
+        return lookup(lines, self._keys, FACT.key, "left_anti", null_safe=True, keys_like=self.old, sparse=True)
+
     def before(self, other: Revision) -> Revision:
         """Both revisions as one. A key that both change gets its lines from this one."""
-        own = self.old.unionByName(self.new)
-        rest = (not_matching(lines, own, FACT.key, null_safe=True) for lines in (other.old, other.new))
+        rest = (scratch.checkpoint(self.spared(lines)) for lines in (other.old, other.new))
         return Revision(*map(DataFrame.unionByName, (self.old, self.new), rest))
 
 
@@ -50,9 +64,10 @@ def revise_fact(warehouse: Warehouse, revision: Revision, *, source: Table = FAC
 
 def _recomputed_groups(warehouse: Warehouse, revision: Revision) -> Amendment:
     """Totals are stored rounded, so a touched group is summed again from its lines in one pass over its year."""
-    touched = revision.old.unionByName(revision.new)
+    touched = revision.touched
     # Years have four digits, so they are few.
     groups, seen = scratch.checkpoint_and_measure(touched.select(*GRAIN).distinct(), years=F.collect_set("year"))
     stored = warehouse.read(FACT).filter(F.col("year").isin(seen["years"]) | F.col("year").isNull())
-    staying = not_matching(matching(stored, groups, GRAIN, null_safe=True), touched, FACT.key, null_safe=True)
-    return Amendment(AGGREGATE_PROFIT, aggregate_profit(staying.unionByName(revision.new)), groups)
+    totals = aggregate_profit(revision.spared(sieve.sift(stored, groups)).unionByName(revision.new))
+    wanted = lookup(totals, groups, GRAIN, "left_semi", null_safe=True, keys_like=groups)
+    return Amendment(AGGREGATE_PROFIT, scratch.checkpoint(wanted), groups)

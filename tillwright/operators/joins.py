@@ -3,6 +3,7 @@
 The side with one row per key is broadcast only if it is measured to be small. If instead the other
 side is small, its keys pick the needed rows out of the large one, which is then not shuffled. If both
 are large, both are shuffled, and the rows of hot keys, null among them, are salted over all partitions.
+Where few rows are expected to find a match, only those that pass a sieve of the keys are shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, DecimalType, IntegralType, StringType
 
 from tillwright import scratch
+from tillwright.operators import sieve
 from tillwright.operators.columns import quoted
-from tillwright.operators.sizes import input_bytes, is_small, is_stored, shuffle_partitions
+from tillwright.operators.sizes import input_bytes, is_small, is_small_alone, is_stored, shuffle_partitions
 
 Keys = str | Sequence[str]
 
@@ -43,11 +45,15 @@ def lookup(
     *,
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
+    sparse: bool = False,
+    narrow: bool = False,
 ) -> DataFrame:
     """Add the other columns of ``keyed``, which has one row per key or only a few, to ``rows``.
 
     Null keys match nothing unless ``null_safe`` is set. ``keys_like`` is a frame with the same
     keys as ``rows`` that is cheaper to search for hot keys, such as ``rows`` before earlier joins.
+    ``sparse`` says that most rows find no match, and that reading them twice is cheaper than shuffling them.
+    ``narrow`` says that ``keyed`` is a few columns of its input, and worth measuring on its own.
     """
     keys = key_list(on)
     if not is_small(keyed):
@@ -58,11 +64,15 @@ def lookup(
         if not is_stored(keyed):
             # Few keys may remain of a large input. Measuring them costs less than a needless shuffle of the rows.
             keyed = scratch.checkpoint(keyed)
-    if is_small(keyed):
+    if is_small(keyed) or (narrow and is_small_alone(keyed)):
         return _join(rows, keyed, keys, how, null_safe, broadcast=True)
     hot = hot_keys(rows if keys_like is None else keys_like, keys)
-    salted_rows, salted_keyed = _salt(rows, keyed, keys, hot)
-    return _join(salted_rows, salted_keyed, [*keys, "_salt"], how, null_safe).drop("_salt")
+    candidates, unmatched = sieve.split(rows, keyed.select(*map(quoted, keys))) if sparse else (rows, None)
+    salted_rows, salted_keyed = _salt(candidates, keyed, keys, hot)
+    joined = _join(salted_rows, salted_keyed, [*keys, "_salt"], how, null_safe).drop("_salt")
+    if sparse and how not in ("inner", "left_semi"):
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
 
 
 def matching(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool = False) -> DataFrame:
@@ -75,9 +85,10 @@ def not_matching(rows: DataFrame, other: DataFrame, on: Keys, *, null_safe: bool
     return lookup(rows, _key_set(other, on), on, "left_anti", null_safe=null_safe)
 
 
-def seek(stored: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+def seek(stored: DataFrame, wanted: DataFrame, on: Keys, keys_like: DataFrame | None = None) -> DataFrame:
     """Like :func:`matching`, for files sorted by the first key: their parts without a wanted key are not read."""
-    return matching(stored if is_small(stored) else _near(stored, wanted, key_list(on)[0]), wanted, on)
+    nearby = stored if is_small(stored) else _near(stored, wanted, key_list(on)[0])
+    return lookup(nearby, _key_set(wanted, on), on, "left_semi", keys_like=keys_like, sparse=True)
 
 
 def hot_keys(rows: DataFrame, on: Keys) -> list[int]:
@@ -113,7 +124,7 @@ def _salt(rows: DataFrame, keyed: DataFrame, keys: list[str], hot: list[int]) ->
     salts = shuffle_partitions(rows)
     values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _REPEATABLE)]
     salt = f"pmod(xxhash64({', '.join(['0', *values])}) % {salts} + spark_partition_id(), {salts})"
-    is_hot = f"{_key_hash(keys)} IN ({', '.join(map(str, hot))})" if hot else "false"
+    is_hot = _is_hot(keys, hot)
     return (
         rows.selectExpr("*", f"if({is_hot}, int({salt}), 0) AS _salt"),
         keyed.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"),
@@ -135,6 +146,10 @@ def _key_set(rows: DataFrame, on: Keys) -> DataFrame:
     return rows.select(*map(quoted, key_list(on))).distinct()
 
 
+def _is_hot(keys: list[str], hot: list[int]) -> str:
+    return f"{_key_hash(keys)} IN ({', '.join(map(str, hot))})" if hot else "false"
+
+
 def _key_hash(keys: list[str]) -> str:
     """Hashes the keys as text, so that an int on one side agrees with a bigint on the other."""
     return "xxhash64(" + ", ".join(f"CAST({quoted(key)} AS string)" for key in keys) + ")"

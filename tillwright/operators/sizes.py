@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillwright import filesystem
+from tillwright import filesystem, scratch
 
 # What Spark says of an input that it cannot measure.
 UNKNOWN_SIZE = 2**63 - 1
+# Leaving out columns and compressing the rest is not expected to shrink an input more than this.
+MAX_SHRINKAGE = 16
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -32,6 +34,20 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_small_alone(rows: DataFrame) -> bool:
+    """Whether ``rows``, some columns of a larger input, would be small as a table of their own.
+
+    If there is a chance of that, they are written to a passing folder and measured there.
+    """
+    spark = rows.sparkSession
+    threshold = spark._jconf.autoBroadcastJoinThreshold()
+    if input_bytes(rows) > MAX_SHRINKAGE * threshold:
+        return False
+    with filesystem.transient_folder(spark, scratch.shared_root(spark), "measured") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        return filesystem.bytes_in(spark, folder) <= threshold
+
+
 def is_stored(rows: DataFrame) -> bool:
     """Whether ``rows`` are all rows of one table or checkpoint, so that a copy would be no shorter."""
     plan = rows._jdf.queryExecution().analyzed()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tillwright.operators import sieve
 from tillwright.operators.columns import quoted
 from tillwright.sources.schemas import schema_of
 from tillwright.warehouse.tables import INT, Table
@@ -43,6 +44,20 @@ def stored_schema(table: Table) -> StructType:
     return schema_of(table.schema, {REMOVED: BooleanType(), NUMBER: INT})
 
 
+def current_rows(table: Table, base: DataFrame, changes: DataFrame, last: int) -> DataFrame:
+    """The table after amendments 1 to ``last``. Only rows whose key a later one may name are shuffled."""
+    columns, key = (list(map(quoted, names)) for names in (table.columns, table.key))
+    number = F.col(NUMBER)
+    added = changes.filter(~F.col(REMOVED)).select(*columns, NUMBER)
+    doubtful, current = sieve.split(base.select(*columns, F.lit(0).alias(NUMBER)), changes.select(*key))
+    if last > 1:
+        named_again, final = sieve.split(added.filter(number < last), changes.filter(number > 1).select(*key))
+        doubtful, current = doubtful.union(named_again), current.union(final)
+    latest = changes.groupBy(F.struct(*key).alias("_key")).agg(F.max(NUMBER).alias("_last"))
+    cleared = doubtful.join(latest, (F.struct(*key) == F.col("_key")) & (number < F.col("_last")), "left_anti")
+    return current.union(cleared).union(added.filter(number == last)).drop(NUMBER)
+
+
 def current_rows_sql(table: Table, base: str, amendments: str) -> str:
     """A query for the table as amended, given the names of the two relations."""
     columns, key = (", ".join(map(quoted, names)) for names in (table.columns, table.key))

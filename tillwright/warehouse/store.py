@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillwright import filesystem, scratch
 from tillwright.operators.columns import quoted
 from tillwright.operators.joins import Keys, not_matching, seek
+from tillwright.operators.sizes import is_small
 from tillwright.session import literal_frame, side_by_side
 from tillwright.warehouse import amendments, catalog
 from tillwright.warehouse.amendments import Amendment
@@ -98,22 +99,27 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. The frame stays valid until the second replacement from now."""
-        folder = self.location(table)
-        base = self.spark.read.schema(table.schema).parquet(folder).to(table.schema)
-        numbers = self._numbers_in(f"{folder}/{AMENDMENTS}")
-        if not numbers:
+        base, changes, last = self._stored(table)
+        if not last:
             return base
-        reader = self.spark.read.schema(amendments.stored_schema(table)).option("basePath", _amended_rows(folder))
-        changes = reader.parquet(*(_amended_rows(folder, number) for number in numbers))
+        if not is_small(changes):
+            return amendments.current_rows(table, base, changes, last)
         return self.spark.sql(amendments.current_rows_sql(table, "{base}", "{changes}"), base=base, changes=changes)
 
+    def read_all_versions(self, table: Table) -> DataFrame:
+        """The table's current rows and any superseded ones that are still stored. This needs no join."""
+        base, changes, last = self._stored(table)
+        return base.union(changes.filter(~F.col(amendments.REMOVED)).to(table.schema)) if last else base
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
         return self.read(table) if self.exists(table) else self._no_rows(table)
 
     def rows_for(self, table: Table, wanted: DataFrame, on: Keys) -> DataFrame:
         """The table's rows whose key occurs in ``wanted``, without reading the parts that cannot hold any."""
-        return seek(self.read_or_empty(table), wanted, on)
+        if not self.exists(table):
+            return self._no_rows(table)
+        return seek(self.read(table), wanted, on, keys_like=self.read_all_versions(table))
 
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         """The stored customer and product dimensions."""
@@ -216,6 +222,16 @@ class Warehouse:
         not_matching(rows, self.rows_for(table, rows, key), key).write.parquet(self.location(table), mode="append")
         self._announce_change(table)
 
+    def _stored(self, table: Table) -> tuple[DataFrame, DataFrame | None, int]:
+        """The rows as last replaced, the rows of all amendments since, and the number of the last one or 0."""
+        folder = self.location(table)
+        base = self.spark.read.schema(table.schema).parquet(folder).to(table.schema)
+        numbers = self._numbers_in(f"{folder}/{AMENDMENTS}")
+        if not numbers:
+            return base, None, 0
+        reader = self.spark.read.schema(amendments.stored_schema(table)).option("basePath", _amended_rows(folder))
+        return base, reader.parquet(*(_amended_rows(folder, number) for number in numbers)), max(numbers)
+
     def _numbers_in(self, folder: str) -> list[int]:
         return [int(name) for name in filesystem.names_in(self.spark, folder) if name.isdigit()]
 
