@@ -7,13 +7,13 @@ loads may repeat, come out of order or split a version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright import scratch
 from tillwright.incremental.revisions import FACT, Revision, revise_fact
 from tillwright.model import orders
-from tillwright.operators.joins import lookup, matching, not_matching
+from tillwright.operators.joins import lookup, not_matching
 from tillwright.session import side_by_side
 from tillwright.sources.schemas import ORDER_UPDATES
 from tillwright.warehouse.store import Warehouse
@@ -22,17 +22,19 @@ from tillwright.warehouse.tables import Table
 ORDERLESS_UPDATES = Table("gold", "order_updates_quarantine", ORDER_UPDATES)
 
 
-def merge_orders(warehouse: Warehouse, updates: DataFrame) -> None:
+def merge_orders(warehouse: Warehouse, updates: DataFrame) -> Revision:
     """Apply a load of order updates to the fact, its quarantine and, if stored, the profit aggregate.
 
     Only the orders that change and their aggregate groups are written. No stored file is touched, so a
-    crash loses nothing, and a load that broke off can simply be applied again.
+    crash loses nothing, and a load that broke off can simply be applied again. Returns the swapped lines.
     """
-    side_by_side(
+    _, revision = side_by_side(
         warehouse.spark,
         lambda: set_aside_orderless(warehouse, updates),
-        lambda: revise_fact(warehouse, order_changes(warehouse, updates)),
+        lambda: order_changes(warehouse, updates),
     )
+    revise_fact(warehouse, revision)
+    return revision
 
 
 def set_aside_orderless(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -45,16 +47,17 @@ def order_changes(warehouse: Warehouse, updates: DataFrame) -> Revision:
     incoming = orders.typed_lines(updates.filter(F.col("order_id").isNotNull())).to(FACT.schema)
     held = scratch.checkpoint(warehouse.rows_for(FACT, incoming, "order_id"))
     unseen = not_matching(incoming.distinct(), held, "update_id").withColumn("is_new", F.lit(True))
-    known = held.unionByName(unseen, allowMissingColumns=True)
-    current = scratch.checkpoint(current_lines(known, newest_versions(held.union(incoming))))
-    arriving = current.filter("is_new")
-    merged = orders.enrich(matching(current, arriving, "order_id"), *warehouse.dimensions())
-    return Revision(matching(held, arriving, "order_id"), scratch.checkpoint(merged.select(*FACT.columns)))
+    known = held.withColumn("is_new", F.lit(False)).unionByName(scratch.checkpoint(unseen))
+    is_revised = F.expr("bool_or(is_new) AND max(if(is_new, changed_at, NULL)) <=> max(changed_at)")
+    versions = newest_versions(known, is_revised.alias("is_revised"))
+    revised = scratch.checkpoint(mark_current(known, versions).filter("is_revised"))
+    merged = orders.enrich(revised.filter("is_current"), *warehouse.dimensions()).select(*FACT.columns)
+    return Revision(revised.filter("NOT is_new").select(*FACT.columns), scratch.checkpoint(merged))
 
 
-def newest_versions(lines: DataFrame) -> DataFrame:
-    """The greatest ``changed_at`` of each order, as ``newest``."""
-    return lines.groupBy("order_id").agg(F.max("changed_at").alias("newest"))
+def newest_versions(lines: DataFrame, *measures: Column) -> DataFrame:
+    """The greatest ``changed_at`` of each order, as ``newest``, and any further aggregates over its lines."""
+    return lines.groupBy("order_id").agg(F.max("changed_at").alias("newest"), *measures)
 
 
 def mark_current(lines: DataFrame, versions: DataFrame) -> DataFrame:

@@ -20,28 +20,37 @@ def typed_lines(orders: DataFrame) -> DataFrame:
     dated = snake_case_columns(orders).withColumns(
         {name: parse_day_first(F.col(name)) for name in ("order_date", "ship_date")}
     )
-    return dated.withColumns({"year": F.year("order_date"), "profit_rounded": round_money(F.col("profit"))})
+    return _with_derived(dated)
 
 
-def with_customers(lines: DataFrame, dim_customer: DataFrame, *further: str) -> DataFrame:
+def with_customers(lines: DataFrame, dim_customer: DataFrame, *further: str, narrow: bool = False) -> DataFrame:
     """Add the buyer's name, country and any ``further`` attributes. Ids are compared as they are."""
-    return lookup(lines, dim_customer.select("customer_id", *CUSTOMER_ATTRIBUTES, *further), "customer_id")
+    buyers = dim_customer.select("customer_id", *CUSTOMER_ATTRIBUTES, *further)
+    return lookup(lines, buyers, "customer_id", narrow=narrow)
 
 
-def with_products(lines: DataFrame, dim_product: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def with_products(
+    lines: DataFrame, dim_product: DataFrame, keys_like: DataFrame | None = None, *, narrow: bool = False
+) -> DataFrame:
     """Add the product's category and sub-category. Ids are compared as they are."""
-    return lookup(lines, dim_product.select("product_id", *PRODUCT_ATTRIBUTES), "product_id", keys_like=keys_like)
+    goods = dim_product.select("product_id", *PRODUCT_ATTRIBUTES)
+    return lookup(lines, goods, "product_id", keys_like=keys_like, narrow=narrow)
+
 
+def enrich(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *, narrow: bool = False) -> DataFrame:
+    """Look up all four attributes, replacing any the lines carry. No line is dropped or multiplied.
 
-def enrich(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Look up all four attributes, replacing any the lines carry. No line is dropped or multiplied."""
+    ``narrow`` measures just the attributes for a broadcast, which pays if lines far outnumber dimension rows.
+    """
     bare = lines.drop(*CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
-    return with_products(with_customers(bare, dim_customer), dim_product, keys_like=bare)
+    return with_products(with_customers(bare, dim_customer, narrow=narrow), dim_product, keys_like=bare, narrow=narrow)
 
 
 def fact(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *carried: str) -> DataFrame:
     """The fact's seventeen columns for raw order lines, followed by their ``carried`` columns."""
-    return enrich(typed_lines(orders), dim_customer, dim_product).select(*FACT_ORDER.columns, *carried)
+    # Deriving columns again after the joins keeps them out of any shuffle.
+    enriched = _with_derived(enrich(typed_lines(orders), dim_customer, dim_product, narrow=True))
+    return enriched.select(*FACT_ORDER.columns, *carried)
 
 
 def is_loss() -> Column:
@@ -62,3 +71,7 @@ def is_unmatched() -> Column:
 def quarantine(lines: DataFrame) -> DataFrame:
     """A copy of the unmatched fact lines. They stay in the fact too, and count in every total."""
     return lines.filter(is_unmatched())
+
+
+def _with_derived(dated: DataFrame) -> DataFrame:
+    return dated.withColumns({"year": F.year("order_date"), "profit_rounded": round_money(F.col("profit"))})
