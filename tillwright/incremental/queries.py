@@ -36,8 +36,8 @@ def aggregate_profit_incremental(spark: SparkSession, data_dir: str) -> DataFram
     shop = Shop(spark, data_dir)
     warehouse = temporary_warehouse(shop, *STAR, tables.FACT_ORDER_QUARANTINE, tables.AGGREGATE_PROFIT)
     before = warehouse.read(tables.AGGREGATE_PROFIT)
-    merge_orders(warehouse, shop.extract("order_updates"))
-    return mark_changed(warehouse.read(tables.AGGREGATE_PROFIT), before)
+    revision = merge_orders(warehouse, shop.extract("order_updates"))
+    return mark_changed(warehouse.read(tables.AGGREGATE_PROFIT), before, revision.touched)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import exact_sum, total
+from tillwright.operators import sieve
 
 # The customer's name follows from the id, so it is carried along but is not part of the grain.
 GRAIN = ("year", "category", "sub_category", "customer_id")
@@ -20,8 +21,15 @@ def aggregate_profit(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*GRAIN, "customer_name").agg(total("profit").alias("total_profit"))
 
 
-def mark_changed(aggregate: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``changed``: whether a group is missing from the ``earlier`` aggregate or had another total there."""
+def mark_changed(aggregate: DataFrame, earlier: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    """Add ``changed``: whether a group is missing from the ``earlier`` aggregate or had another total there.
+
+    If ``touched`` gives all lines that were added or removed in between, only their groups need comparing.
+    """
+    if touched is not None:
+        groups = touched.select(*GRAIN)
+        doubtful, same = sieve.split(aggregate, groups)
+        return mark_changed(doubtful, sieve.sift(earlier, groups)).union(same.withColumn("changed", F.lit(False)))
     group, result = F.struct(*GRAIN).alias("group"), F.struct("total_profit")
     compared = aggregate.select("*", group).join(earlier.select(group, result.alias("earlier")), "group", "left")
     return compared.select(*aggregate.columns, (~result.eqNullSafe(F.col("earlier"))).alias("changed"))
