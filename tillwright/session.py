@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -72,6 +73,29 @@ def settings_changed(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def read_small_files(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The frame or stream that ``read`` makes, with many small files to a task when they are listed and read.
+
+    By default Spark counts 4 MB for opening a file, and lists each named file in a task of its own. A scan takes
+    both settings from the session that made it, so ``read`` gets a copy of the session and no other job is affected.
+    """
+    reading = spark.newSession()
+    packing = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    for key, value in (packing | spark.conf.getAll).items():
+        # Settings of file systems, such as their credentials, do not start with "spark.".
+        if reading.conf.isModifiable(key) or not key.startswith("spark."):
+            reading.conf.set(key, value)
+    name = f"files_{uuid4().hex}"
+    read(reading).createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python tuples as a DataFrame whose size Spark knows and that needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

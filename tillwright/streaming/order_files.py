@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import scratch
 from tillwright.plans.tasks import rejected_files
+from tillwright.session import read_small_files
 from tillwright.sources import json_documents, landing
 from tillwright.sources.pieces import piece_schema, whole_files
 from tillwright.streaming.jobs import BATCH, StreamJob, append_batch, in_batch
@@ -26,22 +27,26 @@ def ingest_order_files(warehouse: Warehouse, folder: str, files_per_batch: int =
     A new stream reads the whole folder, so its first batch replaces the table. From then on the stream
     owns the table, and refuses to go on if a refresh has replaced it.
     """
+    spark, schema = warehouse.spark, landing.ORDERS.schema
 
     def apply(outlines: DataFrame, batch_id: int) -> None:
         warehouse.add_once(REJECTED, _rejected(outlines), "file_name")
         # At most ``files_per_batch`` names are collected.
         accepted = landing.probe(outlines, landing.ORDERS).filter("passed").select("file_name").collect()
         paths = [f"{folder}/{_without_wildcards(name)}" for (name,) in accepted]
-        rows = landing.data_rows(json_documents.records(warehouse.spark.read, paths, landing.ORDERS.schema))
+        records = read_small_files(spark, lambda session: json_documents.records(session.read, paths, schema))
+        rows = landing.data_rows(records)
         if batch_id == 0:
             warehouse.replace(STREAMED_ORDERS, in_batch(rows, batch_id))
         else:
             append_batch(warehouse, STREAMED_ORDERS, rows, batch_id)
 
-    # Uploads keep their own modification times, so a file must not be passed over for looking old.
-    reader = warehouse.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    arriving = json_documents.outlines(landing.ORDERS.restrict(reader), folder, landing.ORDERS.schema)
-    return StreamJob("order_files", warehouse, arriving, apply)
+    def arriving(session: SparkSession) -> DataFrame:
+        # Uploads keep their own modification times, so a file must not be passed over for looking old.
+        reader = session.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return json_documents.outlines(landing.ORDERS.restrict(reader), folder, schema)
+
+    return StreamJob("order_files", warehouse, read_small_files(spark, arriving), apply)
 
 
 def reject_empty_files(warehouse: Warehouse, folder: str) -> None:
