@@ -92,7 +92,7 @@ def fact_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry the quarantined order lines after the customer and product feeds, and tell which are resolved."""
     shop = Shop(spark, data_dir)
     warehouse = temporary_warehouse(shop, *STAR, tables.FACT_ORDER_QUARANTINE)
-    retried = repairs.replay_quarantine(warehouse, _updated_customers(shop), _updated_products(shop))
+    retried = repairs.replay_quarantine(warehouse, _updated_customers(warehouse, shop), _updated_products(shop))
     line = ("row_id", "order_id", "customer_id", "product_id", "year", "profit")
     return retried.select(*line, *CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES, "resolved")
 
@@ -101,7 +101,7 @@ def fact_year_backfill(spark: SparkSession, data_dir: str, year: int = 2023) ->
     """Rebuild one year of the stored fact against the updated dimensions, and summarize all years."""
     shop = Shop(spark, data_dir)
     warehouse = temporary_warehouse(shop, *STAR)
-    repairs.backfill_year(warehouse, year, _updated_customers(shop), _updated_products(shop))
+    repairs.backfill_year(warehouse, year, _updated_customers(warehouse, shop), _updated_products(shop))
     return coverage_by(warehouse.read(tables.FACT_ORDER), "year", "category")
 
 
@@ -123,8 +123,8 @@ def gated_daily_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_lines.publish_daily_loads(Warehouse.temporary(spark), Shop(spark, data_dir).extract("order_updates"))
 
 
-def _updated_customers(shop: Shop) -> DataFrame:
-    return customers.apply_updates(shop.dim_customer, shop.extract("customer_updates")).rows
+def _updated_customers(warehouse: Warehouse, shop: Shop) -> DataFrame:
+    return customers.apply_updates(warehouse.read(tables.DIM_CUSTOMER), shop.extract("customer_updates")).rows
 
 
 def _updated_products(shop: Shop) -> DataFrame:

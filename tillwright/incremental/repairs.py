@@ -26,16 +26,18 @@ def replay_quarantine(warehouse: Warehouse, dim_customer: DataFrame, dim_product
 def backfill_year(warehouse: Warehouse, year: int, dim_customer: DataFrame, dim_product: DataFrame) -> None:
     """Give all lines of one year the attributes of the given dimensions. Other years' files are not touched."""
     lines = warehouse.read(FACT).filter(F.col("year") == year)
-    revise_fact(warehouse, outdated(lines, dim_customer, dim_product), compact=False)
+    revise_fact(warehouse, outdated(lines, dim_customer, dim_product, narrow=True), compact=False)
 
 
-def outdated(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> Revision:
+def outdated(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *, narrow: bool = False) -> Revision:
     """The stored lines whose attributes differ from those of the dimensions, and what they should be."""
-    return _differences(_looked_up_again(lines, dim_customer, dim_product))
+    return _differences(_looked_up_again(lines, dim_customer, dim_product, narrow))
 
 
-def _looked_up_again(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return orders.enrich(lines.withColumn("stored", F.struct(*ATTRIBUTES)), dim_customer, dim_product)
+def _looked_up_again(
+    lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, narrow: bool = False
+) -> DataFrame:
+    return orders.enrich(lines.withColumn("stored", F.struct(*ATTRIBUTES)), dim_customer, dim_product, narrow=narrow)
 
 
 def _differences(retried: DataFrame) -> Revision:
