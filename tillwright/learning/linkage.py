@@ -22,6 +22,7 @@ from tillwright.model.customers import ATTRIBUTES
 from tillwright.operators.graphs import connected_components, with_components
 from tillwright.operators.joins import lookup
 from tillwright.operators.pairs import bundle, pairs_across, pairs_between, pairs_inside
+from tillwright.operators.sieve import maybe_repeated
 from tillwright.operators.similarity import similar_pairs
 
 TYPO_EDITS = 2
@@ -97,7 +98,7 @@ def _with_profiles(accounts: DataFrame) -> DataFrame:
 
 def _placeholders(profiles: DataFrame) -> DataFrame:
     """Each ``contact`` whose ``holders`` disagree on who they are. Being many does not count against them."""
-    words = _holders(profiles).select("contact", F.explode(F.array_append(_name_words(), "")).alias("word"))
+    words = _sharers(profiles).select("contact", F.explode(F.array_append(_name_words(), "")).alias("word"))
     shares = words.groupBy("contact", "word").count().groupBy("contact")
     agreeing = F.max(F.when(F.col("word") != "", F.col("count")).otherwise(1))
     judged = shares.agg(F.max("count").alias("holders"), agreeing.alias("agreeing"))
@@ -111,11 +112,12 @@ def _leader_pairs(profiles: DataFrame) -> DataFrame:
     compared with the block's first, which connects as much as all pairs would if the block is one person.
     """
     traits = F.concat(F.array_compact(F.array(*map(_trait, ("name", *CONTACTS, "area")))), _name_words())
-    compound = _holders(profiles).select("profile", "contact", F.explode(traits))
-    members = compound.union(_located(profiles)).toDF("second", "block", "trait")
+    compound = _sharers(profiles).select("profile", "contact", F.explode(traits))
+    namesakes = scratch.checkpoint(maybe_repeated(_located(profiles), ["area", "name"]))
+    members = compound.union(namesakes).toDF("second", "block", "trait")
     blocks = members.groupBy("block", "trait").agg(F.min("second").alias("first"), F.count("*").alias("members"))
-    stars = lookup(members, blocks.filter("members > 1"), ["block", "trait"], "inner").filter("first != second")
-    return stars.select("first", "second")
+    stars = lookup(members, blocks.filter("members > 1"), ["block", "trait"], "inner", sparse=True)
+    return stars.filter("first != second").select("first", "second")
 
 
 def _close_spellings(profiles: DataFrame) -> DataFrame:
@@ -135,7 +137,10 @@ def _pairs_across_groups(profiles: DataFrame, misspelt: DataFrame) -> DataFrame:
         return F.array(f"{profile}.area", f"{profile}.name")
 
     by_contact = _holders(profiles).select("profile", F.array("contact").alias("block"))
-    members = by_contact.union(_located(profiles).select("profile", spelling("profile")))
+    everyone = by_contact.union(_located(profiles).select("profile", spelling("profile")))
+    # A profile that is alone in its block meets no one, unless the block has a close spelling.
+    visited = misspelt.select(F.lit(None), F.explode(F.array(spelling("first"), spelling("second"))))
+    members = scratch.checkpoint(maybe_repeated(everyone.union(visited), ["block"]).filter("profile IS NOT NULL"))
     group = F.col("profile.customer_id")
     sizes = members.groupBy("block", group.alias("group")).count()
     largest = sizes.groupBy("block").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
@@ -165,6 +170,11 @@ def _holders(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("contact", F.explode(F.array_compact(F.array(*map(_trait, CONTACTS)))))
 
 
+def _sharers(profiles: DataFrame) -> DataFrame:
+    """The holders of contacts, without nearly all who are the only holder of theirs."""
+    return scratch.checkpoint(maybe_repeated(_holders(profiles), ["contact"]))
+
+
 def _trait(field: str) -> Column:
     return F.concat(F.lit(f"{field}:"), F.col("profile")[field])
 

@@ -7,9 +7,12 @@ the filter is full, so an exact step has to follow. Rows with equal keys pass or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import scratch
 from tillwright.operators.columns import quoted
 from tillwright.operators.sizes import is_small
 
@@ -34,6 +37,14 @@ def sift(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
     return rows.filter(" OR ".join(marks)).drop(*marks)
 
 
+def maybe_repeated(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """At least the rows whose key is on another row too. Only hashes are shuffled, into ``partitions`` if given."""
+    hashed = rows.withColumn("_key", F.xxhash64(*map(quoted, on)))
+    hashes = hashed.select("_key").repartition(partitions, "_key") if partitions else hashed
+    repeated = scratch.checkpoint(hashes.groupBy("_key").count().filter("count > 1").drop("count"))
+    return split(hashed, repeated)[0].drop("_key")
+
+
 def _marked(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
     names = list(map(quoted, keys.columns))
     if rows.select(*names).dtypes != keys.dtypes:
