@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillwright import filesystem, scratch
 from tillwright.functions.text import snake_case_of
 from tillwright.operators.joins import lookup, not_matching
+from tillwright.session import read_small_files
 from tillwright.sources import schemas
 from tillwright.sources.csv_files import read_csv
 from tillwright.sources.json_documents import read_json
@@ -56,13 +57,13 @@ def scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
 
     Spark's readers pass over files of zero bytes, so the listing is added.
     """
-    decoded = source.read(source.restrict(spark.read), folder, source.schema)
+    decoded = read_small_files(spark, lambda session: source.read(source.restrict(session.read), folder, source.schema))
     return decoded.unionByName(list_files(spark, folder, source), allowMissingColumns=True)
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A text that changes when a file with content is added to the folder, removed from it or modified."""
-    files = spark.read.format("binaryFile").load(folder)
+    files = read_small_files(spark, lambda session: session.read.format("binaryFile").load(folder))
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{filesystem.qualified(spark, folder)} with {count} files, listing {digest}"
 
