@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import scratch
 from tillwright.functions.dates import parse_day_first
 from tillwright.functions.money import round_money
+from tillwright.operators import sieve
 from tillwright.operators.columns import snake_case_columns
 from tillwright.operators.joins import lookup
+from tillwright.operators.sizes import is_small
 from tillwright.warehouse.tables import FACT_ORDER
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "country")
@@ -53,6 +56,18 @@ def fact(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *ca
     return enriched.select(*FACT_ORDER.columns, *carried)
 
 
+def unmatched_fact(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The :func:`quarantine` of the fact. Lines whose two ids are sound are not shuffled to be joined."""
+    if is_small(dim_customer) and is_small(dim_product):
+        return quarantine(fact(orders, dim_customer, dim_product))
+    lines = snake_case_columns(orders)
+    buyers = scratch.checkpoint(dim_customer.select("customer_id", *CUSTOMER_ATTRIBUTES))
+    goods = scratch.checkpoint(dim_product.select("product_id", *PRODUCT_ATTRIBUTES))
+    sound = {"customer_id": buyers.dropna(subset="customer_name"), "product_id": goods.dropna(subset="category")}
+    unsound = (scratch.checkpoint(lines.select(key).distinct().join(sound[key], key, "left_anti")) for key in sound)
+    return quarantine(fact(scratch.checkpoint(sieve.sift(lines, *unsound)), buyers, goods))
+
+
 def is_loss() -> Column:
     """Whether a line lost money; null if its profit is unknown."""
     return F.col("profit") < 0

@@ -117,7 +117,8 @@ def dim_product_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the order lines that found no customer name or no product category."""
-    unmatched = orders.quarantine(Shop(spark, data_dir).fact)
+    shop = Shop(spark, data_dir)
+    unmatched = orders.unmatched_fact(shop.raw_orders, shop.dim_customer, shop.dim_product)
     return Warehouse.temporary(spark).replace(tables.FACT_ORDER_QUARANTINE, unmatched)
 
 
