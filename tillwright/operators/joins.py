@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, DecimalType, IntegralType, StringType
 
@@ -103,6 +103,11 @@ def hot_keys(rows: DataFrame, on: Keys) -> list[int]:
     return [key_hash for key_hash, count in frequent if count * most >= total]
 
 
+def has_hot_key(rows: DataFrame, on: Keys) -> Column:
+    """Whether a row's key is one of the :func:`hot_keys`."""
+    return F.expr(_is_hot(key_list(on), hot_keys(rows, on)))
+
+
 def _near(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """A filter that reaches the file reader and keeps at least the rows with a wanted value of ``key``."""
     if not isinstance(wanted.schema[key].dataType, StringType | IntegralType):

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import total
+from tillwright.operators.joins import has_hot_key
+from tillwright.operators.sizes import partitions_for
+
+LINE_BYTES_PER_TASK = 4 << 20
 
 
 def totals(lines: DataFrame) -> DataFrame:
-    """One row per order. A ``customer_count`` above 1 shows lines that disagree on the buyer."""
-    return (
-        lines.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.min("order_date").alias("order_date"),
-            F.max("ship_date").alias("last_ship_date"),
-            F.sum("quantity").alias("units"),
-            total("price").alias("revenue"),
-            total("profit").alias("total_profit"),
-        )
+    """One row per order. A ``customer_count`` above 1 shows lines that disagree on the buyer.
+
+    Most orders have too few lines to shrink before a shuffle, so they are dealt out whole, a bounded amount per
+    task. Only huge orders are reduced where their lines lie.
+    """
+    identified = lines.filter(F.col("order_id").isNotNull())
+    is_huge = has_hot_key(identified, "order_id")
+    usual = identified.filter(~is_huge).repartition(partitions_for(lines, LINE_BYTES_PER_TASK), "order_id")
+    huge = _per_order(identified.filter(is_huge), F.count_distinct)
+    return _per_order(usual, lambda name: F.size(F.collect_set(name)).cast("long")).union(huge)
+
+
+def _per_order(lines: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+    return lines.groupBy("order_id").agg(
+        F.count("*").alias("line_count"),
+        count_distinct("product_id").alias("product_count"),
+        count_distinct("customer_id").alias("customer_count"),
+        F.min("order_date").alias("order_date"),
+        F.max("ship_date").alias("last_ship_date"),
+        F.sum("quantity").alias("units"),
+        total("price").alias("revenue"),
+        total("profit").alias("total_profit"),
     )
 
 
