@@ -24,7 +24,9 @@ class Upsert:
 
     def with_actions(self, stored: DataFrame) -> DataFrame:
         """The rows as stored, each marked ``inserted``, ``updated``, ``unchanged`` or ``kept``."""
-        marked = lookup(stored, self.changes.select("update_id", "action"), "update_id")
+        actions, is_original = self.changes.select("update_id", "action"), F.col("update_id").isNull()
+        updated = lookup(stored.filter(~is_original), actions, "update_id", keys_like=actions)
+        marked = updated.unionByName(stored.filter(is_original), allowMissingColumns=True)
         return marked.withColumn("action", F.coalesce("action", F.lit("kept"))).drop(*VERSION_ORDER)
 
 
