@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright import scratch
 from tillwright.operators.joins import Keys, key_list
 from tillwright.operators.pairs import bundle, pairs_across, pairs_between, pairs_inside
+from tillwright.operators.sieve import maybe_repeated
 
 # Blocks of up to this many rows are compared directly, which is cheaper than signing their texts.
 QUIET_BLOCK = 64
 # Up to this length a text is signed with its deletion variants, whose number grows with its square.
 SHORT_TEXT = 32
+# A text has up to some hundreds of signatures, so a task makes or counts those of only this many.
+TEXTS_PER_TASK = 2000
 
 
 def similar_pairs(rows: DataFrame, block: Keys, item: Column, text: Column, max_edits: int) -> DataFrame:
@@ -40,14 +44,7 @@ def _close_in_crowds(crowded: DataFrame, max_edits: int) -> DataFrame:
     spelled = members.select(F.struct("block", "member.text").alias("spelling"), "member")
     alike = bundle(spelled, "spelling", "member", QUIET_BLOCK)
 
-    signed = alike.select("spelling").distinct()
-    signed = signed.withColumn("signature", F.explode(_signatures(F.col("spelling.text"), max_edits)))
-    buckets = bundle(
-        signed.select("spelling", F.xxhash64("spelling.block", "signature").alias("bucket")),
-        "bucket",
-        "spelling",
-        QUIET_BLOCK,
-    )
+    buckets = bundle(_shared_buckets(alike.select("spelling").distinct(), max_edits), "bucket", "spelling", QUIET_BLOCK)
     candidates = pairs_inside(buckets).union(pairs_across(buckets, "bucket"))
     close = candidates.filter((F.col("first.block") == F.col("second.block")) & (_distance(max_edits) >= 0)).distinct()
     tiles = close.join(alike.selectExpr("spelling AS first", "items"), "first").join(
@@ -56,6 +53,16 @@ def _close_in_crowds(crowded: DataFrame, max_edits: int) -> DataFrame:
     return pairs_inside(alike).union(pairs_across(alike, "spelling")).union(pairs_between(tiles))
 
 
+def _shared_buckets(spellings: DataFrame, max_edits: int) -> DataFrame:
+    """A ``bucket`` for each signature of each ``spelling``, leaving out nearly all that no other spelling has."""
+    spellings, size = scratch.checkpoint_and_measure(spellings, rows=F.count("*"))
+    tasks = size["rows"] // TEXTS_PER_TASK + 1
+    signatures = F.explode(_signatures(F.col("spelling.text"), max_edits))
+    signed = spellings.repartition(tasks, F.xxhash64("spelling")).withColumn("signature", signatures)
+    buckets = signed.select("spelling", F.xxhash64("spelling.block", "signature").alias("bucket"))
+    return scratch.checkpoint(maybe_repeated(buckets, ["bucket"], tasks))
+
+
 def _distance(max_edits: int) -> Column:
     """The distance between the texts of ``first`` and ``second``; -1 if it is above ``max_edits``."""
     return F.levenshtein("first.text", "second.text", max_edits)
