@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from tillwright.sources import landing
+import random
+
+from tests.support import customer, plan_of, product, values
+from tests.uploads import customer_workbook, land, product_file
+from tillwright.sources import csv_files, landing
 
 
 def test_small_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_path):
@@ -14,3 +18,31 @@ def test_small_files_share_tasks_and_the_session_keeps_its_settings(spark, tmp_p
     pieces = landing.scan(plain, str(tmp_path), landing.ORDERS)
     assert pieces.rdd.getNumPartitions() < 20 and landing.probe(pieces, landing.ORDERS).count() == 640
     assert plain.conf.getAll == settings
+
+
+def test_small_files_are_read_once_from_one_listing(spark, tmp_path):
+    files = {"1.csv": product_file(product()), "2.XLSX": customer_workbook(customer()), "csv": "no extension"}
+    listing = landing.list_folder(spark, land(tmp_path, files))
+    (tmp_path / "3.csv").write_text("landed after the listing")
+    for source, name in (landing.PRODUCTS, "1.csv"), (landing.CUSTOMERS, "2.XLSX"):
+        pieces = landing.scan(spark, listing, source)
+        assert plan_of(pieces).count("FileScan") == 1
+        assert values(landing.probe(pieces, source), "file_name", "passed") == [(name, True)]
+
+
+def test_a_csv_file_reads_the_same_whole_and_split(spark, tmp_path, monkeypatch):
+    # Corrupt text, made up for the test.
+    scraps = [*(text.encode() for text in ',,,,"""\n\n\r\\ \t\0#aé01\ufeff\ufffe\uffff'), b"\r\n", b"\xff", b"\xe2\x82"]
+    chance = random.Random(1)
+    bodies = [b"".join(chance.choices(scraps, k=chance.randrange(60))) for _ in range(400)]
+    bodies += [b"", b"\n", "\ufeff", "\ufeff\n", "\ufeff" + product_file(product())]
+    folder = land(tmp_path, {f"{number}.csv": body for number, body in enumerate(bodies)})
+
+    def read(limit: int) -> tuple[list, list]:
+        monkeypatch.setattr(csv_files, "MAX_WHOLE_BYTES", limit)
+        pieces = landing.scan(spark, folder, landing.PRODUCTS)
+        return values(landing.probe(pieces, landing.PRODUCTS)), values(landing.data_rows(pieces))
+
+    verdicts, rows = read(0)
+    assert len(verdicts) == len(bodies) and len(rows) > 500
+    assert read(1000) == read(40) == (verdicts, rows)

@@ -86,14 +86,15 @@ def refresh(
     kept and only the others are done. Rows that are already loaded cannot be recognised again, so a run on
     them always starts afresh, as does one with ``resume=False``. ``on_publish`` is told of each new table.
     """
-    source = None
+    source, inputs = None, sources
     if isinstance(sources, str):
-        source = f"{landing.fingerprint(warehouse.spark, sources)}, prices by {price_order}"
+        inputs = landing.list_folder(warehouse.spark, sources)
+        source = f"{landing.fingerprint(inputs)}, prices by {price_order}"
     run = Run.latest(warehouse)
     broke_off = run.outcomes and run.outcomes.keys() < NEEDS.keys()
     if not (resume and broke_off and source is not None and run.source == source):
         run = run.following(source)
-    work = _work(warehouse, sources, price_order)
+    work = _work(warehouse, inputs, price_order)
 
     def perform(*names: str) -> None:
         for task in names:
@@ -113,10 +114,10 @@ def refresh(
 
 
 def _work(
-    warehouse: Warehouse, sources: str | Mapping[str, DataFrame], price_order: PriceOrder
+    warehouse: Warehouse, sources: landing.Listing | Mapping[str, DataFrame], price_order: PriceOrder
 ) -> dict[str, Callable[[], Build]]:
     def bronze(source: landing.Source) -> Build:
-        if isinstance(sources, str):
+        if isinstance(sources, landing.Listing):
             return tasks.bronze_from_files(warehouse, source, sources)
         return tasks.bronze_from_rows(warehouse, source, sources[source.name])
 

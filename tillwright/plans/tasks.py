@@ -44,7 +44,7 @@ def rejected_files(source: landing.Source) -> Table:
     return Table("ops", f"rejected_{source.name}_files", REJECTED_FILE)
 
 
-def bronze_from_files(warehouse: Warehouse, source: landing.Source, folder: str) -> Build:
+def bronze_from_files(warehouse: Warehouse, source: landing.Source, folder: str | landing.Listing) -> Build:
     """Load a source's landed files. Rejected files are listed whatever the gate says, and halt nothing."""
     pieces = landing.scan(warehouse.spark, folder, source)
     if not source.probed_apart:

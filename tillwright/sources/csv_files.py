@@ -1,28 +1,68 @@
-"""CSV files with a header and one record per line. Large files are split across tasks."""
+"""CSV files with a header and one record per line. Large files are split across tasks.
+
+Setting up Spark's file readers takes far longer than parsing a small file, so those are read whole, once.
+"""
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.operators.columns import quoted
-from tillwright.sources.pieces import file_name
+from tillwright.sources.pieces import Files, file_name
 
 # One cell after its comma: an optional quoted part, then whatever stands before the next comma.
 CELL = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*)'
+NOT_BLANK = r"[^\x00- ]"
+MAX_WHOLE_BYTES = 4 << 20
+# ``from_csv`` ends a record at U+FFFF. That character is spelled with U+FFFE, and so is U+FFFE itself.
+RESPELLED = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 
 
-def read_csv(reader: DataFrameReader, folder: str, schema: StructType) -> DataFrame:
+def read_csv(files: Files, schema: StructType) -> DataFrame:
     """Decode files into pieces, binding fields to the text columns of ``schema`` by position.
 
     Lines end in LF or CRLF, inner quotes are doubled and backslashes are plain characters. Missing
     and empty fields are null; surplus fields, blank lines and a byte-order mark are ignored.
     """
-    reader = reader.option("lineSep", "\n")
-    headers = _first_lines(reader.text(folder)).select("file_name", _cells(F.col("line")).alias("headers"))
-    fields = [F.nullif(_without_line_end(F.col(quoted(name))), F.lit("")).alias(name) for name in schema.names]
-    records = reader.csv(folder, schema, header=True, escape='"').select(
+    limit = min(MAX_WHOLE_BYTES, files.whole.sparkSession._jconf.filesMaxPartitionBytes())
+    is_large = F.col("size") > limit
+    pieces = _read_whole(files.whole.filter(~is_large), schema)
+    if files.whole.filter(is_large).isEmpty():
+        return pieces
+    return pieces.unionByName(_read_split(files.reader, files.folder, schema, limit))
+
+
+def _read_whole(files: DataFrame, schema: StructType) -> DataFrame:
+    """One piece per file."""
+
+    def record(cells: Column) -> Column:
+        return F.struct(*(_field(_as_written(cells[name])).alias(name) for name in schema.names))
+
+    text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF", "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_BLANK))
+    filled = files.filter(F.col("content") != F.lit(BOM_UTF8)).select("file_name", lines.alias("lines"))
+    body = F.slice("lines", 2, F.size("lines"))
+    layout = F.lit(", ".join(f"{quoted(name)} string" for name in schema.names))
+    parsed = F.transform(body, lambda line: F.from_csv(_respelled(line), layout, {"escape": '"'}))
+    return filled.select(
+        "file_name",
+        _cells(_without_line_end(F.coalesce(F.get("lines", 0), F.lit("")))).alias("headers"),
+        F.size(body).cast("long").alias("row_count"),
+        F.transform(parsed, record).alias("records"),
+    )
+
+
+def _read_split(reader: DataFrameReader, folder: str, schema: StructType, limit: int) -> DataFrame:
+    """One piece per header and one per record, of the files of more than ``limit`` bytes."""
+    reader, is_large = reader.option("lineSep", "\n"), F.col("_metadata.file_size") > limit
+    lines = reader.text(folder).filter(is_large)
+    headers = _first_lines(lines).select("file_name", _cells(F.col("line")).alias("headers"))
+    fields = [_field(F.col(quoted(name))).alias(name) for name in schema.names]
+    records = reader.csv(folder, schema, header=True, escape='"').filter(is_large).select(
         file_name(), F.lit(1).cast("long").alias("row_count"), F.array(F.struct(*fields)).alias("records")
     )
     return headers.unionByName(records, allowMissingColumns=True)
@@ -35,7 +75,7 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     """
     opening = lines.filter("_metadata.file_block_start = 0")
     numbered = opening.select(file_name(), "value", F.monotonically_increasing_id().alias("position"))
-    place = F.when(F.col("value").rlike(r"[^\x00- ]"), F.col("position"))
+    place = F.when(F.col("value").rlike(NOT_BLANK), F.col("position"))
     first = F.coalesce(F.min_by("value", place), F.lit(""))
     return numbered.groupBy("file_name").agg(_without_line_end(first).alias("line"))
 
@@ -47,5 +87,22 @@ def _cells(line: Column) -> Column:
     return F.array_remove(cells, "")
 
 
+def _field(cell: Column) -> Column:
+    text = _without_line_end(cell)
+    return F.when(text != "", text)
+
+
+def _respelled(text: Column) -> Column:
+    for character, spelling in RESPELLED.items():
+        text = F.replace(text, F.lit(character), F.lit(spelling))
+    return text
+
+
+def _as_written(text: Column) -> Column:
+    for character, spelling in reversed(RESPELLED.items()):
+        text = F.replace(text, F.lit(spelling), F.lit(character))
+    return text
+
+
 def _without_line_end(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "")

@@ -17,14 +17,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tillwright.operators.columns import quoted
-from tillwright.sources.pieces import Reader, file_name, piece_schema, whole_files
+from tillwright.sources.pieces import Files, file_name, piece_schema
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_json(reader: DataFrameReader, folder: str, schema: StructType) -> DataFrame:
+def read_json(files: Files, schema: StructType) -> DataFrame:
     """Decode documents into pieces. Anything but a valid document is unreadable."""
-    return outlines(reader, folder, schema).unionByName(records(reader, folder, schema), allowMissingColumns=True)
+    rows = records(files.reader, files.folder, schema)
+    return outlines(files.whole, schema).unionByName(rows, allowMissingColumns=True)
 
 
 def records(reader: DataFrameReader, paths: str | list[str], schema: StructType) -> DataFrame:
@@ -33,7 +34,7 @@ def records(reader: DataFrameReader, paths: str | list[str], schema: StructType)
     return rows.select(file_name(), F.array(F.struct(*map(quoted, schema.names))).alias("records"))
 
 
-def outlines(reader: Reader, folder: str, schema: StructType) -> DataFrame:
+def outlines(documents: DataFrame, schema: StructType) -> DataFrame:
     """One piece per document, without records: its top-level keys and its number of objects, if it is valid."""
     output = piece_schema(schema)[:-1]
     arrow_schema = to_arrow_schema(output)
@@ -66,5 +67,5 @@ def outlines(reader: Reader, folder: str, schema: StructType) -> DataFrame:
             found = [{"file_name": name, **outline(content.as_buffer())} for name, content in files]
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    found = whole_files(reader, folder).mapInArrow(inspect, output)
+    found = documents.select("file_name", "content").mapInArrow(inspect, output)
     return found.withColumn("records", F.lit(None).cast(ArrayType(schema)))

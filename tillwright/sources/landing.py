@@ -16,7 +16,7 @@ from tillwright.session import read_small_files
 from tillwright.sources import schemas
 from tillwright.sources.csv_files import read_csv
 from tillwright.sources.json_documents import read_json
-from tillwright.sources.pieces import Reader, file_name
+from tillwright.sources.pieces import Files, Reader, extension, file_name, whole_files
 from tillwright.sources.workbooks import read_workbooks
 
 
@@ -32,13 +32,13 @@ class Source:
     schema: StructType
     required: tuple[str, ...]
     needs_rows: bool
-    read: Callable[[Reader, str, StructType], DataFrame]
+    read: Callable[[Files, StructType], DataFrame]
     probed_apart: bool = False
 
     def restrict(self, reader: Reader) -> Reader:
         """Make a reader see only this source's files, whatever the case of their extension."""
-        extension = "".join(f"[{letter}{letter.upper()}]" for letter in self.extension)
-        return reader.option("pathGlobFilter", f"*.{extension}")
+        letters = "".join(f"[{letter}{letter.upper()}]" for letter in self.extension)
+        return reader.option("pathGlobFilter", f"*.{letters}")
 
 
 ORDERS = Source("orders", "json", schemas.ORDER_SOURCE, schemas.ORDER_REQUIRED, True, read_json, probed_apart=True)
@@ -47,25 +47,43 @@ PRODUCTS = Source("products", "csv", schemas.PRODUCT_SOURCE, schemas.PRODUCT_REQ
 SOURCES = (ORDERS, CUSTOMERS, PRODUCTS)
 
 
+@dataclass(frozen=True)
+class Listing:
+    """A folder's whole files. One thread lists a folder while the cluster waits, so its readers share the result."""
+
+    folder: str
+    files: DataFrame
+
+
+def list_folder(spark: SparkSession, folder: str) -> Listing:
+    """List the files of all sources, opening none."""
+    return Listing(folder, read_small_files(spark, lambda session: whole_files(session.read, folder)))
+
+
 def list_files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """The ``file_name`` of each of a source's files, empty ones too, from Spark's own listing."""
     return filesystem.file_uris(source.restrict(spark.read).text(folder)).select(file_name("uri"))
 
 
-def scan(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+def scan(spark: SparkSession, folder: str | Listing, source: Source) -> DataFrame:
     """The pieces of a source's files, with at least one piece for every file in the folder.
 
     Spark's readers pass over files of zero bytes, so the listing is added.
     """
-    decoded = read_small_files(spark, lambda session: source.read(source.restrict(session.read), folder, source.schema))
-    return decoded.unionByName(list_files(spark, folder, source), allowMissingColumns=True)
+    listing = list_folder(spark, folder) if isinstance(folder, str) else folder
+    whole = listing.files.filter(F.col("extension") == source.extension)
+    decoded = read_small_files(
+        spark, lambda session: source.read(Files(whole, source.restrict(session.read), listing.folder), source.schema)
+    )
+    listed = filesystem.file_uris(listing.files).filter(extension("uri") == source.extension)
+    return decoded.unionByName(listed.select(file_name("uri")), allowMissingColumns=True)
 
 
-def fingerprint(spark: SparkSession, folder: str) -> str:
+def fingerprint(listing: Listing) -> str:
     """A text that changes when a file with content is added to the folder, removed from it or modified."""
-    files = read_small_files(spark, lambda session: session.read.format("binaryFile").load(folder))
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{filesystem.qualified(spark, folder)} with {count} files, listing {digest}"
+    files = listing.files
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "size", "modificationTime"))).first()
+    return f"{filesystem.qualified(files.sparkSession, listing.folder)} with {count} files, listing {digest}"
 
 
 def file_id() -> Column:

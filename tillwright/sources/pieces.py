@@ -14,6 +14,8 @@ A file yields any number of pieces, so a large one can be spread over many rows
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -24,6 +26,15 @@ from tillwright.sources.schemas import LONG, STRING, schema_of
 Reader = DataFrameReader | DataStreamReader
 
 
+@dataclass(frozen=True)
+class Files:
+    """A source's files: already listed as :func:`whole_files`, or through a ``reader`` that lists ``folder`` anew."""
+
+    whole: DataFrame
+    reader: DataFrameReader
+    folder: str
+
+
 def piece_schema(record: StructType) -> StructType:
     """The schema of pieces whose data rows have the schema ``record``."""
     return schema_of(
@@ -36,7 +47,17 @@ def file_name(uri: str = "_metadata.file_path") -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
+def extension(name: str) -> Column:
+    """The letters after the last dot of the file name or URI in the column ``name``, in lower case."""
+    return F.lower(F.regexp_extract(name, r"\.([A-Za-z]+)\z", 1)).alias("extension")
+
+
 def whole_files(reader: Reader, folder: str) -> DataFrame:
-    """The ``file_name`` and binary ``content`` of each file that is not empty."""
+    """The ``file_name``, ``extension``, ``size`` and binary ``content`` of each file that is not empty.
+
+    Filters on the first three are answered from the listing, and open no file.
+    """
     layout = "path string, modificationTime timestamp, length long, content binary"
-    return reader.load(folder, format="binaryFile", schema=layout).select(file_name(), "content")
+    files = reader.load(folder, format="binaryFile", schema=layout)
+    listed = file_name(), extension("_metadata.file_name"), F.col("_metadata.file_size").alias("size")
+    return files.select(*listed, "path", "modificationTime", "content")

@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwright.sources import xlsx
-from tillwright.sources.pieces import piece_schema, whole_files
+from tillwright.sources.pieces import Files, piece_schema
 
 ROWS_PER_PIECE = 5000
 
@@ -19,7 +19,7 @@ ROWS_PER_PIECE = 5000
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_workbooks(reader: DataFrameReader, folder: str, schema: StructType) -> DataFrame:
+def read_workbooks(files: Files, schema: StructType) -> DataFrame:
     """Decode the first tab of each workbook into pieces, binding cells to ``schema`` by position.
 
     Row 1 is the header. Every cell is text; empty cells are null, and rows that are empty in all
@@ -52,4 +52,4 @@ def read_workbooks(reader: DataFrameReader, folder: str, schema: StructType) ->
                 for piece in pieces_of(name.as_py(), content.as_py()):
                     yield pa.RecordBatch.from_pylist([piece], arrow_schema)
 
-    return whole_files(reader, folder).mapInArrow(decode, output)
+    return files.whole.select("file_name", "content").mapInArrow(decode, output)

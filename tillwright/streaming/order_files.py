@@ -44,7 +44,7 @@ def ingest_order_files(warehouse: Warehouse, folder: str, files_per_batch: int =
     def arriving(session: SparkSession) -> DataFrame:
         # Uploads keep their own modification times, so a file must not be passed over for looking old.
         reader = session.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return json_documents.outlines(landing.ORDERS.restrict(reader), folder, schema)
+        return json_documents.outlines(whole_files(landing.ORDERS.restrict(reader), folder), schema)
 
     return StreamJob("order_files", warehouse, read_small_files(spark, arriving), apply)
 
