@@ -128,7 +128,7 @@ def _work(
         "bronze_products": lambda: bronze(landing.PRODUCTS),
         "silver_dim_customer": lambda: tasks.customer_dimension(warehouse, read(tables.BRONZE_CUSTOMERS)),
         "silver_dim_product": lambda: tasks.product_dimension(warehouse, read(tables.BRONZE_PRODUCTS), price_order),
-        "gold_fact_order": lambda: tasks.order_fact(warehouse, read(tables.BRONZE_ORDERS)),
+        "gold_fact_order": lambda: tasks.order_fact(warehouse, read(tables.BRONZE_ORDERS, in_portions=True)),
         "gold_aggregate_profit": lambda: tasks.profit_aggregate(warehouse),
         "insights": lambda: tasks.insights(warehouse),
     }

@@ -31,6 +31,9 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Sorted or grouped in memory, rows take some ten to twenty times their size in Parquet.
+PORTION_BYTES = 16 << 20
+
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on whichever cluster spark-submit names, or return the running one."""
@@ -96,6 +99,17 @@ def read_small_files(spark: SparkSession, read: Callable[[SparkSession], DataFra
         spark.catalog.dropGlobalTempView(name)
 
 
+def read_in_portions(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Like :func:`read_small_files`, with no more input to a task than it can sort or group without spilling."""
+    limit = min(PORTION_BYTES, spark._jconf.filesMaxPartitionBytes())
+
+    def limited(reading: SparkSession) -> DataFrame:
+        reading.conf.set("spark.sql.files.maxPartitionBytes", str(limit))
+        return read(reading)
+
+    return read_small_files(spark, limited)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python tuples as a DataFrame whose size Spark knows and that needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

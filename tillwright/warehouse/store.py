@@ -24,7 +24,7 @@ from tillwright import filesystem, scratch
 from tillwright.operators.columns import quoted
 from tillwright.operators.joins import Keys, not_matching, seek
 from tillwright.operators.sizes import is_small
-from tillwright.session import literal_frame, side_by_side
+from tillwright.session import literal_frame, read_in_portions, side_by_side
 from tillwright.warehouse import amendments, catalog
 from tillwright.warehouse.amendments import Amendment
 from tillwright.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, Table
@@ -97,9 +97,12 @@ class Warehouse:
             raise LookupError(f"Table {table} has not been published in {self.root}.")
         return folder
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows. The frame stays valid until the second replacement from now."""
-        base, changes, last = self._stored(table)
+    def read(self, table: Table, *, in_portions: bool = False) -> DataFrame:
+        """The table's current rows. The frame stays valid until the second replacement from now.
+
+        ``in_portions`` gives tasks small and even shares, for steps that hold all their rows in memory.
+        """
+        base, changes, last = self._stored(table, in_portions)
         if not last:
             return base
         if not is_small(changes):
@@ -222,10 +225,14 @@ class Warehouse:
         not_matching(rows, self.rows_for(table, rows, key), key).write.parquet(self.location(table), mode="append")
         self._announce_change(table)
 
-    def _stored(self, table: Table) -> tuple[DataFrame, DataFrame | None, int]:
+    def _stored(self, table: Table, in_portions: bool = False) -> tuple[DataFrame, DataFrame | None, int]:
         """The rows as last replaced, the rows of all amendments since, and the number of the last one or 0."""
         folder = self.location(table)
-        base = self.spark.read.schema(table.schema).parquet(folder).to(table.schema)
+
+        def scan(session: SparkSession) -> DataFrame:
+            return session.read.schema(table.schema).parquet(folder).to(table.schema)
+
+        base = read_in_portions(self.spark, scan) if in_portions else scan(self.spark)
         numbers = self._numbers_in(f"{folder}/{AMENDMENTS}")
         if not numbers:
             return base, None, 0
