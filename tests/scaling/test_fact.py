@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
-from tests.support import assert_equals_table, customer, line, product, rows_shuffled, run_sql, write_extracts
+import pytest
+
+from tests.support import assert_equals_table, customer, line, product, rows_shuffled, run_sql, values, write_extracts
 from tillwright.model import orders
 from tillwright.model.shop import Shop
+from tillwright.operators.popular import popular_rows
 from tillwright.plans.bootstrap import DIMENSIONS, temporary_warehouse
 from tillwright.session import settings_changed
 
@@ -21,3 +24,34 @@ def test_lines_are_not_shuffled_for_columns_that_the_fact_does_not_take(spark, t
         fact = orders.fact(shop.raw_orders, *dimensions)
         assert rows_shuffled(fact) == 0
         assert_equals_table(fact, run_sql(data_dir, "fact_order"))
+
+
+@pytest.mark.parametrize("category_bytes", [1, 1000])
+def test_lines_of_popular_ids_are_not_shuffled(spark, tmp_path, large_tables, category_bytes):
+    chance = random.Random(1)
+    buyers = [customer(customer_id=f"C-{n}", country=chance.randbytes(1000).hex()) for n in range(100)]
+    goods = [product(product_id=f"P-{n}", category=chance.randbytes(category_bytes).hex()) for n in range(100)]
+
+    def ids(kind: str) -> list[str | None]:
+        return chance.choices([*(f"{kind}-{n}" for n in range(110)), None], [400] * 5 + [1] * 105 + [10], k=10_000)
+
+    lines = [
+        line(order_id=chance.randbytes(8).hex(), customer_id=buyer, product_id=good)
+        for buyer, good in zip(ids("C"), ids("P"), strict=True)
+    ]
+    raw = {"raw_customers": [*buyers, customer(customer_id=None)], "raw_products": [*goods, product(product_id=None)]}
+    data_dir = write_extracts(tmp_path, raw_orders=lines + lines[:500], **raw)
+    shop = Shop(spark, data_dir)
+    dimensions = temporary_warehouse(shop, *DIMENSIONS).dimensions()
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        fact = orders.fact(shop.raw_orders, *dimensions)
+        assert 0 < rows_shuffled(fact) < 2000
+        assert_equals_table(fact, run_sql(data_dir, "fact_order"))
+
+
+def test_popular_rows_stay_within_the_broadcast_limit_when_keys_tie(spark):
+    keyed = spark.range(10_000).selectExpr("id", "sha2(string(id), 256) AS value")
+    uses = spark.range(10_000).union(spark.range(3))
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        taken = values(popular_rows(keyed, uses), "id")
+    assert taken[:3] == [(0,), (1,), (2,)] and 700 < len(taken) < 1100

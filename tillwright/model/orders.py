@@ -10,7 +10,7 @@ from tillwright.functions.dates import parse_day_first
 from tillwright.functions.money import round_money
 from tillwright.operators import sieve
 from tillwright.operators.columns import snake_case_columns
-from tillwright.operators.joins import lookup
+from tillwright.operators.joins import lookup, lookup_all
 from tillwright.operators.sizes import is_small
 from tillwright.warehouse.tables import FACT_ORDER
 
@@ -26,27 +26,29 @@ def typed_lines(orders: DataFrame) -> DataFrame:
     return _with_derived(dated)
 
 
-def with_customers(lines: DataFrame, dim_customer: DataFrame, *further: str, narrow: bool = False) -> DataFrame:
+def with_customers(lines: DataFrame, dim_customer: DataFrame, *further: str) -> DataFrame:
     """Add the buyer's name, country and any ``further`` attributes. Ids are compared as they are."""
     buyers = dim_customer.select("customer_id", *CUSTOMER_ATTRIBUTES, *further)
-    return lookup(lines, buyers, "customer_id", narrow=narrow)
+    return lookup(lines, buyers, "customer_id")
 
 
-def with_products(
-    lines: DataFrame, dim_product: DataFrame, keys_like: DataFrame | None = None, *, narrow: bool = False
-) -> DataFrame:
+def with_products(lines: DataFrame, dim_product: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Add the product's category and sub-category. Ids are compared as they are."""
     goods = dim_product.select("product_id", *PRODUCT_ATTRIBUTES)
-    return lookup(lines, goods, "product_id", keys_like=keys_like, narrow=narrow)
+    return lookup(lines, goods, "product_id", keys_like=keys_like)
 
 
 def enrich(lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *, narrow: bool = False) -> DataFrame:
     """Look up all four attributes, replacing any the lines carry. No line is dropped or multiplied.
 
-    ``narrow`` measures just the attributes for a broadcast, which pays if lines far outnumber dimension rows.
+    ``narrow`` broadcasts as many of the attributes as fit, which pays if lines far outnumber dimension rows.
     """
     bare = lines.drop(*CUSTOMER_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
-    return with_products(with_customers(bare, dim_customer, narrow=narrow), dim_product, keys_like=bare, narrow=narrow)
+    if not narrow:
+        return with_products(with_customers(bare, dim_customer), dim_product, keys_like=bare)
+    buyers = dim_customer.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    goods = dim_product.select("product_id", *PRODUCT_ATTRIBUTES)
+    return lookup_all(bare, {"customer_id": buyers, "product_id": goods})
 
 
 def fact(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, *carried: str) -> DataFrame:
