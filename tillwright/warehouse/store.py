@@ -43,6 +43,8 @@ MIN_COMPACTION_BYTES = 128 << 20
 AMENDMENT_OPEN_BYTES = 4 << 20
 # Tables with a key are sorted by it and cut into small pages, so that a search for few keys skips the rest.
 ROWS_PER_PAGE = 4000
+# How tables are compressed, unless the session names a codec.
+DEFAULT_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -302,7 +304,8 @@ def _sorted(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _writer(table: Table, rows: DataFrame, overwrite: str) -> DataFrameWriter:
-    options = {"partitionOverwriteMode": overwrite}
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+    options = {"partitionOverwriteMode": overwrite, "compression": codec}
     if table.key:
         options["parquet.page.row.count.limit"] = str(ROWS_PER_PAGE)
     return rows.write.mode("overwrite").options(**options).partitionBy(*table.partition_by)
