@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.text import canonical_key, clean_name, clean_phone, flatten_lines
 from tillwright.operators.columns import snake_case_columns, split_blank, trim_text_columns
-from tillwright.operators.keys import first_per_key, nulls_last
+from tillwright.operators.keys import first_per_key, is_worth_sieving, nulls_last, reduce_repeats
 from tillwright.warehouse.tables import DIM_CUSTOMER
 
 COLUMNS = DIM_CUSTOMER.columns
@@ -36,7 +38,9 @@ def cleaned_rows(customers: DataFrame) -> DataFrame:
 
 def dimension(customers: DataFrame) -> DataFrame:
     """One row per id. Of several, the one that sorts first wins, so input order does not matter."""
-    return first_per_key(cleaned_rows(customers).select(*COLUMNS), "customer_id", [nulls_last(*ATTRIBUTES)])
+    cleaned = cleaned_rows(customers).select(*COLUMNS)
+    choose = partial(first_per_key, on="customer_id", order_by=[nulls_last(*ATTRIBUTES)])
+    return reduce_repeats(cleaned, "customer_id", choose) if is_worth_sieving(customers) else choose(cleaned)
 
 
 def quarantine(customers: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.money import listed_price
 from tillwright.operators.columns import snake_case_columns, trim_text_columns
-from tillwright.operators.keys import first_per_key, nulls_last, rows_with_repeated_key
+from tillwright.operators.keys import (
+    first_per_key,
+    is_worth_sieving,
+    nulls_last,
+    reduce_repeats,
+    rows_with_repeated_key,
+)
 from tillwright.warehouse.tables import DIM_PRODUCT
 
 COLUMNS = DIM_PRODUCT.columns
@@ -38,7 +45,9 @@ def lowest_priced(prepared: DataFrame, price_order: PriceOrder = "value", **meas
 def dimension(products: DataFrame, price_order: PriceOrder = "value") -> DataFrame:
     """The cheapest listing of each id. Listings without an id cannot be told apart, so all are kept."""
     prepared, has_id = listings(products), F.col("product_id").isNotNull()
-    return lowest_priced(prepared.filter(has_id), price_order).unionByName(prepared.filter(~has_id))
+    identified, choose = prepared.filter(has_id), partial(lowest_priced, price_order=price_order)
+    cheapest = reduce_repeats(identified, "product_id", choose) if is_worth_sieving(products) else choose(identified)
+    return cheapest.unionByName(prepared.filter(~has_id))
 
 
 def quarantine(products: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.operators import sieve
 from tillwright.operators.columns import quoted
 from tillwright.operators.joins import Keys, key_list, matching, not_matching
+from tillwright.operators.sizes import is_small, is_stored
 
 
 def nulls_last(*columns: str) -> Column:
@@ -44,6 +46,17 @@ def _pick_per_key(
     return rows.groupBy(*keys).agg(chosen.alias("_row"), *aggregates).selectExpr(*fields, *measures)
 
 
+def is_worth_sieving(source: DataFrame) -> bool:
+    """Whether reading ``source`` again, to set rows with a unique key aside, costs less than shuffling them."""
+    return is_stored(source) and not is_small(source)
+
+
+def reduce_repeats(rows: DataFrame, on: Keys, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``choose``, which picks one row per key, giving it only the keys that may have several."""
+    doubtful, single = sieve.split_repeated(rows, key_list(on))
+    return choose(doubtful).unionByName(single)
+
+
 def repeated_keys(rows: DataFrame, on: Keys) -> DataFrame:
     """The keys that are on more than one row, null being one, with their ``row_count``."""
     return rows.groupBy(*key_list(on)).agg(F.count("*").alias("row_count")).filter("row_count > 1")

@@ -39,10 +39,16 @@ def sift(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
 
 def maybe_repeated(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> DataFrame:
     """At least the rows whose key is on another row too. Only hashes are shuffled, into ``partitions`` if given."""
+    return split_repeated(rows, on, partitions)[0]
+
+
+def split_repeated(rows: DataFrame, on: Sequence[str], partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`maybe_repeated`, and those that are certainly alone with their key."""
     hashed = rows.withColumn("_key", F.xxhash64(*map(quoted, on)))
     hashes = hashed.select("_key").repartition(partitions, "_key") if partitions else hashed
     repeated = scratch.checkpoint(hashes.groupBy("_key").count().filter("count > 1").drop("count"))
-    return split(hashed, repeated)[0].drop("_key")
+    doubtful, single = split(hashed, repeated)
+    return doubtful.drop("_key"), single.drop("_key")
 
 
 def _marked(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
