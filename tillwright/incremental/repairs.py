@@ -18,7 +18,7 @@ def replay_quarantine(warehouse: Warehouse, dim_customer: DataFrame, dim_product
 
     Matched lines keep their attributes.
     """
-    retried = scratch.checkpoint(_looked_up_again(warehouse.read(QUARANTINE), dim_customer, dim_product))
+    retried = scratch.checkpoint(_looked_up_again(warehouse.read(QUARANTINE), dim_customer, dim_product, narrow=True))
     revise_fact(warehouse, _differences(retried), source=QUARANTINE)
     return retried.drop("stored").withColumn("resolved", ~orders.is_unmatched())
 
