@@ -6,8 +6,10 @@ import random
 
 import pytest
 
-from tests.support import customer, frame, line, product, stored_files
+from tests.support import customer, frame, line, product, stored_files, write_extracts
 from tillwright import session
+from tillwright.model.shop import Shop
+from tillwright.plans.bootstrap import STAR, temporary_warehouse
 from tillwright.plans.refresh import refresh
 from tillwright.sources import schemas
 from tillwright.warehouse import tables
@@ -26,3 +28,11 @@ def test_a_refresh_builds_the_fact_from_portions_of_the_bronze_lines(spark, ware
     buyers, goods = frame(spark, schemas.CUSTOMERS, customer()), frame(spark, schemas.PRODUCTS, product())
     assert refresh(warehouse, {"orders": lines, "customers": buyers, "products": goods}).succeeded
     assert list(stored_files(warehouse.location(tables.FACT_ORDER)).values()) == [1] * 16
+
+
+def test_an_initial_load_sorts_the_lines_in_portions(spark, tmp_path, lines):
+    shop = Shop(spark, write_extracts(tmp_path))
+    lines.write.parquet(f"{tmp_path}/raw_orders.parquet", mode="overwrite")
+    loaded = temporary_warehouse(shop, tables.BRONZE_ORDERS, *STAR)
+    for table in tables.BRONZE_ORDERS, tables.FACT_ORDER:
+        assert list(stored_files(loaded.location(table)).values()) == [1] * 16

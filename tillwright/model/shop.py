@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.functions.money import exact_sum
 from tillwright.model import customers, orders, products
+from tillwright.session import read_in_portions
 from tillwright.sources.extracts import read_extract
 
 
@@ -30,6 +31,11 @@ class Shop:
         """Order lines as loaded."""
         return self.extract("raw_orders")
 
+    @cached_property
+    def raw_orders_in_portions(self) -> DataFrame:
+        """:attr:`raw_orders` for jobs that store them, and so have to sort all lines of a task."""
+        return read_in_portions(self.spark, lambda session: read_extract(session, self.data_dir, "raw_orders"))
+
     @cached_property
     def raw_customers(self) -> DataFrame:
         """Customer rows as loaded."""

@@ -29,7 +29,7 @@ def bootstrap(warehouse: Warehouse, shop: Shop, *wanted: Table) -> None:
 
     store(
         {
-            tables.BRONZE_ORDERS: lambda: tables.BRONZE_ORDERS.conform(shop.raw_orders),
+            tables.BRONZE_ORDERS: lambda: tables.BRONZE_ORDERS.conform(shop.raw_orders_in_portions),
             tables.BRONZE_CUSTOMERS: lambda: tables.BRONZE_CUSTOMERS.conform(shop.raw_customers),
             tables.BRONZE_PRODUCTS: lambda: tables.BRONZE_PRODUCTS.conform(shop.raw_products),
             tables.DIM_CUSTOMER: lambda: shop.dim_customer,
@@ -38,7 +38,7 @@ def bootstrap(warehouse: Warehouse, shop: Shop, *wanted: Table) -> None:
             tables.DIM_PRODUCT_QUARANTINE: lambda: products.quarantine(shop.raw_products),
         }
     )
-    store({tables.FACT_ORDER: lambda: orders.fact(shop.raw_orders, *warehouse.dimensions())})
+    store({tables.FACT_ORDER: lambda: orders.fact(shop.raw_orders_in_portions, *warehouse.dimensions())})
     store(
         {
             tables.FACT_ORDER_QUARANTINE: lambda: orders.quarantine(warehouse.read(tables.FACT_ORDER)),

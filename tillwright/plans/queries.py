@@ -96,7 +96,7 @@ def gold_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``gold.fact_order``, partitioned by year, from raw order lines and the stored dimensions."""
     shop = Shop(spark, data_dir)
     warehouse = temporary_warehouse(shop, *DIMENSIONS)
-    return _publish_alone(warehouse, "gold_fact_order", tasks.order_fact(warehouse, shop.raw_orders))
+    return _publish_alone(warehouse, "gold_fact_order", tasks.order_fact(warehouse, shop.raw_orders_in_portions))
 
 
 def gold_aggregate_profit(spark: SparkSession, data_dir: str) -> DataFrame:
