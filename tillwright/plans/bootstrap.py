@@ -42,7 +42,7 @@ def bootstrap(warehouse: Warehouse, shop: Shop, *wanted: Table) -> None:
     store(
         {
             tables.FACT_ORDER_QUARANTINE: lambda: orders.quarantine(warehouse.read(tables.FACT_ORDER)),
-            tables.AGGREGATE_PROFIT: lambda: aggregate_profit(warehouse.read(tables.FACT_ORDER)),
+            tables.AGGREGATE_PROFIT: lambda: aggregate_profit(warehouse.read(tables.FACT_ORDER, in_portions=True)),
         }
     )
 

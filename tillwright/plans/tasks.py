@@ -96,7 +96,7 @@ def order_fact(warehouse: Warehouse, raw: DataFrame) -> Build:
 
 def profit_aggregate(warehouse: Warehouse) -> Build:
     """Build the profit aggregate from the stored fact."""
-    fact = warehouse.read(tables.FACT_ORDER)
+    fact = warehouse.read(tables.FACT_ORDER, in_portions=True)
     aggregate = warehouse.write_draft(tables.AGGREGATE_PROFIT, aggregate_profit(fact))
     return _audited([aggregate], lambda: suites.check_aggregate(aggregate.rows, fact))
 

@@ -12,7 +12,9 @@ from tillwright.functions.money import round_money
 from tillwright.functions.text import NAME_SYMBOL, NEGATIVE_PHONE, PHONE_ERROR, is_blank
 from tillwright.model.aggregate import GRAIN, reconcile
 from tillwright.model.orders import is_loss
+from tillwright.operators import sieve
 from tillwright.operators.columns import snake_case_columns
+from tillwright.operators.keys import is_worth_sieving
 from tillwright.quality.rules import (
     Rule,
     evaluate,
@@ -101,10 +103,12 @@ def check_fact(fact: DataFrame) -> DataFrame:
 
 def check_aggregate(aggregate: DataFrame, fact: DataFrame) -> DataFrame:
     """The grain must be unique, and the grand total must be the fact's up to rounding."""
-    rules = [
-        expect_rows(),
-        expect_unique("duplicate_grain", *GRAIN),
-        expect_some("has_negative_totals", F.col("total_profit") < 0, blocking=False),
-    ]
+    filled, unique = expect_rows(), expect_unique("duplicate_grain", *GRAIN)
+    negative = expect_some("has_negative_totals", F.col("total_profit") < 0, blocking=False)
+    if is_worth_sieving(aggregate):
+        repeats = evaluate(sieve.maybe_repeated(aggregate, GRAIN), [unique])
+        own = evaluate(aggregate, [filled, negative]).unionByName(repeats)
+    else:
+        own = evaluate(aggregate, [filled, unique, negative])
     agreement = evaluate(reconcile(fact, aggregate), [forbid("total_mismatch", ~F.col("reconciled"))])
-    return evaluate(aggregate, rules).unionByName(agreement)
+    return own.unionByName(agreement)
