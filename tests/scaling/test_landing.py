@@ -46,3 +46,14 @@ def test_a_csv_file_reads_the_same_whole_and_split(spark, tmp_path, monkeypatch)
     verdicts, rows = read(0)
     assert len(verdicts) == len(bodies) and len(rows) > 500
     assert read(1000) == read(40) == (verdicts, rows)
+
+
+def test_small_workbooks_share_the_batches_that_bring_their_rows_back(spark, tmp_path, large_tables):
+    files = {f"{number}.xlsx": customer_workbook(customer(customer_id=f"C-{number}")) for number in range(200)}
+    rows = landing.data_rows(landing.scan(spark, land(tmp_path, files), landing.CUSTOMERS))
+    assert sorted((row.file_id, row["Customer ID"]) for row in rows.collect()) == [(n, f"C-{n}") for n in range(200)]
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(n) for n in range(step.children().size()))
+    (decoding,) = (step for step in steps if step.nodeName() == "MapInArrow")
+    assert 0 < decoding.metrics().apply("pythonDataReceived").value() < 600 * len(files)

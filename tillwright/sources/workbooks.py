@@ -47,9 +47,17 @@ def read_workbooks(files: Files, schema: StructType) -> DataFrame:
         yield {"file_name": name, "headers": headers, "row_count": len(records), "records": records}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch costs more to hand over than the rows of a small workbook, so many of those share one.
+        waiting, rows = [], 0
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"], strict=True):
                 for piece in pieces_of(name.as_py(), content.as_py()):
-                    yield pa.RecordBatch.from_pylist([piece], arrow_schema)
+                    waiting.append(piece)
+                    rows += piece["row_count"] + 1
+                    if rows >= ROWS_PER_PIECE:
+                        yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                        waiting, rows = [], 0
+        if waiting:
+            yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
     return files.whole.select("file_name", "content").mapInArrow(decode, output)
